@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.measures import MONEY, count_total, money_total, ratio
 from cohortline.model.cohorts import paid_cells
 from cohortline.operators.joins import lookup_join
+from cohortline.operators.rows import computed_once
 from cohortline.operators.series import decayed_sum
 
 
@@ -53,21 +54,19 @@ def anomalies(ad_spend: DataFrame, lookback_days: int, min_days: int, factor: fl
         .agg(F.sum("spend_amount").alias("spend"))
     )
     timeline = Window.partitionBy("campaign_id").orderBy(F.unix_date("date"))
-    recent = F.sort_array(F.collect_list("spend").over(timeline.rangeBetween(-lookback_days, -1)))
+    cents = (F.col("spend") * 100).cast("double")  # Whole cents are exact, and sort fast.
+    recent = F.collect_list(cents).over(timeline.rangeBetween(-lookback_days, -1))
+    in_order = computed_once(
+        days.withColumn("recent", recent), F.sort_array("recent").alias("recent"), keep=days.columns
+    )
     count = F.array_size("recent")
-    lower, upper = (F.get("recent", F.shiftright(place, 1)) for place in (count - 1, count))
-    twice_median = lower + upper
-    limit = twice_median * F.lit(factor).cast("decimal(14,6)")
-    return (
-        days.withColumn("recent", recent)
-        .where((count >= min_days) & (twice_median > 0) & (F.col("spend") * 2 > limit))
-        .select(
-            "campaign_id",
-            "date",
-            F.col("spend").cast(MONEY),
-            (twice_median.cast("double") / 2).alias("baseline"),
-            count.alias("baseline_days"),
-        )
+    median = sum(F.get("recent", F.shiftright(place, 1)) for place in (count - 1, count)) / 2
+    return in_order.where((count >= min_days) & (median > 0) & (cents > median * factor)).select(
+        "campaign_id",
+        "date",
+        F.col("spend").cast(MONEY),
+        (median / 100).alias("baseline"),
+        count.alias("baseline_days"),
     )
 
 

@@ -29,7 +29,7 @@ def retention(users: DataFrame, user_snapshots: DataFrame, last_day: date = LAST
     counts = {f"{status}_users": net_arrivals(status) for status in USER_STATUSES}
     age = F.greatest(months_apart("cohort_month", "month"), F.lit(0)).alias("age_months")
     changes = (
-        moves.join(members, "user_id")
+        members.join(moves, "user_id", "left")
         .groupBy("cohort_month", age)
         .agg(*(change.alias(name) for name, change in counts.items()))
     )

@@ -38,7 +38,7 @@ def point_in_time(model: Model, closing_days: Sequence[date]) -> DataFrame:
     """
     joined = next_closing_day(F.col("join_date"), closing_days)
     hosts = _host_values_by_closing_day(model, closing_days)
-    value = hosts.join(model.dim_users.where(joined.isNotNull()), "user_id")
+    value = model.dim_users.where(joined.isNotNull()).join(hosts, "user_id", "left")
     additions = cohorts.roll_up(
         stack([model.cost_cells, value]),
         F.greatest(joined, "known_from").alias("known_from"),

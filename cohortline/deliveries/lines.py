@@ -10,7 +10,6 @@ from pyspark.sql.types import StringType
 
 from cohortline.errors import MalformedInputError
 from cohortline.functions.csv_text import record_fields, typed_value
-from cohortline.functions.text import null_if_empty
 from cohortline.model.staging import staged
 from cohortline.operators.rows import computed_once, stack
 from cohortline.sources.schemas import SOURCES, Source
@@ -64,34 +63,39 @@ class DeliveredLines:
 
 
 def _bind_fields(lines: DataFrame, source: Source) -> DataFrame:
-    """A text column per column of `source`, found through the header, and any `layout_fault`."""
+    """Each line's `texts` in the column order of `source`, and its `layout_fault`, if any."""
     split = lines.select(
         *_AS_DELIVERED,
+        (F.col("header_line") == ",".join(source.columns)).alias("usual_header"),
         F.split("header_line", ",").alias("header"),
         record_fields(F.col("raw_line")).alias("fields"),
     )
-    width = F.array_size("header")
-    not_once = [F.array_size(F.array_remove("header", name)) != width - 1 for name in source.columns]
-    fault = F.when(reduce(or_, not_once, width.isNull()), "bad_header").when(
-        ~F.array_size("fields").eqNullSafe(width), "bad_fields"
+    # Most files come with the usual header, and are spared the search through its names.
+    usual = F.col("usual_header")
+    named = F.sort_array(F.filter("header", lambda name: name.isin(source.columns)))
+    header_ok = (usual | (named == F.lit(sorted(source.columns)))).eqNullSafe(True)
+    fields_ok = F.array_size("fields").eqNullSafe(F.array_size("header"))
+    reordered = F.transform(
+        F.lit(source.columns),
+        lambda name: F.get("fields", F.array_position("header", name).cast("int") - 1),
+    )
+    return split.select(
+        *_AS_DELIVERED,
+        F.when(~header_ok, "bad_header").when(~fields_ok, "bad_fields").alias("layout_fault"),
+        F.when(usual, F.col("fields")).otherwise(reordered).alias("texts"),
     )
-    return split.select(*_AS_DELIVERED, fault.alias("layout_fault"), *map(_field, source.columns))
-
-
-def _field(name: str) -> Column:
-    position = F.array_position("header", name).cast("int")
-    return null_if_empty(F.get("fields", position - 1)).alias(name)
 
 
 def _type_fields(bound: DataFrame, source: Source) -> DataFrame:
     """The columns of `source` in their types, and the `reason` to reject the line, if any."""
-    checked = [field.name for field in source.schema if field.dataType != StringType()]
-    typed = bound.select(
-        *_AS_DELIVERED,
-        "layout_fault",
-        *(F.isnotnull(name).alias(f"has_{name}") for name in checked),
-        *(typed_value(F.col(f.name), f.dataType).alias(f.name) for f in source.schema),
-    )
-    unfit = reduce(or_, (F.col(f"has_{name}") & F.isnull(name) for name in checked))
-    reason = F.coalesce("layout_fault", F.when(unfit, "bad_value")).alias("reason")
-    return computed_once(typed, reason, *map(F.col, source.columns), keep=_AS_DELIVERED)
+    values = [
+        typed_value(F.get("texts", place), field.dataType).alias(field.name)
+        for place, field in enumerate(source.schema)
+    ]
+    unfit = [
+        F.isnull(field.name) & (F.get("texts", place) != "")
+        for place, field in enumerate(source.schema)
+        if field.dataType != StringType()
+    ]
+    reason = F.coalesce("layout_fault", F.when(reduce(or_, unfit), "bad_value")).alias("reason")
+    return computed_once(bound.select("*", *values), reason, *source.columns, keep=_AS_DELIVERED)

@@ -1,5 +1,6 @@
 """Storing delivered lines as five typed tables and a quarantine."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,18 +16,20 @@ from cohortline.storage.warehouse import Warehouse
 QUARANTINE = "quarantine"
 
 
-def outputs(lines: DeliveredLines) -> dict[str, DataFrame]:
-    """The rows that `lines` add to each of the six tables. Every line is in exactly one."""
-    return {QUARANTINE: lines.rejected()} | {s.name: lines.accepted(s) for s in SOURCES}
+def route(lines: DeliveredLines, write: Callable[[str, DataFrame], object]) -> None:
+    """Call `write` with the name and rows of each of the six tables. Every line is in exactly one."""
+
+    def write_accepted(source: Source) -> None:
+        write(source.name, lines.accepted(source))
+
+    writes = {source.name: partial(write_accepted, source) for source in SOURCES}
+    writes[QUARANTINE] = lambda: write(QUARANTINE, lines.rejected())
+    run_together(lines.landing.sparkSession, writes)
 
 
 def load(lines: DeliveredLines, warehouse: Warehouse) -> None:
     """Store whole deliveries. Each replaces its own partitions, so reloading doubles nothing."""
-    writes = {
-        name: partial(warehouse.replace_partitions, name, rows, "delivery_date")
-        for name, rows in outputs(lines).items()
-    }
-    run_together(warehouse.spark, writes)
+    route(lines, partial(warehouse.replace_partitions, partition="delivery_date"))
 
 
 def read_loaded(warehouse: Warehouse, source: Source) -> DataFrame:

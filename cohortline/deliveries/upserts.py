@@ -1,12 +1,14 @@
-"""Stored tables that take late rows in place: the user dimension and campaign spend."""
+"""Stored tables that take in late rows: the user dimension, listing values and campaign spend."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.deliveries.merging import latest_delivered_first
-from cohortline.model.tables import SIGNUP_COLUMNS, signup_rows
-from cohortline.operators.picks import smallest_first
-from cohortline.sources.schemas import AD_SPEND
+from cohortline.model.tables import ORIGIN_COLUMNS, ORIGIN_ORDER, SIGNUP_COLUMNS, signup_rows
+from cohortline.operators.joins import lookup_join, matching
+from cohortline.operators.picks import first_per_key, smallest_first
+from cohortline.operators.rows import stack
+from cohortline.sources.schemas import AD_SPEND, PREDICTIONS
 from cohortline.storage.keyed_table import KeyedTable
 from cohortline.storage.warehouse import Warehouse
 
@@ -39,6 +41,55 @@ class UserDimension(KeyedTable):
         return users.select(*self.columns, outcome.alias("outcome"))
 
 
+class ListingValues:
+    """`fct_listing_ltv`, kept current whichever of a listing and its prediction arrives first.
+
+    Every prediction is stored; one whose listing is unknown so far waits with `matched` null.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        origin = "host_user_id string, listed_date date, city string, state string"
+        self.origins = KeyedTable(
+            warehouse,
+            "listing_origins",
+            f"listing_id string, snapshot_date date, {origin}",
+            ["listing_id"],
+        )
+        self.predictions = KeyedTable(
+            warehouse,
+            "fct_listing_ltv",
+            f"prediction_id string, listing_id string, {origin}, host_ltv decimal(14,2), "
+            "model_version string, matched boolean, line_id bigint, delivery_date date",
+            PREDICTIONS.key,
+        )
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The matched predictions after batch `as_of`, by default the last complete one."""
+        rows = self.predictions.read(as_of).where("matched")
+        return rows.drop("matched", "line_id", "delivery_date")
+
+    def merge(self, listings: DataFrame, predictions: DataFrame, batch: int) -> DataFrame:
+        """Take in snapshots, and predictions with their provenance; return the rows rewritten."""
+        origins = self.origins.keep_first(listings, smallest_first(ORIGIN_ORDER), batch)
+        if batch > 0:
+            moved = origins.select("listing_id")
+            wanted = moved.union(predictions.select("listing_id")).distinct()
+            origins = self.origins.lookup(wanted, batch)
+            predictions = self._needing_a_match(predictions, moved, batch)
+        known = origins.withColumn("matched", F.lit(True))
+        rows = lookup_join(predictions, known, ["listing_id"], "left")
+        return self.predictions.upsert(rows, batch)
+
+    def _needing_a_match(self, arriving: DataFrame, moved: DataFrame, batch: int) -> DataFrame:
+        """Arriving predictions that no stored version outranks, and those of `moved` listings."""
+        rivals = self.predictions.lookup(arriving.select("prediction_id").distinct(), batch - 1)
+        stale = matching(self.predictions.read(batch - 1), moved)
+        due = stack([stale, arriving]).withColumn("due", F.lit(True))
+        versions = stack([due, rivals]).drop(*ORIGIN_COLUMNS, "matched")
+        order = [*latest_delivered_first(), F.desc_nulls_last("due")]
+        return first_per_key(versions, PREDICTIONS.key, order).where("due")
+
+
 class CampaignSpend(KeyedTable):
     """Spend per day and campaign, remembering which delivered line last set each key."""
 

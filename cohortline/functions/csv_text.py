@@ -48,12 +48,12 @@ def record_fields(line: Column) -> Column:
 def typed_value(
     text: Column, data_type: DataType, spellings: Mapping[type, str] = EXACT_SPELLINGS
 ) -> Column:
-    """`text` as `data_type`; null if it is misspelled, impossible or out of range.
+    """`text` as `data_type`; null if it is empty, misspelled, impossible or out of range.
 
     Money goes straight from its digits to cents, halves away from zero.
     """
     if isinstance(data_type, StringType):
-        return text
+        return F.when(text != "", text)
     return F.when(text.rlike(rf"\A{spellings[type(data_type)]}\z"), text.try_cast(data_type))
 
 

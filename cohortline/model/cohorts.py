@@ -38,12 +38,6 @@ def listing_values(origins: DataFrame, predictions: DataFrame) -> DataFrame:
     return origins.join(predicted_values(predictions), "listing_id")
 
 
-def fact_listing_values(fct_listing_ltv: DataFrame) -> DataFrame:
-    """`listing_values` from the stored fact table."""
-    listings = fct_listing_ltv.groupBy("listing_id", "host_user_id")
-    return listings.agg(F.sum("host_ltv").alias("total_ltv"))
-
-
 def host_values(listings: DataFrame, amounts: Sequence[str] = ("total_ltv",)) -> DataFrame:
     """Listing values totalled per host, keyed by `user_id`."""
     return listings.groupBy(F.col("host_user_id").alias("user_id")).agg(
@@ -53,6 +47,12 @@ def host_values(listings: DataFrame, amounts: Sequence[str] = ("total_ltv",)) ->
     )
 
 
+def fact_hosts(fct_listing_ltv: DataFrame) -> DataFrame:
+    """`host_values` from the stored fact table, which has a row per prediction."""
+    listings = fct_listing_ltv.groupBy("listing_id", "host_user_id")
+    return host_values(listings.agg(F.sum("host_ltv").alias("total_ltv")))
+
+
 def signup_cells(users: DataFrame, *per_user: DataFrame) -> DataFrame:
     """Users counted per cell, with the totals of any tables that have one row per `user_id`.
 

@@ -24,6 +24,11 @@ def lookup_join(
     return left.join(right, ["key_hash", *key], how).drop("key_hash")
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that equal one of the distinct `keys` in all of its columns."""
+    return lookup_join(rows, keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def as_of_join(
     facts: DataFrame, snapshots: DataFrame, key: str, day: str, columns: Mapping[str, str]
 ) -> DataFrame:

@@ -33,7 +33,7 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def computed_once(rows: DataFrame, *columns: Column, keep: Sequence[str] = ()) -> DataFrame:
+def computed_once(rows: DataFrame, *columns: Column | str, keep: Sequence[str] = ()) -> DataFrame:
     """Like `select`, but all of `columns` are evaluated exactly once for every row.
 
     After a plain `select` Spark copies an expression into each filter that uses it, and skips it

@@ -9,6 +9,7 @@ from cohortline.deliveries.lines import DeliveredLines
 from cohortline.deliveries.loading import QUARANTINE
 from cohortline.deliveries.merging import never_delivered, usable_lines
 from cohortline.deliveries.upserts import CampaignSpend
+from cohortline.operators.joins import matching
 from cohortline.operators.rows import stack
 from cohortline.plans.live_model import LiveModel, spend_terms
 from cohortline.session import cached, run_together
@@ -42,13 +43,15 @@ class DeliveredModel(LiveModel):
             ),
         }
         with cached(*arrivals.values()):
-            run_together(self.warehouse.spark, steps)
+            run_together(self.spark, steps)
 
     def merge_spend(self, spend: DataFrame, batch: int) -> DataFrame:
         """Restate campaign rows, then total their days afresh, emptied channels included."""
-        days = self.campaign_spend.merge(spend, batch).select("date")
-        current = self.campaign_spend.read(batch, days if batch else None)
-        earlier = self.daily_spend.read(batch - 1, days).select("date", "channel")
+        days = self.campaign_spend.merge(spend, batch).select("date").distinct()
+        current = self.campaign_spend.read(batch)
+        if batch > 0:
+            current = matching(current, days)
+        earlier = matching(self.daily_spend.read(batch - 1), days).select("date", "channel")
         totals = (
             stack([spend_terms(current), earlier])
             .groupBy("date", "channel")

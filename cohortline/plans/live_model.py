@@ -12,22 +12,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.deliveries.merging import latest_delivered_first
-from cohortline.deliveries.upserts import UserDimension
+from cohortline.deliveries.upserts import ListingValues, UserDimension
 from cohortline.functions.periods import GRAINS
 from cohortline.model import cohorts
 from cohortline.model.cohorts import CELL, COHORT_SCHEMA, VALUE_MEASURES, cohort_table_name
-from cohortline.model.tables import ORIGIN_COLUMNS, ORIGIN_ORDER
-from cohortline.operators.joins import lookup_join
-from cohortline.operators.picks import first_per_key, smallest_first
+from cohortline.operators.joins import matching
 from cohortline.operators.rows import stack
-from cohortline.session import cached, run_together
+from cohortline.session import run_together
 from cohortline.sources.schemas import AD_SPEND, LISTINGS, PREDICTIONS, USERS, Source
 from cohortline.storage import files
 from cohortline.storage.keyed_table import KeyedTable
 from cohortline.storage.warehouse import Warehouse
 
-_ORIGIN_SCHEMA = "host_user_id string, listed_date date, city string, state string"
 _CELL_SCHEMA = (
     "join_date date, acquisition_channel string, user_count bigint, host_count bigint, "
     "listing_count bigint, total_ltv decimal(38,2)"
@@ -39,55 +35,6 @@ _SPEND_SCHEMA = (
 _COMMIT_FILE = "_last_batch"
 
 
-class ListingValues:
-    """`fct_listing_ltv`, kept current whichever of a listing and its prediction arrives first.
-
-    Every prediction is stored; one whose listing is unknown so far waits with `matched` false.
-    """
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.origins = KeyedTable(
-            warehouse,
-            "listing_origins",
-            f"listing_id string, snapshot_date date, {_ORIGIN_SCHEMA}",
-            ["listing_id"],
-        )
-        self.predictions = KeyedTable(
-            warehouse,
-            "fct_listing_ltv",
-            f"prediction_id string, listing_id string, {_ORIGIN_SCHEMA}, host_ltv decimal(14,2), "
-            "model_version string, matched boolean, line_id bigint, delivery_date date",
-            PREDICTIONS.key,
-        )
-
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The matched predictions; the arguments are those of `KeyedTable.read`."""
-        rows = self.predictions.read(as_of, matching).where("matched")
-        return rows.drop("matched", "line_id", "delivery_date")
-
-    def merge(self, listings: DataFrame, predictions: DataFrame, batch: int) -> DataFrame:
-        """Take in snapshots and predictions with their provenance; return the rows rewritten."""
-        order = smallest_first(ORIGIN_ORDER)
-        moved = self.origins.keep_first(listings, order, batch).select("listing_id")
-        if batch == 0:
-            pending, origins = predictions, self.origins.read(batch)
-        else:
-            pending = self._needing_a_match(predictions, moved, batch)
-            origins = self.origins.read(batch, moved.union(predictions.select("listing_id")))
-        known = origins.withColumn("matched", F.lit(True))
-        rows = lookup_join(pending, known, ["listing_id"], "left").fillna({"matched": False})
-        return self.predictions.upsert(rows, batch)
-
-    def _needing_a_match(self, arriving: DataFrame, moved: DataFrame, batch: int) -> DataFrame:
-        """Arriving predictions that no stored version outranks, and those of moved listings."""
-        rivals = self.predictions.read(batch - 1, arriving.select("prediction_id"))
-        stale = self.predictions.read(batch - 1, moved)
-        due = stack([stale, arriving]).withColumn("due", F.lit(True))
-        versions = stack([due, rivals]).drop(*ORIGIN_COLUMNS, "matched")
-        order = [*latest_delivered_first(), F.desc_nulls_last("due")]
-        return first_per_key(versions, PREDICTIONS.key, order).where("due")
-
-
 class LiveModel:
     """The dimension, the facts and the cohort tables of `grains`, equal to a full rebuild.
 
@@ -96,6 +43,7 @@ class LiveModel:
     """
 
     def __init__(self, warehouse: Warehouse, grains: Sequence[str] = GRAINS) -> None:
+        self.spark = warehouse.spark
         self.warehouse = warehouse
         self.users = UserDimension(warehouse)
         self.listing_values = ListingValues(warehouse)
@@ -112,7 +60,7 @@ class LiveModel:
 
     def last_batch(self) -> int:
         """The last batch that was applied to its end; -1 if there is none."""
-        return int(files.read_text(self.warehouse.spark, self.warehouse.path(_COMMIT_FILE)) or -1)
+        return int(files.read_text(self.spark, self.warehouse.path(_COMMIT_FILE)) or -1)
 
     def cohorts(self, grain: str) -> DataFrame:
         """The stored cohort table of `grain`."""
@@ -120,20 +68,18 @@ class LiveModel:
 
     def apply(self, arrivals: Mapping[Source, DataFrame], batch: int) -> None:
         """Merge new rows of the four inputs. Predictions and spend come with their provenance."""
-        spark = self.warehouse.spark
-        changed = run_together(
-            spark,
-            {
-                "users": partial(self.users.merge, arrivals[USERS], batch),
-                "values": partial(
-                    self.listing_values.merge, arrivals[LISTINGS], arrivals[PREDICTIONS], batch
-                ),
-                "spend": partial(self.merge_spend, arrivals[AD_SPEND], batch),
-            },
-        )
+        merges = {
+            "users": partial(self.users.merge, arrivals[USERS], batch),
+            "values": partial(
+                self.listing_values.merge, arrivals[LISTINGS], arrivals[PREDICTIONS], batch
+            ),
+            "spend": partial(self.merge_spend, arrivals[AD_SPEND], batch),
+        }
+        changed = run_together(self.spark, merges)
         cells = self._update_cells(changed["users"], changed["values"], batch)
-        self._update_cohorts(cells.select("join_date").union(changed["spend"].select("date")), batch)
-        files.write_text(spark, self.warehouse.path(_COMMIT_FILE), str(batch))
+        days = cells.select("join_date").union(changed["spend"].select("date"))
+        self._update_cohorts(days, batch)
+        files.write_text(self.spark, self.warehouse.path(_COMMIT_FILE), str(batch))
 
     def merge_spend(self, spend: DataFrame, batch: int) -> DataFrame:
         """Update the daily spend fact, and return its changed rows."""
@@ -142,32 +88,31 @@ class LiveModel:
     def _update_cells(self, users: DataFrame, values: DataFrame, batch: int) -> DataFrame:
         """Take out what the touched users gave their cells before, and put in what they give now."""
         if batch == 0:
-            return self.cells.upsert(self._cells_of(None, batch), batch)
-        replaced = self.listing_values.read(batch - 1, values.select("prediction_id"))
+            return self.cells.upsert(cohorts.signup_cells(users, cohorts.fact_hosts(values)), batch)
+        replaced = self.listing_values.predictions.lookup(values.select("prediction_id"), batch - 1)
         hosts = values.select("host_user_id").union(replaced.select("host_user_id"))
-        touched = users.select("user_id").union(hosts).distinct()
-        with cached(touched):
+        with files.draft_folder(self.spark, self.warehouse.root) as draft:
+            # Once written their size is known, so few ids are broadcast and no table is shuffled.
+            user_ids = users.select("user_id").union(hosts).distinct()
+            touched = Warehouse(self.spark, draft).replace("touched_users", user_ids)
             before, after = self._cells_of(touched, batch - 1), self._cells_of(touched, batch)
             withdrawn = before.withColumns({name: -F.col(name) for name in VALUE_MEASURES})
             return self.cells.add(after.unionByName(withdrawn), batch)
 
-    def _cells_of(self, user_ids: DataFrame | None, as_of: int) -> DataFrame:
-        host_ids = None if user_ids is None else user_ids.toDF("host_user_id")
-        listings = cohorts.fact_listing_values(self.listing_values.read(as_of, host_ids))
-        return cohorts.signup_cells(self.users.read(as_of, user_ids), cohorts.host_values(listings))
+    def _cells_of(self, user_ids: DataFrame, as_of: int) -> DataFrame:
+        hosted = matching(self.listing_values.read(as_of), user_ids.toDF("host_user_id"))
+        return cohorts.signup_cells(self.users.lookup(user_ids, as_of), cohorts.fact_hosts(hosted))
 
     def _update_cohorts(self, days: DataFrame, batch: int) -> None:
         """Rewrite the periods holding `days`. One left without users is written as deleted."""
         charged = cohorts.charge_spend(self.cells.read(batch), self.daily_spend.read(batch))
-        touched = days.dropna().withColumn("touched", F.lit(1).cast("bigint"))
-        daily = cohorts.roll_up(stack([charged, touched]), "join_date").coalesce(1)
+        cells = stack([charged, days.dropna().withColumn("touched", F.lit(1).cast("bigint"))])
 
         def rewrite(grain: str) -> None:
-            periods = cohorts.cohort_table(daily, grain).where(F.col("touched") > 0)
+            periods = cohorts.cohort_table(cells, grain).where(F.col("touched") > 0)
             self.cohort_tables[grain].upsert(periods, batch)
 
-        with cached(daily):
-            run_together(daily.sparkSession, {g: partial(rewrite, g) for g in self.cohort_tables})
+        run_together(self.spark, {grain: partial(rewrite, grain) for grain in self.cohort_tables})
 
 
 def spend_terms(spend: DataFrame) -> DataFrame:

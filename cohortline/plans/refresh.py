@@ -81,7 +81,7 @@ def store_model(model: Model, warehouse: Warehouse) -> dict[str, DataFrame]:
             "fct_ad_spend_daily": model.fct_ad_spend_daily,
         }
     )
-    cells = cohorts.signup_cells(tables["dim_users"], _hosts(tables))
+    cells = cohorts.signup_cells(tables["dim_users"], cohorts.fact_hosts(tables["fct_listing_ltv"]))
     charged = cohorts.charge_spend(cells, tables["fct_ad_spend_daily"])
     return tables | store_cohorts(cohorts.cohort_table(charged, "daily"), warehouse)
 
@@ -162,8 +162,9 @@ def _recording_status(warehouse: Warehouse) -> Iterator[None]:
 def _summarise(
     spark: SparkSession, tables: Mapping[str, DataFrame], row_counts: dict[str, int]
 ) -> RefreshSummary:
+    hosts = cohorts.fact_hosts(tables["fct_listing_ltv"])
     overviews = {
-        "totals": reports.totals(tables["dim_users"], _hosts(tables), tables["fct_ad_spend_daily"]),
+        "totals": reports.totals(tables["dim_users"], hosts, tables["fct_ad_spend_daily"]),
         "years": reports.yearly_overview(tables[cohort_table_name("yearly")]),
         "months": reports.earliest_months(tables[cohort_table_name("monthly")]),
     }
@@ -171,9 +172,5 @@ def _summarise(
     return RefreshSummary(row_counts, rows["totals"][0], rows["years"], rows["months"])
 
 
-def _hosts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return cohorts.host_values(cohorts.fact_listing_values(tables["fct_listing_ltv"]))
-
-
 def _export_path(warehouse: Warehouse, grain: str) -> str:
     return warehouse.path(f"{export_name(grain)}.csv")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortline.errors import CohortlineError
-from cohortline.operators.joins import lookup_join
+from cohortline.operators.joins import matching
 from cohortline.operators.picks import first_per_key
+from cohortline.operators.rows import stack
 from cohortline.storage import files
 from cohortline.storage.warehouse import Warehouse
 
@@ -51,10 +52,10 @@ class KeyedTable:
         layers = self._layers(None)
         return _batch_of(layers[-1]) + 1 if layers else 0
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after batch `as_of`, by default the last complete one.
 
-        With `matching`, only rows that equal one of its rows in all of its columns.
+        The first folder, normally by far the largest, is only filtered and never ranked.
         """
         layers = self._layers(as_of)
         rows = self._scan(layers[:1])
@@ -62,35 +63,36 @@ class KeyedTable:
             changes = self._scan(layers[1:])
             same_key = reduce(and_, (rows[name].eqNullSafe(changes[name]) for name in self.key))
             untouched = rows.join(changes, same_key, "left_anti")
-            if len(layers) > 2:
-                changes = first_per_key(changes, self.key, [F.desc(_BATCH)])
-            rows = untouched.unionByName(changes)
-        if self.live_count:
-            rows = rows.where(F.col(self.live_count) != 0)
-        if matching is not None:
-            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-        return rows.select(self.columns)
+            rows = untouched.union(self._newest(changes) if len(layers) > 2 else changes)
+        return self._live(rows)
+
+    def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
+        """The row of each of the distinct `keys` after batch `as_of`, where it has one."""
+        return self._live(self._newest(matching(self._scan(self._layers(as_of)), keys)))
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store `rows` as batch `batch`, and return them as stored."""
         if len(self._layers(batch - 1)) > self.max_layers:
             self._write(self.read(batch - 1), batch - 1, "whole")
-        return self._scan([self._write(rows, batch, "changes")]).select(self.columns)
+        return self._scan([self._write(rows, batch, "changes")]).drop(_BATCH)
 
     def keep_first(self, candidates: DataFrame, order: Sequence[Column], batch: int) -> DataFrame:
-        """Upsert the candidates that come first in `order`, ahead of the stored row of their key."""
-        stored = self.read(batch - 1, matching=candidates.select(self.key))
-        contenders = _tag(stored, False).unionByName(_tag(candidates.select(self.columns), True))
-        winners = first_per_key(contenders, self.key, [*order, F.asc("arriving")])
-        return self.upsert(winners.where("arriving"), batch)
+        """Upsert the candidates that come first in `order`, ahead of the stored row of their key.
+
+        Rows replaced in earlier batches can stay in the contest, since they have lost it before.
+        """
+        keys = candidates.select(self.key).distinct()
+        stored = matching(self._scan(self._layers(batch - 1)), keys)
+        contenders = stack([stored, candidates.select(self.columns)])
+        winners = first_per_key(contenders, self.key, [*order, F.asc_nulls_last(_BATCH)])
+        return self.upsert(winners.where(F.isnull(_BATCH)), batch)
 
     def add(self, deltas: DataFrame, batch: int) -> DataFrame:
-        """Add `deltas` to a table of totals, whose columns outside the key are all sums."""
+        """Add `deltas` to a small table of totals, whose columns outside the key are all sums."""
+        stored = self._newest(self._scan(self._layers(batch - 1)))
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.key]
-        terms = _tag(self.read(batch - 1), False).unionByName(
-            _tag(deltas.select(self.columns), True)
-        )
-        totals = terms.groupBy(self.key).agg(F.bool_or("arriving").alias("touched"), *sums)
+        touched = F.bool_or(F.isnull(_BATCH)).alias("touched")
+        totals = stack([stored, deltas.select(self.columns)]).groupBy(self.key).agg(touched, *sums)
         return self.upsert(totals.where("touched"), batch)
 
     def superseded_folders(self) -> list[str]:
@@ -112,12 +114,18 @@ class KeyedTable:
     def _scan(self, layers: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(self.schema)).add(_BATCH, "long"))
         rows = reader.parquet(*(f"{self.path}/{name}" for name in layers))
+        # Known to be empty, a new table drops out of every join and union when the query is planned.
         return rows if layers else rows.limit(0)
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.key, [F.desc(_BATCH)])
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return (rows.where(F.col(self.live_count) != 0) if self.live_count else rows).drop(_BATCH)
+
     def _write(self, rows: DataFrame, batch: int, kind: str) -> str:
         name = f"{batch:010d}-{kind}"
-        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        writer = rows.select(*typed, F.lit(batch).cast("long").alias(_BATCH)).write
+        writer = rows.to(self.schema).withColumn(_BATCH, F.lit(batch).cast("long")).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(f"{self.path}/{name}")
         return name
@@ -128,7 +136,3 @@ def _batch_of(layer: str) -> int:
     if not number.isdigit():
         raise CohortlineError(f"found {layer} in a table kept in batches; it needs its own folder")
     return int(number)
-
-
-def _tag(rows: DataFrame, arriving: bool) -> DataFrame:
-    return rows.withColumn("arriving", F.lit(arriving))

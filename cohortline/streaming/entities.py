@@ -33,9 +33,9 @@ class Signups(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived = self.users.merge(rows, batch)
-        left = self.users.read(batch - 1, arrived.select("user_id"))
-        gains, losses = arrived.withColumn("signups", F.lit(1)), left.withColumn("signups", F.lit(-1))
-        self.counts.add(gains.unionByName(losses), batch)
+        moved_from = self.users.lookup(arrived.select("user_id"), batch - 1)
+        gains = arrived.withColumn("signups", F.lit(1))
+        self.counts.add(gains.union(moved_from.withColumn("signups", F.lit(-1))), batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -19,9 +19,11 @@ class DeliveryIngestion(StreamJob):
         return streams[LANDING]
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        tables = loading.outputs(DeliveredLines(rows))
+        def write_partition(table: str, lines: DataFrame) -> None:
+            self.warehouse.replace(f"{table}/batch={batch}", lines)
+
         with cached(rows):
-            self.warehouse.replace_all({f"{name}/batch={batch}": tables[name] for name in tables})
+            loading.route(DeliveredLines(rows), write_partition)
 
     def result(self) -> DataFrame:
         """The stored lines counted per delivery day, file and outcome."""
