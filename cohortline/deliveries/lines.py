@@ -4,7 +4,7 @@ import logging
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,7 +12,8 @@ from cohortline.errors import MalformedInputError
 from cohortline.functions.csv_text import record_fields, typed_value
 from cohortline.model.staging import staged
 from cohortline.operators.rows import computed_once, stack
-from cohortline.sources.schemas import SOURCES, Source
+from cohortline.sources.inputs import read_table
+from cohortline.sources.schemas import LANDING, SOURCES, Source
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,11 @@ class DeliveredLines:
         return self._parsed[source]
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DeliveredLines:
+    """All lines of the landing table in `data_dir`."""
+    return DeliveredLines(read_table(spark, data_dir, LANDING))
+
+
 def _bind_fields(lines: DataFrame, source: Source) -> DataFrame:
     """Each line's `texts` in the column order of `source`, and its `layout_fault`, if any."""
     split = lines.select(

@@ -7,7 +7,7 @@ instead. Jobs that take an `output_dir` keep their tables there, or else in a sc
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.deliveries import loading, merging
-from cohortline.deliveries.lines import DeliveredLines
+from cohortline.deliveries.lines import read_lines
 from cohortline.deliveries.preflight import check_deliveries
 from cohortline.deliveries.upserts import CampaignSpend, UserDimension
 from cohortline.model.relations import Model
@@ -17,11 +17,6 @@ from cohortline.sources.schemas import AD_SPEND, LANDING, LISTINGS, PREDICTIONS,
 from cohortline.storage.warehouse import Warehouse
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DeliveredLines:
-    """All lines of the landing table in `data_dir`."""
-    return DeliveredLines(read_table(spark, data_dir, LANDING))
-
-
 def preflight_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each daily delivery has all five required files with their columns."""
     return check_deliveries(read_table(spark, data_dir, LANDING))

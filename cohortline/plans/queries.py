@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.deliveries.queries import read_lines
+from cohortline.deliveries.lines import read_lines
 from cohortline.model.relations import Model
 from cohortline.model.staging import register_staging_views
 from cohortline.plans import refresh

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.errors import CohortlineError
 from cohortline.functions.periods import GRAINS
 from cohortline.model import cohorts, reports
 from cohortline.model.cohorts import COHORT_SCHEMA, cohort_table_name
@@ -119,6 +120,14 @@ def export_name(grain: str) -> str:
     return f"ltv_cac_{grain}"
 
 
+def read_report(warehouse: Warehouse, grain: str) -> DataFrame:
+    """The report of `grain` from its stored table, unless the last refresh is unfinished."""
+    status = refresh_status(warehouse)
+    if status not in (None, "succeeded"):
+        raise CohortlineError(f"the last refresh of {warehouse.root} has the status {status}")
+    return reports.report(warehouse.read(cohort_table_name(grain), COHORT_SCHEMA), grain)
+
+
 def read_cohorts(warehouse: Warehouse) -> DataFrame:
     """The four stored cohort tables as one, told apart by `grain`."""
     tables = {grain: warehouse.read(cohort_table_name(grain), COHORT_SCHEMA) for grain in GRAINS}

@@ -1,15 +1,18 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.sources.schemas import LANDING, SOURCES
+from tests.samples import records
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -41,6 +44,11 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def assert_lines(result: DataFrame, lines: str) -> None:
+    """`result` holds the rows of the CSV `lines`, in any order."""
+    assert_same_rows(result, records(result.schema, lines))
+
+
 def assert_same_rows(
     actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]
 ) -> None:
@@ -62,6 +70,29 @@ def rows_of(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of `rows`; after an action, the one that was executed."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
