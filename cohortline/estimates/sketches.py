@@ -62,30 +62,24 @@ def value_quantiles(predictions: DataFrame) -> DataFrame:
     return groups.withColumns(amounts).drop("cents")
 
 
-def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The values of `column` that hold at least `share` of its non-null rows, in one scan.
+def heavy_hitters(rows: DataFrame, group: str, column: str, share: float) -> DataFrame:
+    """Per `group`, the values of `column` that hold at least `share` of its non-null rows.
 
     None of those is missed and none below half that share is reported. Counts are within a quarter
-    of `share` times the rows: the sketch errs by at most 3.5 / its capacity.
+    of `share` times the rows, as the sketch errs by at most 3.5 rows per its capacity.
     """
-    capacity = F.lit(round(20 / share))
-    candidates = F.lit(round(2 / share))
-    partial = (
-        rows.where(F.isnotnull(column))
-        .select(column, _merge_group())
-        .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", column, capacity).alias("sketch"),
-        )
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("total_rows"),
-        F.call_function("approx_top_k_combine", "sketch", capacity).alias("sketch"),
-    )
+    capacity, candidates = F.lit(round(20 / share)), F.lit(round(2 / share))
+    accumulated = F.call_function("approx_top_k_accumulate", column, capacity)
+    combined = F.call_function("approx_top_k_combine", "sketch", capacity)
     frequent = F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates))
     return (
-        merged.select(frequent.alias("account_id", "approx_rows"), "total_rows")
+        rows.where(F.isnotnull(column))
+        .select(group, column, _merge_group())
+        .groupBy(group, "merge_group")
+        .agg(F.count("*").alias("rows"), accumulated.alias("sketch"))
+        .groupBy(group)
+        .agg(F.sum("rows").alias("total_rows"), combined.alias("sketch"))
+        .select(group, frequent.alias(column, "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
     )
 
@@ -93,11 +87,14 @@ def heavy_hitters(rows: DataFrame, column: str, share: float) -> DataFrame:
 def dominant_accounts(inputs: Inputs, share: float) -> DataFrame:
     """The hosts, renters and listings that each hold `share` of the activity or more."""
     kinds = {
-        "host": heavy_hitters(inputs.listings, "host_user_id", share),
-        "renter": heavy_hitters(inputs.reservations, "user_id", share),
-        "listing": heavy_hitters(inputs.reservations, "listing_id", share),
+        "host": inputs.listings.select("host_user_id"),
+        "renter": inputs.reservations.select("user_id"),
+        "listing": inputs.reservations.select("listing_id"),
     }
-    return stack(found.select(F.lit(kind).alias("kind"), "*") for kind, found in kinds.items())
+    accounts = stack(
+        ids.toDF("account_id").withColumn("kind", F.lit(kind)) for kind, ids in kinds.items()
+    )
+    return heavy_hitters(accounts, "kind", "account_id", share)
 
 
 def _profile_table(source: Source, rows: DataFrame) -> DataFrame:

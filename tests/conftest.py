@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from cohortline import Inputs, Model, Warehouse, read_inputs
 from cohortline.session import build_session
 from tests import samples, tangled_tables
+from tests.support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,6 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -46,3 +46,10 @@ def tangled(spark, tangled_dir) -> Inputs:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return tangled_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["realistic", "tangled", "empty"])
+def folder(request, tangled_dir, empty_dir) -> str:
+    """Each kind of tables in turn."""
+    folders = {"realistic": data_dir("sf0.01"), "tangled": tangled_dir, "empty": empty_dir}
+    return folders[request.param]

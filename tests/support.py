@@ -8,10 +8,11 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.deliveries.lines import DeliveredLines
 from cohortline.sources.schemas import LANDING, SOURCES
+from cohortline.sql_definitions import with_definitions
 from tests.samples import records
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -19,10 +20,7 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 
 def data_dir(name: str) -> str:
     """A folder of sample tables, such as `sf0.01`."""
-    path = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not path.is_dir():
-        pytest.skip("TEST_DATA_DIR holds no odd tables")
-    return str(path)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
@@ -36,6 +34,17 @@ def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
     return connection.execute(statement)
 
 
+def fetch(folder: str, statement: str) -> list[tuple]:
+    """The rows of `statement`, which may use the library's SQL definitions."""
+    return run_sql(folder, with_definitions(statement)).fetchall()
+
+
+def each_delivery(landing: DataFrame) -> list[DeliveredLines]:
+    """The lines of each delivery day, oldest first."""
+    days = rows_of(landing.select("delivery_date").distinct())
+    return [DeliveredLines(landing.where(landing.delivery_date == day)) for (day,) in days]
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """`result` has the columns, types and rows of `statement` over the tables in `folder`."""
     expected = run_sql(folder, statement)
@@ -79,7 +88,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in earlier.items():
+        for name, value in reversed(earlier.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
