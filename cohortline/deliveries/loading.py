@@ -35,14 +35,13 @@ def load(lines: DeliveredLines, warehouse: Warehouse) -> None:
 def read_loaded(warehouse: Warehouse, source: Source) -> DataFrame:
     """The stored typed lines of `source`."""
     schema = StructType([*(LANDING.schema[name] for name in PROVENANCE), *source.schema])
-    return warehouse.read(source.name, schema).select(schema.names)
+    return warehouse.read_partitions(source.name, schema)
 
 
 def read_quarantine(warehouse: Warehouse) -> DataFrame:
     """The stored rejected lines."""
     kept = [field for field in LANDING.schema if field.name != "header_line"]
-    schema = StructType(kept).add("reason", "string")
-    return warehouse.read(QUARANTINE, schema).select(schema.names)
+    return warehouse.read_partitions(QUARANTINE, StructType(kept).add("reason", "string"))
 
 
 def stored_line_counts(warehouse: Warehouse) -> DataFrame:

@@ -29,13 +29,18 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A stored table. Partitioned tables need their `schema`, as they may hold no file."""
+        """A stored table. A known `schema` saves reading it from the files."""
         if not files.exists(self.spark, self.path(name)):
             raise MissingInputError(f"{self.root} holds no table {name}")
         schema = schema or self._schemas.get(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
+    def read_partitions(self, name: str, schema: StructType) -> DataFrame:
+        """A table that is filled partition by partition; it is empty until the first is written."""
+        paths = [self.path(name)] if files.exists(self.spark, self.path(name)) else []
+        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of the earlier table, and return them as stored."""
         written = Observation()
