@@ -1,4 +1,4 @@
-"""Ad spend by campaign. Windows run over one row per campaign and day, so the calendar bounds them."""
+"""Ad spend by campaign. Windows run over campaign days, so the calendar bounds them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def performance(ad_spend: DataFrame, users: DataFrame) -> DataFrame:
 def anomalies(ad_spend: DataFrame, lookback_days: int, min_days: int, factor: float) -> DataFrame:
     """Campaign days that spend more than `factor` times the median of the days before.
 
-    The median needs `min_days` days with spend among the last `lookback_days`, and must be positive.
+    The median must be positive, and rest on `min_days` or more of the last `lookback_days`.
     """
     days = (
         ad_spend.dropna(subset=["campaign_id", "date", "spend_amount"])

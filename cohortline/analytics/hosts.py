@@ -25,8 +25,8 @@ def by_location(listing_values: DataFrame) -> DataFrame:
     def area(level: str, state: Column, city: Column) -> Column:
         return F.struct(F.lit(level).alias("area_level"), state.alias("state"), city.alias("city"))
 
-    state, city, whole = F.col("state"), F.col("city"), F.lit(None).cast("string")
-    areas = F.array(area("city", state, city), area("state", state, whole), area("all", whole, whole))
+    state, city, null = F.col("state"), F.col("city"), F.lit(None).cast("string")
+    areas = F.array(area("city", state, city), area("state", state, null), area("all", null, null))
     placed = hosts.select("host_user_id", "listings", "value", F.inline(areas))
     return (
         with_labels(placed, "area_level", ["all"])

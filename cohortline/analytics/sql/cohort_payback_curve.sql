@@ -2,7 +2,8 @@
 -- uses: fct_ltv_cac_monthly, dim_users, fct_listing_ltv
 WITH ages AS (
     SELECT cohort_period AS cohort_month, total_cac,
-           unnest(range(date_diff('month', cohort_period, DATE '2026-06-01')))::INTEGER AS age_months
+           unnest(range(date_diff('month', cohort_period, DATE '2026-06-01')))::INTEGER
+               AS age_months
     FROM fct_ltv_cac_monthly
 ), listed AS (
     SELECT date_trunc('month', join_date) AS cohort, host_ltv,

@@ -25,7 +25,8 @@ WITH closings AS (
     SELECT as_of_date, date, NULL, NULL, NULL, spend_amount
     FROM closings JOIN ad_spend_daily ON date <= as_of_date
     WHERE EXISTS (
-        FROM users WHERE users.as_of_date = closings.as_of_date AND join_date = date AND paid = channel
+        FROM users
+        WHERE users.as_of_date = closings.as_of_date AND join_date = date AND paid = channel
     )
 )
 SELECT as_of_date, date_trunc('month', join_date)::DATE AS cohort_period,

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.audit import reconciliation, rules, structure
+from cohortline.audit import reconciliation, repairs, rules, structure
 from cohortline.audit.job import run_audit
+from cohortline.model.cohorts import restated_cohorts
 from cohortline.model.relations import Model
 from cohortline.sources.inputs import read_inputs
 from cohortline.storage.warehouse import Warehouse
@@ -61,3 +62,21 @@ def signup_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signups claimed by the ad platforms against actual ones, per day and channel."""
     model = Model.read(spark, data_dir)
     return reconciliation.signups(model.dim_users, model.inputs.ad_spend)
+
+
+def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings that were recorded more than once under different ids."""
+    return rules.double_submissions(read_inputs(spark, data_dir).reservations)
+
+
+def signup_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days without any signup, and the ad spend stranded in them."""
+    model = Model.read(spark, data_dir)
+    return repairs.signup_outages(model.signups, model.inputs.ad_spend)
+
+
+def input_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each monthly cohort would change if the inputs' plain flaws were repaired."""
+    inputs = read_inputs(spark, data_dir)
+    repaired = Model(repairs.repaired_inputs(inputs))
+    return restated_cohorts(Model(inputs).cohorts("monthly"), repaired.cohorts("monthly"))

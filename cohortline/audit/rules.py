@@ -67,6 +67,18 @@ def reservation_amounts(inputs: Inputs) -> DataFrame:
     ).where(F.isnotnull("finding"))
 
 
+def double_submissions(reservations: DataFrame) -> DataFrame:
+    """Bookings recorded more than once under different ids, and the amount counted too often."""
+    identity = ["user_id", "listing_id", "reservation_date"]
+    surplus = F.count("*") - 1
+    bookings = reservations.dropna(subset=identity).groupBy(*identity, "duration_months", "amount")
+    return bookings.agg(
+        F.min("reservation_id").alias("first_reservation_id"),
+        surplus.alias("surplus_reservations"),
+        (F.col("amount") * surplus).cast(MONEY).alias("surplus_amount"),
+    ).where(F.col("surplus_reservations") > 0)
+
+
 def _broken_rules(
     snapshots: DataFrame, entity: str, start: str, also_fixed: Sequence[str], last_day: date
 ) -> DataFrame:

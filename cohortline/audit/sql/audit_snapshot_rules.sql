@@ -13,4 +13,5 @@ UNION ALL
 SELECT DISTINCT entity, entity_id, 'before_start' FROM history WHERE day < start
 UNION ALL
 SELECT entity, entity_id, 'immutable_changed'
-FROM (SELECT DISTINCT entity, entity_id, start, fixed FROM history) GROUP BY 1, 2 HAVING count(*) > 1
+FROM (SELECT DISTINCT entity, entity_id, start, fixed FROM history)
+GROUP BY 1, 2 HAVING count(*) > 1

@@ -11,9 +11,10 @@ WITH traced AS (
     FROM listing_predictions
     LEFT JOIN listing_origins AS origin ON origin.listing_id = listing_predictions.listing_id
 ), outcomes AS (
-    SELECT unnest(['no_listing', 'no_host', 'unknown_host', 'no_join_day_row', 'reported']) AS outcome
+    SELECT unnest(['no_listing', 'no_host', 'unknown_host', 'no_join_day_row', 'reported'])
+        AS outcome
 )
-SELECT outcome, count(prediction_id) AS prediction_count, count(DISTINCT listing_id) AS listing_count,
-       coalesce(sum(host_ltv), 0) AS total_ltv
+SELECT outcome, count(prediction_id) AS prediction_count,
+       count(DISTINCT listing_id) AS listing_count, coalesce(sum(host_ltv), 0) AS total_ltv
 FROM outcomes LEFT JOIN traced USING (outcome)
 GROUP BY outcome

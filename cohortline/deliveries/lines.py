@@ -48,7 +48,7 @@ class DeliveredLines:
         return stack([unknown, *map(self.malformed, SOURCES)])
 
     def stage(self, source: Source, strict: bool = False) -> DataFrame:
-        """The staged rows of `source`. Malformed lines are counted and logged, or fatal if strict."""
+        """The staged rows of `source`. Malformed lines are reported, or fatal if `strict`."""
         malformed = self.malformed(source).count()
         message = f"{source.file_name}: {malformed} malformed lines"
         if malformed and strict:

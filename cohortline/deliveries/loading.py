@@ -17,7 +17,7 @@ QUARANTINE = "quarantine"
 
 
 def route(lines: DeliveredLines, write: Callable[[str, DataFrame], object]) -> None:
-    """Call `write` with the name and rows of each of the six tables. Every line is in exactly one."""
+    """Call `write` with the name and rows of each of the six tables; every line is in one."""
 
     def write_accepted(source: Source) -> None:
         write(source.name, lines.accepted(source))

@@ -9,21 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.deliveries.lines import DeliveredLines
-from cohortline.functions.measures import MONEY
 from cohortline.operators.joins import lookup_join
 from cohortline.operators.picks import first_per_key
 from cohortline.operators.snapshots import SNAPSHOT_DATE
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import Source
 
-_CHANGES = {
-    "user_change": ("user_count", "bigint"),
-    "host_change": ("host_count", "bigint"),
-    "listing_change": ("listing_count", "bigint"),
-    "ltv_change": ("total_ltv", MONEY),
-    "cac_change": ("total_cac", MONEY),
-}
-
 
 def latest_delivered_first() -> list[Column]:
     """The order in which rows of one key take precedence. Rows never delivered come last."""
@@ -53,22 +44,3 @@ def merged_inputs(inputs: Inputs, lines: DeliveredLines) -> Inputs:
         return kept.unionByName(late.select(source.columns))
 
     return Inputs(merged)
-
-
-def restated_cohorts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The periods in which two versions of a cohort table differ, and by how much."""
-    changes = [
-        (F.zeroifnull(f"after.{measure}") - F.zeroifnull(f"before.{measure}")).cast(to).alias(name)
-        for name, (measure, to) in _CHANGES.items()
-    ]
-    compared = (
-        before.alias("before")
-        .join(after.alias("after"), "cohort_period", "full")
-        .select(
-            "cohort_period",
-            *changes,
-            F.col("before.ltv_cac_ratio").alias("ratio_before"),
-            F.col("after.ltv_cac_ratio").alias("ratio_after"),
-        )
-    )
-    return compared.where(F.greatest(*(F.col(name) != 0 for name in _CHANGES)))

@@ -7,9 +7,11 @@ instead. Jobs that take an `output_dir` keep their tables there, or else in a sc
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.deliveries import loading, merging
+from cohortline.deliveries.lateness import lateness
 from cohortline.deliveries.lines import read_lines
 from cohortline.deliveries.preflight import check_deliveries
 from cohortline.deliveries.upserts import CampaignSpend, UserDimension
+from cohortline.model.cohorts import restated_cohorts
 from cohortline.model.relations import Model
 from cohortline.session import cached
 from cohortline.sources.inputs import read_inputs, read_table
@@ -81,4 +83,9 @@ def cohort_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_inputs(spark, data_dir)
     merged = merging.merged_inputs(inputs, read_lines(spark, data_dir))
     before, after = (Model(version).cohorts("monthly") for version in (inputs, merged))
-    return merging.restated_cohorts(before, after)
+    return restated_cohorts(before, after)
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the fact each input's delivered rows arrive."""
+    return lateness(read_lines(spark, data_dir))

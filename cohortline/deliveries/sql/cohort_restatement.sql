@@ -1,13 +1,5 @@
 -- The months whose figures the deliveries change.
 -- uses: fct_ltv_cac_monthly, cohorts_after_deliveries
-SELECT cohort_period,
-       coalesce(later.user_count, 0) - coalesce(earlier.user_count, 0) AS user_change,
-       coalesce(later.host_count, 0) - coalesce(earlier.host_count, 0) AS host_change,
-       coalesce(later.listing_count, 0) - coalesce(earlier.listing_count, 0) AS listing_change,
-       coalesce(later.total_ltv, 0) - coalesce(earlier.total_ltv, 0) AS ltv_change,
-       coalesce(later.total_cac, 0) - coalesce(earlier.total_cac, 0) AS cac_change,
-       earlier.ltv_cac_ratio AS ratio_before, later.ltv_cac_ratio AS ratio_after
-FROM fct_ltv_cac_monthly AS earlier
-FULL JOIN (FROM cohorts_after_deliveries WHERE grain = 'monthly') AS later USING (cohort_period)
-WHERE user_change <> 0 OR host_change <> 0 OR listing_change <> 0 OR ltv_change <> 0
-   OR cac_change <> 0
+WITH earlier AS (FROM fct_ltv_cac_monthly),
+     later AS (FROM cohorts_after_deliveries WHERE grain = 'monthly')
+SELECT * FROM {{restated_cohorts}}

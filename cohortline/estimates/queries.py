@@ -24,7 +24,7 @@ def approx_distinct_renters(
 
 
 def approx_ltv_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of predicted value per model version and quarter, to watch for drift."""
+    """Approximate quantiles of predicted value per model version and quarter, to spot drift."""
     return sketches.value_quantiles(read_inputs(spark, data_dir).predictions)
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.measures import count_total
 from cohortline.functions.periods import every_grain
-from cohortline.operators.rows import stack
+from cohortline.operators.rows import stack_named
 from cohortline.sources.inputs import Inputs
-from cohortline.sources.schemas import SOURCES, Source
+from cohortline.sources.schemas import SOURCES
 
 # 2^14 HyperLogLog registers: at most 16 kB per sketch, for a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -23,7 +23,7 @@ _MERGE_GROUPS = 256
 
 def profile(inputs: Inputs) -> DataFrame:
     """Rows, nulls and approximate distinct values of every input column, in one scan per table."""
-    return stack(_profile_table(source, inputs[source]) for source in SOURCES)
+    return stack_named({s.name: _profile_table(inputs[s]) for s in SOURCES}, "table_name")
 
 
 def daily_renters(reservations: DataFrame) -> DataFrame:
@@ -91,20 +91,18 @@ def dominant_accounts(inputs: Inputs, share: float) -> DataFrame:
         "renter": inputs.reservations.select("user_id"),
         "listing": inputs.reservations.select("listing_id"),
     }
-    accounts = stack(
-        ids.toDF("account_id").withColumn("kind", F.lit(kind)) for kind, ids in kinds.items()
-    )
+    accounts = stack_named({kind: ids.toDF("account_id") for kind, ids in kinds.items()}, "kind")
     return heavy_hitters(accounts, "kind", "account_id", share)
 
 
-def _profile_table(source: Source, rows: DataFrame) -> DataFrame:
+def _profile_table(rows: DataFrame) -> DataFrame:
     partial = (
         rows.select("*", _merge_group())
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("rows"),
-            *(F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in source.columns),
-            *(_distinct_sketch(name).alias(f"{name}_sketch") for name in source.columns),
+            *(F.count_if(F.isnull(name)).alias(f"{name}_nulls") for name in rows.columns),
+            *(_distinct_sketch(name).alias(f"{name}_sketch") for name in rows.columns),
         )
     )
     columns = [
@@ -114,10 +112,9 @@ def _profile_table(source: Source, rows: DataFrame) -> DataFrame:
             count_total(f"{name}_nulls").alias("null_count"),
             F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias("approx_distinct"),
         )
-        for name in source.columns
+        for name in rows.columns
     ]
-    whole = partial.agg(F.array(*columns).alias("columns"))
-    return whole.select(F.lit(source.name).alias("table_name"), F.inline("columns"))
+    return partial.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def _distinct_sketch(column: str) -> Column:

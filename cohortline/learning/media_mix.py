@@ -77,7 +77,7 @@ def fit_media_mix(model: Model, first_day: date = FIRST_DAY, last_day: date = LA
 
 
 def attribution(mix: MediaMix) -> DataFrame:
-    """Per paid channel: the signups and value that its spend caused, beside those it is tagged on."""
+    """Per paid channel: the signups and value its spend caused, beside its tagged signups."""
     totals = mix.days.groupBy("channel", "exponent").agg(
         F.sum(F.col("spend").cast(MONEY)).alias("spend"),
         F.sum("signups").alias("tagged_signups"),
@@ -173,7 +173,7 @@ def _value_at(scale: Column) -> Column:
 
 
 def _in_whole_cents(amount: str) -> Column:
-    """`amount` in cents that still add up to its total: running totals are rounded, not the rows."""
+    """`amount` in cents that still add up to its total: running totals are rounded, not rows."""
     in_order = Window.orderBy("channel", "month")
     through, before = (
         F.zeroifnull(F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, end)))

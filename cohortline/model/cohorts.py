@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
-from cohortline.functions.measures import count_total, money_total, ratio
+from cohortline.functions.measures import MONEY, count_total, money_total, ratio
 from cohortline.functions.periods import every_grain, period_start
 
 CELL = ["join_date", "acquisition_channel"]
@@ -23,6 +23,14 @@ COHORT_SCHEMA = (
     "total_ltv decimal(38,2), total_cac decimal(38,2), ltv_cac_ratio double"
 )
 
+_CHANGES = {
+    "user_change": ("user_count", "bigint"),
+    "host_change": ("host_count", "bigint"),
+    "listing_change": ("listing_count", "bigint"),
+    "ltv_change": ("total_ltv", MONEY),
+    "cac_change": ("total_cac", MONEY),
+}
+
 
 def cohort_table_name(grain: str) -> str:
     return f"fct_ltv_cac_{grain}"
@@ -90,7 +98,7 @@ def paid_cells(users: DataFrame) -> DataFrame:
 
 
 def roll_up(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Total every count (bigint) and amount (decimal) of `rows` per group; 0 where it is missing."""
+    """Total every count (bigint) and amount (decimal) of `rows` per group; 0 if missing."""
     total_of = {LongType: count_total, DecimalType: money_total}
     totals = [
         total_of[type(field.dataType)](field.name).alias(field.name)
@@ -114,3 +122,22 @@ def at_every_grain(cells: DataFrame) -> DataFrame:
     """Cells totalled per `grain` and `cohort_period`, for all four grains in one pass."""
     periods = cells.select("*", every_grain("join_date", "cohort_period"))
     return roll_up(periods, "grain", "cohort_period")
+
+
+def restated_cohorts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The periods in which two versions of a cohort table differ, and by how much."""
+    changes = [
+        (F.zeroifnull(f"after.{measure}") - F.zeroifnull(f"before.{measure}")).cast(to).alias(name)
+        for name, (measure, to) in _CHANGES.items()
+    ]
+    compared = (
+        before.alias("before")
+        .join(after.alias("after"), "cohort_period", "full")
+        .select(
+            "cohort_period",
+            *changes,
+            F.col("before.ltv_cac_ratio").alias("ratio_before"),
+            F.col("after.ltv_cac_ratio").alias("ratio_after"),
+        )
+    )
+    return compared.where(F.greatest(*(F.col(name) != 0 for name in _CHANGES)))

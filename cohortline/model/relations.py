@@ -34,6 +34,15 @@ class Model:
     def fct_ad_spend_daily(self) -> DataFrame:
         return tables.fct_ad_spend_daily(self.inputs.ad_spend)
 
+    @property
+    def base_tables(self) -> dict[str, DataFrame]:
+        """The dimension and the two facts, under the names they are stored by."""
+        return {
+            "dim_users": self.dim_users,
+            "fct_listing_ltv": self.fct_listing_ltv,
+            "fct_ad_spend_daily": self.fct_ad_spend_daily,
+        }
+
     def listing_origins(self, *columns: str) -> DataFrame:
         """Every listing with its original host and any further `columns`."""
         return tables.listing_origins(self.inputs.listings, "host_user_id", *columns)

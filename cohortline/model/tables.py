@@ -49,11 +49,12 @@ def dim_users(user_snapshots: DataFrame, unpaid: Sequence[str] = UNPAID_CHANNELS
 def listing_origins(listing_snapshots: DataFrame, *columns: str) -> DataFrame:
     """One row per listing, with `columns` of its earliest snapshot, whatever its status.
 
-    Undated snapshots come last but still serve.
+    Undated snapshots come last but still serve. These columns rarely change, so the history is
+    first folded by hashing to their few variants, and only those are sorted.
     """
-    order = deciding_columns(ORIGIN_ORDER, columns)
-    needed = listing_snapshots.select("listing_id", *order)
-    earliest = first_per_key(needed, ["listing_id"], smallest_first(order))
+    day, *attributes = order = deciding_columns(ORIGIN_ORDER, columns)
+    variants = listing_snapshots.groupBy("listing_id", *attributes).agg(F.min(day).alias(day))
+    earliest = first_per_key(variants, ["listing_id"], smallest_first(order))
     return earliest.select("listing_id", *columns)
 
 

@@ -25,13 +25,21 @@ def connected_components(links: DataFrame, remnant_edges: int = REMNANT_EDGES) -
     component's `size` and the node's `degree`. Once at most `remnant_edges` contracted edges are
     left, they are merged in memory.
     """
-    scratch = Warehouse(links.sparkSession)
-    edges = scratch.replace("edges_0", _simple_edges(links))
+    result = Warehouse(links.sparkSession)
+    with result.drafts() as passes:
+        nodes = result.replace("nodes", _roots(links, passes, remnant_edges))
+    groups = nodes.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(nodes, groups, ["root"]).select("node", "component", "size", "degree")
+
+
+def _roots(links: DataFrame, passes: Warehouse, remnant_edges: int) -> DataFrame:
+    """Each `node` with its `degree` and the `root` that its whole component was merged into."""
+    edges = passes.replace("edges_0", _simple_edges(links))
     merges: list[DataFrame] = []
-    while not merges or scratch.rows_written[f"edges_{len(merges)}"] > remnant_edges:
+    while not merges or passes.rows_written[f"edges_{len(merges)}"] > remnant_edges:
         step = len(merges) + 1
-        merges.append(scratch.replace(f"merges_{step}", _merge_targets(edges, seed=step)))
-        edges = scratch.replace(f"edges_{step}", _contract(edges, merges[-1]))
+        merges.append(passes.replace(f"merges_{step}", _merge_targets(edges, seed=step)))
+        edges = passes.replace(f"edges_{step}", _contract(edges, merges[-1]))
 
     # Working back from the last pass keeps every join as small as that pass was.
     roots = _merge_remnant(edges)
@@ -39,9 +47,7 @@ def connected_components(links: DataFrame, remnant_edges: int = REMNANT_EDGES) -
         later = roots.select(F.col("node").alias("target"), "root")
         followed = lookup_join(merge, later, ["target"], "left")
         roots = followed.select("node", "degree", F.coalesce("root", "target").alias("root"))
-    nodes = scratch.replace("nodes", roots)
-    groups = nodes.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(nodes, groups, ["root"]).select("node", "component", "size", "degree")
+    return roots
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small tools for shaping rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -15,6 +15,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def stack_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """`stack`, with each frame's name in a leading `column`."""
+    return stack(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
+
+
 def with_labels(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
     """Add an otherwise null row per label, so that grouping by `column` reports every label."""
     every_label = F.explode(F.array(*map(F.lit, labels))).alias(column)

@@ -86,15 +86,15 @@ class LiveModel:
         return self.daily_spend.add(spend_terms(spend), batch)
 
     def _update_cells(self, users: DataFrame, values: DataFrame, batch: int) -> DataFrame:
-        """Take out what the touched users gave their cells before, and put in what they give now."""
+        """Replace what the touched users gave their cells before with what they give now."""
         if batch == 0:
             return self.cells.upsert(cohorts.signup_cells(users, cohorts.fact_hosts(values)), batch)
         replaced = self.listing_values.predictions.lookup(values.select("prediction_id"), batch - 1)
         hosts = values.select("host_user_id").union(replaced.select("host_user_id"))
-        with files.draft_folder(self.spark, self.warehouse.root) as draft:
+        with self.warehouse.drafts() as drafts:
             # Once written their size is known, so few ids are broadcast and no table is shuffled.
             user_ids = users.select("user_id").union(hosts).distinct()
-            touched = Warehouse(self.spark, draft).replace("touched_users", user_ids)
+            touched = drafts.replace("touched_users", user_ids)
             before, after = self._cells_of(touched, batch - 1), self._cells_of(touched, batch)
             withdrawn = before.withColumns({name: -F.col(name) for name in VALUE_MEASURES})
             return self.cells.add(after.unionByName(withdrawn), batch)

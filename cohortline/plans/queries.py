@@ -1,11 +1,11 @@
-"""Jobs that store the model over a folder of Parquet inputs, in `output_dir` or a scratch folder."""
+"""Jobs that store the model over Parquet inputs, in `output_dir` or a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.deliveries.lines import read_lines
 from cohortline.model.relations import Model
 from cohortline.model.staging import register_staging_views
-from cohortline.plans import refresh
+from cohortline.plans import outputs
 from cohortline.plans.incremental import DeliveredModel
 from cohortline.sources.inputs import read_inputs
 from cohortline.storage.warehouse import Warehouse
@@ -17,17 +17,17 @@ def table_row_counts(
     """Build the model as named views and stored tables, and count the rows of each table."""
     model, warehouse = Model.read(spark, data_dir), Warehouse(spark, output_dir)
     register_staging_views(model.inputs)
-    refresh.store_model(model, warehouse)
-    refresh.register_tables(warehouse)
-    return refresh.count_rows({name: spark.table(name) for name in refresh.TABLE_NAMES})
+    outputs.store_model(model.base_tables, warehouse)
+    outputs.register_tables(warehouse)
+    return outputs.row_counts({name: spark.table(name) for name in outputs.TABLES})
 
 
 def export_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the four cohort tables as sorted CSV files, and return the files read back."""
     warehouse = Warehouse(spark, output_dir)
-    tables = refresh.store_cohorts(Model.read(spark, data_dir).cohorts("daily"), warehouse)
-    refresh.export_cohorts(tables, warehouse)
-    return refresh.read_exports(warehouse)
+    outputs.store_cohorts(Model.read(spark, data_dir).cohorts("daily"), warehouse)
+    outputs.export_cohorts(warehouse)
+    return outputs.read_exports(warehouse)
 
 
 def refresh_incremental(

@@ -11,23 +11,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from cohortline.errors import CohortlineError
-from cohortline.functions.periods import GRAINS
 from cohortline.model import cohorts, reports
-from cohortline.model.cohorts import COHORT_SCHEMA, cohort_table_name
 from cohortline.model.relations import Model
-from cohortline.operators.rows import stack, with_labels
-from cohortline.session import cached, run_together
+from cohortline.plans import outputs
+from cohortline.session import run_together
 from cohortline.sources.csv_files import read_csv_inputs
 from cohortline.storage import files
-from cohortline.storage.csv_export import read_numbered_csv, write_sorted_csv
 from cohortline.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TABLE_NAMES = ("dim_users", "fct_listing_ltv", "fct_ad_spend_daily", *map(cohort_table_name, GRAINS))
 _STATUS_FILE = "_refresh_status"
 
 
@@ -46,21 +41,29 @@ def refresh(
 ) -> RefreshSummary:
     """Rebuild everything in `output_dir` from the five CSV inputs in `input_dir`.
 
-    The inputs are read to their end before anything is written, so a missing file or a malformed
-    value leaves the earlier outputs as they were. `multiline` allows line breaks inside quotes.
+    The inputs are read to their end, into scratch space, before any output is touched. A missing
+    file or a malformed value thus leaves the earlier outputs as they were. `multiline` allows line
+    breaks inside quotes.
     """
-    model = Model(read_csv_inputs(spark, input_dir, multiline))
-    with cached(model.dim_users, model.fct_listing_ltv, model.fct_ad_spend_daily):
-        return rebuild(model, Warehouse(spark, output_dir))
-
-
-def rebuild(model: Model, warehouse: Warehouse) -> RefreshSummary:
-    """The refresh itself, over inputs from any source. Its outcome shows in `refresh_status`."""
+    base_tables = Model(read_csv_inputs(spark, input_dir, multiline)).base_tables
+    with Warehouse(spark).drafts() as drafts:
+        return rebuild(drafts.replace_all(base_tables), Warehouse(spark, output_dir))
+
+
+def rebuild(base_tables: Mapping[str, DataFrame], warehouse: Warehouse) -> RefreshSummary:
+    """The refresh itself, from the `base_tables` of a `Model` over inputs of any origin."""
+    stored = partial(outputs.read_cohort_table, warehouse)
+    last_steps = {
+        "exports": partial(outputs.export_cohorts, warehouse),
+        "totals": lambda: _stored_totals(warehouse).collect()[0],
+        "years": lambda: reports.yearly_overview(stored("yearly")).collect(),
+        "first_months": lambda: reports.earliest_months(stored("monthly")).collect(),
+    }
     with _recording_status(warehouse):
-        tables = store_model(model, warehouse)
-        exported = export_cohorts(tables, warehouse)
-    stored = {name: warehouse.rows_written[name] for name in TABLE_NAMES}
-    summary = _summarise(warehouse.spark, tables, stored | exported)
+        outputs.store_model(base_tables, warehouse)
+        results = run_together(warehouse.spark, last_steps)
+    table_rows = {name: warehouse.rows_written[name] for name in outputs.TABLES}
+    summary = RefreshSummary(table_rows | results.pop("exports"), **results)
     log.info("refreshed %s: %s", warehouse.root, summary)
     return summary
 
@@ -73,86 +76,12 @@ def refresh_status(warehouse: Warehouse) -> str | None:
     return files.read_text(warehouse.spark, warehouse.path(_STATUS_FILE))
 
 
-def store_model(model: Model, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the seven tables, and return them as stored. Each input is read once."""
-    tables = warehouse.replace_all(
-        {
-            "dim_users": model.dim_users,
-            "fct_listing_ltv": model.fct_listing_ltv,
-            "fct_ad_spend_daily": model.fct_ad_spend_daily,
-        }
-    )
-    cells = cohorts.signup_cells(tables["dim_users"], cohorts.fact_hosts(tables["fct_listing_ltv"]))
-    charged = cohorts.charge_spend(cells, tables["fct_ad_spend_daily"])
-    return tables | store_cohorts(cohorts.cohort_table(charged, "daily"), warehouse)
-
-
-def store_cohorts(daily_cohorts: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the four cohort tables. The longer grains are rolled up from the stored days."""
-    daily_name = cohort_table_name("daily")
-    daily = warehouse.replace(daily_name, daily_cohorts)
-    days = daily.coalesce(1)  # One row per calendar day is not worth a shuffle.
-    longer = {
-        cohort_table_name(grain): cohorts.cohort_table(days, grain, "cohort_period")
-        for grain in GRAINS
-        if grain != "daily"
-    }
-    return {daily_name: daily} | warehouse.replace_all(longer)
-
-
-def export_cohorts(tables: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, int]:
-    """Replace the four CSV exports, and return the rows written to each."""
-    writes = {
-        export_name(grain): partial(
-            write_sorted_csv,
-            tables[cohort_table_name(grain)],
-            _export_path(warehouse, grain),
-            "cohort_period",
-        )
-        for grain in GRAINS
-    }
-    written = run_together(warehouse.spark, writes)
-    log.info("exported rows: %s", written)
-    return written
-
-
-def export_name(grain: str) -> str:
-    return f"ltv_cac_{grain}"
-
-
 def read_report(warehouse: Warehouse, grain: str) -> DataFrame:
     """The report of `grain` from its stored table, unless the last refresh is unfinished."""
     status = refresh_status(warehouse)
     if status not in (None, "succeeded"):
         raise CohortlineError(f"the last refresh of {warehouse.root} has the status {status}")
-    return reports.report(warehouse.read(cohort_table_name(grain), COHORT_SCHEMA), grain)
-
-
-def read_cohorts(warehouse: Warehouse) -> DataFrame:
-    """The four stored cohort tables as one, told apart by `grain`."""
-    tables = {grain: warehouse.read(cohort_table_name(grain), COHORT_SCHEMA) for grain in GRAINS}
-    return stack(rows.select(F.lit(grain).alias("grain"), "*") for grain, rows in tables.items())
-
-
-def read_exports(warehouse: Warehouse) -> DataFrame:
-    """The four exported files as one table, with each line's `grain` and `line_no`."""
-    paths = [_export_path(warehouse, grain) for grain in GRAINS]
-    lines = read_numbered_csv(warehouse.spark, paths, COHORT_SCHEMA)
-    grain = F.regexp_extract("file_name", export_name("([a-z]+)"), 1)
-    return lines.select(grain.alias("grain"), "*").drop("file_name")
-
-
-def register_tables(warehouse: Warehouse) -> None:
-    """Offer the seven stored tables to `spark.sql` under their names, in any later session."""
-    for name in TABLE_NAMES:
-        warehouse.read(name).createOrReplaceTempView(name)
-
-
-def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `row_count` of each named table, in one pass."""
-    named = stack(rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items())
-    labelled = with_labels(named.withColumn("stored", F.lit(True)), "table_name", list(tables))
-    return labelled.groupBy("table_name").agg(F.count("stored").alias("row_count"))
+    return reports.report(outputs.read_cohort_table(warehouse, grain), grain)
 
 
 @contextmanager
@@ -168,18 +97,6 @@ def _recording_status(warehouse: Warehouse) -> Iterator[None]:
     record("succeeded")
 
 
-def _summarise(
-    spark: SparkSession, tables: Mapping[str, DataFrame], row_counts: dict[str, int]
-) -> RefreshSummary:
-    hosts = cohorts.fact_hosts(tables["fct_listing_ltv"])
-    overviews = {
-        "totals": reports.totals(tables["dim_users"], hosts, tables["fct_ad_spend_daily"]),
-        "years": reports.yearly_overview(tables[cohort_table_name("yearly")]),
-        "months": reports.earliest_months(tables[cohort_table_name("monthly")]),
-    }
-    rows = run_together(spark, {name: overview.collect for name, overview in overviews.items()})
-    return RefreshSummary(row_counts, rows["totals"][0], rows["years"], rows["months"])
-
-
-def _export_path(warehouse: Warehouse, grain: str) -> str:
-    return warehouse.path(f"{export_name(grain)}.csv")
+def _stored_totals(warehouse: Warehouse) -> DataFrame:
+    hosts = cohorts.fact_hosts(warehouse.read("fct_listing_ltv"))
+    return reports.totals(warehouse.read("dim_users"), hosts, warehouse.read("fct_ad_spend_daily"))

@@ -17,10 +17,11 @@ from pyspark.sql.types import (
 
 @dataclass(frozen=True, eq=False)
 class Source:
-    """An input table. `key` is what it is meant to be unique by; nothing enforces that."""
+    """An input table. It is meant to be unique by `key`; `dated_by` places a row in time."""
 
     name: str
     key: tuple[str, ...]
+    dated_by: str
     schema: StructType
 
     @property
@@ -38,8 +39,9 @@ def _schema(**columns: DataType) -> StructType:
 
 USERS = Source(
     "users_daily_snapshot",
-    ("user_id", "snapshot_date"),
-    _schema(
+    key=("user_id", "snapshot_date"),
+    dated_by="snapshot_date",
+    schema=_schema(
         user_id=StringType(),
         join_date=DateType(),
         state=StringType(),
@@ -51,8 +53,9 @@ USERS = Source(
 
 LISTINGS = Source(
     "listings_daily_snapshot",
-    ("listing_id", "snapshot_date"),
-    _schema(
+    key=("listing_id", "snapshot_date"),
+    dated_by="snapshot_date",
+    schema=_schema(
         listing_id=StringType(),
         host_user_id=StringType(),
         status=StringType(),
@@ -66,8 +69,9 @@ LISTINGS = Source(
 
 PREDICTIONS = Source(
     "listing_predictions",
-    ("prediction_id",),
-    _schema(
+    key=("prediction_id",),
+    dated_by="predicted_at",
+    schema=_schema(
         prediction_id=StringType(),
         listing_id=StringType(),
         host_ltv=DecimalType(14, 2),
@@ -78,8 +82,9 @@ PREDICTIONS = Source(
 
 AD_SPEND = Source(
     "ad_spend_daily",
-    ("date", "campaign_id"),
-    _schema(
+    key=("date", "campaign_id"),
+    dated_by="date",
+    schema=_schema(
         date=DateType(),
         campaign_id=StringType(),
         campaign_name=StringType(),
@@ -92,8 +97,9 @@ AD_SPEND = Source(
 
 RESERVATIONS = Source(
     "reservations",
-    ("reservation_id",),
-    _schema(
+    key=("reservation_id",),
+    dated_by="reservation_date",
+    schema=_schema(
         reservation_id=StringType(),
         user_id=StringType(),
         listing_id=StringType(),
@@ -110,8 +116,9 @@ SOURCES = (*MODEL_SOURCES, RESERVATIONS)
 # Daily deliveries of the five inputs, one row per raw CSV line.
 LANDING = Source(
     "csv_landing",
-    ("line_id",),
-    _schema(
+    key=("line_id",),
+    dated_by="delivery_date",
+    schema=_schema(
         line_id=LongType(),
         delivery_date=DateType(),
         file_name=StringType(),

@@ -1,6 +1,6 @@
 """Single sorted CSV files, for report tables whose length is bounded by the calendar."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.storage import files
@@ -23,13 +23,10 @@ def write_sorted_csv(report: DataFrame, path: str, order: str) -> int:
     return written.get["rows"]
 
 
-def read_numbered_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
-    """Exported files read back, with each line's `file_name` and its `line_no` from 1."""
-    # Multi-line mode never splits a file, so row ids rise in line order within each.
+def read_numbered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An exported file read back, with each data line's `line_no` from 1."""
+    # Multi-line mode never splits the file, so its row ids count up from 0 in line order.
     lines = spark.read.schema(schema).csv(
-        paths, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
+        path, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
     )
-    placed = lines.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("seen"))
-    in_file = Window.partitionBy("file_name").orderBy("seen")
-    line_no = F.row_number().over(in_file).cast("bigint")
-    return placed.select("file_name", line_no.alias("line_no"), *lines.columns)
+    return lines.select((F.monotonically_increasing_id() + 1).alias("line_no"), "*")

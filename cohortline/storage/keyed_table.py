@@ -114,7 +114,7 @@ class KeyedTable:
     def _scan(self, layers: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(self.schema)).add(_BATCH, "long"))
         rows = reader.parquet(*(f"{self.path}/{name}" for name in layers))
-        # Known to be empty, a new table drops out of every join and union when the query is planned.
+        # Known to be empty, a new table drops out of joins and unions when they are planned.
         return rows if layers else rows.limit(0)
 
     def _newest(self, versions: DataFrame) -> DataFrame:

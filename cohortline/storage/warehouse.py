@@ -1,6 +1,7 @@
 """A folder of named Parquet tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,3 +60,9 @@ class Warehouse:
         """Replace the partitions that `rows` fall in, and leave the others alone."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(partition).parquet(self.path(name))
+
+    @contextmanager
+    def drafts(self) -> Iterator["Warehouse"]:
+        """A new warehouse inside this one, for tables that are only needed during the block."""
+        with files.draft_folder(self.spark, self.root) as folder:
+            yield Warehouse(self.spark, folder)

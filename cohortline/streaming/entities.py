@@ -1,4 +1,4 @@
-"""Jobs that must remember every user or listing. That memory is a stored table, not executor state."""
+"""Jobs that must remember every user or listing, and do so in stored tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

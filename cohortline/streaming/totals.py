@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortline.functions.measures import money_total
 from cohortline.functions.periods import period_start
 from cohortline.model.tables import fct_ad_spend_daily, listing_origins
 from cohortline.operators.joins import lookup_join
+from cohortline.session import session_settings
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import AD_SPEND, RESERVATIONS
 from cohortline.storage.keyed_table import KeyedTable
@@ -15,15 +17,25 @@ from cohortline.streaming.base import StreamJob
 
 
 class DailySpend(StreamJob):
-    """Spend and impressions per day and channel: a streaming aggregate, its changes upserted."""
+    """Spend and impressions per day and channel: a streaming aggregate, its changes upserted.
+
+    The state is one row per day and channel at any input size. It is kept in `state_partitions`
+    stores, where Spark would open one, and commit it in every batch, per shuffle partition.
+    """
 
     sources = (AD_SPEND,)
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, state_partitions: int = 4) -> None:
         super().__init__(warehouse)
+        self.state_partitions = state_partitions
         schema = "date date, channel string, total_spend decimal(38,2), total_impressions bigint"
         self.table = KeyedTable(warehouse, "fct_ad_spend_daily", schema, ["date", "channel"])
 
+    def start(self, streams: Inputs, every: str | None = None) -> StreamingQuery:
+        sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with session_settings(self.warehouse.spark, sizing):
+            return super().start(streams, every)
+
     def transform(self, streams: Inputs) -> DataFrame:
         return fct_ad_spend_daily(streams.ad_spend)
 
@@ -47,7 +59,8 @@ class BookingWindows(StreamJob):
     def __init__(self, warehouse: Warehouse, listing_snapshots: DataFrame, weeks: int = 4) -> None:
         super().__init__(warehouse)
         self.weeks = weeks
-        self.states = warehouse.replace("listing_states", listing_origins(listing_snapshots, "state"))
+        states = listing_origins(listing_snapshots, "state")
+        self.states = warehouse.replace("listing_states", states)
         schema = (
             "window_start date, state string, reservation_count bigint, booked_amount decimal(38,2)"
         )

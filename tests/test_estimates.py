@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cohortline.estimates import queries
 from cohortline.estimates.sketches import QUANTILES, heavy_hitters
+from cohortline.session import session_settings
 from cohortline.sources.schemas import SOURCES
-from tests.support import data_dir, fetch, rows_of, session_settings
+from tests.support import data_dir, fetch, rows_of
 
 
 def assert_close_count(estimate: int, exact: int) -> None:
@@ -40,7 +41,8 @@ def test_distinct_renters_are_close_at_every_grain(spark, folder):
         folder,
         """-- uses: grains
         SELECT grain, date_trunc(unit, reservation_date)::DATE, count(*), count(DISTINCT user_id)
-        FROM reservations, grains WHERE user_id NOTNULL AND reservation_date NOTNULL GROUP BY ALL""",
+        FROM reservations, grains WHERE user_id NOTNULL AND reservation_date NOTNULL
+        GROUP BY ALL""",
     )
     estimated = rows_of(queries.approx_distinct_renters(spark, folder))
     for got, wanted in zip(estimated, rows_of(exact), strict=True):
@@ -51,7 +53,8 @@ def test_distinct_renters_are_close_at_every_grain(spark, folder):
 def test_quantiles_are_values_of_their_group_at_nearly_the_right_rank(spark, folder):
     exact = fetch(
         folder,
-        """SELECT model_version, date_trunc('quarter', predicted_at)::DATE, list_sort(list(host_ltv))
+        """SELECT model_version, date_trunc('quarter', predicted_at)::DATE,
+               list_sort(list(host_ltv))
         FROM listing_predictions WHERE host_ltv NOTNULL GROUP BY ALL""",
     )
     estimated = rows_of(queries.approx_ltv_quantiles(spark, folder))

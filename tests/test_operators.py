@@ -12,8 +12,8 @@ from cohortline.operators.components import connected_components
 from cohortline.operators.ordering import ranked_amounts, with_previous
 from cohortline.operators.rows import small_table
 from cohortline.operators.series import decayed_sum
-from cohortline.session import run_together
-from tests.support import assert_same_rows, fetch, session_settings
+from cohortline.session import run_together, session_settings
+from tests.support import assert_same_rows, fetch
 
 
 def components_by_search(links: list[tuple[str, str]]) -> list[tuple]:

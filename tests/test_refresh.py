@@ -1,4 +1,4 @@
-"""The full refresh, from CSV files to tables and exports. Corrupt lines are made up for the tests."""
+"""The full refresh, from CSV to tables and exports. Corrupt lines are made up for the tests."""
 
 import csv
 from decimal import Decimal
@@ -8,10 +8,11 @@ import pytest
 
 from cohortline import Model, Warehouse, read_csv_inputs
 from cohortline.errors import CohortlineError, MissingInputError
-from cohortline.plans import queries, refresh
+from cohortline.plans import outputs, queries, refresh
+from cohortline.session import session_settings
 from cohortline.sources.schemas import AD_SPEND, LISTINGS, PREDICTIONS, SOURCES, USERS
 from tests import samples
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, rows_of
 
 WEEKLY_EXPORT = """\
 cohort_period,user_count,host_count,listing_count,total_ltv,total_cac,ltv_cac_ratio
@@ -45,7 +46,7 @@ class BreaksAt(Warehouse):
 
 def contents(warehouse: Warehouse) -> dict[str, object]:
     exports = {path.name: path.read_text() for path in Path(warehouse.root).glob("*.csv")}
-    return exports | {name: rows_of(warehouse.read(name)) for name in refresh.TABLE_NAMES}
+    return exports | {name: rows_of(warehouse.read(name)) for name in outputs.TABLES}
 
 
 def test_a_refresh_stores_exports_and_reports_and_can_be_repeated(spark, tmp_path, warehouse):
@@ -121,16 +122,16 @@ def test_inputs_without_rows_give_empty_outputs(spark, tmp_path, warehouse):
 
 @pytest.mark.parametrize("stop", ["fct_ad_spend_daily", "fct_ltv_cac_monthly"])
 def test_a_stopped_refresh_is_reported_and_healed_by_the_next(sample, tangled, warehouse, stop):
-    refresh.rebuild(sample, warehouse)
+    refresh.rebuild(sample.base_tables, warehouse)
     uninterrupted = contents(warehouse)
 
-    refresh.rebuild(Model(tangled), warehouse)
+    refresh.rebuild(Model(tangled).base_tables, warehouse)
     with pytest.raises(OSError, match="disk lost"):
-        refresh.rebuild(sample, BreaksAt(warehouse, stop))
+        refresh.rebuild(sample.base_tables, BreaksAt(warehouse, stop))
     with pytest.raises(CohortlineError, match="has the status failed"):
         refresh.read_report(warehouse, "yearly")
 
-    refresh.rebuild(sample, warehouse)
+    refresh.rebuild(sample.base_tables, warehouse)
     assert refresh.refresh_status(warehouse) == "succeeded"
     assert contents(warehouse) == uninterrupted
 

@@ -9,8 +9,9 @@ from cohortline import Model
 from cohortline.catalog import queries_of
 from cohortline.deliveries.lines import read_lines
 from cohortline.operators.joins import lookup_join
+from cohortline.session import session_settings
 from cohortline.sources.schemas import USERS
-from tests.support import plan_of, session_settings
+from tests.support import plan_of
 
 LAZY_QUERIES = queries_of("analytics") | queries_of("history") | queries_of("audit")
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -41,8 +42,17 @@ def test_the_cohort_table_reads_each_input_once_and_only_the_columns_it_needs(sp
 def test_joins_of_the_cohort_table_reuse_the_shuffles_of_its_aggregates(spark, tangled_dir):
     with session_settings(spark, NO_BROADCASTS):
         plan = plan_of(Model.read(spark, tangled_dir).cohorts("monthly"))
-    # One per input, then by host, by cell and by period.
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 7
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning(.*)", plan)]
+    assert sorted(shuffles) == [
+        ["_groupingexpression"],
+        ["date", "channel"],
+        ["host_user_id"],
+        ["join_date", "acquisition_channel"],
+        ["listing_id"],
+        ["listing_id"],
+        ["listing_id", "host_user_id"],
+        ["user_id"],
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

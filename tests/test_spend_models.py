@@ -79,7 +79,8 @@ def test_lag_coefficients_solve_the_penalised_least_squares_problem(spark, folde
     series = fetch(
         folder,
         """-- uses: channel_days
-        SELECT channel, list(spend / 1000 ORDER BY calendar_date), list(signups ORDER BY calendar_date)
+        SELECT channel, list(spend / 1000 ORDER BY calendar_date),
+               list(signups ORDER BY calendar_date)
         FROM channel_days GROUP BY channel""",
     )
     fitted = {row[:2]: row[2] for row in queries.spend_response_model(spark, folder).collect()}
@@ -95,7 +96,8 @@ def test_lag_coefficients_solve_the_penalised_least_squares_problem(spark, folde
 def test_every_channel_and_day_gets_a_usable_forecast(spark, folder):
     forecasts = queries.signup_forecast(spark, folder).collect()
     actual = """-- uses: channel_days
-        SELECT channel, calendar_date, signups FROM channel_days WHERE calendar_date > '2026-02-23'"""
+        SELECT channel, calendar_date, signups FROM channel_days
+        WHERE calendar_date > '2026-02-23'"""
     assert_same_rows([row[:3] for row in forecasts], fetch(folder, actual))
     assert all(0 <= row.forecast_signups < math.inf for row in forecasts)
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cohortline import Warehouse
 from cohortline.errors import CohortlineError, MissingInputError
 from cohortline.operators.rows import small_table
+from cohortline.session import session_settings
 from cohortline.storage.keyed_table import KeyedTable
-from tests.support import assert_lines, session_settings
+from tests.support import assert_lines
 
 SCHEMA = "key string, total bigint"
 

@@ -1,6 +1,7 @@
 """Each streaming job ends with the batch answer, whatever the order of arrival or a failure."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,7 +53,7 @@ BATCH_ANSWERS = {
     Signups: lambda model: model.signups,
     ListingLtv: matched_predictions,
     DailyCohorts: lambda model: model.cohorts("daily"),
-    CurrentListings: lambda model: snapshot_as_of(model.inputs.listings, "listing_id", "9999-01-01"),
+    CurrentListings: lambda model: snapshot_as_of(model.inputs.listings, "listing_id", date.max),
     BookingWindows: windows_by_trying_every_start,
 }
 
@@ -68,7 +69,8 @@ def test_rows_count_once_across_batches_and_a_crash(spark, tangled, tmp_path, wa
 
     def arrive(wave: int) -> Inputs:
         for source, rows in shuffled.items():
-            tangled_tables.write_rows(inbox / source.name / f"{wave}.parquet", source, rows[wave::3])
+            path = inbox / source.name / f"{wave}.parquet"
+            tangled_tables.write_rows(path, source, rows[wave::3])
         return read_streams(spark, str(inbox))
 
     new_job(kind, warehouse, tangled).catch_up(arrive(0))

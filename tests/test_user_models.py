@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, data_dir, fetch
 
 CONVERTED = """-- uses: dim_users, listing_origins
     SELECT user_id, EXISTS (
-        FROM listing_origins WHERE host_user_id = user_id AND listed_date - join_date BETWEEN 0 AND 90
+        FROM listing_origins
+        WHERE host_user_id = user_id AND listed_date - join_date BETWEEN 0 AND 90
     )
     FROM dim_users WHERE join_date BETWEEN '2025-01-01' AND '2026-02-24'"""
 
@@ -69,7 +70,8 @@ def test_rows_after_the_cutoff_never_affect_churn_scores(spark):
         day = "reservation_date" if source is RESERVATIONS else "snapshot_date"
         return inputs[source].where(F.col(day) <= cutoff)
 
-    seen, unseen = (user_scores.churn_risk(known, cutoff) for known in (inputs, Inputs(until_cutoff)))
+    blinded = Inputs(until_cutoff)
+    seen, unseen = (user_scores.churn_risk(known, cutoff) for known in (inputs, blinded))
     assert_same_rows(unseen.drop("churned"), seen.drop("churned"))
 
 
@@ -127,7 +129,8 @@ def test_the_projection_matches_a_chain_counted_from_every_month_end(spark, fold
             FROM calendar, (SELECT DISTINCT user_id FROM user_days)
             WHERE calendar_date = last_day(calendar_date)
         ) AS ends
-        ASOF JOIN user_days ON ends.user_id = user_days.user_id AND calendar_date >= snapshot_date""",
+        ASOF JOIN user_days
+            ON ends.user_id = user_days.user_id AND calendar_date >= snapshot_date""",
     )
     moves = pd.DataFrame(0.0, USER_STATUSES, USER_STATUSES)
     users = pd.Series(0.0, USER_STATUSES)
