@@ -1,4 +1,4 @@
-"""What each paid channel really causes, and how a budget would be better spent.
+"""What each paid channel really causes.
 
 A channel's tag overstates its effect, as some tagged users would have come anyway, and understates
 it, as some whom the ads persuade arrive without the tag. Both parts are estimated from how signups
@@ -9,13 +9,12 @@ from dataclasses import dataclass
 from datetime import date
 from statistics import pvariance
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.analytics.channels import channel_days
 from cohortline.domain import FIRST_DAY, LAST_DAY, PAID_CHANNELS
 from cohortline.functions.measures import MONEY, ratio
-from cohortline.functions.periods import month_start
 from cohortline.learning.regression import cross_products
 from cohortline.learning.response import (
     CALENDAR_PENALTY,
@@ -27,14 +26,11 @@ from cohortline.learning.response import (
 from cohortline.model.cohorts import CELL
 from cohortline.model.relations import Model
 from cohortline.operators.rows import small_table, stack
-from cohortline.storage.warehouse import Warehouse
+from cohortline.storage.warehouse import materialized
 
 # Stands for every user whose channel is not exactly a paid one.
 UNTAGGED = "untagged"
 
-# The range of spend allowed in a channel and month is offered in this many equal steps.
-_STEPS = 60
-
 
 @dataclass(frozen=True)
 class MediaMix:
@@ -47,16 +43,15 @@ class MediaMix:
 
     days: DataFrame
     channels: DataFrame
+    last_day: date
 
 
 def fit_media_mix(model: Model, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> MediaMix:
     """Fit tagged signups on spend, then untagged signups on each channel's fitted lift."""
-    spark = model.dim_users.sparkSession
-    scratch = Warehouse(spark)
-    cells = scratch.replace("cells", _tagged_cells(model))
+    cells = materialized(_tagged_cells(model))
     paid_spend = model.inputs.ad_spend.where(F.col("channel").isin(*PAID_CHANNELS))
     series = channel_days(cells, paid_spend, first_day, last_day, (*PAID_CHANNELS, UNTAGGED))
-    days = scratch.replace("days", series)
+    days = materialized(series)
 
     responses = fit_responses(days.where(F.col("channel") != UNTAGGED), last_day)
     effects = with_effects(days, responses)
@@ -68,12 +63,12 @@ def fit_media_mix(model: Model, first_day: date = FIRST_DAY, last_day: date = LA
         return channel, halos[channel], value, response.mean_lag, response.r_squared
 
     channels = small_table(
-        spark,
+        days.sparkSession,
         [describe(channel, response) for channel, response in responses.items()],
         "channel string, halo double, value_per_caused double, mean_lag_days double, "
         "r_squared double",
     )
-    return MediaMix(effects, channels)
+    return MediaMix(effects, channels, last_day)
 
 
 def attribution(mix: MediaMix) -> DataFrame:
@@ -101,87 +96,6 @@ def attribution(mix: MediaMix) -> DataFrame:
     )
 
 
-def reallocate(
-    mix: MediaMix,
-    first_month: date,
-    last_month: date,
-    budget: float | None = None,
-    limits: tuple[float, float] = (0.5, 2.0),
-) -> DataFrame:
-    """The split of `budget` over channels and months that is expected to bring the most value.
-
-    The months' actual spend is the starting plan, and its total the default budget. Each channel
-    and month stays within `limits` times its spend, where the fitted curves have evidence; a budget
-    outside those limits is met as nearly as they allow. The curves are concave, so funding the
-    steps with the best return first is optimal.
-    """
-    floor, ceiling = limits
-    if not 0 <= floor < ceiling:
-        raise ValueError("limits must be a floor of at least 0 and a greater ceiling")
-    plan = (
-        mix.days.groupBy("channel", month_start("date").alias("month"), "exponent")
-        .agg(F.sum("spend").alias("spend"), F.sum("caused").alias("caused"))
-        .where(F.col("month").between(first_month, last_month))
-        .join(F.broadcast(mix.channels), "channel")
-        .select(
-            "channel",
-            "month",
-            "exponent",
-            F.greatest("spend", F.lit(0.0)).alias("spend"),
-            (F.col("caused") * F.col("value_per_caused")).alias("value"),
-        )
-    )
-    funded = _fund_best_steps(plan, budget, floor, ceiling)
-    scale = F.coalesce(ratio("funded", "spend"), F.lit(1.0))
-    current, recommended = F.col("spend").cast(MONEY), _in_whole_cents("funded")
-    return funded.select(
-        "channel",
-        "month",
-        current.alias("current_spend"),
-        recommended.alias("recommended_spend"),
-        F.col("value").alias("current_ltv"),
-        _value_at(scale).alias("expected_ltv"),
-        (_value_at(scale) - F.col("value")).alias("expected_gain"),
-        ratio(_value_at(scale) * F.col("exponent"), "funded").alias("marginal_ltv_per_dollar"),
-    )
-
-
-def _fund_best_steps(
-    plan: DataFrame, budget: float | None, floor: float, ceiling: float
-) -> DataFrame:
-    """Add `funded`. The steps, channels times months times `_STEPS`, are ranked in one task."""
-    width = (ceiling - floor) / _STEPS
-    cost, top = F.col("spend") * width, floor + F.col("step") * width
-    steps = plan.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_STEPS))))
-    # Rounding lets equal returns tie, so that a straight curve is raised evenly over its months.
-    gain = F.round(ratio(_value_at(top) - _value_at(F.greatest(top - width, F.lit(0))), cost), 9)
-    best_first = Window.orderBy(gain.desc(), "step", "channel", "month")
-    better = best_first.rowsBetween(Window.unboundedPreceding, -1)
-    everything = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    planned = F.sum("spend").over(everything) / _STEPS
-    free = (planned if budget is None else F.lit(float(budget))) - planned * floor
-    granted = F.greatest(F.least(free - F.zeroifnull(F.sum(cost).over(better)), cost), F.lit(0.0))
-    return (
-        steps.withColumn("granted", granted)
-        .groupBy(plan.columns)
-        .agg((F.col("spend") * floor + F.sum("granted")).alias("funded"))
-    )
-
-
-def _value_at(scale: Column) -> Column:
-    return F.col("value") * F.pow(scale, "exponent")
-
-
-def _in_whole_cents(amount: str) -> Column:
-    """`amount` in cents that still add up to its total: running totals are rounded, not rows."""
-    in_order = Window.orderBy("channel", "month")
-    through, before = (
-        F.zeroifnull(F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, end)))
-        for end in (Window.currentRow, -1)
-    )
-    return (through.cast(MONEY) - before.cast(MONEY)).cast(MONEY)
-
-
 def _tagged_cells(model: Model) -> DataFrame:
     """Users per join day and paid channel or `UNTAGGED`, with two moments of their value."""
     channel = F.col("acquisition_channel")

@@ -9,10 +9,11 @@ from cohortline.analytics.channels import channel_days
 from cohortline.domain import FIRST_DAY, LAST_DAY
 from cohortline.functions.periods import period_ends
 from cohortline.learning import forecast, media_mix, response, segments, user_scores
+from cohortline.learning.budget import reallocate
 from cohortline.learning.projection import project_statuses
 from cohortline.model.relations import Model
 from cohortline.sources.inputs import read_inputs
-from cohortline.storage.warehouse import Warehouse
+from cohortline.storage.warehouse import materialized
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,10 @@ def spend_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_forecast(spark: SparkSession, data_dir: str, days_ahead: int = 91) -> DataFrame:
     """Forecast the last quarter's signups from its spend, and log the error beside a naive one."""
-    model, scratch = Model.read(spark, data_dir), Warehouse(spark)
-    days = scratch.replace("days", channel_days(model.signups, model.inputs.ad_spend))
+    model = Model.read(spark, data_dir)
+    days = materialized(channel_days(model.signups, model.inputs.ad_spend))
     first_day = LAST_DAY - timedelta(days_ahead - 1)
-    forecasts = scratch.replace("forecasts", forecast.forecast_signups(days, first_day))
+    forecasts = materialized(forecast.forecast_signups(days, first_day))
     errors = forecast.squared_errors(forecasts).first()
     level = logging.INFO if errors.forecast_error <= errors.naive_error else logging.WARNING
     log.log(level, "summed squared error: forecast %.1f, mean of the last four weeks %.1f", *errors)
@@ -45,9 +46,8 @@ def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_reallocation(
     spark: SparkSession, data_dir: str, budget: float | None = None
 ) -> DataFrame:
-    """The best split of a year's budget, by default that of the last twelve full months."""
-    mix = media_mix.fit_media_mix(Model.read(spark, data_dir))
-    return media_mix.reallocate(mix, MONTH_ENDS[-12].replace(day=1), MONTH_ENDS[-1], budget)
+    """The best split of the coming year's budget, by default as large as the past year's spend."""
+    return reallocate(media_mix.fit_media_mix(Model.read(spark, data_dir)), budget)
 
 
 def host_conversion_model(
@@ -66,7 +66,7 @@ def churn_model(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 5,
 
 def host_segments(spark: SparkSession, data_dir: str, count: int = 5, seed: int = 0) -> DataFrame:
     """Cluster hosts into `count` segments by listings, predicted value and bookings."""
-    hosts = Warehouse(spark).replace("hosts", segments.host_sizes(Model.read(spark, data_dir)))
+    hosts = materialized(segments.host_sizes(Model.read(spark, data_dir)))
     return segments.with_segments(hosts, count, seed)
 
 

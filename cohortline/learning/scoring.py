@@ -8,7 +8,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.storage.warehouse import Warehouse
+from cohortline.storage.warehouse import materialized
 
 # The ridge penalty per coefficient. It equals a prior belief that log-odds effects are about 0.5.
 _PENALTY = 4.0
@@ -52,9 +52,8 @@ def fit_scorecard(examples: DataFrame, inputs: Sequence[str], label: str) -> Sco
             "weight",
         )
     )
-    scratch = Warehouse(examples.sparkSession)
-    stored = scratch.replace("combinations", combinations)
-    distinct = scratch.rows_written["combinations"]
+    stored = materialized(combinations)
+    distinct, total = stored.agg(F.count("*"), F.sum("weight")).first()
     if not distinct:
         return Scorecard(inputs, 0.0, {})
     levels = _frequent_levels(stored)
@@ -62,9 +61,8 @@ def fit_scorecard(examples: DataFrame, inputs: Sequence[str], label: str) -> Sco
     # A fixed layout makes the floating-point sums, and so the scores, repeatable.
     spread = stored.repartition(distinct // _COMBINATIONS_PER_TASK + 1, "levels")
     encoded = encoder.transform(spread.sortWithinPartitions("levels", "label"))
-    penalty = _PENALTY / stored.agg(F.sum("weight")).first()[0]
     model = LogisticRegression(
-        weightCol="weight", regParam=penalty, standardization=False, tol=1e-5
+        weightCol="weight", regParam=_PENALTY / total, standardization=False, tol=1e-5
     ).fit(encoded)
     points = dict(zip(levels, model.coefficients.toArray().tolist(), strict=False))
     return Scorecard(inputs, model.intercept, points)

@@ -14,7 +14,7 @@ from cohortline.operators.picks import first_per_key, smallest_first
 from cohortline.operators.rows import stack
 from cohortline.operators.snapshots import snapshots_at
 from cohortline.sources.inputs import Inputs
-from cohortline.storage.warehouse import Warehouse
+from cohortline.storage.warehouse import materialized
 
 _AT_SIGNUP = ("named_channel", "state")
 _MILESTONES = ("has_paused", "has_churned", "has_hosted", "has_rented")
@@ -40,7 +40,7 @@ def host_conversion(
         .join(listed, "user_id", "left")
         .select("user_id", "join_date", *_AT_SIGNUP, in_time.eqNullSafe(True).alias("converted"))
     )
-    examples = Warehouse(labelled.sparkSession).replace("examples", labelled)
+    examples = materialized(labelled)
     joined = F.col("join_date")
     training = examples.where(joined < first_join - timedelta(window_days))
     probability = fit_scorecard(training, _AT_SIGNUP, "converted").probability()
@@ -69,9 +69,7 @@ def churn_risk(
         .withColumn("is_new", F.datediff(asked, "join_date") < 180)
     )
     features = ("status", "is_new", *_AT_SIGNUP, *_MILESTONES)
-    examples = Warehouse(labelled.sparkSession).replace(
-        "examples", labelled.select("user_id", asked, *features, "churned")
-    )
+    examples = materialized(labelled.select("user_id", asked, *features, "churned"))
     probability = fit_scorecard(examples.where(asked < cutoff), features, "churned").probability()
     current = examples.where(asked == cutoff)
     return current.select("user_id", "churned", probability.alias("probability"))

@@ -36,7 +36,7 @@ def _roots(links: DataFrame, passes: Warehouse, remnant_edges: int) -> DataFrame
     """Each `node` with its `degree` and the `root` that its whole component was merged into."""
     edges = passes.replace("edges_0", _simple_edges(links))
     merges: list[DataFrame] = []
-    while not merges or passes.rows_written[f"edges_{len(merges)}"] > remnant_edges:
+    while not merges or edges.count() > remnant_edges:
         step = len(merges) + 1
         merges.append(passes.replace(f"merges_{step}", _merge_targets(edges, seed=step)))
         edges = passes.replace(f"edges_{step}", _contract(edges, merges[-1]))

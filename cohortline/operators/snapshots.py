@@ -62,13 +62,13 @@ def snapshots_at(
     span = {"first_closing": next_closing_day(F.col(SNAPSHOT_DATE), days)}
     closing = _latest(known, key, span, attributes)
     spans = closing.withColumn("replaced_at", F.lead("first_closing").over(in_date_order(key)))
-
-    def covered(day: Column) -> Column:
-        still_holds = F.col("replaced_at").isNull() | (day < F.col("replaced_at"))
-        return (day >= F.col("first_closing")) & still_holds
-
-    as_of = F.explode(F.filter(F.array(*map(F.lit, days)), covered))
-    return spans.select(as_of.alias("as_of_date"), "*").drop("first_closing", "replaced_at")
+    as_of = F.col("as_of_date")
+    still_holds = F.isnull("replaced_at") | (as_of < F.col("replaced_at"))
+    return (
+        spans.select(F.explode(F.lit(days)).alias("as_of_date"), "*")
+        .where((as_of >= F.col("first_closing")) & still_holds)
+        .drop("first_closing", "replaced_at")
+    )
 
 
 def _latest(

@@ -44,11 +44,12 @@ def store_cohorts(daily_cohorts: DataFrame, warehouse: Warehouse) -> None:
 
 
 def export_cohorts(warehouse: Warehouse) -> dict[str, int]:
-    """Replace the CSV export of each stored cohort table, and return the rows written to each."""
+    """Replace the CSV export of each stored cohort table, and return the rows in each file."""
 
     def export(grain: str) -> int:
         table = read_cohort_table(warehouse, grain)
-        return write_sorted_csv(table, _export_path(warehouse, grain), "cohort_period")
+        write_sorted_csv(table, _export_path(warehouse, grain), "cohort_period")
+        return read_export(warehouse, grain).count()
 
     written = run_together(warehouse.spark, {EXPORTS[g]: partial(export, g) for g in GRAINS})
     log.info("exported rows: %s", written)

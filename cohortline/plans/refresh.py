@@ -54,6 +54,7 @@ def rebuild(base_tables: Mapping[str, DataFrame], warehouse: Warehouse) -> Refre
     """The refresh itself, from the `base_tables` of a `Model` over inputs of any origin."""
     stored = partial(outputs.read_cohort_table, warehouse)
     last_steps = {
+        "tables": partial(_stored_row_counts, warehouse),
         "exports": partial(outputs.export_cohorts, warehouse),
         "totals": lambda: _stored_totals(warehouse).collect()[0],
         "years": lambda: reports.yearly_overview(stored("yearly")).collect(),
@@ -62,8 +63,7 @@ def rebuild(base_tables: Mapping[str, DataFrame], warehouse: Warehouse) -> Refre
     with _recording_status(warehouse):
         outputs.store_model(base_tables, warehouse)
         results = run_together(warehouse.spark, last_steps)
-    table_rows = {name: warehouse.rows_written[name] for name in outputs.TABLES}
-    summary = RefreshSummary(table_rows | results.pop("exports"), **results)
+    summary = RefreshSummary(results.pop("tables") | results.pop("exports"), **results)
     log.info("refreshed %s: %s", warehouse.root, summary)
     return summary
 
@@ -97,6 +97,12 @@ def _recording_status(warehouse: Warehouse) -> Iterator[None]:
     record("succeeded")
 
 
+def _stored_row_counts(warehouse: Warehouse) -> dict[str, int]:
+    tables = {name: warehouse.read(name) for name in outputs.TABLES}
+    counts = dict(outputs.row_counts(tables).collect())
+    return {name: counts[name] for name in tables}
+
+
 def _stored_totals(warehouse: Warehouse) -> DataFrame:
     hosts = cohorts.fact_hosts(warehouse.read("fct_listing_ltv"))
     return reports.totals(warehouse.read("dim_users"), hosts, warehouse.read("fct_ad_spend_daily"))

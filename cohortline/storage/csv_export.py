@@ -1,26 +1,23 @@
 """Single sorted CSV files, for report tables whose length is bounded by the calendar."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.storage import files
 
 
-def write_sorted_csv(report: DataFrame, path: str, order: str) -> int:
-    """Write `report` as one file with a header, and return the number of data lines.
+def write_sorted_csv(report: DataFrame, path: str, order: str) -> None:
+    """Write `report` as one file with a header, ascending by `order`.
 
     An earlier file at `path` stays whole until the new one is complete.
     """
     spark = report.sparkSession
-    written = Observation()
     lines = report.coalesce(1).sortWithinPartitions(order)
     with files.draft_folder(spark, path.rpartition("/")[0]) as draft:
         folder = f"{draft}/lines"
-        counted = lines.observe(written, F.count("*").alias("rows"))
-        counted.write.csv(folder, header=True, escape='"', compression="none")
+        lines.write.csv(folder, header=True, escape='"', compression="none")
         (part,) = (name for name in files.children(spark, folder) if name.endswith(".csv"))
         files.publish(spark, f"{folder}/{part}", path)
-    return written.get["rows"]
 
 
 def read_numbered_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -4,8 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortline.errors import MissingInputError
@@ -23,7 +22,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root) if root else files.scratch_folder(spark)
-        self.rows_written: dict[str, int] = {}
         self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
@@ -44,10 +42,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of the earlier table, and return them as stored."""
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.mode("overwrite").parquet(self.path(name))
-        self.rows_written[name] = written.get["rows"]
+        rows.write.mode("overwrite").parquet(self.path(name))
         self._schemas[name] = rows.schema
         return self.read(name)
 
@@ -66,3 +61,8 @@ class Warehouse:
         """A new warehouse inside this one, for tables that are only needed during the block."""
         with files.draft_folder(self.spark, self.root) as folder:
             yield Warehouse(self.spark, folder)
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """`rows` computed once into scratch space, which cuts their lineage and outlives executors."""
+    return Warehouse(rows.sparkSession).replace("rows", rows)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortline.operators.rows import stack
+from cohortline.operators.rows import stack_named
+from cohortline.session import cached
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import Source
 from cohortline.storage.warehouse import Warehouse
@@ -69,11 +70,21 @@ class StreamJob(ABC):
         self.start(streams).awaitTermination()
 
 
-def combine(streams: Inputs, sources: tuple[Source, ...]) -> DataFrame:
-    """Several inputs as one stream, so that a single query is the only writer of its tables."""
-    return stack(streams[source].withColumn("source", F.lit(source.name)) for source in sources)
+class MultiStreamJob(StreamJob):
+    """A job over several inputs, read as one stream so that its tables have a single writer."""
 
+    @abstractmethod
+    def needed(self, streams: Inputs) -> dict[Source, DataFrame]:
+        """The rows and columns of each input that the job uses."""
+
+    @abstractmethod
+    def merge(self, arrivals: dict[Source, DataFrame], batch: int) -> None:
+        """Like `store`, with each input's rows apart. Columns that were not `needed` are null."""
 
-def separate(rows: DataFrame, source: Source) -> DataFrame:
-    """The rows of one input in a batch of a combined stream."""
-    return rows.where(F.col("source") == source.name).select(source.columns)
+    def transform(self, streams: Inputs) -> DataFrame:
+        return stack_named({s.name: rows for s, rows in self.needed(streams).items()}, "source")
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            arrivals = {s: rows.where(F.col("source") == s.name).to(s.schema) for s in self.sources}
+            self.merge(arrivals, batch)

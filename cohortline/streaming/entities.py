@@ -9,12 +9,11 @@ from cohortline.model.cohorts import CELL
 from cohortline.model.tables import is_signup_row
 from cohortline.operators.snapshots import newest_first
 from cohortline.plans.live_model import ListingValues, LiveModel
-from cohortline.session import cached
 from cohortline.sources.inputs import Inputs
-from cohortline.sources.schemas import LISTINGS, MODEL_SOURCES, PREDICTIONS, USERS
+from cohortline.sources.schemas import AD_SPEND, LISTINGS, MODEL_SOURCES, PREDICTIONS, USERS, Source
 from cohortline.storage.keyed_table import KeyedTable
 from cohortline.storage.warehouse import Warehouse
-from cohortline.streaming.base import StreamJob, combine, separate
+from cohortline.streaming.base import MultiStreamJob, StreamJob
 
 
 class Signups(StreamJob):
@@ -61,7 +60,7 @@ class CurrentListings(StreamJob):
         return self.table.read()
 
 
-class ListingLtv(StreamJob):
+class ListingLtv(MultiStreamJob):
     """Predictions matched with their listings, whichever arrives first."""
 
     sources = (LISTINGS, PREDICTIONS)
@@ -70,19 +69,17 @@ class ListingLtv(StreamJob):
         super().__init__(warehouse)
         self.values = ListingValues(warehouse)
 
-    def transform(self, streams: Inputs) -> DataFrame:
-        return combine(streams, self.sources)
+    def needed(self, streams: Inputs) -> dict[Source, DataFrame]:
+        return _needed_for_values(streams)
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            predictions = never_delivered(separate(rows, PREDICTIONS))
-            self.values.merge(separate(rows, LISTINGS), predictions, batch)
+    def merge(self, arrivals: dict[Source, DataFrame], batch: int) -> None:
+        self.values.merge(arrivals[LISTINGS], never_delivered(arrivals[PREDICTIONS]), batch)
 
     def result(self) -> DataFrame:
         return self.values.read()
 
 
-class DailyCohorts(StreamJob):
+class DailyCohorts(MultiStreamJob):
     """The daily LTV-to-CAC table, while users, listings, predictions and spend all arrive."""
 
     sources = MODEL_SOURCES
@@ -91,12 +88,21 @@ class DailyCohorts(StreamJob):
         super().__init__(warehouse)
         self.model = LiveModel(warehouse, grains=["daily"])
 
-    def transform(self, streams: Inputs) -> DataFrame:
-        return combine(streams, self.sources)
+    def needed(self, streams: Inputs) -> dict[Source, DataFrame]:
+        return _needed_for_values(streams) | {
+            USERS: streams.users.where(is_signup_row()).drop("status"),
+            AD_SPEND: streams.ad_spend.select("date", "channel", "spend_amount", "impressions"),
+        }
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.model.apply({s: never_delivered(separate(rows, s)) for s in self.sources}, batch)
+    def merge(self, arrivals: dict[Source, DataFrame], batch: int) -> None:
+        self.model.apply({s: never_delivered(rows) for s, rows in arrivals.items()}, batch)
 
     def result(self) -> DataFrame:
         return self.model.cohorts("daily")
+
+
+def _needed_for_values(streams: Inputs) -> dict[Source, DataFrame]:
+    return {
+        LISTINGS: streams.listings.drop("status", "monthly_price"),
+        PREDICTIONS: streams.predictions.drop("predicted_at"),
+    }

@@ -13,13 +13,12 @@ from cohortline import Model
 from cohortline.analytics.channels import channel_days
 from cohortline.domain import FIRST_DAY, LAST_DAY, PAID_CHANNELS
 from cohortline.learning import forecast, media_mix, queries
+from cohortline.learning.budget import reallocate
 from cohortline.learning.regression import CrossProducts
 from cohortline.sources.schemas import AD_SPEND, LISTINGS, PREDICTIONS, USERS
 from tests import tangled_tables
 from tests.support import assert_same_rows, data_dir, fetch
 
-YEAR = (date(2025, 5, 1), date(2026, 4, 1))
-
 # The made-up market. Per channel: signups per unit of push, the exponent of spend, the delay in
 # days, untagged signups per tagged one caused, and the value of a tagged user.
 TRUTH = {
@@ -128,8 +127,9 @@ def test_attribution_recovers_what_each_channel_truly_caused(known_market):
 
 
 def test_reallocation_moves_the_same_budget_to_where_it_returns_most(known_market):
-    plan = media_mix.reallocate(known_market[0], *YEAR).toPandas()
+    plan = reallocate(known_market[0]).toPandas()
     assert len(plan) == 60
+    assert (plan.month.min(), plan.month.max()) == (date(2026, 6, 1), date(2027, 5, 1))
     assert plan.recommended_spend.sum() == plan.current_spend.sum()
     assert plan.expected_gain.sum() > 0.2 * plan.current_ltv.sum()
 
@@ -143,7 +143,7 @@ def test_reallocation_moves_the_same_budget_to_where_it_returns_most(known_marke
 
 
 def test_a_given_budget_is_spent_to_the_cent(known_market):
-    plan = media_mix.reallocate(known_market[0], *YEAR, budget=3_000_000.01)
+    plan = reallocate(known_market[0], budget=3_000_000.01)
     assert plan.agg(F.sum("recommended_spend")).first()[0] == Decimal("3000000.01")
 
 

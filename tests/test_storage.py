@@ -28,7 +28,6 @@ def totals(warehouse) -> KeyedTable:
 def test_a_table_is_replaced_whole_and_readable_later(spark, warehouse, rows):
     warehouse.replace("table", rows(("a", 1), ("b", 2)))
     warehouse.replace("table", rows(("c", 3)))
-    assert warehouse.rows_written == {"table": 1}
     assert_lines(Warehouse(spark, warehouse.root).read("table"), "c,3")
     with pytest.raises(MissingInputError, match="holds no table other"):
         warehouse.read("other")
