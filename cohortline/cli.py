@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Row
@@ -12,7 +12,7 @@ from pyspark.sql import Row
 from cohortline import catalog
 from cohortline.errors import CohortlineError
 from cohortline.functions.periods import GRAINS
-from cohortline.plans import refresh
+from cohortline.plans import outputs, refresh
 from cohortline.session import build_session
 from cohortline.sources.inputs import read_inputs
 from cohortline.storage.warehouse import Warehouse
@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("-v", "--verbose", action="store_true", help="log progress")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
@@ -64,6 +64,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("grain", choices=GRAINS)
     report.add_argument("output_dir", help="folder of an earlier refresh")
 
+    sql = add("sql", _sql)
+    sql.add_argument("statement", help="e.g. 'SELECT * FROM fct_ltv_cac_yearly'")
+    sql.add_argument("output_dir", help="folder of an earlier refresh")
+    sql.add_argument("--rows", type=int, default=20, help="rows to show (default: 20)")
+
     run = add("run", _run)
     run.add_argument("query", choices=catalog.all_queries(), metavar="query")
     run.add_argument("data_dir", help="folder of the Parquet inputs")
@@ -98,6 +103,13 @@ def _report(options: argparse.Namespace) -> None:
     _print_rows(f"LTV to CAC, {options.grain}", report.collect())
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Query the stored tables by name in Spark SQL."""
+    spark = build_session()
+    outputs.register_tables(Warehouse(spark, options.output_dir))
+    spark.sql(options.statement).show(options.rows, truncate=60)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one query over Parquet inputs."""
     query = catalog.all_queries()[options.query]

@@ -1,6 +1,7 @@
 """Typing delivered lines. Each line is judged alone, so none of this shuffles."""
 
 import logging
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -63,9 +64,10 @@ class DeliveredLines:
         return self._parsed[source]
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DeliveredLines:
-    """All lines of the landing table in `data_dir`."""
-    return DeliveredLines(read_table(spark, data_dir, LANDING))
+def read_lines(spark: SparkSession, data_dir: str, since: date | None = None) -> DeliveredLines:
+    """The lines of the landing table in `data_dir`: all, or those delivered from `since` on."""
+    landing = read_table(spark, data_dir, LANDING)
+    return DeliveredLines(landing.where(F.col("delivery_date") >= since) if since else landing)
 
 
 def _bind_fields(lines: DataFrame, source: Source) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that store the model over Parquet inputs, in `output_dir` or a scratch folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.deliveries.lines import read_lines
@@ -31,10 +33,13 @@ def export_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def refresh_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Apply the deliveries to the stored model, built first if new; return its daily cohorts."""
+    """Apply the deliveries to the stored model, built first if new; return its daily cohorts.
+
+    Replaying a delivery is harmless. `since` saves that work by skipping the earlier days.
+    """
     model = DeliveredModel(Warehouse(spark, output_dir))
     model.start(read_inputs(spark, data_dir))
-    model.apply_deliveries(read_lines(spark, data_dir))
+    model.apply_deliveries(read_lines(spark, data_dir, since))
     return model.cohorts("daily")

@@ -16,6 +16,8 @@ def test_a_refresh_prints_its_summary_and_its_reports_can_be_read_later(tmp_path
     assert "2000.50" in capsys.readouterr().out
     assert main(["report", "weekly", output_dir]) == 0
     assert "2022-12-26 4 2 3 1800.50 190.00 9.4763" in " ".join(capsys.readouterr().out.split())
+    assert main(["sql", "SELECT sum(host_ltv) FROM fct_listing_ltv", output_dir]) == 0
+    assert "2900.50" in capsys.readouterr().out
 
 
 def test_missing_inputs_end_with_a_message_and_a_failing_status(tmp_path, capsys):
