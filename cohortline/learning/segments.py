@@ -30,7 +30,8 @@ def with_segments(hosts: DataFrame, segments: int, seed: int) -> DataFrame:
     if hosts.isEmpty():
         return hosts.withColumn("segment", F.lit(1))
     points = hosts.withColumn("features", array_to_vector(F.array(*_coordinates(hosts))))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(points)
     values = [centre[_SIZES.index("total_ltv")] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=values.__getitem__)
     segment = F.array_position(F.lit(by_value), F.col("prediction")).cast("int")

@@ -113,10 +113,14 @@ def test_segments_are_tight_and_every_host_is_nearest_to_its_own(spark, folder):
     assert distances[np.arange(len(own)), own].sum() <= 0.45 * (points**2).sum()
 
 
-def test_identical_hosts_share_the_first_segment(spark):
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [([9.0], [1]), ([-5.0] * 3, [1, 1, 1]), ([900.0, 9.0, 900.0, 90.0], [3, 1, 3, 2])],
+)
+def test_a_few_hosts_fill_the_first_segments_by_rising_value(spark, values, expected):
     schema = "listing_count bigint, total_ltv double, reservation_count bigint"
-    hosts = with_segments(small_table(spark, [(1, -5.0, 0)] * 3, schema), segments=5, seed=0)
-    assert [row.segment for row in hosts.collect()] == [1, 1, 1]
+    hosts = small_table(spark, [(1, value, 0) for value in values], schema)
+    assert [row.segment for row in with_segments(hosts, segments=5, seed=0).collect()] == expected
 
 
 def test_the_projection_matches_a_chain_counted_from_every_month_end(spark, folder):
