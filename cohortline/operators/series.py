@@ -58,10 +58,9 @@ def decayed_sum(
 
     blocks = Window.partitionBy(key).orderBy("block")
     in_block = Window.partitionBy(key, "block").orderBy(day)
-    from_before = sum(
-        total(blocks.rangeBetween(-back, -back)) * rate ** (back * block_days)
-        for back in range(1, _BLOCKS_BACK + 1)
-    )
+    from_before = F.lit(0.0)
+    for back in range(-_BLOCKS_BACK, 0):
+        from_before = (from_before + total(blocks.rangeBetween(back, back))) * rate**block_days
     carried = F.col("from_before") + total(in_block.rowsBetween(Window.unboundedPreceding, -1))
     return rescaled.withColumn("from_before", from_before).select(
         *series.columns, (value + carried * decay).alias(name)

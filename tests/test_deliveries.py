@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, TimestampNTZType
 
 from cohortline.deliveries import loading, queries
-from cohortline.deliveries.lines import DeliveredLines
+from cohortline.deliveries.lines import DeliveredLines, read_lines
 from cohortline.deliveries.merging import never_delivered, usable_lines
 from cohortline.deliveries.upserts import CampaignSpend
 from cohortline.errors import MalformedInputError
@@ -22,7 +22,7 @@ from cohortline.operators.rows import small_table
 from cohortline.sources.schemas import AD_SPEND, LANDING, SOURCES
 from cohortline.sql_definitions import definition
 from tests import tangled_tables
-from tests.support import assert_matches_sql, assert_same_rows, each_delivery
+from tests.support import assert_lines, assert_matches_sql, assert_same_rows, each_delivery
 
 FIELD_TEXT = st.text(alphabet='ab,"\\ \t\n\ré\U0001f3e0', max_size=6)
 
@@ -100,6 +100,11 @@ def test_strict_staging_accepts_clean_input(spark, empty_dir):
     assert queries.stg_users(spark, empty_dir, strict=True).isEmpty()
 
 
+def test_earlier_deliveries_can_be_left_out(spark, tangled_dir):
+    recent = read_lines(spark, tangled_dir, since=date(2026, 5, 27)).landing
+    assert_lines(recent.select("delivery_date").distinct(), "2026-05-27\n2026-05-28")
+
+
 def test_every_line_is_stored_once_even_if_a_delivery_is_loaded_again(tangled, warehouse):
     landing = tangled[LANDING]
     loading.load(DeliveredLines(landing), warehouse)
