@@ -37,8 +37,8 @@ def quotient(dividend: Column, divisor: Column) -> Column:
 def rounded(value: Column | str, places: int) -> Column:
     """`value` scaled up, rounded half away from zero and scaled back.
 
-    This judges near-ties by the double itself, where `round(value, places)` would judge them by
-    its shortest decimal spelling.
+    Near-ties are settled by the double itself, where `F.round(value, places)` would go by its
+    shortest decimal spelling.
     """
     scale = 10.0**places
     return F.round(_double(value) * scale) / scale

@@ -9,6 +9,7 @@ from cohortline.deliveries.lines import DeliveredLines
 from cohortline.deliveries.loading import QUARANTINE
 from cohortline.deliveries.merging import never_delivered, usable_lines
 from cohortline.deliveries.upserts import CampaignSpend
+from cohortline.errors import MissingInputError
 from cohortline.operators.joins import matching
 from cohortline.operators.rows import stack
 from cohortline.plans.live_model import LiveModel, spend_terms
@@ -35,9 +36,12 @@ class DeliveredModel(LiveModel):
 
     def apply_deliveries(self, lines: DeliveredLines) -> None:
         """Merge the well-formed lines as one batch, and set the others aside in the quarantine."""
+        batch = self.last_batch() + 1
+        if batch == 0:
+            raise MissingInputError(f"{self.warehouse.root} holds no starting model")
         arrivals = {source: usable_lines(lines, source) for source in MODEL_SOURCES}
         steps = {
-            "merge": partial(self.apply, arrivals, max(self.last_batch(), 0) + 1),
+            "merge": partial(self.apply, arrivals, batch),
             "quarantine": partial(
                 self.warehouse.replace_partitions, QUARANTINE, lines.rejected(), "delivery_date"
             ),

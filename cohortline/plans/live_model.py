@@ -66,6 +66,15 @@ class LiveModel:
         """The stored cohort table of `grain`."""
         return self.cohort_tables[grain].read(self.last_batch())
 
+    def base_tables(self) -> dict[str, DataFrame]:
+        """The stored dimension and facts, with the names and columns of a full refresh."""
+        batch = self.last_batch()
+        return {
+            "dim_users": self.users.read(batch),
+            "fct_listing_ltv": self.listing_values.read(batch).drop("prediction_id"),
+            "fct_ad_spend_daily": self.daily_spend.read(batch).drop("spend_rows"),
+        }
+
     def apply(self, arrivals: Mapping[Source, DataFrame], batch: int) -> None:
         """Merge new rows of the four inputs. Predictions and spend come with their provenance."""
         merges = {

@@ -16,8 +16,8 @@ class Inputs:
     """
 
     def __init__(self, open_source: Callable[[Source], DataFrame]) -> None:
-        # Ties between snapshots are broken in the declared column order, so that order is fixed.
-        self._open = cache(lambda source: open_source(source).select(source.columns))
+        # Jobs rely on the declared types, and break ties in the declared column order.
+        self._open = cache(lambda s: open_source(s).select(s.columns).to(s.schema))
 
     def __getitem__(self, source: Source) -> DataFrame:
         return self._open(source)

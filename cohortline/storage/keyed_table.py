@@ -71,7 +71,9 @@ class KeyedTable:
         return self._live(self._newest(matching(self._scan(self._layers(as_of)), keys)))
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store `rows` as batch `batch`, and return them as stored."""
+        """Store `rows` as batch `batch`, and return them as stored. Only the last may be redone."""
+        if batch < self.next_batch() - 1:
+            raise CohortlineError(f"{self.path} is past batch {batch}; was its checkpoint lost?")
         if len(self._layers(batch - 1)) > self.max_layers:
             self._write(self.read(batch - 1), batch - 1, "whole")
         return self._scan([self._write(rows, batch, "changes")]).drop(_BATCH)

@@ -8,6 +8,7 @@ from cohortline import Inputs, Model
 from cohortline.deliveries import loading
 from cohortline.deliveries.lines import DeliveredLines
 from cohortline.deliveries.merging import merged_inputs
+from cohortline.errors import MissingInputError
 from cohortline.functions.periods import GRAINS
 from cohortline.operators.rows import small_table
 from cohortline.plans.incremental import DeliveredModel
@@ -17,9 +18,10 @@ from tests.support import assert_lines, assert_same_rows, each_delivery, rows_of
 
 def assert_equals_rebuild(stored: DeliveredModel, inputs: Inputs, lines: DeliveredLines) -> None:
     rebuilt = Model(merged_inputs(inputs, lines))
-    assert_same_rows(stored.users.read(), rebuilt.dim_users)
-    assert_same_rows(stored.listing_values.read().drop("prediction_id"), rebuilt.fct_listing_ltv)
-    assert_same_rows(stored.daily_spend.read().drop("spend_rows"), rebuilt.fct_ad_spend_daily)
+    tables = stored.base_tables()
+    for name, expected in rebuilt.base_tables.items():
+        assert tables[name].dtypes == expected.dtypes
+        assert_same_rows(tables[name], expected)
     for grain in GRAINS:
         assert_same_rows(stored.cohorts(grain), rebuilt.cohorts(grain))
 
@@ -37,15 +39,18 @@ def test_deliveries_out_of_order_replayed_and_interrupted(tangled, warehouse, mo
     model = DeliveredModel(warehouse)
     model.start(tangled)
     model.apply_deliveries(third)
-    published = rows_of(model.cohorts("daily"))
+
+    def visible() -> list[list[tuple]]:
+        return [rows_of(model.cohorts("daily")), rows_of(model.base_tables()["dim_users"])]
 
     def lose_disk(*_):
         raise OSError("disk lost")
 
+    published = visible()
     monkeypatch.setattr(model.cohort_tables["yearly"], "upsert", lose_disk)
     with pytest.raises(OSError, match="disk lost"):
         model.apply_deliveries(second)
-    assert rows_of(model.cohorts("daily")) == published
+    assert visible() == published
 
     resumed = DeliveredModel(warehouse)
     resumed.start(tangled)
@@ -56,6 +61,11 @@ def test_deliveries_out_of_order_replayed_and_interrupted(tangled, warehouse, mo
     assert_same_rows(loading.read_quarantine(warehouse), everything.rejected())
 
 
+def test_deliveries_are_refused_until_the_starting_model_is_stored(spark, warehouse):
+    with pytest.raises(MissingInputError, match="no starting model"):
+        DeliveredModel(warehouse).apply_deliveries(delivery(spark))
+
+
 def test_corrections_rewrite_only_the_periods_they_touch(spark, sample, warehouse):
     lines = delivery(
         spark,

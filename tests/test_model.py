@@ -130,6 +130,13 @@ def test_row_order_partitioning_and_repeated_snapshots_change_nothing(tangled):
     assert_same_rows(Model(Inputs(disturbed)).cohorts("daily"), Model(tangled).cohorts("daily"))
 
 
+def test_inputs_of_other_origin_get_the_declared_order_and_types(spark):
+    columns = "amount double, duration_months short, reservation_date date, note string"
+    ids = "listing_id bigint, user_id bigint, reservation_id bigint"
+    rows = small_table(spark, [(9.5, 2, date(2023, 1, 1), "unused", 3, 2, 1)], f"{columns}, {ids}")
+    assert_lines(Inputs(lambda source: rows).reservations, "1,2,3,2023-01-01,2,9.50")
+
+
 def test_an_unknown_grain_is_refused(sample):
     with pytest.raises(ValueError, match="unknown grain 'day'"):
         sample.cohorts("day")

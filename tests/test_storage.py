@@ -58,6 +58,14 @@ def test_repeating_a_batch_doubles_nothing(totals, rows):
     assert_lines(totals.read(), "a,11")
 
 
+def test_a_batch_that_later_ones_build_on_cannot_be_rewritten(totals, rows):
+    for batch in range(2):
+        totals.add(rows(("a", 1)), batch)
+    with pytest.raises(CohortlineError, match="past batch 0"):
+        totals.add(rows(("b", 1)), 0)
+    assert_lines(totals.read(), "a,2")
+
+
 def test_a_half_written_batch_is_not_seen(totals, rows):
     totals.add(rows(("a", 1)), 0)
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
