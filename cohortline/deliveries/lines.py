@@ -1,8 +1,9 @@
 """Typing delivered lines. Each line is judged alone, so none of this shuffles."""
 
 import logging
+from contextlib import AbstractContextManager
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from cohortline.errors import MalformedInputError
 from cohortline.functions.csv_text import record_fields, typed_value
 from cohortline.model.staging import staged
 from cohortline.operators.rows import computed_once, stack
+from cohortline.session import cached, run_together
 from cohortline.sources.inputs import read_table
 from cohortline.sources.schemas import LANDING, SOURCES, Source
 
@@ -57,6 +59,11 @@ class DeliveredLines:
         log.log(logging.WARNING if malformed else logging.INFO, message)
         return staged(source, self.accepted(source)).drop("delivery_date")
 
+    def parsed_once(self) -> AbstractContextManager[None]:
+        """A block in which each line is parsed only once, however often it is asked for."""
+        parses = {source: partial(self._parse, source) for source in SOURCES}
+        return cached(*run_together(self.landing.sparkSession, parses).values())
+
     def _parse(self, source: Source) -> DataFrame:
         if source not in self._parsed:
             lines = self.landing.where(F.col("file_name") == source.file_name)
@@ -95,7 +102,7 @@ def _bind_fields(lines: DataFrame, source: Source) -> DataFrame:
 
 
 def _type_fields(bound: DataFrame, source: Source) -> DataFrame:
-    """The columns of `source` in their types, and the `reason` to reject the line, if any."""
+    """The columns of `source` in their types, and for rejects their `reason` and `raw_line`."""
     values = [
         typed_value(F.get("texts", place), field.dataType).alias(field.name)
         for place, field in enumerate(source.schema)
@@ -106,4 +113,5 @@ def _type_fields(bound: DataFrame, source: Source) -> DataFrame:
         if field.dataType != StringType()
     ]
     reason = F.coalesce("layout_fault", F.when(reduce(or_, unfit), "bad_value")).alias("reason")
-    return computed_once(bound.select("*", *values), reason, *source.columns, keep=_AS_DELIVERED)
+    typed = computed_once(bound.select("*", *values), reason, *source.columns, keep=_AS_DELIVERED)
+    return typed.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))

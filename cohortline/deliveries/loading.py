@@ -24,7 +24,8 @@ def route(lines: DeliveredLines, write: Callable[[str, DataFrame], object]) -> N
 
     writes = {source.name: partial(write_accepted, source) for source in SOURCES}
     writes[QUARANTINE] = lambda: write(QUARANTINE, lines.rejected())
-    run_together(lines.landing.sparkSession, writes)
+    with lines.parsed_once():
+        run_together(lines.landing.sparkSession, writes)
 
 
 def load(lines: DeliveredLines, warehouse: Warehouse) -> None:

@@ -118,12 +118,12 @@ def _fit_halos(effects: DataFrame, untagged_days: DataFrame) -> dict[str, float]
     days = (
         stack([effects.select("channel", "date", "lift"), untagged_days])
         .groupBy("date")
-        .agg(F.lit(UNTAGGED).alias("series"), F.sum("signups").alias("signups"), *lifts)
+        .agg(F.sum("signups").alias("signups"), *lifts)
     )
     calendar = calendar_terms()
     variables = calendar | {name: F.col(name) for name in (*PAID_CHANNELS, "signups")}
     penalties = dict.fromkeys(calendar, CALENDAR_PENALTY) | dict.fromkeys(PAID_CHANNELS, 1.0)
-    products = cross_products(days, "series", variables)[UNTAGGED]
+    (products,) = cross_products(days, [], variables).values()
     return products.fit("signups", penalties, non_negative=PAID_CHANNELS).coefficients
 
 

@@ -5,7 +5,7 @@ any subset of those variables follows from that matrix, whatever the number of r
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,22 +42,22 @@ class CrossProducts:
 
 
 def cross_products(
-    rows: DataFrame, group: str, variables: Mapping[str, Column]
-) -> dict[str, CrossProducts]:
-    """The cross-products of never-null `variables` for each of a few values of `group`."""
+    rows: DataFrame, by: Sequence[str], variables: Mapping[str, Column]
+) -> dict[tuple, CrossProducts]:
+    """The cross-products of never-null `variables` for each of a few groups."""
     names = list(variables)
     vector = F.array(*variables.values()).cast("array<double>")
     products = ", ".join(f"sum(factor * vector[{place}])" for place in range(len(names)))
     lines = (
-        rows.select(group, vector.alias("vector"))
+        rows.select(*by, vector.alias("vector"))
         .select("*", F.posexplode("vector").alias("line", "factor"))
-        .groupBy(group, "line")
+        .groupBy(*by, "line")
         .agg(F.expr(f"array({products})"))
     )
-    sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros((len(names), len(names))))
-    for value, line, totals in lines.collect():
-        sums[value][line] = totals
-    return {value: CrossProducts(names, matrix) for value, matrix in sums.items()}
+    sums: dict[tuple, np.ndarray] = defaultdict(lambda: np.zeros((len(names), len(names))))
+    for *group, line, totals in lines.collect():
+        sums[tuple(group)][line] = totals
+    return {group: CrossProducts(names, matrix) for group, matrix in sums.items()}
 
 
 def _minimise(gram: np.ndarray, moments: np.ndarray, bounded: np.ndarray) -> np.ndarray:

@@ -4,9 +4,11 @@ All functions take `days`: one row per channel and calendar day with its `spend`
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from cohortline.learning.regression import CrossProducts, cross_products
 from cohortline.operators.rows import small_table
 
 LAGS = range(8)
+_LAG_TERMS = [f"lag_{lag}" for lag in LAGS]
 
 # Candidate exponents of spend: 1 is a straight line, less means diminishing returns.
 EXPONENTS = (1.0, 0.85, 0.7, 0.5)
@@ -51,13 +54,13 @@ def lag_coefficients(days: DataFrame, penalty: float = 1.0) -> DataFrame:
 
     The first week only supplies lags, and the intercept is not penalised.
     """
-    lagged = {f"lag_{lag}": F.lag("spend", lag).over(_timeline()) / 1000 for lag in LAGS}
+    lagged = _lagged(F.col("spend") / 1000)
     variables = {"intercept": F.lit(1)} | {name: F.col(name) for name in [*lagged, "signups"]}
     penalties = {"intercept": 0.0} | dict.fromkeys(lagged, penalty)
-    channels = cross_products(days.withColumns(lagged).dropna(), "channel", variables)
+    channels = cross_products(days.withColumns(lagged).dropna(), ["channel"], variables)
     terms = [
         (channel, term, coefficient)
-        for channel, products in channels.items()
+        for (channel,), products in channels.items()
         for term, coefficient in products.fit("signups", penalties).coefficients.items()
     ]
     return small_table(days.sparkSession, terms, "channel string, term string, coefficient double")
@@ -69,12 +72,18 @@ def fit_responses(days: DataFrame, through: date) -> dict[str, Response]:
     Trend, season and weekday are controlled for, so that spend is not credited with the demand
     that budgets follow. Spend can only add signups.
     """
-    lagged = {f"lag_{lag}": F.lag("effective", lag).over(_timeline()) for lag in LAGS}
+    lagged = _lagged(F.col("effective"))
     known = _with_effective_spend(days).withColumns(lagged).dropna().where(F.col("date") <= through)
+    tried = known.withColumn("exponent", F.explode(F.lit(list(EXPONENTS))))
     calendar = calendar_terms()
-    pushes = {f"{name}^{power}": F.pow(name, power) for power in EXPONENTS for name in lagged}
-    channels = cross_products(known, "channel", calendar | pushes | {"signups": F.col("signups")})
-    return {channel: _best_response(sums, list(calendar)) for channel, sums in channels.items()}
+    pushes = {name: F.pow(name, "exponent") for name in _LAG_TERMS}
+    variables = calendar | pushes | {"signups": F.col("signups")}
+    groups = cross_products(tried, ["channel", "exponent"], variables)
+    candidates = defaultdict(list)
+    for (channel, exponent), sums in groups.items():
+        candidates[channel].append(_fit_response(sums, list(calendar), exponent))
+    best_fit = attrgetter("r_squared", "exponent")
+    return {channel: max(responses, key=best_fit) for channel, responses in candidates.items()}
 
 
 def with_effects(days: DataFrame, responses: Mapping[str, Response]) -> DataFrame:
@@ -110,21 +119,16 @@ def calendar_terms() -> dict[str, Column]:
     return {"intercept": F.lit(1), "trend": years} | wave | weekdays
 
 
-def _best_response(products: CrossProducts, calendar: list[str]) -> Response:
+def _fit_response(products: CrossProducts, calendar: list[str], exponent: float) -> Response:
+    penalties = dict.fromkeys(calendar, CALENDAR_PENALTY) | dict.fromkeys(_LAG_TERMS, 1.0)
+    fit = products.fit("signups", penalties, non_negative=_LAG_TERMS)
     variation = products.fit("signups", {"intercept": 0.0}).squared_error
-
-    def response(exponent: float) -> Response:
-        pushes = [f"lag_{lag}^{exponent}" for lag in LAGS]
-        penalties = dict.fromkeys(calendar, CALENDAR_PENALTY) | dict.fromkeys(pushes, 1.0)
-        fit = products.fit("signups", penalties, non_negative=pushes)
-        return Response(
-            baseline={name: fit.coefficients[name] for name in calendar},
-            exponent=exponent,
-            lag_weights=[fit.coefficients[name] for name in pushes],
-            r_squared=1 - fit.squared_error / variation if variation > 1e-6 else 0.0,
-        )
-
-    return max(map(response, EXPONENTS), key=lambda candidate: candidate.r_squared)
+    return Response(
+        baseline={name: fit.coefficients[name] for name in calendar},
+        exponent=exponent,
+        lag_weights=[fit.coefficients[name] for name in _LAG_TERMS],
+        r_squared=1 - fit.squared_error / variation if variation > 1e-6 else 0.0,
+    )
 
 
 def _with_effective_spend(days: DataFrame) -> DataFrame:
@@ -135,5 +139,9 @@ def _with_effective_spend(days: DataFrame) -> DataFrame:
     return days.withColumn("effective", limited / 1000)
 
 
+def _lagged(value: Column) -> dict[str, Column]:
+    return {_LAG_TERMS[lag]: F.lag(value, lag).over(_timeline()) for lag in LAGS}
+
+
 def _timeline() -> WindowSpec:
     return Window.partitionBy("channel").orderBy("date")

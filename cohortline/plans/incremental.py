@@ -13,7 +13,7 @@ from cohortline.errors import MissingInputError
 from cohortline.operators.joins import matching
 from cohortline.operators.rows import stack
 from cohortline.plans.live_model import LiveModel, spend_terms
-from cohortline.session import cached, run_together
+from cohortline.session import run_together
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import MODEL_SOURCES
 from cohortline.storage.warehouse import Warehouse
@@ -39,15 +39,13 @@ class DeliveredModel(LiveModel):
         batch = self.last_batch() + 1
         if batch == 0:
             raise MissingInputError(f"{self.warehouse.root} holds no starting model")
-        arrivals = {source: usable_lines(lines, source) for source in MODEL_SOURCES}
-        steps = {
-            "merge": partial(self.apply, arrivals, batch),
-            "quarantine": partial(
+        with lines.parsed_once():
+            arrivals = {source: usable_lines(lines, source) for source in MODEL_SOURCES}
+            quarantine = partial(
                 self.warehouse.replace_partitions, QUARANTINE, lines.rejected(), "delivery_date"
-            ),
-        }
-        with cached(*arrivals.values()):
-            run_together(self.spark, steps)
+            )
+            merge = partial(self.apply, arrivals, batch)
+            run_together(self.spark, {"merge": merge, "quarantine": quarantine})
 
     def merge_spend(self, spend: DataFrame, batch: int) -> DataFrame:
         """Restate campaign rows, then total their days afresh, emptied channels included."""
