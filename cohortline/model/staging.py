@@ -1,7 +1,9 @@
 """Light clean-up of typed input rows. Staging drops no row and copies no data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cohortline.domain import PAID_CHANNELS, UNPAID_CHANNELS
 from cohortline.functions.text import null_if_empty, trim_spaces
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import AD_SPEND, LISTINGS, PREDICTIONS, USERS, Source
@@ -21,8 +23,7 @@ def staged(source: Source, rows: DataFrame) -> DataFrame:
     its channel is deliberately left as it is. The other inputs need nothing beyond their types.
     """
     if source is USERS:
-        channel = null_if_empty(trim_spaces("acquisition_channel"))
-        return rows.withColumn("acquisition_channel", channel)
+        return rows.withColumn("acquisition_channel", _tidied(F.col("acquisition_channel")))
     if source is AD_SPEND:
         return rows.drop("campaign_name")
     return rows
@@ -32,3 +33,9 @@ def register_staging_views(inputs: Inputs) -> None:
     """Offer the four inputs of the model to `spark.sql` under their staging names."""
     for name, source in STAGING_VIEWS.items():
         staged(source, inputs[source]).createOrReplaceTempView(name)
+
+
+def _tidied(channel: Column) -> Column:
+    # Nearly all rows have a documented spelling, and are spared the regular expression.
+    documented = channel.isin(*PAID_CHANNELS, *UNPAID_CHANNELS)
+    return F.when(documented, channel).otherwise(null_if_empty(trim_spaces(channel)))
