@@ -34,6 +34,11 @@ class DeliveredLines:
         self.landing = landing
         self._parsed: dict[Source, DataFrame] = {}
 
+    @property
+    def days(self) -> DataFrame:
+        """The distinct `delivery_date` values."""
+        return self.landing.select("delivery_date").distinct()
+
     def accepted(self, source: Source) -> DataFrame:
         """The well-formed lines of `source`, typed, with their `line_id` and `delivery_date`."""
         lines = self._parse(source).where(F.col("reason").isNull())

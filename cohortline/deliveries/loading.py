@@ -30,7 +30,7 @@ def route(lines: DeliveredLines, write: Callable[[str, DataFrame], object]) -> N
 
 def load(lines: DeliveredLines, warehouse: Warehouse) -> None:
     """Store whole deliveries. Each replaces its own partitions, so reloading doubles nothing."""
-    route(lines, partial(warehouse.replace_partitions, partition="delivery_date"))
+    route(lines, partial(warehouse.replace_partitions, partitions=lines.days))
 
 
 def read_loaded(warehouse: Warehouse, source: Source) -> DataFrame:

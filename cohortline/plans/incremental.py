@@ -42,7 +42,7 @@ class DeliveredModel(LiveModel):
         with lines.parsed_once():
             arrivals = {source: usable_lines(lines, source) for source in MODEL_SOURCES}
             quarantine = partial(
-                self.warehouse.replace_partitions, QUARANTINE, lines.rejected(), "delivery_date"
+                self.warehouse.replace_partitions, QUARANTINE, lines.rejected(), lines.days
             )
             merge = partial(self.apply, arrivals, batch)
             run_together(self.spark, {"merge": merge, "quarantine": quarantine})

@@ -51,10 +51,18 @@ class Warehouse:
         writes = {name: partial(self.replace, name, rows) for name, rows in tables.items()}
         return run_together(self.spark, writes)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition: str) -> None:
-        """Replace the partitions that `rows` fall in, and leave the others alone."""
+    def replace_partitions(self, name: str, rows: DataFrame, partitions: DataFrame) -> None:
+        """Make `rows` the content of some partitions, and leave the others alone.
+
+        `partitions` holds their few values in one column. Those without a row end up empty.
+        """
+        (column,) = partitions.columns
+        if files.exists(self.spark, self.path(name)):
+            unfilled = partitions.subtract(rows.select(column).distinct())
+            for (value,) in unfilled.collect():
+                self.replace(f"{name}/{column}={value}", rows.drop(column).limit(0))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partition).parquet(self.path(name))
+        writer.partitionBy(column).parquet(self.path(name))
 
     @contextmanager
     def drafts(self) -> Iterator["Warehouse"]:

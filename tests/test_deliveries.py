@@ -117,6 +117,15 @@ def test_every_line_is_stored_once_even_if_a_delivery_is_loaded_again(tangled, w
     assert_same_rows(stored, landing.select("line_id"))
 
 
+def test_a_delivery_sent_again_without_its_flaws_clears_its_quarantine(tangled, warehouse):
+    loading.load(DeliveredLines(tangled[LANDING]), warehouse)
+    flawed = each_delivery(tangled[LANDING])[0]
+    corrected = flawed.landing.join(flawed.rejected(), "line_id", "left_anti")
+    loading.load(DeliveredLines(corrected), warehouse)
+    days = loading.read_quarantine(warehouse).select("delivery_date").distinct()
+    assert_lines(days, "2026-05-27\n2026-05-28")
+
+
 def test_spend_deliveries_may_be_merged_in_any_order(tangled, tangled_dir, warehouse):
     table = CampaignSpend(warehouse)
     table.merge(never_delivered(tangled.ad_spend), 0)
