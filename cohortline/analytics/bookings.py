@@ -114,7 +114,7 @@ def occupancy(reservations: DataFrame) -> DataFrame:
 
 def sub_markets(origins: DataFrame, reservations: DataFrame) -> DataFrame:
     """Users grouped by chains of who rents from whom, with their number of direct partners."""
-    rented = reservations.select("listing_id", "user_id").dropna()
+    rented = reservations.select("listing_id", "user_id").dropna().distinct()
     pairs = lookup_join(rented, origins.dropna(), ["listing_id"]).select("user_id", "host_user_id")
     components = connected_components(pairs.toDF("a", "b"))
     return components.toDF("user_id", "component_id", "component_size", "partner_count")

@@ -16,7 +16,6 @@ from cohortline.deliveries.upserts import ListingValues, UserDimension
 from cohortline.functions.periods import GRAINS
 from cohortline.model import cohorts
 from cohortline.model.cohorts import CELL, COHORT_SCHEMA, VALUE_MEASURES, cohort_table_name
-from cohortline.operators.joins import matching
 from cohortline.operators.rows import stack
 from cohortline.session import run_together
 from cohortline.sources.schemas import AD_SPEND, LISTINGS, PREDICTIONS, USERS, Source
@@ -109,8 +108,10 @@ class LiveModel:
             return self.cells.add(after.unionByName(withdrawn), batch)
 
     def _cells_of(self, user_ids: DataFrame, as_of: int) -> DataFrame:
-        hosted = matching(self.listing_values.read(as_of), user_ids.toDF("host_user_id"))
-        return cohorts.signup_cells(self.users.lookup(user_ids, as_of), cohorts.fact_hosts(hosted))
+        # Few ids are pushed down to the scan. Many meet the hosts' totals, which no host can skew.
+        hosts = cohorts.fact_hosts(self.listing_values.read(as_of))
+        touched_hosts = hosts.join(user_ids, "user_id", "left_semi")
+        return cohorts.signup_cells(self.users.lookup(user_ids, as_of), touched_hosts)
 
     def _update_cohorts(self, days: DataFrame, batch: int) -> None:
         """Rewrite the periods holding `days`. One left without users is written as deleted."""

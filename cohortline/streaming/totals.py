@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortline.functions.measures import money_total
 from cohortline.functions.periods import period_start
+from cohortline.model.cohorts import roll_up
 from cohortline.model.tables import fct_ad_spend_daily, listing_origins
-from cohortline.operators.joins import lookup_join
 from cohortline.session import session_settings
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import AD_SPEND, RESERVATIONS
@@ -49,9 +48,9 @@ class DailySpend(StreamJob):
 class BookingWindows(StreamJob):
     """Bookings per listing state over windows of `weeks`, one of which starts every Monday.
 
-    The listings are a fixed table, reduced once to each listing's original state. Reservations
-    meet it batch by batch, where a hot listing can be split between tasks; ahead of a streaming
-    aggregate it could not.
+    The listings are a fixed table, reduced once to each listing's original state. Each batch is
+    totalled per listing and week before it meets that table, so a busy listing cannot skew the
+    join; in a stream-to-table join ahead of a streaming aggregate it would.
     """
 
     sources = (RESERVATIONS,)
@@ -72,14 +71,10 @@ class BookingWindows(StreamJob):
         return dated.select("listing_id", week, "amount")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        weeks = (
-            lookup_join(rows, self.states, ["listing_id"], "left")
-            .groupBy("week", "state")
-            .agg(
-                F.count("*").alias("reservation_count"),
-                money_total("amount").alias("booked_amount"),
-            )
+        listing_weeks = rows.groupBy("listing_id", "week").agg(
+            F.count("*").alias("reservation_count"), F.sum("amount").alias("booked_amount")
         )
+        weeks = roll_up(listing_weeks.join(self.states, "listing_id", "left"), "week", "state")
         starts = F.array(*(F.date_sub("week", 7 * back) for back in range(self.weeks)))
         self.table.add(weeks.withColumn("window_start", F.explode(starts)), batch)
 

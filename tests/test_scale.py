@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortline import Model
 from cohortline.catalog import queries_of
 from cohortline.deliveries.lines import read_lines
+from cohortline.model.cohorts import fact_hosts
 from cohortline.operators.joins import lookup_join
 from cohortline.session import session_settings
 from cohortline.sources.schemas import USERS
@@ -73,6 +74,13 @@ def test_a_lookup_splits_a_key_holding_a_third_of_the_rows(spark, how):
     assert tasks.value_counts().max() < 10_000
 
 
+def test_a_few_touched_hosts_are_picked_out_before_the_fact_is_shuffled(sample, warehouse):
+    fact = warehouse.replace("fact", sample.fct_listing_ltv)
+    touched = warehouse.replace("touched", sample.dim_users.select("user_id"))
+    steps = plan_of(fact_hosts(fact).join(touched, "user_id", "left_semi"))
+    assert steps.index("LeftSemi", steps.index("(1) Scan")) < steps.index("hashpartitioning")
+
+
 def test_delivered_lines_are_parsed_once_without_a_shuffle(spark, tangled_dir):
     signups = read_lines(spark, tangled_dir).accepted(USERS).where("snapshot_date = join_date")
     plan = plan_of(signups)
