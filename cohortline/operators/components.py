@@ -3,51 +3,53 @@
 In each pass every node merges into the member of its neighbourhood with the least hash, and edges
 inside a merged node vanish. Whatever its shape, long chains included, the graph shrinks by a
 constant share per pass in expectation (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). Each pass is written to the shared scratch folder, which cuts the lineage and
-outlives any executor.
+analysis", ICDE 2020). Passes go on until no edge is left. Each is written to the shared scratch
+folder, which cuts the lineage and outlives any executor.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortline.operators.joins import lookup_join
-from cohortline.operators.rows import small_table
 from cohortline.storage.warehouse import Warehouse
 
-# The last passes would each cost several shuffles for a handful of rows.
-REMNANT_EDGES = 5_000
 
-
-def connected_components(links: DataFrame, remnant_edges: int = REMNANT_EDGES) -> DataFrame:
-    """Group the nodes of undirected `links`, given as two never-null text columns `a` and `b`.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Group the nodes of undirected `links`, given as two never-null columns `a` and `b`.
 
     Returns each `node` linked to another, with its `component` (the least node in it), that
-    component's `size` and the node's `degree`. Once at most `remnant_edges` contracted edges are
-    left, they are merged in memory.
+    component's `size` and the node's `degree`.
     """
-    result = Warehouse(links.sparkSession)
-    with result.drafts() as passes:
-        nodes = result.replace("nodes", _roots(links, passes, remnant_edges))
+    nodes = component_roots(links)
     groups = nodes.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup_join(nodes, groups, ["root"]).select("node", "component", "size", "degree")
 
 
-def _roots(links: DataFrame, passes: Warehouse, remnant_edges: int) -> DataFrame:
-    """Each `node` with its `degree` and the `root` that its whole component was merged into."""
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each `node` of `links` with its `degree` and the `root` that its component merged into."""
+    result = Warehouse(links.sparkSession)
+    with result.drafts() as passes:
+        *merges, last = _merges(links, passes)
+        # Working back from the last pass keeps every join as small as that pass was.
+        roots = last.select("node", "degree", F.col("target").alias("root"))
+        for merge in reversed(merges):
+            later = roots.select(F.col("node").alias("target"), "root")
+            followed = lookup_join(merge, later, ["target"], "left")
+            roots = followed.select("node", "degree", F.coalesce("root", "target").alias("root"))
+        return result.replace("nodes", roots)
+
+
+def _merges(links: DataFrame, passes: Warehouse) -> list[DataFrame]:
+    """For every pass, the `target` that each `node` still having an edge is merged into."""
     edges = passes.replace("edges_0", _simple_edges(links))
     merges: list[DataFrame] = []
-    while not merges or edges.count() > remnant_edges:
-        step = len(merges) + 1
+    while True:
+        step, left = len(merges) + 1, Observation()
         merges.append(passes.replace(f"merges_{step}", _merge_targets(edges, seed=step)))
-        edges = passes.replace(f"edges_{step}", _contract(edges, merges[-1]))
-
-    # Working back from the last pass keeps every join as small as that pass was.
-    roots = _merge_remnant(edges)
-    for merge in reversed(merges):
-        later = roots.select(F.col("node").alias("target"), "root")
-        followed = lookup_join(merge, later, ["target"], "left")
-        roots = followed.select("node", "degree", F.coalesce("root", "target").alias("root"))
-    return roots
+        contracted = _contract(edges, merges[-1]).observe(left, F.count("*").alias("edges"))
+        edges = passes.replace(f"edges_{step}", contracted)
+        if not left.get["edges"]:
+            return merges
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
@@ -72,18 +74,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         targets = merge.select(F.col("node").alias(end), "target")
         edges = lookup_join(edges, targets, [end]).withColumn(end, F.col("target")).drop("target")
     return _simple_edges(edges)
-
-
-def _merge_remnant(edges: DataFrame) -> DataFrame:
-    parent: dict[str, str] = {}
-
-    def root_of(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges.collect():
-        parent[root_of(a)] = root_of(b)
-    roots = [(node, root_of(node)) for node in list(parent)]
-    return small_table(edges.sparkSession, roots, "node string, root string")

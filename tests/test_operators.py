@@ -34,8 +34,7 @@ def components_by_search(links: list[tuple[str, str]]) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("remnant_edges", [0, 30])
-def test_components_of_a_chain_a_hub_and_scattered_links(spark, remnant_edges):
+def test_components_of_a_chain_a_hub_and_scattered_links(spark):
     dice = random.Random(0)
     links = [
         *((f"chain{step}", f"chain{step + 1}") for step in range(120)),
@@ -43,7 +42,7 @@ def test_components_of_a_chain_a_hub_and_scattered_links(spark, remnant_edges):
         *((f"n{dice.randrange(70)}", f"n{dice.randrange(70)}") for _ in range(50)),
         *[("loop", "loop"), ("", "\U0001f3e0"), ("\U0001f3e0", ""), ("～", "\U0001f3e1")],
     ]
-    found = connected_components(small_table(spark, links, "a string, b string"), remnant_edges)
+    found = connected_components(small_table(spark, links, "a string, b string"))
     assert_same_rows(found, components_by_search(links))
 
 
