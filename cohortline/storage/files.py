@@ -24,6 +24,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder if need be, and return its path with the file system spelt out."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small control file; None if there is no such file."""
     file_system, location = _locate(spark, path)
