@@ -8,33 +8,35 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.operators.rows import small_table
 from cohortline.storage.warehouse import materialized
 
 # The ridge penalty per coefficient. It equals a prior belief that log-odds effects are about 0.5.
 _PENALTY = 4.0
 
-# Only this many of the most frequent input values get a coefficient of their own.
-_MAX_LEVELS = 500
+# Every input value is hashed to one of this many levels, which bounds the model and drops no value.
+_LEVELS = 2**20
 _COMBINATIONS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log-odds as an intercept plus the points of each `input=value` that a row has."""
+    """Log-odds as an intercept plus the `points` of each `level` that a row's inputs hash to."""
 
     inputs: Sequence[str]
     intercept: float
     points: dict[str, float]
 
-    def probability(self) -> Column:
-        """The score as a plain expression. Null and unseen values earn no points."""
-        log_odds = F.lit(self.intercept)
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `probability`. Null and unseen values earn no points."""
+        table = small_table(rows.sparkSession, self.points.items(), "level string, points double")
+        summed = rows.withColumn("log_odds", F.lit(self.intercept))
         for name in self.inputs:
-            own = {level: p for level, p in self.points.items() if level.startswith(f"{name}=")}
-            if own:
-                table = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
-                log_odds += F.zeroifnull(F.try_element_at(table, _level(name)))
-        return 1 / (1 + F.exp(-log_odds))
+            found = summed.join(F.broadcast(table), _level(name) == F.col("level"), "left")
+            log_odds = F.col("log_odds") + F.zeroifnull("points")
+            summed = found.select(*rows.columns, log_odds.alias("log_odds"))
+        probability = 1 / (1 + F.exp(-F.col("log_odds")))
+        return summed.select(*rows.columns, probability.alias("probability"))
 
 
 def fit_scorecard(examples: DataFrame, inputs: Sequence[str], label: str) -> Scorecard:
@@ -56,7 +58,7 @@ def fit_scorecard(examples: DataFrame, inputs: Sequence[str], label: str) -> Sco
     distinct, total = stored.agg(F.count("*"), F.sum("weight")).first()
     if not distinct:
         return Scorecard(inputs, 0.0, {})
-    levels = _frequent_levels(stored)
+    levels = sorted(level for (level,) in stored.select(F.explode("levels")).distinct().collect())
     encoder = CountVectorizerModel.from_vocabulary(levels or [""], "levels", "features")
     # A fixed layout makes the floating-point sums, and so the scores, repeatable.
     spread = stored.repartition(distinct // _COMBINATIONS_PER_TASK + 1, "levels")
@@ -69,14 +71,5 @@ def fit_scorecard(examples: DataFrame, inputs: Sequence[str], label: str) -> Sco
 
 
 def _level(name: str) -> Column:
-    return F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
-
-
-def _frequent_levels(combinations: DataFrame) -> list[str]:
-    counts = (
-        combinations.select(F.explode("levels").alias("level"), "weight")
-        .groupBy("level")
-        .agg(F.sum("weight").alias("examples"))
-    )
-    frequent = counts.orderBy(F.desc("examples"), "level").limit(_MAX_LEVELS)
-    return [row.level for row in frequent.collect()]
+    hashed = F.pmod(F.xxhash64(F.lit(name), name), F.lit(_LEVELS))
+    return F.when(F.isnotnull(name), hashed.cast("string"))

@@ -43,9 +43,9 @@ def host_conversion(
     examples = materialized(labelled)
     joined = F.col("join_date")
     training = examples.where(joined < first_join - timedelta(window_days))
-    probability = fit_scorecard(training, _AT_SIGNUP, "converted").probability()
+    card = fit_scorecard(training, _AT_SIGNUP, "converted")
     new = examples.where(joined.between(first_join, last_join))
-    return new.select("user_id", "converted", probability.alias("probability"))
+    return card.scored(new).select("user_id", "converted", "probability")
 
 
 def churn_risk(
@@ -70,9 +70,8 @@ def churn_risk(
     )
     features = ("status", "is_new", *_AT_SIGNUP, *_MILESTONES)
     examples = materialized(labelled.select("user_id", asked, *features, "churned"))
-    probability = fit_scorecard(examples.where(asked < cutoff), features, "churned").probability()
-    current = examples.where(asked == cutoff)
-    return current.select("user_id", "churned", probability.alias("probability"))
+    card = fit_scorecard(examples.where(asked < cutoff), features, "churned")
+    return card.scored(examples.where(asked == cutoff)).select("user_id", "churned", "probability")
 
 
 def _signups(inputs: Inputs) -> DataFrame:

@@ -80,15 +80,23 @@ def test_null_and_unseen_values_score_between_the_known_ones(spark):
     examples = [("good", n < 80) for n in range(100)] + [("bad", n < 20) for n in range(100)]
     card = fit_scorecard(small_table(spark, examples, schema), ["kind"], "label")
     rows = small_table(spark, [(kind, None) for kind in ("good", "bad", "new", None)], schema)
-    scores = dict(rows.select("kind", card.probability()).collect())
+    scores = dict(card.scored(rows).select("kind", "probability").collect())
     assert scores == pytest.approx({"good": 0.75, "bad": 0.25, "new": 0.5, None: 0.5}, abs=0.02)
 
 
+def test_the_rarest_of_many_values_still_affects_its_score(spark):
+    common = [(f"common{n % 700}", n % 1400 < 700) for n in range(7_000)]
+    examples = small_table(spark, [*common, *[("rare", True)] * 8], "kind string, label boolean")
+    scored = fit_scorecard(examples, ["kind"], "label").scored(examples)
+    scores = dict(scored.select("kind", "probability").collect())
+    assert scores.pop("rare") > 0.6 > 0.51 > max(scores.values())
+
+
 @pytest.mark.parametrize("label", [False, True])
 def test_a_single_class_still_gives_a_score(spark, label):
     examples = small_table(spark, [("a", label), (None, label)], "kind string, label boolean")
-    scores = examples.select(fit_scorecard(examples, ["kind"], "label").probability())
-    assert {row[0] for row in scores.collect()} == {float(label)}
+    scores = fit_scorecard(examples, ["kind"], "label").scored(examples)
+    assert {row.probability for row in scores.collect()} == {float(label)}
 
 
 def test_segments_are_tight_and_every_host_is_nearest_to_its_own(spark, folder):
