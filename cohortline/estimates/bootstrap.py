@@ -6,6 +6,7 @@ uncertainty for massive data streams", 2012).
 """
 
 import math
+from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,6 @@ from pyspark.sql import functions as F
 from cohortline.functions.measures import ratio
 from cohortline.functions.periods import month_start
 
-# A greater weight has a chance of less than one in ten billion.
-_MAX_WEIGHT = 12
-
 
 def ratio_intervals(
     monthly_cohorts: DataFrame, hosts: DataFrame, coverage: float, replicates: int, seed: int
@@ -55,7 +53,13 @@ def ratio_intervals(
 
 def _poisson_weight(draw: Column) -> Column:
     """A Poisson(1) variate from a uniform 64-bit `draw`, by inverting the distribution."""
-    chances = (math.exp(-1) / math.factorial(weight) for weight in range(_MAX_WEIGHT))
-    limits = [int(share * 2**64) - 2**63 for share in accumulate(chances)]
-    cases = [F.when(draw < limit, weight) for weight, limit in enumerate(limits)]
-    return F.coalesce(*cases, F.lit(_MAX_WEIGHT))
+    cases = [F.when(draw < limit, weight) for weight, limit in enumerate(poisson_limits())]
+    return F.coalesce(*cases, F.lit(len(cases)))
+
+
+def poisson_limits() -> list[int]:
+    """For each weight, the least signed 64-bit draw that gives a greater one, while any does."""
+    # Doubles could not tell the last of these limits apart.
+    terms = [Fraction(1, math.factorial(weight)) for weight in range(40)]
+    limits = (round(share / sum(terms) * 2**64) - 2**63 for share in accumulate(terms))
+    return [limit for limit in limits if limit < 2**63]

@@ -1,13 +1,16 @@
 """Estimates stay within their stated error of the exact answers."""
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortline.estimates import queries
+from cohortline.estimates.bootstrap import poisson_limits
 from cohortline.estimates.sketches import QUANTILES, heavy_hitters
 from cohortline.session import session_settings
 from cohortline.sources.schemas import SOURCES
@@ -115,3 +118,9 @@ def test_intervals_depend_on_the_seed_and_not_on_the_partitioning(spark):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert rows_of(queries.ltv_cac_interval(spark, tables)) == first
     assert rows_of(queries.ltv_cac_interval(spark, tables, seed=1)) != first
+
+
+def test_resampling_weights_are_poisson_to_the_precision_of_the_draw():
+    draws = [high - low for low, high in pairwise([-(2**63), *poisson_limits(), 2**63])]
+    exact = [2**64 / math.e / math.factorial(weight) for weight in range(len(draws) + 1)]
+    assert [*draws, 0] == pytest.approx(exact, rel=1e-12, abs=1)
