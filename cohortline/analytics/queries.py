@@ -1,4 +1,4 @@
-"""The analyses, each computed from a folder of Parquet inputs."""
+"""The analyses, each computed from a folder of inputs."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -61,6 +61,16 @@ def cohort_payback_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.payback_curve(model.dim_users, model.cost_cells, listings)
 
 
+def cohort_ltv_projection(
+    spark: SparkSession, data_dir: str, closing_day: date = LAST_DAY
+) -> DataFrame:
+    """Each monthly cohort's final value and ratio, projected from how older cohorts grew."""
+    model = Model.read(spark, data_dir)
+    listings = model.listing_values("listed_date")
+    curve = trends.payback_curve(model.dim_users, model.cost_cells, listings, closing_day)
+    return trends.projected_values(curve)
+
+
 def ltv_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, hosts and predicted value by city, by state and overall."""
     return hosts.by_location(Model.read(spark, data_dir).listing_values("city", "state"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.domain import FIRST_DAY, LAST_DAY
-from cohortline.functions.measures import MONEY
+from cohortline.functions.measures import MONEY, ratio
 from cohortline.functions.periods import month_start, months_apart, next_closing_day
 from cohortline.model import cohorts
 from cohortline.model.relations import Model
@@ -74,6 +74,39 @@ def payback_curve(
     return curve.withColumn("paid_back", F.col("cumulative_ltv") >= F.col("total_cac"))
 
 
+def projected_values(curve: DataFrame) -> DataFrame:
+    """Each cohort's final value, by the chain-ladder method over its `payback_curve`.
+
+    From every age to the next, a cohort is taken to grow as those that have made that step did
+    together. A step counts as no growth unless their value is positive before and after it.
+    """
+    value, next_value = F.col("cumulative_ltv"), F.col("next_value")
+    by_age = Window.partitionBy("cohort_month").orderBy("age_months")
+    stepped = curve.withColumn("next_value", F.lead(value).over(by_age))
+    latest = F.struct("cohort_month", value.alias("observed_ltv"), "total_cac")
+    before, after = F.sum(F.when(next_value.isNotNull(), value)), F.sum(next_value)
+    # Monthly cohorts differ in age, so at most one has each age as its latest.
+    ages = stepped.groupBy("age_months").agg(
+        F.when((before > 0) & (after > 0), ratio(after, before)).otherwise(1.0).alias("factor"),
+        F.max(F.when(next_value.isNull(), latest)).alias("latest"),
+    )
+    growth = F.product("factor").over(up_to_here(F.desc("age_months")))
+    projected = F.col("latest.observed_ltv").cast("double") * F.col("growth")
+    return (
+        ages.withColumn("growth", growth)
+        .where(F.isnotnull("latest"))
+        .select(
+            "latest.cohort_month",
+            "age_months",
+            "latest.observed_ltv",
+            "latest.total_cac",
+            "growth",
+            projected.alias("projected_ltv"),
+            ratio(projected, "latest.total_cac").alias("projected_ratio"),
+        )
+    )
+
+
 def _host_values_by_closing_day(model: Model, closing_days: Sequence[date]) -> DataFrame:
     """What each host adds on each closing day (`known_from`), from their listings alone."""
     last = max(closing_days)
