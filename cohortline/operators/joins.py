@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.operators.picks import deciding_columns
 from cohortline.operators.rows import stack
-from cohortline.operators.snapshots import SNAPSHOT_DATE, daily_states
+from cohortline.operators.series import up_to_here
+from cohortline.operators.snapshots import SNAPSHOT_DATE
 
 
 def lookup_join(
@@ -44,19 +46,22 @@ def states_on(
 ) -> DataFrame:
     """One row per distinct `key` and `day` of `facts` that has a snapshot on or before it.
 
-    The days asked for are merged into each entity's history and take over the last state seen.
-    Facts are never paired with candidate snapshots, and an entity's timeline has at most two rows
-    per calendar day.
+    Snapshots and the days asked for are reduced together to a row per entity and day, on which an
+    asked day takes over the last state seen. Facts are never paired with candidate snapshots, and
+    an entity's timeline is bounded by the calendar.
     """
-    attributes = [name for name in columns if name != SNAPSHOT_DATE]
-    states = daily_states(snapshots, key, attributes).select(
-        key,
-        F.col(SNAPSHOT_DATE).alias(day),
-        F.lit(False).alias("asked"),
-        F.struct(*(F.col(name).alias(alias) for name, alias in columns.items())).alias("found"),
+    tie_order = [name for name in snapshots.columns if name not in (key, SNAPSHOT_DATE)]
+    deciding = deciding_columns([SNAPSHOT_DATE, *tie_order], columns)
+    # In a struct nulls sort first, so each value is led by whether it is null.
+    state = F.struct(*(part for name in deciding for part in (F.isnull(name), F.col(name))))
+    states = snapshots.select(key, F.col(SNAPSHOT_DATE).alias(day), state.alias("state"))
+    asked = facts.select(key, day, F.lit(True).alias("asked"))
+    days = (
+        stack([states, asked])
+        .dropna(subset=[key, day])
+        .groupBy(key, day)
+        .agg(F.min("state").alias("state"), F.bool_or("asked").alias("asked"))
     )
-    asked = facts.select(key, day).dropna().distinct().withColumn("asked", F.lit(True))
-    timeline = Window.partitionBy(key).orderBy(day, "asked")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = stack([states, asked]).withColumn("found", F.last("found", True).over(so_far))
-    return filled.where(F.col("asked") & F.col("found").isNotNull()).select(key, day, "found.*")
+    filled = days.withColumn("state", F.last("state", True).over(up_to_here(day, key)))
+    found = (F.col("state")[name].alias(alias) for name, alias in columns.items())
+    return filled.where(F.col("asked") & F.col("state").isNotNull()).select(key, day, *found)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.operators.series import up_to_here
+from cohortline.storage.warehouse import materialized
 
 # Bands per unit of log amount: each is 0.4% wide, and 38-digit amounts fill under 45,000 of them.
 _BANDS_PER_LOG = 256
@@ -14,18 +15,19 @@ _BANDS_PER_LOG = 256
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Add `previous`: the `value` of the key's preceding row in `order`, null for its first.
 
-    `value` must never be null. Unlike `lag`, this never puts a whole key in one task. Rows are cut
-    into even ranges, so a large key spans many blocks. Neighbours are found inside each block, and
-    only the first and last rows of the blocks then meet to bridge the cuts.
+    `key` and `value` must never be null. Unlike `lag`, this never puts a whole key in one task.
+    Rows are cut into even ranges, so a large key spans many blocks. Neighbours are found inside
+    each block, and only one row per block is handed on to bridge the cut to the next.
     """
-    blocks = rows.repartitionByRange(key, *order).withColumn("block", F.spark_partition_id())
-    in_block = Window.partitionBy(key, "block").orderBy(*order)
-    before, after = F.lag(value).over(in_block), F.lead(value).over(in_block)
-    inner = before.isNotNull() & after.isNotNull()
-    local = blocks.withColumns({"previous": before, "inner_block": F.when(inner, F.col("block"))})
-    across = Window.partitionBy(key, "inner_block").orderBy(*order)
-    bridged = F.coalesce("previous", F.lag(value).over(across))
-    return local.select(*rows.columns, bridged.alias("previous"))
+    ranged = rows.repartitionByRange(key, *order)
+    blocks = materialized(ranged.withColumn("block", F.spark_partition_id()))
+    end = F.max(F.struct(key, *order, F.col(value).alias("bridge")))
+    ends = blocks.groupBy("block").agg(end.alias("end"))
+    handed_on = F.lag("end").over(Window.orderBy("block"))
+    bridges = ends.select("block", handed_on[key].alias(key), handed_on["bridge"].alias("bridge"))
+    before = F.lag(value).over(Window.partitionBy(key, "block").orderBy(*order))
+    bridged = blocks.join(bridges, [key, "block"], "left")
+    return bridged.select(*rows.columns, F.coalesce(before, "bridge").alias("previous"))
 
 
 def ranked_amounts(rows: DataFrame, amount: str) -> DataFrame:
