@@ -1,19 +1,18 @@
 """What flaws in the inputs cost the reports. The published tables never use these repairs."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.domain import FIRST_DAY, LAST_DAY
 from cohortline.functions.measures import money_total
+from cohortline.functions.text import plain_spelling
 from cohortline.model.cohorts import roll_up
 from cohortline.model.tables import SIGNUP_COLUMNS, is_signup_row
 from cohortline.operators.picks import first_per_key, smallest_first
 from cohortline.operators.rows import stack
-from cohortline.operators.series import calendar, up_to_here
+from cohortline.operators.series import up_to_here
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import AD_SPEND, USERS, Source
+from cohortline.storage.warehouse import materialized
 
 
 def repaired_inputs(inputs: Inputs) -> Inputs:
@@ -26,7 +25,7 @@ def repaired_inputs(inputs: Inputs) -> Inputs:
     def repaired(source: Source) -> DataFrame:
         rows = inputs[source]
         if source is AD_SPEND:
-            return rows.withColumn("channel", _plain_spelling("channel")).distinct()
+            return rows.withColumn("channel", plain_spelling("channel")).distinct()
         if source is USERS:
             return _one_signup_row_each(rows)
         return rows
@@ -34,19 +33,19 @@ def repaired_inputs(inputs: Inputs) -> Inputs:
     return Inputs(repaired)
 
 
-def signup_outages(
-    signups: DataFrame, ad_spend: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
-) -> DataFrame:
+def signup_outages(signups: DataFrame, ad_spend: DataFrame) -> DataFrame:
     """Runs of days without a single signup, and the spend that no cohort bears as a result.
 
-    In a busy marketplace these are gaps in tracking. Runs are found among one row per day.
+    In a busy marketplace these are gaps in tracking. All days count from the first to the last
+    with a signup or a spend row. Runs are found among one row per day.
     """
     entries = [
-        calendar(signups.sparkSession, first_day, last_day, "date"),
         signups.select(F.col("join_date").alias("date"), "user_count"),
         ad_spend.select("date", "spend_amount"),
     ]
-    days = roll_up(stack(entries).where(F.col("date").between(first_day, last_day)), "date")
+    recorded = materialized(roll_up(stack(entries).dropna(subset="date"), "date"))
+    span = recorded.agg(F.sequence(F.min("date"), F.max("date")).alias("days"))
+    days = roll_up(stack([recorded, span.select(F.explode("days").alias("date"))]), "date")
     signups_so_far = F.sum("user_count").over(up_to_here("date"))
     return (
         days.withColumn("run", signups_so_far)
@@ -64,11 +63,7 @@ def signup_outages(
 
 def _one_signup_row_each(user_snapshots: DataFrame) -> DataFrame:
     channel = "acquisition_channel"
-    rows = user_snapshots.dropna(subset="join_date").withColumn(channel, _plain_spelling(channel))
+    rows = user_snapshots.dropna(subset="join_date").withColumn(channel, plain_spelling(channel))
     real_first = is_signup_row().eqNullSafe(True).desc()
     order = [real_first, *smallest_first(["snapshot_date", *SIGNUP_COLUMNS])]
     return first_per_key(rows, ["user_id"], order).withColumn("snapshot_date", F.col("join_date"))
-
-
-def _plain_spelling(channel: str) -> Column:
-    return F.lower(F.regexp_replace(channel, r"[\t\r\n\p{Zs}]", ""))

@@ -1,6 +1,9 @@
 -- Runs of consecutive days without a signup, and the spend on those days.
--- uses: calendar, dim_users
-WITH quiet AS (
+-- uses: dim_users
+WITH calendar AS (
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS calendar_date
+    FROM (SELECT join_date AS day FROM dim_users UNION ALL SELECT date FROM ad_spend_daily)
+), quiet AS (
     SELECT calendar_date,
            calendar_date - (row_number() OVER (ORDER BY calendar_date))::INTEGER AS run
     FROM calendar ANTI JOIN dim_users ON join_date = calendar_date

@@ -15,3 +15,8 @@ def trim_spaces(text: Column | str) -> Column:
 def null_if_empty(text: Column | str) -> Column:
     """Null in place of the empty string."""
     return F.nullif(text, F.lit(""))
+
+
+def plain_spelling(name: Column | str) -> Column:
+    """`name` without its white space and capitals."""
+    return F.lower(F.regexp_replace(name, r"[\t\r\n\p{Zs}]", ""))

@@ -6,30 +6,43 @@ from pyspark.sql import functions as F
 from cohortline.functions.measures import MONEY, ratio
 from cohortline.functions.periods import month_start, months_apart
 from cohortline.learning.media_mix import MediaMix
+from cohortline.storage.warehouse import materialized
 
+# How far a channel and month may move from its even share. The curves rest on spend in that range.
+LIMITS = (0.5, 2.0)
 # The range of spend allowed in a channel and month is offered in this many equal steps.
 _STEPS = 60
 
 
 def reallocate(
-    mix: MediaMix, budget: float | None = None, limits: tuple[float, float] = (0.5, 2.0)
+    mix: MediaMix, budget: float | None = None, limits: tuple[float, float] = LIMITS
 ) -> DataFrame:
     """The split of `budget` over channels and the next twelve months that brings the most value.
 
     The current plan repeats each calendar month's latest full spend, and its total is the default
-    budget. Each channel and month stays within `limits` times that spend, where the curves have
-    evidence; a budget outside those limits is met as nearly as they allow. The curves are concave,
-    so funding the steps with the best return first is optimal.
+    budget. Any budget is spent to the cent. Each channel and month gets within `limits` times its
+    even share, which is what scaling the whole plan to the budget would give it; `limit_reached`
+    tells where a limit decides. The curves are concave, so funding the steps with the best return
+    first is optimal.
     """
-    floor, ceiling = limits
-    if not 0 <= floor < ceiling:
-        raise ValueError("limits must be a floor of at least 0 and a greater ceiling")
-    expected = _value_at(F.coalesce(ratio("funded", "spend"), F.lit(1.0)))
-    return _fund_best_steps(_current_plan(mix), budget, floor, ceiling).select(
+    if not (0 <= limits[0] <= 1 <= limits[1] and limits[0] < limits[1]):
+        raise ValueError("limits must be a floor from 0 to 1 and a greater ceiling of at least 1")
+    plan = materialized(_current_plan(mix))
+    planned = plan.agg(F.zeroifnull(F.sum("spend"))).first()[0]
+    budget = planned if budget is None else float(budget)
+    if budget < 0 or (budget and not planned):
+        raise ValueError("a budget must not be negative, and needs a past year's spend to go by")
+    floor, ceiling = (limit * (budget / planned if planned else 1) for limit in limits)
+
+    scale = F.coalesce(ratio("funded", "spend"), F.lit(1.0))
+    expected = _value_at(scale)
+    at_floor, at_ceiling = (F.abs(scale - limit) <= 1e-9 * limit for limit in (floor, ceiling))
+    return _fund_best_steps(plan, budget - planned * floor, floor, ceiling).select(
         "channel",
         "month",
         F.col("spend").cast(MONEY).alias("current_spend"),
         _in_whole_cents("funded").alias("recommended_spend"),
+        F.when(at_floor, "floor").when(at_ceiling, "ceiling").alias("limit_reached"),
         F.col("value").alias("current_ltv"),
         expected.alias("expected_ltv"),
         (expected - F.col("value")).alias("expected_gain"),
@@ -52,10 +65,11 @@ def _current_plan(mix: MediaMix) -> DataFrame:
     )
 
 
-def _fund_best_steps(
-    plan: DataFrame, budget: float | None, floor: float, ceiling: float
-) -> DataFrame:
-    """Add `funded`. The steps, channels times months times `_STEPS`, are ranked in one task."""
+def _fund_best_steps(plan: DataFrame, free: float, floor: float, ceiling: float) -> DataFrame:
+    """Add `funded`: the floor, and a part of the `free` money.
+
+    The steps, channels times months times `_STEPS`, are ranked in one task.
+    """
     width = (ceiling - floor) / _STEPS
     cost, top = F.col("spend") * width, floor + F.col("step") * width
     steps = plan.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_STEPS))))
@@ -63,9 +77,6 @@ def _fund_best_steps(
     gain = F.round(ratio(_value_at(top) - _value_at(F.greatest(top - width, F.lit(0))), cost), 9)
     best_first = Window.orderBy(gain.desc(), "step", "channel", "month")
     better = best_first.rowsBetween(Window.unboundedPreceding, -1)
-    everything = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    planned = F.sum("spend").over(everything) / _STEPS
-    free = (planned if budget is None else F.lit(float(budget))) - planned * floor
     granted = F.greatest(F.least(free - F.zeroifnull(F.sum(cost).over(better)), cost), F.lit(0.0))
     return (
         steps.withColumn("granted", granted)

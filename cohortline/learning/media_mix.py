@@ -6,18 +6,20 @@ move with spend over time. The data is observational: confirm large moves by exp
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from statistics import pvariance
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.analytics.channels import channel_days
-from cohortline.domain import FIRST_DAY, LAST_DAY, PAID_CHANNELS
+from cohortline.domain import LAST_DAY, PAID_CHANNELS
 from cohortline.functions.measures import MONEY, ratio
+from cohortline.functions.text import plain_spelling
 from cohortline.learning.regression import cross_products
 from cohortline.learning.response import (
     CALENDAR_PENALTY,
+    LAGS,
     Response,
     calendar_terms,
     fit_responses,
@@ -26,9 +28,11 @@ from cohortline.learning.response import (
 from cohortline.model.cohorts import CELL
 from cohortline.model.relations import Model
 from cohortline.operators.rows import small_table, stack
-from cohortline.storage.warehouse import materialized
+from cohortline.sources.inputs import Inputs
+from cohortline.sources.schemas import AD_SPEND, USERS, Source
+from cohortline.storage.warehouse import Warehouse, materialized
 
-# Stands for every user whose channel is not exactly a paid one.
+# Stands for every user whose channel is not a paid one.
 UNTAGGED = "untagged"
 
 
@@ -46,12 +50,19 @@ class MediaMix:
     last_day: date
 
 
-def fit_media_mix(model: Model, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> MediaMix:
-    """Fit tagged signups on spend, then untagged signups on each channel's fitted lift."""
-    cells = materialized(_tagged_cells(model))
-    paid_spend = model.inputs.ad_spend.where(F.col("channel").isin(*PAID_CHANNELS))
-    series = channel_days(cells, paid_spend, first_day, last_day, (*PAID_CHANNELS, UNTAGGED))
-    days = materialized(series)
+def fit_media_mix(inputs: Inputs) -> MediaMix:
+    """Fit tagged signups on spend, then untagged signups on each channel's fitted lift.
+
+    All days count from the first to the last with a signup or paid spend. A channel is recognised
+    whatever its case or padding, on both sides.
+    """
+    model = Model(Inputs(lambda source: _respelt(source, inputs[source])))
+    paid = model.fct_ad_spend_daily.where(F.col("channel").isin(*PAID_CHANNELS))
+    tables = {"cells": _tagged_cells(model), "spend": paid}
+    cells, spend = Warehouse(paid.sparkSession).replace_all(tables).values()
+    first_day, last_day = _span(cells.select("join_date").union(spend.select("date")))
+    spend = spend.withColumnRenamed("total_spend", "spend_amount")
+    days = materialized(channel_days(cells, spend, first_day, last_day, (*PAID_CHANNELS, UNTAGGED)))
 
     responses = fit_responses(days.where(F.col("channel") != UNTAGGED), last_day)
     effects = with_effects(days, responses)
@@ -96,6 +107,19 @@ def attribution(mix: MediaMix) -> DataFrame:
     )
 
 
+def _respelt(source: Source, rows: DataFrame) -> DataFrame:
+    column = {USERS: "acquisition_channel", AD_SPEND: "channel"}.get(source)
+    return rows.withColumn(column, plain_spelling(column)) if column else rows
+
+
+def _span(days: DataFrame) -> tuple[date, date]:
+    """The first and last of `days`, far enough apart for the last to have all of its lags."""
+    (day,) = days.columns
+    first, last = days.agg(F.min(day), F.max(day)).first()
+    last = last or LAST_DAY
+    return min(first or last, last - timedelta(max(LAGS))), last
+
+
 def _tagged_cells(model: Model) -> DataFrame:
     """Users per join day and paid channel or `UNTAGGED`, with two moments of their value."""
     channel = F.col("acquisition_channel")

@@ -1,4 +1,4 @@
-"""The fitted models, each trained on a folder of Parquet inputs."""
+"""The fitted models, each trained on a folder of inputs."""
 
 import logging
 from datetime import date, timedelta
@@ -9,7 +9,7 @@ from cohortline.analytics.channels import channel_days
 from cohortline.domain import FIRST_DAY, LAST_DAY
 from cohortline.functions.periods import period_ends
 from cohortline.learning import forecast, media_mix, response, segments, user_scores
-from cohortline.learning.budget import reallocate
+from cohortline.learning.budget import LIMITS, reallocate
 from cohortline.learning.projection import project_statuses
 from cohortline.model.relations import Model
 from cohortline.sources.inputs import read_inputs
@@ -40,14 +40,17 @@ def signup_forecast(spark: SparkSession, data_dir: str, days_ahead: int = 91) ->
 
 def media_mix_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signups and value that each paid channel causes, untagged users included."""
-    return media_mix.attribution(media_mix.fit_media_mix(Model.read(spark, data_dir)))
+    return media_mix.attribution(media_mix.fit_media_mix(read_inputs(spark, data_dir)))
 
 
 def budget_reallocation(
-    spark: SparkSession, data_dir: str, budget: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    budget: float | None = None,
+    limits: tuple[float, float] = LIMITS,
 ) -> DataFrame:
     """The best split of the coming year's budget, by default as large as the past year's spend."""
-    return reallocate(media_mix.fit_media_mix(Model.read(spark, data_dir)), budget)
+    return reallocate(media_mix.fit_media_mix(read_inputs(spark, data_dir)), budget, limits)
 
 
 def host_conversion_model(

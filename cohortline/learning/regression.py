@@ -42,14 +42,14 @@ class CrossProducts:
 
 
 def cross_products(
-    rows: DataFrame, by: Sequence[str], variables: Mapping[str, Column]
+    rows: DataFrame, by: Sequence[str], variables: Mapping[str, Column], weight: Column | float = 1
 ) -> dict[tuple, CrossProducts]:
-    """The cross-products of never-null `variables` for each of a few groups."""
+    """The weighted cross-products of never-null `variables` for each of a few groups."""
     names = list(variables)
     vector = F.array(*variables.values()).cast("array<double>")
-    products = ", ".join(f"sum(factor * vector[{place}])" for place in range(len(names)))
+    products = ", ".join(f"sum(weight * factor * vector[{place}])" for place in range(len(names)))
     lines = (
-        rows.select(*by, vector.alias("vector"))
+        rows.select(*by, vector.alias("vector"), F.lit(weight).alias("weight"))
         .select("*", F.posexplode("vector").alias("line", "factor"))
         .groupBy(*by, "line")
         .agg(F.expr(f"array({products})"))

@@ -26,15 +26,18 @@ EXPONENTS = (1.0, 0.85, 0.7, 0.5)
 # Just enough to settle calendar terms that a short history cannot tell apart.
 CALENDAR_PENALTY = 1e-3
 
-# A day's spend beyond this multiple of its week's median is taken as a runaway that bought nothing.
-_RUNAWAY_FACTOR = 2.0
+# A day that a fit misses by more than this many typical errors weighs less in the next fit.
+_OUTLIER_ERRORS = 4.0
+_REFITS = 2
+# The standard deviation of normal errors, over the median of their sizes.
+_DEVIATION_PER_MEDIAN = 1.4826
 
 
 @dataclass(frozen=True)
 class Response:
     """One channel's daily signups: a calendar baseline, plus weights on its past days' `push`.
 
-    `push` is effective spend, in thousands, raised to `exponent`.
+    `push` is a day's spend, in thousands, raised to `exponent`; a day of net refunds has none.
     """
 
     baseline: dict[str, float]
@@ -70,20 +73,14 @@ def fit_responses(days: DataFrame, through: date) -> dict[str, Response]:
     """Fit each channel on its signups up to `through`, choosing the exponent that fits best.
 
     Trend, season and weekday are controlled for, so that spend is not credited with the demand
-    that budgets follow. Spend can only add signups.
+    that budgets follow. Spend can only add signups. No amount is altered: runaway spend that bought
+    nothing is dealt with by refitting with less weight on the days that were missed by far.
     """
-    lagged = _lagged(F.col("effective"))
-    known = _with_effective_spend(days).withColumns(lagged).dropna().where(F.col("date") <= through)
-    tried = known.withColumn("exponent", F.explode(F.lit(list(EXPONENTS))))
-    calendar = calendar_terms()
-    pushes = {name: F.pow(name, "exponent") for name in _LAG_TERMS}
-    variables = calendar | pushes | {"signups": F.col("signups")}
-    groups = cross_products(tried, ["channel", "exponent"], variables)
-    candidates = defaultdict(list)
-    for (channel, exponent), sums in groups.items():
-        candidates[channel].append(_fit_response(sums, list(calendar), exponent))
-    best_fit = attrgetter("r_squared", "exponent")
-    return {channel: max(responses, key=best_fit) for channel, responses in candidates.items()}
+    known = days.where(F.col("date") <= through)
+    responses = _fit_weighted(known.withColumn("weight", _caution()))
+    for _ in range(_REFITS):
+        responses = _fit_weighted(with_effects(known, responses).withColumn("weight", _trust()))
+    return responses
 
 
 def with_effects(days: DataFrame, responses: Mapping[str, Response]) -> DataFrame:
@@ -97,12 +94,12 @@ def with_effects(days: DataFrame, responses: Mapping[str, Response]) -> DataFram
         [(c, list(r.baseline.values()), r.exponent, r.lag_weights) for c, r in responses.items()],
         "channel string, calendar array<double>, exponent double, weights array<double>",
     )
-    rows = _with_effective_spend(days).join(F.broadcast(fitted), "channel")
+    rows = days.join(F.broadcast(fitted), "channel")
     calendar, weights = F.col("calendar"), F.col("weights")
     baseline = sum(calendar[place] * term for place, term in enumerate(calendar_terms().values()))
     lift = sum(weights[lag] * F.lag("push", lag, 0.0).over(_timeline()) for lag in LAGS)
     caused = sum(weights[lag] for lag in LAGS) * F.col("push")
-    return rows.withColumn("push", F.pow("effective", "exponent")).select(
+    return rows.withColumn("push", F.pow(_thousands(), "exponent")).select(
         *days.columns,
         "exponent",
         baseline.alias("baseline"),
@@ -131,12 +128,40 @@ def _fit_response(products: CrossProducts, calendar: list[str], exponent: float)
     )
 
 
-def _with_effective_spend(days: DataFrame) -> DataFrame:
-    """Add `effective`: spend in thousands, without refunds and runaway amounts."""
+def _fit_weighted(days: DataFrame) -> dict[str, Response]:
+    lagged = days.withColumns(_lagged(_thousands())).dropna()
+    tried = lagged.withColumn("exponent", F.explode(F.lit(list(EXPONENTS))))
+    calendar = calendar_terms()
+    pushes = {name: F.pow(name, "exponent") for name in _LAG_TERMS}
+    variables = calendar | pushes | {"signups": F.col("signups")}
+    groups = cross_products(tried, ["channel", "exponent"], variables, F.col("weight"))
+    candidates = defaultdict(list)
+    for (channel, exponent), sums in groups.items():
+        candidates[channel].append(_fit_response(sums, list(calendar), exponent))
+    best_fit = attrgetter("r_squared", "exponent")
+    return {channel: max(responses, key=best_fit) for channel, responses in candidates.items()}
+
+
+def _caution() -> Column:
+    """Weights for a first fit, in which no amount pulls harder than a large but usual one."""
+    peak = F.max("spend").over(_timeline().rowsBetween(-max(LAGS), Window.currentRow))
     spent = F.when(F.col("spend") > 0, F.col("spend"))
-    usual = F.percentile(spent, 0.5).over(_timeline().rowsBetween(-3, 3))
-    limited = F.least(F.greatest("spend", F.lit(0.0)), usual * _RUNAWAY_FACTOR)
-    return days.withColumn("effective", limited / 1000)
+    usual = F.percentile(spent, 0.9).over(Window.partitionBy("channel"))
+    return 1 / F.greatest(peak / usual, F.lit(1.0)) ** 2
+
+
+def _trust() -> Column:
+    """1 for a day that the fit explains, and falling fast with the error for any other."""
+    expected = F.col("baseline") + F.col("lift")
+    # Counts scatter with the root of their size.
+    error = F.abs(F.col("signups") - expected) / F.sqrt(F.greatest(expected, F.lit(1.0)))
+    typical = F.median(error).over(Window.partitionBy("channel")) * _DEVIATION_PER_MEDIAN
+    excess = error / (_OUTLIER_ERRORS * F.greatest(typical, F.lit(1.0)))
+    return F.exp(1 - F.greatest(excess, F.lit(1.0)) ** 2)
+
+
+def _thousands() -> Column:
+    return F.greatest("spend", F.lit(0.0)) / 1000
 
 
 def _lagged(value: Column) -> dict[str, Column]:

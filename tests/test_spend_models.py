@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortline import Model
+from cohortline import Inputs, Model, read_inputs
 from cohortline.analytics.channels import channel_days
+from cohortline.audit.repairs import signup_outages
 from cohortline.domain import FIRST_DAY, LAST_DAY, PAID_CHANNELS
 from cohortline.learning import forecast, media_mix, queries
 from cohortline.learning.budget import reallocate
 from cohortline.learning.regression import CrossProducts
+from cohortline.learning.response import fit_responses
 from cohortline.sources.schemas import AD_SPEND, LISTINGS, PREDICTIONS, USERS
 from tests import tangled_tables
 from tests.support import assert_same_rows, data_dir, fetch
@@ -58,7 +60,7 @@ def known_market(spark, tmp_path_factory) -> tuple[media_mix.MediaMix, dict[str,
         ]
     sign_up("organic", untagged, 400)
     folder = tangled_tables.write(tmp_path_factory.mktemp("market"), tables)
-    return media_mix.fit_media_mix(Model.read(spark, folder)), caused
+    return media_mix.fit_media_mix(read_inputs(spark, folder)), caused
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -137,6 +139,7 @@ def test_reallocation_moves_the_same_budget_to_where_it_returns_most(known_marke
     assert scale.between(0.5, 2).all()
     assert set(scale[plan.channel == "google_display"]) == {0.5}
     assert set(scale[plan.channel == "facebook"]) == {2}
+    assert list(plan.limit_reached) == [{0.5: "floor", 2: "ceiling"}.get(own) for own in scale]
     # At the optimum no dollar that could still move would earn more elsewhere.
     marginal = plan.marginal_ltv_per_dollar
     assert marginal[scale < 2].max() <= 1.03 * marginal[scale > 0.5].min()
@@ -147,6 +150,69 @@ def test_a_given_budget_is_spent_to_the_cent(known_market):
     assert plan.agg(F.sum("recommended_spend")).first()[0] == Decimal("3000000.01")
 
 
+@pytest.mark.parametrize("multiple", ["0", "0.1", "1", "5"])
+def test_any_multiple_of_the_past_spend_is_met_to_the_cent(known_market, multiple):
+    past = reallocate(known_market[0]).agg(F.sum("current_spend")).first()[0]
+    plan = reallocate(known_market[0], budget=past * Decimal(multiple), limits=(0.8, 1.5))
+    assert plan.agg(F.sum("recommended_spend")).first()[0] == past * Decimal(multiple)
+
+
+def test_limits_that_no_split_can_keep_are_refused(known_market):
+    with pytest.raises(ValueError, match="limits must be"):
+        reallocate(known_market[0], limits=(1.1, 2))
+
+
+def test_a_planned_burst_raises_the_forecast_by_the_fitted_curve(known_market):
+    days = known_market[0].days.select("channel", "date", "spend", "signups")
+    days, first_day = days.where("channel = 'facebook'"), date(2026, 2, 24)
+    response = fit_responses(days, first_day - timedelta(1))["facebook"]
+
+    def forecast_with(spend: float) -> float:
+        planned = F.when(F.col("date") == date(2026, 4, 1), spend).otherwise(F.col("spend"))
+        forecasts = forecast.forecast_signups(days.withColumn("spend", planned), first_day)
+        return forecasts.agg(F.sum("forecast_signups")).first()[0]
+
+    gain = sum(response.lag_weights) * 50**response.exponent
+    assert forecast_with(50_000) - forecast_with(0) == pytest.approx(gain)
+    assert gain == pytest.approx(3.0 * 50, rel=0.1)
+
+
+def test_runaway_spend_that_bought_nothing_hardly_bends_the_curve(known_market):
+    days = known_market[0].days.select("channel", "date", "spend", "signups")
+    runaway = F.when(F.unix_date("date") % 300 == 0, 60_000.0).otherwise(F.col("spend"))
+    response = fit_responses(days.withColumn("spend", runaway), LAST_DAY)["facebook"]
+    assert (response.exponent, sum(response.lag_weights)) == pytest.approx((1, 3.0), rel=0.1)
+
+
+def test_later_dates_and_misspelt_channels_lose_no_spend(spark):
+    inputs = read_inputs(spark, data_dir("sf0.01"))
+
+    def altered(change) -> Inputs:
+        def rows(source):
+            columns = inputs[source].dtypes
+            return inputs[source].select(*(change(*column).alias(column[0]) for column in columns))
+
+        return Inputs(rows)
+
+    def misspelt(name: str, _: str):
+        return F.concat(F.lit(" "), F.upper(name)) if "channel" in name else F.col(name)
+
+    def later(name: str, kind: str):
+        return F.date_add(name, 364) if kind == "date" else F.col(name)
+
+    def outages(known: Inputs):
+        return signup_outages(Model(known).signups, known.ad_spend)
+
+    mix, respelt, moved = (
+        media_mix.attribution(media_mix.fit_media_mix(known))
+        for known in (inputs, altered(misspelt), altered(later))
+    )
+    assert_same_rows(respelt, mix)
+    assert_same_rows(moved.select(mix.columns[:3]), mix.select(mix.columns[:3]))
+    shifted = outages(inputs).select(*(later(*column) for column in outages(inputs).dtypes))
+    assert_same_rows(outages(altered(later)), shifted)
+
+
 def test_advice_is_given_whatever_the_tables_hold(spark, folder):
     channels = queries.media_mix_attribution(spark, folder).collect()
     assert sorted(row.channel for row in channels) == sorted(PAID_CHANNELS)
