@@ -5,8 +5,7 @@ set against the ad spend that acquired it (CAC).
 """
 
 from cohortline.model.relations import Model
-from cohortline.sources.csv_files import read_csv_inputs
-from cohortline.sources.inputs import Inputs, read_inputs
+from cohortline.sources.inputs import Inputs, read_csv_inputs, read_inputs
 from cohortline.storage.warehouse import Warehouse
 
 __all__ = ["Inputs", "Model", "Warehouse", "read_csv_inputs", "read_inputs"]

@@ -1,4 +1,4 @@
--- Each monthly cohort's value so far, grown by how older cohorts developed from each age to the next.
+-- Each monthly cohort's value so far, grown as older cohorts did from each age to the next.
 -- uses: cohort_payback_curve
 WITH factors AS (
     SELECT younger.age_months AS age,

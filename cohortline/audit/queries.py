@@ -1,4 +1,6 @@
-"""Audits and reconciliations over a folder of Parquet inputs. None changes an input or a report."""
+"""Audits and reconciliations over a folder of inputs. None changes an input or a report."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +8,8 @@ from cohortline.audit import reconciliation, repairs, rules, structure
 from cohortline.audit.job import run_audit
 from cohortline.model.cohorts import restated_cohorts
 from cohortline.model.relations import Model
+from cohortline.model.staging import STAGING_VIEWS, register_staging_views
+from cohortline.session import run_together
 from cohortline.sources.inputs import read_inputs
 from cohortline.storage.warehouse import Warehouse
 
@@ -15,6 +19,13 @@ def source_audit(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return run_audit(read_inputs(spark, data_dir), Warehouse(spark, output_dir))
 
 
+def input_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the five inputs as typed views, and total every column to show that nothing is lost."""
+    inputs = read_inputs(spark, data_dir)
+    run_together(spark, {s: partial(register_staging_views, inputs, [s]) for s in STAGING_VIEWS})
+    return structure.control_totals({name: spark.table(name) for name in STAGING_VIEWS.values()})
+
+
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each input has rows and keeps its key, telling harmless repeats from conflicts."""
     return structure.keys(read_inputs(spark, data_dir))

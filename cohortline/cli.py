@@ -12,6 +12,7 @@ from pyspark.sql import Row
 from cohortline import catalog
 from cohortline.errors import CohortlineError
 from cohortline.functions.periods import GRAINS
+from cohortline.model.staging import register_staging_views
 from cohortline.plans import outputs, refresh
 from cohortline.session import build_session
 from cohortline.sources.inputs import read_inputs
@@ -58,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = add("refresh", _refresh)
     rebuild.add_argument("input_dir", help="folder of the five CSV inputs")
     rebuild.add_argument("output_dir", help="folder for the tables and exports")
-    rebuild.add_argument("--multiline", action="store_true", help="allow line breaks in quotes")
+
+    add("maintain", _maintain).add_argument("output_dir", help="folder of an earlier refresh")
 
     report = add("report", _report)
     report.add_argument("grain", choices=GRAINS)
@@ -66,12 +68,13 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = add("sql", _sql)
     sql.add_argument("statement", help="e.g. 'SELECT * FROM fct_ltv_cac_yearly'")
-    sql.add_argument("output_dir", help="folder of an earlier refresh")
+    sql.add_argument("output_dir", nargs="?", help="folder of an earlier refresh")
+    sql.add_argument("--data-dir", help="folder of the inputs, to offer them as stg_* views")
     sql.add_argument("--rows", type=int, default=20, help="rows to show (default: 20)")
 
     run = add("run", _run)
     run.add_argument("query", choices=catalog.all_queries(), metavar="query")
-    run.add_argument("data_dir", help="folder of the Parquet inputs")
+    run.add_argument("data_dir", help="folder of the Parquet or CSV inputs")
     run.add_argument("--output-dir", help="where a query that stores tables keeps them")
     run.add_argument("--save-as", help="write the whole result to this new Parquet folder")
     run.add_argument("--rows", type=int, default=20, help="rows to show (default: 20)")
@@ -90,13 +93,18 @@ def _parser() -> argparse.ArgumentParser:
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild all tables and exports from CSV inputs."""
     spark = build_session()
-    summary = refresh.refresh(spark, options.input_dir, options.output_dir, options.multiline)
+    summary = refresh.refresh(spark, options.input_dir, options.output_dir)
     _print_rows("Rows", [Row(output=name, rows=n) for name, n in summary.row_counts.items()])
     _print_rows("Totals", [summary.totals])
     _print_rows("By signup year", summary.years)
     _print_rows("Earliest months", summary.first_months)
 
 
+def _maintain(options: argparse.Namespace) -> None:
+    """Compact the stored tables after deliveries, and export them again."""
+    refresh.maintain(Warehouse(build_session(), options.output_dir))
+
+
 def _report(options: argparse.Namespace) -> None:
     """Print a cohort report from the stored tables."""
     report = refresh.read_report(Warehouse(build_session(), options.output_dir), options.grain)
@@ -104,14 +112,17 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Query the stored tables by name in Spark SQL."""
+    """Query the stored tables and the staged inputs by name in Spark SQL."""
     spark = build_session()
-    outputs.register_tables(Warehouse(spark, options.output_dir))
+    if options.output_dir:
+        outputs.register_tables(Warehouse(spark, options.output_dir))
+    if options.data_dir:
+        register_staging_views(read_inputs(spark, options.data_dir))
     spark.sql(options.statement).show(options.rows, truncate=60)
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run one query over Parquet inputs."""
+    """Run one query over Parquet or CSV inputs."""
     query = catalog.all_queries()[options.query]
     arguments = {"output_dir": options.output_dir} if options.output_dir else {}
     if arguments and "output_dir" not in inspect.signature(query).parameters:

@@ -1,27 +1,58 @@
 """How late delivered rows are, and so how long published cohorts keep moving."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampNTZType
 
 from cohortline.deliveries.lines import DeliveredLines
-from cohortline.operators.rows import stack_named
+from cohortline.deliveries.merging import never_delivered
+from cohortline.operators.joins import lookup_join
+from cohortline.operators.picks import first_per_key
+from cohortline.operators.rows import stack, stack_named
+from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import SOURCES, Source
+from cohortline.storage.warehouse import Warehouse
 
 
-def lateness(lines: DeliveredLines) -> DataFrame:
-    """Per input, exact quantiles of the days from an accepted row's own date to its delivery.
+def lateness(inputs: Inputs, lines: DeliveredLines) -> DataFrame:
+    """Per input and `kind` of line, exact quantiles of the days from a row's date to its delivery.
 
+    A line is a `repeat` if the input or an earlier line holds the same row, a `correction` if only
+    its key was seen before, and otherwise `new`. Repeats tell nothing about how late data arrives.
     The quantiles keep a count per distinct number of days, not the rows themselves.
     """
+    accepted = {source.name: lines.accepted(source) for source in SOURCES}
+    stored = Warehouse(lines.landing.sparkSession).replace_all(accepted)
+    delays = {s.name: _delays(s, inputs[s], stored[s.name]) for s in SOURCES}
+    return (
+        stack_named(delays, "table_name")
+        .groupBy("table_name", "kind")
+        .agg(
+            F.count("*").alias("dated_lines"),
+            F.percentile("days", 0.5).alias("median_days_late"),
+            F.percentile("days", 0.9).alias("p90_days_late"),
+            F.max("days").alias("max_days_late"),
+        )
+    )
 
-    def delays(source: Source) -> DataFrame:
-        days = F.datediff("delivery_date", F.col(source.dated_by).cast("date"))
-        return lines.accepted(source).select(days.alias("days")).dropna()
 
-    tables = stack_named({source.name: delays(source) for source in SOURCES}, "table_name")
-    return tables.groupBy("table_name").agg(
-        F.count("*").alias("dated_lines"),
-        F.percentile("days", 0.5).alias("median_days_late"),
-        F.percentile("days", 0.9).alias("p90_days_late"),
-        F.max("days").alias("max_days_late"),
-    )
+def _delays(source: Source, known: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The `kind` of each dated line, and by how many `days` it is late."""
+    identity = {"key": F.struct(*source.key), "row": F.struct(*map(_as_delivered, source.schema))}
+    late = delivered.withColumns(identity)
+    earlier = never_delivered(known).withColumns(identity)
+    versions = stack([late, lookup_join(earlier, late.select("key").distinct(), ["key"], "semi")])
+    for name in identity:
+        firsts = first_per_key(versions, [name], [F.asc("delivery_date"), F.asc("line_id")])
+        marks = firsts.select("line_id", F.lit(True).alias(f"first_of_{name}"))
+        late = late.join(marks, "line_id", "left")
+    kind = F.when(F.col("first_of_key"), "new").when(F.col("first_of_row"), "correction")
+    days = F.datediff("delivery_date", F.col(source.dated_by).cast("date"))
+    return late.select(kind.otherwise("repeat").alias("kind"), days.alias("days")).dropna()
+
+
+def _as_delivered(field: StructField) -> Column:
+    """A value as exactly as a line can give it: times only to the second."""
+    if isinstance(field.dataType, TimestampNTZType):
+        return F.left(F.col(field.name).cast("string"), F.lit(19)).alias(field.name)
+    return F.col(field.name)

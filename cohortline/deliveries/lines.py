@@ -34,10 +34,16 @@ class DeliveredLines:
         self.landing = landing
         self._parsed: dict[Source, DataFrame] = {}
 
-    @property
-    def days(self) -> DataFrame:
-        """The distinct `delivery_date` values."""
-        return self.landing.select("delivery_date").distinct()
+    def of_file(self, source: Source) -> "DeliveredLines":
+        """The lines that were delivered as `source`."""
+        return DeliveredLines(self.landing.where(F.col("file_name") == source.file_name))
+
+    def in_batches(self, count: int) -> list["DeliveredLines"]:
+        """The lines in up to `count` runs of whole delivery days, oldest first."""
+        days = sorted(day for (day,) in self.landing.select("delivery_date").distinct().collect())
+        runs = (days[len(days) * n // count : len(days) * (n + 1) // count] for n in range(count))
+        delivered = F.col("delivery_date")
+        return [DeliveredLines(self.landing.where(delivered.isin(run))) for run in runs if run]
 
     def accepted(self, source: Source) -> DataFrame:
         """The well-formed lines of `source`, typed, with their `line_id` and `delivery_date`."""
@@ -71,7 +77,7 @@ class DeliveredLines:
 
     def _parse(self, source: Source) -> DataFrame:
         if source not in self._parsed:
-            lines = self.landing.where(F.col("file_name") == source.file_name)
+            lines = self.of_file(source).landing
             self._parsed[source] = _type_fields(_bind_fields(lines, source), source)
         return self._parsed[source]
 

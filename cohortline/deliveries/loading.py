@@ -29,8 +29,28 @@ def route(lines: DeliveredLines, write: Callable[[str, DataFrame], object]) -> N
 
 
 def load(lines: DeliveredLines, warehouse: Warehouse) -> None:
-    """Store whole deliveries. Each replaces its own partitions, so reloading doubles nothing."""
-    route(lines, partial(warehouse.replace_partitions, partitions=lines.days))
+    """Store whole files. Each replaces only what was loaded for its own day and name.
+
+    So a missing file can follow on its own, and loading a file again doubles nothing.
+    """
+    file_names = {source.name: source.file_name for source in SOURCES}
+
+    def replace(table: str, rows: DataFrame) -> None:
+        if table == QUARANTINE:
+            quarantine(lines, warehouse)
+        else:
+            present = lines.landing.where(F.col("file_name") == file_names[table])
+            warehouse.replace_partitions(table, rows, present.select("delivery_date").distinct())
+
+    route(lines, replace)
+
+
+def quarantine(lines: DeliveredLines, warehouse: Warehouse) -> None:
+    """Store the rejected lines, in place of the earlier ones of the same days and files."""
+    # A misnamed file can be called anything, so its partition is named by a digest.
+    file = F.concat(F.lit("md5-"), F.md5("file_name")).alias("file")
+    present = lines.landing.select("delivery_date", file).distinct()
+    warehouse.replace_partitions(QUARANTINE, lines.rejected().select("*", file), present)
 
 
 def read_loaded(warehouse: Warehouse, source: Source) -> DataFrame:

@@ -33,14 +33,14 @@ def usable_lines(lines: DeliveredLines, source: Source) -> DataFrame:
     return lines.accepted(source).dropna(subset=[c for c in source.key if c != SNAPSHOT_DATE])
 
 
-def merged_inputs(inputs: Inputs, lines: DeliveredLines) -> Inputs:
-    """`inputs` with all of `lines` applied, as a full rebuild would read them."""
+def merged_rows(source: Source, kept: DataFrame, late: DataFrame) -> DataFrame:
+    """The rows of `source` that are `kept`, with its usable `late` lines applied."""
+    if SNAPSHOT_DATE not in source.key:
+        late = first_per_key(late, source.key, latest_delivered_first())
+        kept = lookup_join(kept, late.select(*source.key), source.key, "left_anti")
+    return kept.unionByName(late.select(source.columns))
 
-    def merged(source: Source) -> DataFrame:
-        kept, late = inputs[source], usable_lines(lines, source)
-        if SNAPSHOT_DATE not in source.key:
-            late = first_per_key(late, source.key, latest_delivered_first())
-            kept = lookup_join(kept, late.select(*source.key), source.key, "left_anti")
-        return kept.unionByName(late.select(source.columns))
 
-    return Inputs(merged)
+def merged_inputs(inputs: Inputs, lines: DeliveredLines) -> Inputs:
+    """`inputs` with all of `lines` applied, as a full rebuild would read them."""
+    return Inputs(lambda source: merged_rows(source, inputs[source], usable_lines(lines, source)))

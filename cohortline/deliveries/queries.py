@@ -10,12 +10,20 @@ from cohortline.deliveries import loading, merging
 from cohortline.deliveries.lateness import lateness
 from cohortline.deliveries.lines import read_lines
 from cohortline.deliveries.preflight import check_deliveries
+from cohortline.deliveries.restatement import restatement
 from cohortline.deliveries.upserts import CampaignSpend, UserDimension
-from cohortline.model.cohorts import restated_cohorts
-from cohortline.model.relations import Model
+from cohortline.plans.incremental import DeliveredModel
 from cohortline.session import cached
 from cohortline.sources.inputs import read_inputs, read_table
-from cohortline.sources.schemas import AD_SPEND, LANDING, LISTINGS, PREDICTIONS, RESERVATIONS, USERS
+from cohortline.sources.schemas import (
+    AD_SPEND,
+    LANDING,
+    LISTINGS,
+    PREDICTIONS,
+    RESERVATIONS,
+    USERS,
+    Source,
+)
 from cohortline.storage.warehouse import Warehouse
 
 
@@ -59,33 +67,36 @@ def load_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ad_spend_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late and restated spend into the stored table, which is first filled if it is new."""
     table = CampaignSpend(Warehouse(spark, output_dir))
-    if table.next_batch() == 0:
-        table.merge(merging.never_delivered(read_table(spark, data_dir, AD_SPEND)), 0)
-    updates = merging.usable_lines(read_lines(spark, data_dir), AD_SPEND)
-    with cached(updates):
-        table.merge(updates, table.next_batch())
+    _merge_deliveries(table, AD_SPEND, data_dir)
     return table.read().drop("delivery_date")
 
 
 def dim_users_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late snapshots into the stored user dimension, which is first built if it is new."""
     table = UserDimension(Warehouse(spark, output_dir))
-    if table.next_batch() == 0:
-        table.merge(read_table(spark, data_dir, USERS), 0)
-    late = merging.usable_lines(read_lines(spark, data_dir), USERS)
-    with cached(late):
-        table.merge(late, table.next_batch())
+    _merge_deliveries(table, USERS, data_dir)
     return table.outcomes_since(0)
 
 
 def cohort_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly cohorts that the deliveries change, and by how much."""
-    inputs = read_inputs(spark, data_dir)
-    merged = merging.merged_inputs(inputs, read_lines(spark, data_dir))
-    before, after = (Model(version).cohorts("monthly") for version in (inputs, merged))
-    return restated_cohorts(before, after)
+    return restatement(read_inputs(spark, data_dir), read_lines(spark, data_dir), "monthly")
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after the fact each input's delivered rows arrive."""
-    return lateness(read_lines(spark, data_dir))
+    """How many days after the fact each input's new, corrected and repeated rows arrive."""
+    return lateness(read_inputs(spark, data_dir), read_lines(spark, data_dir))
+
+
+def _merge_deliveries(table: CampaignSpend | UserDimension, source: Source, data_dir: str) -> None:
+    """Merge the lines of one input. If `table` is part of a stored model, the rest follows suit."""
+    lines = read_lines(table.spark, data_dir).of_file(source)
+    model = DeliveredModel(table.warehouse)
+    if model.last_batch() >= 0:
+        model.apply_deliveries(lines)
+        return
+    if table.next_batch() == 0:
+        table.merge(merging.never_delivered(read_table(table.spark, data_dir, source)), 0)
+    late = merging.usable_lines(lines, source)
+    with cached(late):
+        table.merge(late, table.next_batch())

@@ -1,15 +1,24 @@
 """Stored tables that take in late rows: the user dimension, listing values and campaign spend."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.deliveries.merging import latest_delivered_first
-from cohortline.model.tables import ORIGIN_COLUMNS, ORIGIN_ORDER, SIGNUP_COLUMNS, signup_rows
-from cohortline.operators.joins import lookup_join, matching
-from cohortline.operators.picks import first_per_key, smallest_first
+from cohortline.model.tables import (
+    ORIGIN_ORDER,
+    SIGNUP_COLUMNS,
+    dim_users,
+    listing_origins,
+    signup_rows,
+)
+from cohortline.operators.joins import lookup_join
+from cohortline.operators.picks import smallest_first
 from cohortline.operators.rows import stack
-from cohortline.sources.schemas import AD_SPEND, PREDICTIONS
-from cohortline.storage.keyed_table import KeyedTable
+from cohortline.session import run_together
+from cohortline.sources.schemas import AD_SPEND
+from cohortline.storage.keyed_table import KeyedTable, Keys
 from cohortline.storage.warehouse import Warehouse
 
 
@@ -22,7 +31,11 @@ class UserDimension(KeyedTable):
 
     def __init__(self, warehouse: Warehouse) -> None:
         schema = "user_id string, join_date date, acquisition_channel string, state string"
-        super().__init__(warehouse, "dim_users", schema, ["user_id"])
+        super().__init__(warehouse, "dim_users", schema, ["user_id"], cluster_by=["user_id"])
+
+    def rebuild(self, user_snapshots: DataFrame) -> DataFrame:
+        """Replace the table by the users of `user_snapshots`, and return them."""
+        return self.replace(dim_users(user_snapshots))
 
     def merge(self, user_snapshots: DataFrame, batch: int) -> DataFrame:
         """Take in snapshots, and return the users that they add or change."""
@@ -44,50 +57,63 @@ class UserDimension(KeyedTable):
 class ListingValues:
     """`fct_listing_ltv`, kept current whichever of a listing and its prediction arrives first.
 
-    Every prediction is stored; one whose listing is unknown so far waits with `matched` null.
+    Beside that `fact`, all predictions are kept twice: by id, where a corrected one finds the
+    version that it replaces, and by listing, where a listing finds those that waited for it.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         origin = "host_user_id string, listed_date date, city string, state string"
-        self.origins = KeyedTable(
-            warehouse,
-            "listing_origins",
-            f"listing_id string, snapshot_date date, {origin}",
-            ["listing_id"],
+        value = "host_ltv decimal(14,2), model_version string"
+
+        def table(name: str, schema: str, *key: str) -> KeyedTable:
+            return KeyedTable(warehouse, name, schema, key, cluster_by=key[:1])
+
+        ids, pair = "prediction_id string, listing_id string", ("listing_id", "prediction_id")
+        self.origins = table(
+            "listing_origins", f"listing_id string, snapshot_date date, {origin}", "listing_id"
         )
-        self.predictions = KeyedTable(
-            warehouse,
-            "fct_listing_ltv",
-            f"prediction_id string, listing_id string, {origin}, host_ltv decimal(14,2), "
-            "model_version string, matched boolean, line_id bigint, delivery_date date",
-            PREDICTIONS.key,
+        self.by_id = table(
+            "predictions", f"{ids}, {value}, line_id bigint, delivery_date date", "prediction_id"
         )
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The matched predictions after batch `as_of`, by default the last complete one."""
-        rows = self.predictions.read(as_of).where("matched")
-        return rows.drop("matched", "line_id", "delivery_date")
+        self.by_listing = table("predictions_by_listing", f"{ids}, {value}", *pair)
+        self.fact = table("fct_listing_ltv", f"{ids}, {origin}, {value}", *pair)
+        self.tables = (self.origins, self.by_id, self.by_listing, self.fact)
+
+    def rebuild(self, listings: DataFrame, predictions: DataFrame) -> DataFrame:
+        """Replace all four tables, and return the fact."""
+        origins = listing_origins(listings, *ORIGIN_ORDER)
+        writes = {
+            "fact": lambda: self.fact.replace(_matched(predictions, self.origins.replace(origins))),
+            "by_id": partial(self.by_id.replace, predictions),
+            "by_listing": partial(self.by_listing.replace, predictions),
+        }
+        return run_together(self.fact.spark, writes)["fact"]
 
     def merge(self, listings: DataFrame, predictions: DataFrame, batch: int) -> DataFrame:
-        """Take in snapshots, and predictions with their provenance; return the rows rewritten."""
-        origins = self.origins.keep_first(listings, smallest_first(ORIGIN_ORDER), batch)
-        if batch > 0:
-            moved = origins.select("listing_id")
-            wanted = moved.union(predictions.select("listing_id")).distinct()
-            origins = self.origins.lookup(wanted, batch)
-            predictions = self._needing_a_match(predictions, moved, batch)
-        known = origins.withColumn("matched", F.lit(True))
-        rows = lookup_join(predictions, known, ["listing_id"], "left")
-        return self.predictions.upsert(rows, batch)
-
-    def _needing_a_match(self, arriving: DataFrame, moved: DataFrame, batch: int) -> DataFrame:
-        """Arriving predictions that no stored version outranks, and those of `moved` listings."""
-        rivals = self.predictions.lookup(arriving.select("prediction_id").distinct(), batch - 1)
-        stale = matching(self.predictions.read(batch - 1), moved)
-        due = stack([stale, arriving]).withColumn("due", F.lit(True))
-        versions = stack([due, rivals]).drop(*ORIGIN_COLUMNS, "matched")
-        order = [*latest_delivered_first(), F.desc_nulls_last("due")]
-        return first_per_key(versions, PREDICTIONS.key, order).where("due")
+        """Take in snapshots, and predictions with their provenance; return the fact's changes."""
+        self.fact.require_open(batch)
+        if batch == 0:
+            return self.rebuild(listings, predictions)
+        earliest = smallest_first(ORIGIN_ORDER)
+        merges = {
+            "moved": partial(self.origins.keep_first, listings, earliest, batch),
+            "accepted": partial(self._merge_predictions, predictions, batch),
+        }
+        changed = run_together(self.fact.spark, merges)
+        moved, (accepted, withdrawn) = changed["moved"].select("listing_id"), changed["accepted"]
+        rematched = self.by_listing.lookup(Keys(moved), batch)
+        due = stack([rematched, lookup_join(accepted, moved, ["listing_id"], "left_anti")])
+        wanted = Keys(moved.union(accepted.select("listing_id")).distinct())
+        rows = _matched(due, self.origins.lookup(wanted, batch))
+        return self.fact.upsert(stack([rows, withdrawn]), batch)
+
+    def _merge_predictions(self, arriving: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The predictions that outrank any stored version, and deletions for listings they left."""
+        accepted = self.by_id.keep_first(arriving, latest_delivered_first(), batch)
+        replaced = self.by_id.lookup(Keys(accepted.select("prediction_id")), batch - 1)
+        left = replaced.select(self.fact.key).subtract(accepted.select(self.fact.key))
+        self.by_listing.upsert(stack([accepted, left.withColumn("deleted", F.lit(True))]), batch)
+        return accepted, self.by_listing.deletions(batch)
 
 
 class CampaignSpend(KeyedTable):
@@ -98,7 +124,7 @@ class CampaignSpend(KeyedTable):
             "date date, campaign_id string, channel string, spend_amount decimal(12,2), "
             "impressions int, attributed_signups int, line_id bigint, delivery_date date"
         )
-        super().__init__(warehouse, "campaign_spend", schema, AD_SPEND.key)
+        super().__init__(warehouse, "campaign_spend", schema, AD_SPEND.key, cluster_by=["date"])
 
     def merge(self, rows: DataFrame, batch: int) -> DataFrame:
         """Take in spend rows with their provenance, and return those that were stored.
@@ -108,3 +134,7 @@ class CampaignSpend(KeyedTable):
         if batch == 0:
             return self.upsert(rows, batch)
         return self.keep_first(rows, latest_delivered_first(), batch)
+
+
+def _matched(predictions: DataFrame, origins: DataFrame) -> DataFrame:
+    return lookup_join(predictions, origins, ["listing_id"])

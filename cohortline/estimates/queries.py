@@ -1,4 +1,4 @@
-"""The estimates, each computed from a folder of Parquet inputs."""
+"""The estimates, each computed from a folder of inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 

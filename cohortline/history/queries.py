@@ -1,4 +1,4 @@
-"""Point-in-time queries over a folder of Parquet inputs."""
+"""Point-in-time queries over a folder of inputs."""
 
 from collections.abc import Sequence
 from datetime import date

@@ -1,4 +1,4 @@
-"""The model's tables and reports, each computed from a folder of Parquet inputs.
+"""The model's tables and reports, each computed from a folder of inputs.
 
 Queries that take an `output_dir` store their table there, replacing the earlier one. Without it
 they use a scratch folder.

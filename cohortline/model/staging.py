@@ -1,18 +1,29 @@
 """Light clean-up of typed input rows. Staging drops no row and copies no data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.domain import PAID_CHANNELS, UNPAID_CHANNELS
 from cohortline.functions.text import null_if_empty, trim_spaces
 from cohortline.sources.inputs import Inputs
-from cohortline.sources.schemas import AD_SPEND, LISTINGS, PREDICTIONS, USERS, Source
+from cohortline.sources.schemas import (
+    AD_SPEND,
+    LISTINGS,
+    PREDICTIONS,
+    RESERVATIONS,
+    SOURCES,
+    USERS,
+    Source,
+)
 
 STAGING_VIEWS = {
-    "stg_users": USERS,
-    "stg_listings": LISTINGS,
-    "stg_predictions": PREDICTIONS,
-    "stg_ad_spend": AD_SPEND,
+    USERS: "stg_users",
+    LISTINGS: "stg_listings",
+    PREDICTIONS: "stg_predictions",
+    AD_SPEND: "stg_ad_spend",
+    RESERVATIONS: "stg_reservations",
 }
 
 
@@ -29,10 +40,10 @@ def staged(source: Source, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def register_staging_views(inputs: Inputs) -> None:
-    """Offer the four inputs of the model to `spark.sql` under their staging names."""
-    for name, source in STAGING_VIEWS.items():
-        staged(source, inputs[source]).createOrReplaceTempView(name)
+def register_staging_views(inputs: Inputs, sources: Sequence[Source] = SOURCES) -> None:
+    """Offer the inputs to `spark.sql` under their staging names."""
+    for source in sources:
+        staged(source, inputs[source]).createOrReplaceTempView(STAGING_VIEWS[source])
 
 
 def _tidied(channel: Column) -> Column:

@@ -3,36 +3,41 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortline.deliveries.lines import DeliveredLines
-from cohortline.deliveries.loading import QUARANTINE
+from cohortline.deliveries.loading import quarantine
 from cohortline.deliveries.merging import never_delivered, usable_lines
 from cohortline.deliveries.upserts import CampaignSpend
 from cohortline.errors import MissingInputError
-from cohortline.operators.joins import matching
 from cohortline.operators.rows import stack
-from cohortline.plans.live_model import LiveModel, spend_terms
+from cohortline.plans.live_model import LiveModel, daily_totals, spend_terms
 from cohortline.session import run_together
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import MODEL_SOURCES
+from cohortline.storage.keyed_table import Keys
 from cohortline.storage.warehouse import Warehouse
 
 
 class DeliveredModel(LiveModel):
     """A live model fed by deliveries, in which a spend line restates its day and campaign.
 
-    After a stop, apply the same deliveries again: those already merged change nothing.
+    This is also what a full refresh stores. After a stop, apply the same deliveries again: those
+    already merged change nothing.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.campaign_spend = CampaignSpend(warehouse)
+        self.tables.append(self.campaign_spend)
+
+    def rebuild_from(self, inputs: Inputs) -> None:
+        """Replace the model by that over `inputs`, as if nothing had ever been delivered."""
+        self.rebuild({source: never_delivered(inputs[source]) for source in MODEL_SOURCES})
 
     def start(self, inputs: Inputs) -> None:
-        """Store the starting model over `inputs`, unless an earlier run already has."""
+        """Store the starting model over `inputs`, unless the folder holds a model already."""
         if self.last_batch() < 0:
-            self.apply({source: never_delivered(inputs[source]) for source in MODEL_SOURCES}, 0)
+            self.rebuild_from(inputs)
 
     def apply_deliveries(self, lines: DeliveredLines) -> None:
         """Merge the well-formed lines as one batch, and set the others aside in the quarantine."""
@@ -41,26 +46,19 @@ class DeliveredModel(LiveModel):
             raise MissingInputError(f"{self.warehouse.root} holds no starting model")
         with lines.parsed_once():
             arrivals = {source: usable_lines(lines, source) for source in MODEL_SOURCES}
-            quarantine = partial(
-                self.warehouse.replace_partitions, QUARANTINE, lines.rejected(), lines.days
-            )
-            merge = partial(self.apply, arrivals, batch)
-            run_together(self.spark, {"merge": merge, "quarantine": quarantine})
+            steps = {
+                "merge": partial(self.apply, arrivals, batch),
+                "quarantine": partial(quarantine, lines, self.warehouse),
+            }
+            run_together(self.spark, steps)
+
+    def rebuild_spend(self, spend: DataFrame) -> DataFrame:
+        """Keep the campaign rows too, so that they can be restated."""
+        return super().rebuild_spend(self.campaign_spend.replace(spend))
 
     def merge_spend(self, spend: DataFrame, batch: int) -> DataFrame:
         """Restate campaign rows, then total their days afresh, emptied channels included."""
-        days = self.campaign_spend.merge(spend, batch).select("date").distinct()
-        current = self.campaign_spend.read(batch)
-        if batch > 0:
-            current = matching(current, days)
-        earlier = matching(self.daily_spend.read(batch - 1), days).select("date", "channel")
-        totals = (
-            stack([spend_terms(current), earlier])
-            .groupBy("date", "channel")
-            .agg(
-                F.sum("total_spend").alias("total_spend"),
-                F.sum("total_impressions").alias("total_impressions"),
-                F.count("spend_rows").alias("spend_rows"),
-            )
-        )
-        return self.daily_spend.upsert(totals, batch)
+        days = Keys(self.campaign_spend.merge(spend, batch).select("date").distinct())
+        current = spend_terms(self.campaign_spend.lookup(days, batch))
+        earlier = self.daily_spend.lookup(days, batch - 1).select("date", "channel")
+        return self.daily_spend.upsert(daily_totals(stack([current, earlier])), batch)

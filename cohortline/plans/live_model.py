@@ -1,9 +1,9 @@
-"""The stored model, brought up to date batch by batch.
+"""The stored model: rebuilt in full, or brought up to date batch by batch in the same folder.
 
 No cohort is ever closed: a new listing adds value to a cohort from years ago, and one late signup
-charges a whole cell. A batch therefore follows its changes by key, from rows to the users they
-touch, to those users' cells, to those cells' periods. Only changed rows are written, and the
-snapshot history is never read again.
+charges a whole cell. A batch therefore follows its changes by key, from rows to their listings, to
+those listings' hosts, to those users' cells, to those cells' periods. At each step it reads only
+the buckets of the keys that it touches, and writes only the rows that it changes.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,116 +13,197 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.deliveries.upserts import ListingValues, UserDimension
+from cohortline.errors import CohortlineError
+from cohortline.functions.measures import count_total, money_sum
 from cohortline.functions.periods import GRAINS
 from cohortline.model import cohorts
-from cohortline.model.cohorts import CELL, COHORT_SCHEMA, VALUE_MEASURES, cohort_table_name
+from cohortline.model.cohorts import CELL, COHORT_SCHEMA, cohort_table_name
+from cohortline.model.tables import is_signup_row
 from cohortline.operators.rows import stack
 from cohortline.session import run_together
 from cohortline.sources.schemas import AD_SPEND, LISTINGS, PREDICTIONS, USERS, Source
 from cohortline.storage import files
-from cohortline.storage.keyed_table import KeyedTable
+from cohortline.storage.keyed_table import KeyedTable, Keys
 from cohortline.storage.warehouse import Warehouse
 
-_CELL_SCHEMA = (
-    "join_date date, acquisition_channel string, user_count bigint, host_count bigint, "
-    "listing_count bigint, total_ltv decimal(38,2)"
-)
-_SPEND_SCHEMA = (
+# `value_count` counts the predictions that have a value, to tell a sum of 0 from no sum.
+_VALUES = "listing_count bigint, value_count bigint, total_ltv decimal(38,2)"
+_CELLS = "join_date date, acquisition_channel string, user_count bigint, host_count bigint"
+_SPEND = (
     "date date, channel string, total_spend decimal(38,2), total_impressions bigint, "
     "spend_rows bigint"
 )
+_BOOKKEEPING = ("prediction_id", "spend_rows")
 _COMMIT_FILE = "_last_batch"
+_UNUSED_COLUMNS = {
+    USERS: ["status"],
+    LISTINGS: ["status", "monthly_price"],
+    PREDICTIONS: ["predicted_at"],
+    AD_SPEND: ["campaign_name"],
+}
 
 
 class LiveModel:
-    """The dimension, the facts and the cohort tables of `grains`, equal to a full rebuild.
+    """The dimension, the facts and the cohort tables, always equal to a full rebuild.
 
-    Arriving spend rows add to those before them. A batch counts only once all of its tables are
-    written; until then readers see the batch before, and applying it again starts from there.
+    Besides the daily cohorts it keeps those of `grains`. Arriving spend rows add to those before
+    them. A batch counts only once all of its tables are written; until then readers see the batch
+    before, and applying it again starts from there.
     """
 
     def __init__(self, warehouse: Warehouse, grains: Sequence[str] = GRAINS) -> None:
+        def totals(name: str, schema: str, key: list[str], live_count: str) -> KeyedTable:
+            return KeyedTable(warehouse, name, schema, key, live_count, cluster_by=key[:1])
+
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.users = UserDimension(warehouse)
         self.listing_values = ListingValues(warehouse)
-        self.daily_spend = KeyedTable(
-            warehouse, "fct_ad_spend_daily", _SPEND_SCHEMA, ["date", "channel"], "spend_rows"
-        )
-        self.cells = KeyedTable(warehouse, "signup_cells", _CELL_SCHEMA, CELL, "user_count")
+        self.daily_spend = totals("fct_ad_spend_daily", _SPEND, ["date", "channel"], "spend_rows")
+        self.hosts = totals("hosts", f"user_id string, {_VALUES}", ["user_id"], "listing_count")
+        self.cells = totals("signup_cells", f"{_CELLS}, {_VALUES}", CELL, "user_count")
         self.cohort_tables = {
             grain: KeyedTable(
                 warehouse, cohort_table_name(grain), COHORT_SCHEMA, ["cohort_period"], "user_count"
             )
-            for grain in grains
+            for grain in ("daily", *grains)
         }
+        self.tables = [
+            *(self.users, *self.listing_values.tables, self.daily_spend),
+            *(self.hosts, self.cells, *self.cohort_tables.values()),
+        ]
 
     def last_batch(self) -> int:
         """The last batch that was applied to its end; -1 if there is none."""
         return int(files.read_text(self.spark, self.warehouse.path(_COMMIT_FILE)) or -1)
 
     def cohorts(self, grain: str) -> DataFrame:
-        """The stored cohort table of `grain`."""
+        """The stored cohort table of `grain`, which is empty before the first batch."""
         return self.cohort_tables[grain].read(self.last_batch())
 
-    def base_tables(self) -> dict[str, DataFrame]:
-        """The stored dimension and facts, with the names and columns of a full refresh."""
+    def table(self, name: str) -> DataFrame:
+        """A stored table as its readers know it. An absent or unfinished one is an error."""
+        (table,) = (table for table in self.tables if table.name == name)
+        # A table that was stored on its own has no record of batches, and is all base.
+        batch = int(files.read_text(self.spark, self.warehouse.path(_COMMIT_FILE)) or 0)
+        if batch < 0:
+            raise CohortlineError(f"the last rebuild of {self.warehouse.root} has not finished")
+        return table.read(batch).drop(*_BOOKKEEPING)
+
+    def totals(self) -> DataFrame:
+        """One row of headline totals, from the small tables alone. A sum of nothing is null."""
         batch = self.last_batch()
-        return {
-            "dim_users": self.users.read(batch),
-            "fct_listing_ltv": self.listing_values.read(batch).drop("prediction_id"),
-            "fct_ad_spend_daily": self.daily_spend.read(batch).drop("spend_rows"),
+        return stack([self.cells.read(batch), self.daily_spend.read(batch)]).agg(
+            count_total("user_count").alias("total_users"),
+            count_total("host_count").alias("total_hosts"),
+            money_sum(F.when(F.col("value_count") > 0, F.col("total_ltv"))).alias("total_ltv"),
+            money_sum("total_spend").alias("total_spend"),
+        )
+
+    def rebuild(self, rows: Mapping[Source, DataFrame]) -> None:
+        """Replace every table, as batch 0. Predictions and spend come with their provenance."""
+
+        def rebuild_hosts() -> DataFrame:
+            fact = self.listing_values.rebuild(rows[LISTINGS], rows[PREDICTIONS])
+            return self.hosts.replace(_host_totals(fact))
+
+        self._commit(-1)
+        steps = {
+            "users": partial(self.users.rebuild, rows[USERS]),
+            "hosts": rebuild_hosts,
+            "spend": partial(self.rebuild_spend, rows[AD_SPEND]),
         }
+        stored = run_together(self.spark, steps)
+        cells = self.cells.replace(_signup_cells(stored["users"], stored["hosts"]))
+        charged = cohorts.charge_spend(cells, stored["spend"])
+        self.replace_cohorts(cohorts.cohort_table(charged, "daily"))
+        self._commit(0)
+
+    def replace_cohorts(self, daily_cohorts: DataFrame) -> None:
+        """Replace the cohort tables. The longer grains are rolled up from the stored days."""
+        # One row per calendar day is not worth a shuffle.
+        days = self.cohort_tables["daily"].replace(daily_cohorts).coalesce(1)
+        writes = {
+            grain: partial(table.replace, cohorts.cohort_table(days, grain, "cohort_period"))
+            for grain, table in self.cohort_tables.items()
+            if grain != "daily"
+        }
+        run_together(self.spark, writes)
 
     def apply(self, arrivals: Mapping[Source, DataFrame], batch: int) -> None:
-        """Merge new rows of the four inputs. Predictions and spend come with their provenance."""
-        merges = {
-            "users": partial(self.users.merge, arrivals[USERS], batch),
-            "values": partial(
-                self.listing_values.merge, arrivals[LISTINGS], arrivals[PREDICTIONS], batch
-            ),
-            "spend": partial(self.merge_spend, arrivals[AD_SPEND], batch),
-        }
-        changed = run_together(self.spark, merges)
-        cells = self._update_cells(changed["users"], changed["values"], batch)
-        days = cells.select("join_date").union(changed["spend"].select("date"))
-        self._update_cohorts(days, batch)
-        files.write_text(self.spark, self.warehouse.path(_COMMIT_FILE), str(batch))
+        """Merge new rows of the four inputs, given as for `rebuild`, unless that was done."""
+        last = self.last_batch()
+        if batch < last:
+            raise CohortlineError(f"the model is past batch {batch}; was its checkpoint lost?")
+        if batch == 0:
+            self.rebuild(arrivals)
+        elif batch > last:
+            self._merge(arrivals, batch)
+            self._commit(batch)
+
+    def compact(self) -> None:
+        """Fold the applied batches into every table's base."""
+        if (batch := self.last_batch()) < 0:
+            raise CohortlineError(f"{self.warehouse.root} holds no complete model")
+        run_together(self.spark, {table: partial(table.compact, batch) for table in self.tables})
+
+    def rebuild_spend(self, spend: DataFrame) -> DataFrame:
+        """Replace the daily spend fact, and return it."""
+        return self.daily_spend.replace(daily_totals(spend_terms(spend)))
 
     def merge_spend(self, spend: DataFrame, batch: int) -> DataFrame:
         """Update the daily spend fact, and return its changed rows."""
         return self.daily_spend.add(spend_terms(spend), batch)
 
-    def _update_cells(self, users: DataFrame, values: DataFrame, batch: int) -> DataFrame:
-        """Replace what the touched users gave their cells before with what they give now."""
-        if batch == 0:
-            return self.cells.upsert(cohorts.signup_cells(users, cohorts.fact_hosts(values)), batch)
-        replaced = self.listing_values.predictions.lookup(values.select("prediction_id"), batch - 1)
-        hosts = values.select("host_user_id").union(replaced.select("host_user_id"))
-        with self.warehouse.drafts() as drafts:
-            # Once written their size is known, so few ids are broadcast and no table is shuffled.
-            user_ids = users.select("user_id").union(hosts).distinct()
-            touched = drafts.replace("touched_users", user_ids)
-            before, after = self._cells_of(touched, batch - 1), self._cells_of(touched, batch)
-            withdrawn = before.withColumns({name: -F.col(name) for name in VALUE_MEASURES})
-            return self.cells.add(after.unionByName(withdrawn), batch)
-
-    def _cells_of(self, user_ids: DataFrame, as_of: int) -> DataFrame:
-        # Few ids are pushed down to the scan. Many meet the hosts' totals, which no host can skew.
-        hosts = cohorts.fact_hosts(self.listing_values.read(as_of))
-        touched_hosts = hosts.join(user_ids, "user_id", "left_semi")
-        return cohorts.signup_cells(self.users.lookup(user_ids, as_of), touched_hosts)
-
-    def _update_cohorts(self, days: DataFrame, batch: int) -> None:
+    def _commit(self, batch: int) -> None:
+        files.write_text(self.spark, self.warehouse.path(_COMMIT_FILE), str(batch))
+
+    def _merge(self, arrivals: Mapping[Source, DataFrame], batch: int) -> None:
+        with Warehouse(self.spark).drafts() as drafts:
+            steps = {
+                "users": partial(self.users.merge, arrivals[USERS], batch),
+                "hosts": partial(self._merge_hosts, arrivals, batch, drafts),
+                "spend": partial(self.merge_spend, arrivals[AD_SPEND], batch),
+            }
+            changed = run_together(self.spark, steps)
+            users = _keys(changed["users"].select("user_id"), changed["hosts"].select("user_id"))
+            before, after = (
+                _signup_cells(self.users.lookup(users, as_of), self.hosts.lookup(users, as_of))
+                for as_of in (batch - 1, batch)
+            )
+            cells = self.cells.add(drafts.replace("cells", _change(before, after, CELL)), batch)
+        days = _keys(cells.select("join_date"), changed["spend"].select("date"))
+        self._update_cohorts(days, batch)
+
+    def _merge_hosts(
+        self, arrivals: Mapping[Source, DataFrame], batch: int, drafts: Warehouse
+    ) -> DataFrame:
+        """Replace what the touched listings gave their hosts before with what they give now."""
+        changes = self.listing_values.merge(arrivals[LISTINGS], arrivals[PREDICTIONS], batch)
+        listings, fact = _keys(changes.select("listing_id")), self.listing_values.fact
+        before, after = (_host_totals(fact.lookup(listings, as_of)) for as_of in (batch - 1, batch))
+        return self.hosts.add(drafts.replace("hosts", _change(before, after, ["user_id"])), batch)
+
+    def _update_cohorts(self, days: Keys, batch: int) -> None:
         """Rewrite the periods holding `days`. One left without users is written as deleted."""
-        charged = cohorts.charge_spend(self.cells.read(batch), self.daily_spend.read(batch))
-        cells = stack([charged, days.dropna().withColumn("touched", F.lit(1).cast("bigint"))])
+        daily, touched = self.cohort_tables["daily"], days.values.dropna()
+        cells = self.cells.lookup(days, batch)
+        charged = cohorts.charge_spend(cells, self.daily_spend.lookup(days, batch))
+        changes = daily.upsert(cohorts.cohort_table(stack([charged, touched]), "daily"), batch)
+        marks = changes.select("cohort_period", F.lit(1).cast("bigint").alias("touched"))
 
         def rewrite(grain: str) -> None:
-            periods = cohorts.cohort_table(cells, grain).where(F.col("touched") > 0)
-            self.cohort_tables[grain].upsert(periods, batch)
+            every_day = stack([daily.read(batch), marks])
+            periods = cohorts.cohort_table(every_day, grain, "cohort_period")
+            self.cohort_tables[grain].upsert(periods.where(F.col("touched") > 0), batch)
+
+        longer = (grain for grain in self.cohort_tables if grain != "daily")
+        run_together(self.spark, {grain: partial(rewrite, grain) for grain in longer})
+
 
-        run_together(self.spark, {grain: partial(rewrite, grain) for grain in self.cohort_tables})
+def needed_part(source: Source, rows: DataFrame) -> DataFrame:
+    """The rows and columns of an input that the stored model uses. Also works on a stream."""
+    return (rows.where(is_signup_row()) if source is USERS else rows).drop(*_UNUSED_COLUMNS[source])
 
 
 def spend_terms(spend: DataFrame) -> DataFrame:
@@ -134,3 +215,36 @@ def spend_terms(spend: DataFrame) -> DataFrame:
         F.col("impressions").alias("total_impressions"),
         F.lit(1).alias("spend_rows"),
     )
+
+
+def daily_totals(terms: DataFrame) -> DataFrame:
+    """The daily spend fact from `spend_terms`. A day and channel given without any gets no rows."""
+    return terms.groupBy("date", "channel").agg(
+        F.sum("total_spend").alias("total_spend"),
+        F.sum("total_impressions").alias("total_impressions"),
+        F.count("spend_rows").alias("spend_rows"),
+    )
+
+
+def _keys(*parts: DataFrame) -> Keys:
+    return Keys(stack(part.toDF(*parts[0].columns) for part in parts).distinct())
+
+
+def _host_totals(fact: DataFrame) -> DataFrame:
+    hosted = fact.withColumnRenamed("host_user_id", "user_id").dropna(subset="user_id")
+    listings = hosted.groupBy("user_id", "listing_id").agg(
+        F.lit(1).cast("bigint").alias("listing_count"),
+        F.count("host_ltv").alias("value_count"),
+        F.sum("host_ltv").alias("total_ltv"),
+    )
+    return cohorts.roll_up(listings, "user_id")
+
+
+def _signup_cells(users: DataFrame, hosts: DataFrame) -> DataFrame:
+    return cohorts.signup_cells(users, hosts.withColumn("host_count", F.lit(1).cast("bigint")))
+
+
+def _change(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """Rows that turn totals which hold `before` into totals which hold `after`."""
+    withdrawn = {name: -F.col(name) for name in before.columns if name not in key}
+    return after.unionByName(before.withColumns(withdrawn))

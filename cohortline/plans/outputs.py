@@ -1,4 +1,4 @@
-"""The seven tables and four exports of a refresh: writing them, and reading them back."""
+"""What a stored model offers its readers: seven tables and four exports."""
 
 import logging
 from collections.abc import Mapping
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.measures import money_sum
 from cohortline.functions.periods import GRAINS
-from cohortline.model import cohorts
 from cohortline.model.cohorts import COHORT_SCHEMA, cohort_table_name
 from cohortline.operators.rows import stack_named, with_labels
+from cohortline.plans.live_model import LiveModel
 from cohortline.session import run_together
 from cohortline.storage.csv_export import read_numbered_csv, write_sorted_csv
 from cohortline.storage.warehouse import Warehouse
@@ -25,22 +25,9 @@ EXPORTS = {grain: f"ltv_cac_{grain}" for grain in GRAINS}
 _CONTROLLED = {"host_ltv": "ltv", "total_ltv": "ltv", "total_spend": "spend", "total_cac": "spend"}
 
 
-def store_model(base_tables: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
-    """Replace the dimension and the facts, then the cohort tables that follow from them."""
-    stored = warehouse.replace_all(base_tables)
-    cells = cohorts.signup_cells(stored["dim_users"], cohorts.fact_hosts(stored["fct_listing_ltv"]))
-    charged = cohorts.charge_spend(cells, stored["fct_ad_spend_daily"])
-    store_cohorts(cohorts.cohort_table(charged, "daily"), warehouse)
-
-
-def store_cohorts(daily_cohorts: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the four cohort tables. The longer grains are rolled up from the stored days."""
-    daily = warehouse.replace(cohort_table_name("daily"), daily_cohorts)
-    days = daily.coalesce(1)  # One row per calendar day is not worth a shuffle.
-    longer = (grain for grain in GRAINS if grain != "daily")
-    warehouse.replace_all(
-        {cohort_table_name(g): cohorts.cohort_table(days, g, "cohort_period") for g in longer}
-    )
+def read_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """One of the seven stored tables, after a full refresh and any deliveries applied since."""
+    return LiveModel(warehouse).table(name)
 
 
 def export_cohorts(warehouse: Warehouse) -> dict[str, int]:
@@ -59,12 +46,12 @@ def export_cohorts(warehouse: Warehouse) -> dict[str, int]:
 def register_tables(warehouse: Warehouse) -> None:
     """Offer the seven stored tables to `spark.sql` by name, in this or a later session."""
     for name in TABLES:
-        warehouse.read(name).createOrReplaceTempView(name)
+        read_table(warehouse, name).createOrReplaceTempView(name)
 
 
 def read_cohort_table(warehouse: Warehouse, grain: str) -> DataFrame:
     """The stored cohort table of `grain`."""
-    return warehouse.read(cohort_table_name(grain), COHORT_SCHEMA)
+    return read_table(warehouse, cohort_table_name(grain))
 
 
 def read_export(warehouse: Warehouse, grain: str) -> DataFrame:
@@ -91,7 +78,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, value and spend of every stored table and export, to check that they agree."""
-    outputs = {name: warehouse.read(name) for name in TABLES}
+    outputs = {name: read_table(warehouse, name) for name in TABLES}
     outputs |= {name: read_export(warehouse, grain) for grain, name in EXPORTS.items()}
 
     def amounts(output: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that store the model over Parquet inputs, in `output_dir` or a scratch folder."""
+"""Jobs that store the model over a folder of inputs, in `output_dir` or a scratch folder."""
 
 from datetime import date
 
@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.deliveries.lines import read_lines
 from cohortline.model.relations import Model
 from cohortline.model.staging import register_staging_views
-from cohortline.plans import outputs
+from cohortline.plans import outputs, refresh
 from cohortline.plans.incremental import DeliveredModel
+from cohortline.plans.live_model import LiveModel
 from cohortline.sources.inputs import read_inputs
+from cohortline.sources.schemas import MODEL_SOURCES
 from cohortline.storage.warehouse import Warehouse
 
 
@@ -17,9 +19,9 @@ def table_row_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the model as named views and stored tables, and count the rows of each table."""
-    model, warehouse = Model.read(spark, data_dir), Warehouse(spark, output_dir)
-    register_staging_views(model.inputs)
-    outputs.store_model(model.base_tables, warehouse)
+    inputs, warehouse = read_inputs(spark, data_dir), Warehouse(spark, output_dir)
+    register_staging_views(inputs, MODEL_SOURCES)
+    DeliveredModel(warehouse).rebuild_from(inputs)
     outputs.register_tables(warehouse)
     return outputs.row_counts({name: spark.table(name) for name in outputs.TABLES})
 
@@ -27,7 +29,7 @@ def table_row_counts(
 def export_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the four cohort tables as sorted CSV files, and return the files read back."""
     warehouse = Warehouse(spark, output_dir)
-    outputs.store_cohorts(Model.read(spark, data_dir).cohorts("daily"), warehouse)
+    LiveModel(warehouse).replace_cohorts(Model.read(spark, data_dir).cohorts("daily"))
     outputs.export_cohorts(warehouse)
     return outputs.read_exports(warehouse)
 
@@ -43,3 +45,18 @@ def refresh_incremental(
     model.start(read_inputs(spark, data_dir))
     model.apply_deliveries(read_lines(spark, data_dir, since))
     return model.cohorts("daily")
+
+
+def maintain_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Refresh in full, apply the deliveries in batches with maintenance after each, and total it.
+
+    Returns the rows, value and spend of every table and export as they are stored in the end.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    refresh.rebuild(read_inputs(spark, data_dir), warehouse)
+    for lines in read_lines(spark, data_dir).in_batches(batches):
+        DeliveredModel(warehouse).apply_deliveries(lines)
+        refresh.maintain(warehouse)
+    return outputs.control_totals(warehouse)

@@ -5,7 +5,7 @@ therefore always safe, and is all that a stopped run needs.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -13,11 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortline.errors import CohortlineError
-from cohortline.model import cohorts, reports
-from cohortline.model.relations import Model
+from cohortline.model import reports
 from cohortline.plans import outputs
+from cohortline.plans.incremental import DeliveredModel
+from cohortline.plans.live_model import needed_part
 from cohortline.session import run_together
-from cohortline.sources.csv_files import read_csv_inputs
+from cohortline.sources.inputs import Inputs, read_csv_inputs
+from cohortline.sources.schemas import MODEL_SOURCES, Source
 from cohortline.storage import files
 from cohortline.storage.warehouse import Warehouse
 
@@ -36,38 +38,52 @@ class RefreshSummary:
     first_months: list[Row]
 
 
-def refresh(
-    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False
-) -> RefreshSummary:
+def refresh(spark: SparkSession, input_dir: str, output_dir: str) -> RefreshSummary:
     """Rebuild everything in `output_dir` from the five CSV inputs in `input_dir`.
 
-    The inputs are read to their end, into scratch space, before any output is touched. A missing
-    file or a malformed value thus leaves the earlier outputs as they were. `multiline` allows line
-    breaks inside quotes.
+    The inputs are parsed to their end, and what the model needs of them is put in scratch space,
+    before any output is touched. A missing file or a malformed record thus leaves the earlier
+    outputs as they were.
     """
-    base_tables = Model(read_csv_inputs(spark, input_dir, multiline)).base_tables
+    inputs = read_csv_inputs(spark, input_dir)
     with Warehouse(spark).drafts() as drafts:
-        return rebuild(drafts.replace_all(base_tables), Warehouse(spark, output_dir))
 
+        def parse(source: Source) -> DataFrame:
+            needed = needed_part(source, inputs[source])
+            return drafts.replace(source.name, needed).to(source.schema)
 
-def rebuild(base_tables: Mapping[str, DataFrame], warehouse: Warehouse) -> RefreshSummary:
-    """The refresh itself, from the `base_tables` of a `Model` over inputs of any origin."""
+        parsed = run_together(spark, {source: partial(parse, source) for source in MODEL_SOURCES})
+        return rebuild(Inputs(parsed.get), Warehouse(spark, output_dir))
+
+
+def rebuild(inputs: Inputs, warehouse: Warehouse) -> RefreshSummary:
+    """The refresh itself, over inputs of any origin."""
+    model = DeliveredModel(warehouse)
     stored = partial(outputs.read_cohort_table, warehouse)
     last_steps = {
         "tables": partial(_stored_row_counts, warehouse),
         "exports": partial(outputs.export_cohorts, warehouse),
-        "totals": lambda: _stored_totals(warehouse).collect()[0],
+        "totals": lambda: model.totals().collect()[0],
         "years": lambda: reports.yearly_overview(stored("yearly")).collect(),
         "first_months": lambda: reports.earliest_months(stored("monthly")).collect(),
     }
     with _recording_status(warehouse):
-        outputs.store_model(base_tables, warehouse)
+        model.rebuild_from(inputs)
         results = run_together(warehouse.spark, last_steps)
     summary = RefreshSummary(results.pop("tables") | results.pop("exports"), **results)
     log.info("refreshed %s: %s", warehouse.root, summary)
     return summary
 
 
+def maintain(warehouse: Warehouse) -> None:
+    """Compact the stored model, so that it keeps no superseded row, and export it again.
+
+    No table's rows change. After a stop everything stays readable, and the next run finishes.
+    """
+    DeliveredModel(warehouse).compact()
+    outputs.export_cohorts(warehouse)
+
+
 def refresh_status(warehouse: Warehouse) -> str | None:
     """`running`, `failed` or `succeeded`; None before the first refresh.
 
@@ -98,11 +114,6 @@ def _recording_status(warehouse: Warehouse) -> Iterator[None]:
 
 
 def _stored_row_counts(warehouse: Warehouse) -> dict[str, int]:
-    tables = {name: warehouse.read(name) for name in outputs.TABLES}
+    tables = {name: outputs.read_table(warehouse, name) for name in outputs.TABLES}
     counts = dict(outputs.row_counts(tables).collect())
     return {name: counts[name] for name in tables}
-
-
-def _stored_totals(warehouse: Warehouse) -> DataFrame:
-    hosts = cohorts.fact_hosts(warehouse.read("fct_listing_ltv"))
-    return reports.totals(warehouse.read("dim_users"), hosts, warehouse.read("fct_ad_spend_daily"))

@@ -1,59 +1,63 @@
-"""Reading the inputs from UTF-8 CSV files with headers."""
+"""Reading an input from UTF-8 CSV files with headers, strictly."""
 
-from functools import partial
+import csv
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from cohortline.errors import MissingInputError
-from cohortline.functions.csv_text import EXPORT_SPELLINGS, typed_value
-from cohortline.operators.rows import computed_once
-from cohortline.sources.inputs import Inputs
-from cohortline.sources.schemas import SOURCES, Source
-from cohortline.storage import files
+from cohortline.errors import MalformedInputError, MissingInputError
+from cohortline.functions.csv_text import EXPORT_SPELLINGS, record_fields, typed_value
+from cohortline.operators.rows import computed_once, stack
+from cohortline.sources.csv_records import records_by_header
+from cohortline.sources.schemas import Source
 
+_QUOTED_CHARACTERS = 200
 
-def read_csv_inputs(spark: SparkSession, input_dir: str, multiline: bool = False) -> Inputs:
-    """The inputs held as `<name>.csv` files or folders. All five must exist."""
-    missing = [s.file_name for s in SOURCES if not files.exists(spark, _path(input_dir, s))]
-    if missing:
-        raise MissingInputError(f"{input_dir} lacks {', '.join(missing)}")
-    return Inputs(partial(read_csv, spark, input_dir, multiline=multiline))
 
+def read_csv(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    """The file or folder at `path`, typed, with each file's columns bound by its own header.
 
-def read_csv(
-    spark: SparkSession, input_dir: str, source: Source, multiline: bool = False
-) -> DataFrame:
-    """One input, bound by header name and typed. An empty field, quoted or not, is null.
-
-    A malformed line or value fails the job that reads it, even in a row or column that the job
-    does not use. Line breaks inside quotes need `multiline`, which stops Spark from splitting a
-    file between tasks: large inputs should then be folders of many files.
+    Any RFC 4180 file is read, with quoted line breaks and either kind of line end, and large files
+    by several tasks. An empty field, quoted or not, is null. A malformed record or value fails the
+    job that reads it, even in a row or column that the job does not use.
     """
-    text = spark.read.options(
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=multiline,
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-        columnPruning=False,
-    ).csv(_path(input_dir, source))
-    absent = [name for name in source.columns if name not in text.columns]
-    if absent:
+    groups = records_by_header(spark, path, source.key[-1])
+    tables = [_bound(records, _column_names(header, source), source) for header, records in groups]
+    if not tables:
+        raise MissingInputError(f"{source.file_name} is empty; it needs at least a header")
+    return stack(tables)
+
+
+def _column_names(header: str, source: Source) -> list[str]:
+    try:
+        (names,) = csv.reader([header], strict=True)
+    except csv.Error as flaw:
+        raise MalformedInputError(f"malformed header in {source.file_name}: {flaw}") from flaw
+    if absent := [name for name in source.columns if name not in names]:
         raise MissingInputError(f"{source.file_name} lacks the columns {', '.join(absent)}")
-    return computed_once(text, *(_typed_or_fail(source, field) for field in source.schema))
+    if doubled := [name for name in source.columns if names.count(name) > 1]:
+        raise MalformedInputError(f"{source.file_name} repeats the columns {', '.join(doubled)}")
+    return names
+
+
+def _bound(records: DataFrame, names: list[str], source: Source) -> DataFrame:
+    record = F.col("record")
+    split = records.withColumn("fields", record_fields(record))
+    well_formed = (F.array_size("fields") == len(names)) & F.is_valid_utf8(record)
+    fields = F.when(well_formed, F.col("fields")).otherwise(_complaint("record", record, source))
+    checked = computed_once(split, fields.alias("fields"))
+    texts = {field: F.get("fields", names.index(field.name)) for field in source.schema}
+    return computed_once(checked, *(_typed(text, field, source) for field, text in texts.items()))
 
 
-def _typed_or_fail(source: Source, field: StructField) -> Column:
-    text = F.col(field.name)
-    if isinstance(field.dataType, StringType):
-        return text
-    complaint = F.concat(F.lit(f"malformed {field.name} in {source.file_name}: "), text)
+def _typed(text: Column, field: StructField, source: Source) -> Column:
     value = typed_value(text, field.dataType, EXPORT_SPELLINGS)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint))).alias(field.name)
+    if not isinstance(field.dataType, StringType):
+        value = F.when(text != "", F.coalesce(value, _complaint(field.name, text, source)))
+    return value.alias(field.name)
 
 
-def _path(input_dir: str, source: Source) -> str:
-    return f"{input_dir}/{source.file_name}"
+def _complaint(what: str, text: Column, source: Source) -> Column:
+    opening = F.lit(f"malformed {what} in {source.file_name}: ")
+    return F.raise_error(F.concat(opening, F.left(text, F.lit(_QUOTED_CHARACTERS))))

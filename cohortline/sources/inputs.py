@@ -5,7 +5,18 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.sources.schemas import AD_SPEND, LISTINGS, PREDICTIONS, RESERVATIONS, USERS, Source
+from cohortline.errors import MissingInputError
+from cohortline.sources.csv_files import read_csv
+from cohortline.sources.schemas import (
+    AD_SPEND,
+    LISTINGS,
+    PREDICTIONS,
+    RESERVATIONS,
+    SOURCES,
+    USERS,
+    Source,
+)
+from cohortline.storage import files
 
 
 class Inputs:
@@ -44,10 +55,22 @@ class Inputs:
 
 
 def read_table(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """The Parquet file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(source.schema).parquet(f"{data_dir}/{source.name}.parquet")
+    """The file or folder `<data_dir>/<name>.parquet`; in a folder of CSV inputs, `<name>.csv`."""
+    parquet = f"{data_dir}/{source.name}.parquet"
+    if source in SOURCES and not files.exists(spark, parquet):
+        return read_csv_inputs(spark, data_dir)[source]
+    return spark.read.schema(source.schema).parquet(parquet)
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """The inputs held as Parquet in `data_dir`."""
+    """The inputs held as Parquet or as CSV in `data_dir`."""
     return Inputs(partial(read_table, spark, data_dir))
+
+
+def read_csv_inputs(spark: SparkSession, input_dir: str) -> Inputs:
+    """The inputs held as `<name>.csv` files or folders. All five must exist."""
+    paths = {source: f"{input_dir}/{source.file_name}" for source in SOURCES}
+    missing = [source.file_name for source in SOURCES if not files.exists(spark, paths[source])]
+    if missing:
+        raise MissingInputError(f"{input_dir} lacks {', '.join(missing)}")
+    return Inputs(lambda source: read_csv(spark, paths[source], source))

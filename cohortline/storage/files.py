@@ -24,6 +24,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name in the existing `folder` matches the glob `pattern`."""
+    file_system, location = _locate(spark, folder)
+    name_filter = _hadoop_class(spark, "GlobFilter")(pattern)
+    return len(file_system.listStatus(location, name_filter)) > 0
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if need be, and return its path with the file system spelt out."""
     file_system, location = _locate(spark, path)
@@ -74,7 +81,13 @@ def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        discard(spark, path)
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a working folder that the caller itself has just written."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -93,10 +106,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise CohortlineError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortline-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    # Asked for by its full name, a class takes one call to the JVM instead of one per package.
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

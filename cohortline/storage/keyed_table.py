@@ -1,33 +1,56 @@
 """Upserts on plain Parquet, at a cost that follows the change and not the table."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortline.errors import CohortlineError
+from cohortline.errors import CohortlineError, MissingInputError
 from cohortline.operators.joins import matching
 from cohortline.operators.picks import first_per_key
 from cohortline.operators.rows import stack
 from cohortline.storage import files
 from cohortline.storage.warehouse import Warehouse
 
-_BATCH = "written_in_batch"
+BUCKETS = 4096
+_BUCKET, _BATCH, _DELETED = "bucket", "written_in_batch", "deleted"
+# Parquet skips data page by page, so small pages let a lookup read little.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
+
+class Keys:
+    """Distinct values to look up, and the buckets that hold them in any table clustered by them."""
+
+    def __init__(self, values: DataFrame) -> None:
+        self.values = values
+
+    @cached_property
+    def in_buckets(self) -> Column:
+        """A filter for Parquet's statistics. It is worked out from at most `BUCKETS` numbers."""
+        wanted = self.values.agg(F.collect_set(_bucket(self.values.columns))).first()[0]
+        if len(wanted) > BUCKETS // 4:
+            # With so many wanted, hardly a page could be skipped.
+            return F.lit(True)
+        listed = ", ".join(map(str, sorted(wanted) or [-1]))
+        return F.expr(f"{_BUCKET} IN ({listed}) OR {_BUCKET} IS NULL")
 
 
 class KeyedTable:
-    """A table updated in numbered batches, each replacing all earlier rows of the keys it holds.
+    """A Parquet table with numbered batches of changes laid over it.
+
+    The table's folder holds its base, which is batch 0 and an ordinary table. Batch `n` writes only
+    its changed rows, to `_changes/<n>`, and they replace all earlier rows of their keys. A batch
+    derives its rows from the table as of the batch before and overwrites only its own folder, so
+    repeating it after a stop loses and doubles nothing. More than `max_layers` batches of changes
+    are folded into one; only `compact` rewrites the base.
 
-    Batch `n` writes only its changed rows, to the folder `<n>-changes`; reading lays the later
-    folders over the first. A batch derives its rows from the table as of the batch before and
-    overwrites only its own folder, so repeating it after a stop loses and doubles nothing. Once
-    more than `max_layers` folders have piled up they are folded into one, `<n>-whole`.
+    With `cluster_by`, rows carry a hash `bucket` of those columns and lie sorted by it, so that a
+    lookup skips all other files, row groups and pages.
 
-    The first batch may repeat a key; later ones hold each key once. A row whose `live_count`
-    column is 0 marks its key as deleted. There must be one writer at a time.
+    A change whose `live_count` column is 0 deletes its key. There must be one writer at a time.
     """
 
     def __init__(
@@ -37,104 +60,181 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         live_count: str | None = None,
+        cluster_by: Sequence[str] = (),
         max_layers: int = 16,
     ) -> None:
         self.spark = warehouse.spark
-        self.path = warehouse.path(name)
+        self.warehouse = warehouse
+        self.name = name
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = self.schema.fieldNames()
         self.key = list(key)
         self.live_count = live_count
+        self.cluster_by = list(cluster_by)
         self.max_layers = max_layers
+        self._copy = f"{name}.compacting"
+        self._copy_state = warehouse.path(f"{self._copy}/_state")
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
-        layers = self._layers(None)
-        return _batch_of(layers[-1]) + 1 if layers else 0
+        if layers := self._layers(None):
+            return _batch_of(layers[-1]) + 1
+        return int(self._copy_in_use() or self.warehouse.holds(self.name))
+
+    def require_open(self, batch: int) -> None:
+        """Refuse a batch that later ones build on. Only the last may be redone."""
+        if batch < self.next_batch() - 1:
+            raise CohortlineError(f"{self.name} is past batch {batch}; was its checkpoint lost?")
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows after batch `as_of`, by default the last complete one.
+        """The rows after batch `as_of`, by default the last complete one; none before batch 0.
 
-        The first folder, normally by far the largest, is only filtered and never ranked.
+        The base, normally by far the largest part, is only filtered and never ranked.
         """
-        layers = self._layers(as_of)
-        rows = self._scan(layers[:1])
-        if len(layers) > 1:
-            changes = self._scan(layers[1:])
-            same_key = reduce(and_, (rows[name].eqNullSafe(changes[name]) for name in self.key))
-            untouched = rows.join(changes, same_key, "left_anti")
-            rows = untouched.union(self._newest(changes) if len(layers) > 2 else changes)
-        return self._live(rows)
+        return self._current(as_of, F.lit(True))
+
+    def lookup(self, keys: Keys, as_of: int) -> DataFrame:
+        """The rows after batch `as_of` whose `cluster_by` columns equal one of the `keys`."""
+        return matching(self._current(as_of, keys.in_buckets), keys.values.toDF(*self.cluster_by))
 
-    def lookup(self, keys: DataFrame, as_of: int) -> DataFrame:
-        """The row of each of the distinct `keys` after batch `as_of`, where it has one."""
-        return self._live(self._newest(matching(self._scan(self._layers(as_of)), keys)))
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the base, with no changes on top, and return them as stored."""
+        rows = self._with_bucket(rows.to(self.schema))
+        self._write(self.name, rows.hint("rebalance", _BUCKET) if self.cluster_by else rows)
+        if self._copy_in_use():
+            files.write_text(self.spark, self._copy_state, "retired")
+        return self._scan([self.name]).select(self.columns)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store `rows` as batch `batch`, and return them as stored. Only the last may be redone."""
-        if batch < self.next_batch() - 1:
-            raise CohortlineError(f"{self.path} is past batch {batch}; was its checkpoint lost?")
-        if len(self._layers(batch - 1)) > self.max_layers:
-            self._write(self.read(batch - 1), batch - 1, "whole")
-        return self._scan([self._write(rows, batch, "changes")]).drop(_BATCH)
+        """Store `rows` as batch `batch`, and return them as stored.
+
+        Rows that are marked in a boolean column `deleted` remove their key.
+        """
+        self.require_open(batch)
+        if batch == 0:
+            return self.replace(rows)
+        self._restore()
+        if len(piled := self._layers(batch - 1)) > self.max_layers:
+            self._write(f"{self._layer(batch - 1)}-folded", self._newest(self._scan(piled)))
+        changes = rows.withColumn(_BATCH, F.lit(batch).cast("long")).to(self._stored_schema)
+        self._write(self._layer(batch), self._with_bucket(changes))
+        return self._scan([self._layer(batch)]).select(self.columns)
+
+    def deletions(self, batch: int) -> DataFrame:
+        """The keys that batch `batch` marked as `deleted`."""
+        return self._scan([self._layer(batch)]).where(_DELETED).select(*self.key, _DELETED)
 
     def keep_first(self, candidates: DataFrame, order: Sequence[Column], batch: int) -> DataFrame:
         """Upsert the candidates that come first in `order`, ahead of the stored row of their key.
 
         Rows replaced in earlier batches can stay in the contest, since they have lost it before.
         """
-        keys = candidates.select(self.key).distinct()
-        stored = matching(self._scan(self._layers(batch - 1)), keys)
-        contenders = stack([stored, candidates.select(self.columns)])
+        contenders = stack([self._versions(candidates, batch), candidates.select(self.columns)])
         winners = first_per_key(contenders, self.key, [*order, F.asc_nulls_last(_BATCH)])
         return self.upsert(winners.where(F.isnull(_BATCH)), batch)
 
     def add(self, deltas: DataFrame, batch: int) -> DataFrame:
-        """Add `deltas` to a small table of totals, whose columns outside the key are all sums."""
-        stored = self._newest(self._scan(self._layers(batch - 1)))
+        """Add `deltas` to a table of totals, whose columns outside the key are all sums."""
+        stored = self._newest(self._versions(deltas, batch))
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.key]
         touched = F.bool_or(F.isnull(_BATCH)).alias("touched")
         totals = stack([stored, deltas.select(self.columns)]).groupBy(self.key).agg(touched, *sums)
         return self.upsert(totals.where("touched"), batch)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that have been folded into a later one, for a retention policy to expire."""
-        layers = self._layers(None)
-        names = files.children(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if layers and name < layers[0]]
+    def compact(self, as_of: int | None = None) -> None:
+        """Replace the table by its own rows after batch `as_of`, which drops all older versions.
+
+        While the base is rewritten, readers fall back on a complete copy. After a stop they go on
+        doing so, until the next call puts the base back.
+        """
+        self._restore()
+        leftovers = (f"{self.name}/_changes", self._copy)
+        if any(files.exists(self.spark, self.warehouse.path(name)) for name in leftovers):
+            with self.warehouse.safety_copy(self._copy, self.read(as_of)) as rows:
+                files.write_text(self.spark, self._copy_state, "in use")
+                self.replace(rows)
+
+    def _copy_in_use(self) -> bool:
+        return files.read_text(self.spark, self._copy_state) == "in use"
+
+    def _restore(self) -> None:
+        if self._copy_in_use():
+            self.replace(self._scan([self._copy]))
+
+    def _current(self, as_of: int | None, wanted: Column) -> DataFrame:
+        if (self.next_batch() - 1 if as_of is None else as_of) < 0:
+            return self._scan([]).select(self.columns)
+        rows, layers = self._scan([self._base()]).where(wanted), self._layers(as_of)
+        if layers:
+            changes = self._scan(layers).where(wanted)
+            same_key = reduce(and_, (rows[name].eqNullSafe(changes[name]) for name in self.key))
+            newest = self._newest(changes) if len(layers) > 1 else changes
+            kept = newest.where(~F.col(_DELETED).eqNullSafe(True))
+            rows = rows.join(changes, same_key, "left_anti").union(kept)
+        live = F.col(self.live_count) != 0 if self.live_count else F.lit(True)
+        return rows.where(live).select(self.columns)
+
+    def _versions(self, arriving: DataFrame, batch: int) -> DataFrame:
+        """The versions stored before `batch`, at least those of the keys in `arriving`."""
+        if batch == 0:
+            return self._scan([])
+        self._restore()
+        versions = self._scan([self._base(), *self._layers(batch - 1)])
+        if self.cluster_by:
+            near = versions.where(Keys(arriving.select(self.cluster_by)).in_buckets)
+            whole_key = F.struct(*self.key).alias("whole_key")
+            versions = matching(near.select("*", whole_key), arriving.select(whole_key).distinct())
+        return versions.withColumn(_BATCH, F.zeroifnull(_BATCH))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
+        return versions.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    def _base(self) -> str:
+        name = self._copy if self._copy_in_use() else self.name
+        if not self.warehouse.holds(name):
+            raise MissingInputError(f"{self.warehouse.root} holds no table {name} that is complete")
+        return name
+
+    def _layer(self, batch: int) -> str:
+        return f"{self.name}/_changes/{batch:010d}"
 
     def _layers(self, as_of: int | None) -> list[str]:
-        layers: list[str] = []
-        for name in reversed(files.children(self.spark, self.path)):
+        """The complete folders of changes up to batch `as_of` that no later one stands for."""
+        folder, layers = f"{self.name}/_changes", []
+        names = files.children(self.spark, self.warehouse.path(folder))
+        for name in reversed([] if names and self._copy_in_use() else names):
             in_time = as_of is None or _batch_of(name) <= as_of
-            if in_time and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                layers.insert(0, name)
-                if name.endswith("whole"):
+            if in_time and self.warehouse.holds(f"{folder}/{name}"):
+                layers.insert(0, f"{folder}/{name}")
+                if name.endswith("folded"):
                     break
         return layers
 
-    def _scan(self, layers: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(self.schema)).add(_BATCH, "long"))
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in layers))
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        schema = StructType(list(self.schema)).add(_BUCKET, "integer")
+        return schema.add(_BATCH, "long").add(_DELETED, "boolean")
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema)
+        rows = reader.parquet(*map(self.warehouse.path, names))
         # Known to be empty, a new table drops out of joins and unions when they are planned.
-        return rows if layers else rows.limit(0)
+        return rows if names else rows.limit(0)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.key, [F.desc(_BATCH)])
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, _bucket(self.cluster_by)) if self.cluster_by else rows
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return (rows.where(F.col(self.live_count) != 0) if self.live_count else rows).drop(_BATCH)
+    def _write(self, name: str, rows: DataFrame) -> None:
+        if self.cluster_by:
+            self.warehouse.replace(name, rows.sortWithinPartitions(_BUCKET), **_SMALL_PAGES)
+        else:
+            self.warehouse.replace(name, rows)
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> str:
-        name = f"{batch:010d}-{kind}"
-        writer = rows.to(self.schema).withColumn(_BATCH, F.lit(batch).cast("long")).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(f"{self.path}/{name}")
-        return name
+
+def _bucket(columns: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int")
 
 
 def _batch_of(layer: str) -> int:
-    number = layer.partition("-")[0]
-    if not number.isdigit():
-        raise CohortlineError(f"found {layer} in a table kept in batches; it needs its own folder")
-    return int(number)
+    return int(layer.rpartition("/")[2].removesuffix("-folded"))

@@ -11,6 +11,8 @@ from cohortline.errors import MissingInputError
 from cohortline.session import run_together
 from cohortline.storage import files
 
+_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Warehouse:
     """Tables stored as `<root>/<name>`.
@@ -27,10 +29,18 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def holds(self, name: str) -> bool:
+        """Whether a table of that name was written to its end."""
+        marked = files.exists(self.spark, self.path(f"{name}/_SUCCESS"))
+        return marked and files.any_match(self.spark, self.path(name), "*.parquet")
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A stored table. A known `schema` saves reading it from the files."""
-        if not files.exists(self.spark, self.path(name)):
-            raise MissingInputError(f"{self.root} holds no table {name}")
+        """A stored table; an absent or unfinished one is an error, never an empty result.
+
+        A known `schema` saves reading it from the files.
+        """
+        if not self.holds(name):
+            raise MissingInputError(f"{self.root} holds no table {name} that is complete")
         schema = schema or self._schemas.get(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
@@ -40,11 +50,11 @@ class Warehouse:
         paths = [self.path(name)] if files.exists(self.spark, self.path(name)) else []
         return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Store `rows` in place of the earlier table, and return them as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").options(**_MARK_COMPLETE, **options).parquet(self.path(name))
         self._schemas[name] = rows.schema
-        return self.read(name)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`replace` for several tables that do not depend on each other, side by side."""
@@ -54,15 +64,17 @@ class Warehouse:
     def replace_partitions(self, name: str, rows: DataFrame, partitions: DataFrame) -> None:
         """Make `rows` the content of some partitions, and leave the others alone.
 
-        `partitions` holds their few values in one column. Those without a row end up empty.
+        `partitions` has a row for each of the few, with values that need no escaping in a path.
+        Those that get none of the `rows` end up empty.
         """
-        (column,) = partitions.columns
+        columns = partitions.columns
         if files.exists(self.spark, self.path(name)):
-            unfilled = partitions.subtract(rows.select(column).distinct())
-            for (value,) in unfilled.collect():
-                self.replace(f"{name}/{column}={value}", rows.drop(column).limit(0))
+            for unfilled in partitions.subtract(rows.select(columns).distinct()).collect():
+                folder = "/".join([name, *(f"{column}={unfilled[column]}" for column in columns)])
+                if files.exists(self.spark, self.path(folder)):
+                    self.replace(folder, rows.drop(*columns).limit(0))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path(name))
+        writer.partitionBy(*columns).parquet(self.path(name))
 
     @contextmanager
     def drafts(self) -> Iterator["Warehouse"]:
@@ -70,6 +82,12 @@ class Warehouse:
         with files.draft_folder(self.spark, self.root) as folder:
             yield Warehouse(self.spark, folder)
 
+    @contextmanager
+    def safety_copy(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write `rows` as `name` for the block. They outlast it only if it fails."""
+        yield self.replace(name, rows)
+        files.discard(self.spark, self.path(name))
+
 
 def materialized(rows: DataFrame) -> DataFrame:
     """`rows` computed once into scratch space, which cuts their lineage and outlives executors."""

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.deliveries.merging import never_delivered
-from cohortline.deliveries.upserts import UserDimension
+from cohortline.deliveries.upserts import ListingValues, UserDimension
 from cohortline.model.cohorts import CELL
 from cohortline.model.tables import is_signup_row
 from cohortline.operators.snapshots import newest_first
-from cohortline.plans.live_model import ListingValues, LiveModel
+from cohortline.plans.live_model import LiveModel, needed_part
 from cohortline.sources.inputs import Inputs
-from cohortline.sources.schemas import AD_SPEND, LISTINGS, MODEL_SOURCES, PREDICTIONS, USERS, Source
-from cohortline.storage.keyed_table import KeyedTable
+from cohortline.sources.schemas import LISTINGS, MODEL_SOURCES, PREDICTIONS, USERS, Source
+from cohortline.storage.keyed_table import KeyedTable, Keys
 from cohortline.storage.warehouse import Warehouse
 from cohortline.streaming.base import MultiStreamJob, StreamJob
 
@@ -32,7 +32,7 @@ class Signups(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrived = self.users.merge(rows, batch)
-        moved_from = self.users.lookup(arrived.select("user_id"), batch - 1)
+        moved_from = self.users.lookup(Keys(arrived.select("user_id")), batch - 1)
         gains = arrived.withColumn("signups", F.lit(1))
         self.counts.add(gains.union(moved_from.withColumn("signups", F.lit(-1))), batch)
 
@@ -47,7 +47,8 @@ class CurrentListings(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.table = KeyedTable(warehouse, "listings_current", LISTINGS.schema, ["listing_id"])
+        key = ["listing_id"]
+        self.table = KeyedTable(warehouse, "listings_current", LISTINGS.schema, key, cluster_by=key)
 
     def transform(self, streams: Inputs) -> DataFrame:
         return streams.listings.where(F.isnotnull("snapshot_date"))
@@ -70,13 +71,13 @@ class ListingLtv(MultiStreamJob):
         self.values = ListingValues(warehouse)
 
     def needed(self, streams: Inputs) -> dict[Source, DataFrame]:
-        return _needed_for_values(streams)
+        return {source: needed_part(source, streams[source]) for source in self.sources}
 
     def merge(self, arrivals: dict[Source, DataFrame], batch: int) -> None:
         self.values.merge(arrivals[LISTINGS], never_delivered(arrivals[PREDICTIONS]), batch)
 
     def result(self) -> DataFrame:
-        return self.values.read()
+        return self.values.fact.read()
 
 
 class DailyCohorts(MultiStreamJob):
@@ -89,20 +90,10 @@ class DailyCohorts(MultiStreamJob):
         self.model = LiveModel(warehouse, grains=["daily"])
 
     def needed(self, streams: Inputs) -> dict[Source, DataFrame]:
-        return _needed_for_values(streams) | {
-            USERS: streams.users.where(is_signup_row()).drop("status"),
-            AD_SPEND: streams.ad_spend.select("date", "channel", "spend_amount", "impressions"),
-        }
+        return {source: needed_part(source, streams[source]) for source in self.sources}
 
     def merge(self, arrivals: dict[Source, DataFrame], batch: int) -> None:
         self.model.apply({s: never_delivered(rows) for s, rows in arrivals.items()}, batch)
 
     def result(self) -> DataFrame:
         return self.model.cohorts("daily")
-
-
-def _needed_for_values(streams: Inputs) -> dict[Source, DataFrame]:
-    return {
-        LISTINGS: streams.listings.drop("status", "monthly_price"),
-        PREDICTIONS: streams.predictions.drop("predicted_at"),
-    }

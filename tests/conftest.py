@@ -7,15 +7,17 @@ from cohortline import Inputs, Model, Warehouse, read_inputs
 from cohortline.session import build_session
 from tests import samples, tangled_tables
 from tests.support import data_dir
+from tests.task_metrics import event_log_settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

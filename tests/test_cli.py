@@ -18,6 +18,10 @@ def test_a_refresh_prints_its_summary_and_its_reports_can_be_read_later(tmp_path
     assert "2022-12-26 4 2 3 1800.50 190.00 9.4763" in " ".join(capsys.readouterr().out.split())
     assert main(["sql", "SELECT sum(host_ltv) FROM fct_listing_ltv", output_dir]) == 0
     assert "2900.50" in capsys.readouterr().out
+    assert main(["maintain", output_dir]) == 0
+    unmatched = "SELECT host_ltv FROM stg_predictions ANTI JOIN fct_listing_ltv USING (listing_id)"
+    assert main(["sql", unmatched, output_dir, "--data-dir", str(tmp_path / "input")]) == 0
+    assert "777.00" in capsys.readouterr().out
 
 
 def test_missing_inputs_end_with_a_message_and_a_failing_status(tmp_path, capsys):
@@ -40,7 +44,7 @@ def test_a_stream_catches_up_and_stops(tangled_dir, tmp_path, warehouse):
     command = ["stream", "booking_windows", str(tmp_path), warehouse.root]
     assert main(command) == 1
     assert main([*command, "--data-dir", tangled_dir]) == 0
-    assert not warehouse.read("booking_windows/0000000000-changes").isEmpty()
+    assert not warehouse.read("booking_windows").isEmpty()
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -117,13 +117,24 @@ def test_every_line_is_stored_once_even_if_a_delivery_is_loaded_again(tangled, w
     assert_same_rows(stored, landing.select("line_id"))
 
 
+def test_a_missing_file_can_be_loaded_on_its_own(tangled, warehouse):
+    everything = DeliveredLines(tangled[LANDING])
+    late = F.col("file_name") == "reservations.csv"
+    for files in (~late, late, late):
+        loading.load(DeliveredLines(tangled[LANDING].where(files)), warehouse)
+    assert_same_rows(loading.read_quarantine(warehouse), everything.rejected())
+    for source in SOURCES:
+        assert_same_rows(loading.read_loaded(warehouse, source), everything.accepted(source))
+
+
 def test_a_delivery_sent_again_without_its_flaws_clears_its_quarantine(tangled, warehouse):
     loading.load(DeliveredLines(tangled[LANDING]), warehouse)
     flawed = each_delivery(tangled[LANDING])[0]
     corrected = flawed.landing.join(flawed.rejected(), "line_id", "left_anti")
     loading.load(DeliveredLines(corrected), warehouse)
-    days = loading.read_quarantine(warehouse).select("delivery_date").distinct()
-    assert_lines(days, "2026-05-27\n2026-05-28")
+    left = loading.read_quarantine(warehouse).where("delivery_date = '2026-05-26'")
+    # Files with a wrong name were not sent again, so only their lines are left.
+    assert_same_rows(left, flawed.rejected().where("reason = 'unknown_file'"))
 
 
 def test_spend_deliveries_may_be_merged_in_any_order(tangled, tangled_dir, warehouse):
@@ -143,7 +154,7 @@ def test_a_replayed_merge_writes_no_row(spark, tangled_dir, warehouse, job, tabl
     job(spark, tangled_dir, warehouse.root)
     replayed = job(spark, tangled_dir, warehouse.root)
     assert_matches_sql(replayed, tangled_dir, definition(job.__name__))
-    assert warehouse.read(f"{table}/0000000002-changes").isEmpty()
+    assert warehouse.read(f"{table}/_changes/0000000002").isEmpty()
 
 
 def test_without_deliveries_no_cohort_is_restated(spark, tmp_path):

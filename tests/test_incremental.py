@@ -1,27 +1,31 @@
 """The incremental refresh ends where a full rebuild over the merged inputs would."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from cohortline import Inputs, Model
+from cohortline import Inputs, Model, read_inputs
 from cohortline.deliveries import loading
+from cohortline.deliveries import queries as deliveries
 from cohortline.deliveries.lines import DeliveredLines
 from cohortline.deliveries.merging import merged_inputs
 from cohortline.errors import MissingInputError
 from cohortline.functions.periods import GRAINS
 from cohortline.operators.rows import small_table
+from cohortline.plans import outputs, refresh
 from cohortline.plans.incremental import DeliveredModel
 from cohortline.sources.schemas import AD_SPEND, LANDING, LISTINGS, PREDICTIONS, USERS, Source
-from tests.support import assert_lines, assert_same_rows, each_delivery, rows_of
+from tests import samples
+from tests.support import assert_lines, assert_same_rows, data_dir, each_delivery, rows_of
+from tests.task_metrics import measured_tasks
 
 
 def assert_equals_rebuild(stored: DeliveredModel, inputs: Inputs, lines: DeliveredLines) -> None:
     rebuilt = Model(merged_inputs(inputs, lines))
-    tables = stored.base_tables()
     for name, expected in rebuilt.base_tables.items():
-        assert tables[name].dtypes == expected.dtypes
-        assert_same_rows(tables[name], expected)
+        assert stored.table(name).dtypes == expected.dtypes
+        assert_same_rows(stored.table(name), expected)
     for grain in GRAINS:
         assert_same_rows(stored.cohorts(grain), rebuilt.cohorts(grain))
 
@@ -41,7 +45,7 @@ def test_deliveries_out_of_order_replayed_and_interrupted(tangled, warehouse, mo
     model.apply_deliveries(third)
 
     def visible() -> list[list[tuple]]:
-        return [rows_of(model.cohorts("daily")), rows_of(model.base_tables()["dim_users"])]
+        return [rows_of(model.cohorts("daily")), rows_of(model.table("dim_users"))]
 
     def lose_disk(*_):
         raise OSError("disk lost")
@@ -81,7 +85,7 @@ def test_corrections_rewrite_only_the_periods_they_touch(spark, sample, warehous
 
     # U07 leaves its day empty and charges a new cell, P4 leaves its listing, L9 meets the waiting
     # P9, and the only campaign of U08's cell moves to another channel.
-    written = warehouse.read("fct_ltv_cac_daily/0000000001-changes")
+    written = warehouse.read("fct_ltv_cac_daily/_changes/0000000001")
     assert_lines(
         written.select("cohort_period", "user_count", "total_ltv", "total_cac"),
         """
@@ -90,3 +94,68 @@ def test_corrections_rewrite_only_the_periods_they_touch(spark, sample, warehous
         2023-02-01,1,777.00,0.00
         """,
     )
+
+
+def test_every_job_and_reader_works_on_the_folder_of_a_full_refresh(
+    spark, sample, tmp_path, warehouse
+):
+    def assert_readers_see(yearly: str) -> None:
+        assert_lines(refresh.read_report(warehouse, "yearly").select("total_ltv"), yearly)
+        outputs.register_tables(warehouse)
+        assert_lines(spark.sql("SELECT total_ltv FROM fct_ltv_cac_yearly"), yearly)
+        outputs.export_cohorts(warehouse)
+        assert_lines(outputs.read_export(warehouse, "yearly").select("total_ltv"), yearly)
+
+    input_dir, model = samples.write_csv(tmp_path / "input"), DeliveredModel(warehouse)
+    refresh.refresh(spark, input_dir, warehouse.root)
+    assert_readers_see("1500.50\n500.00")
+
+    lines = delivery(spark, (PREDICTIONS, "P4,L1,1.00,v2,2023-03-01T00:00:00"))
+    model.apply_deliveries(lines)
+    assert_readers_see("1501.50\n300.00")
+
+    refresh.maintain(warehouse)
+    assert not list(Path(warehouse.root).rglob("_changes"))
+    assert_equals_rebuild(model, sample.inputs, lines)
+
+    model.apply_deliveries(lines)
+    assert_readers_see("1501.50\n300.00")
+
+    refresh.refresh(spark, input_dir, warehouse.root)
+    assert_readers_see("1500.50\n500.00")
+
+
+def test_merging_one_input_into_a_stored_model_updates_its_cohorts(
+    spark, tangled, tangled_dir, warehouse
+):
+    refresh.rebuild(tangled, warehouse)
+    merged = deliveries.dim_users_merge(spark, tangled_dir, warehouse.root)
+    assert_same_rows(merged, deliveries.dim_users_merge(spark, tangled_dir))
+    user_lines = DeliveredLines(tangled[LANDING]).of_file(USERS)
+    assert_equals_rebuild(DeliveredModel(warehouse), tangled, user_lines)
+
+
+@pytest.mark.parametrize("lost", ["_SUCCESS", "*.parquet"])
+def test_an_unreadable_table_is_an_error_and_never_an_empty_report(sample, warehouse, lost):
+    DeliveredModel(warehouse).replace_cohorts(sample.cohorts("daily"))
+    for path in Path(warehouse.path("fct_ltv_cac_monthly")).glob(lost):
+        path.unlink()
+    with pytest.raises(MissingInputError, match="no table fct_ltv_cac_monthly"):
+        refresh.read_report(warehouse, "monthly")
+
+
+def test_a_small_delivery_reads_a_small_part_of_the_model(spark, warehouse):
+    inputs, model = read_inputs(spark, data_dir("sf0.1")), DeliveredModel(warehouse)
+    model.start(inputs)
+    valued = model.listing_values.fact.read().dropna().orderBy("prediction_id").take(3)
+    lines = delivery(
+        spark,
+        (USERS, f"{valued[0].host_user_id},2021-05-24,WA,active,tiktok,2021-05-24"),
+        (LISTINGS, f"{valued[1].listing_id},{valued[0].host_user_id},,,,,,2021-05-24"),
+        (PREDICTIONS, f"{valued[2].prediction_id},{valued[2].listing_id},1.00,v9,"),
+        (AD_SPEND, "2023-02-01,C4,Stories,tiktok,11.00,100,0"),
+    )
+    with measured_tasks(spark) as tasks:
+        model.apply_deliveries(lines)
+    assert 0 < sum(task.rows_scanned for task in tasks) < 60_000
+    assert_same_rows(model.cohorts("daily"), Model(merged_inputs(inputs, lines)).cohorts("daily"))

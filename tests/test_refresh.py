@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from cohortline import Model, Warehouse, read_csv_inputs
+from cohortline import Warehouse, read_csv_inputs
 from cohortline.errors import CohortlineError, MissingInputError
 from cohortline.plans import outputs, queries, refresh
 from cohortline.session import session_settings
@@ -21,13 +21,17 @@ cohort_period,user_count,host_count,listing_count,total_ltv,total_cac,ltv_cac_ra
 2023-01-30,2,0,0,0.00,10.00,0.0
 """
 
+GOOD_LINE = "2023-01-01,C3,Clips,tiktok,40.00,1,1\n"
 MALFORMED = {
     "a value in an unused column": (LISTINGS, "L7,U01,active,Ava,CA,cheap,2023-01-05,2023-01-05\n"),
     "a date in an unused row": (USERS, "U01,2022-12-31,TX,paused,facebook,2023-02-30\n"),
     "an amount in a row without a key": (PREDICTIONS, "P7,,1e3,v1,2023-01-05T08:00:00\n"),
     "too few fields": (AD_SPEND, "2023-01-01,C3,Clips,tiktok,40.00\n"),
     "too many fields": (AD_SPEND, "2023-01-01,C3,Clips,tiktok,40.00,1,1,1\n"),
+    "an unclosed first quote": (AD_SPEND, '"2023-01-01,C3,Clips,tiktok,40.00,1,1\n' + GOOD_LINE),
     "an unclosed quote": (LISTINGS, 'L7,U01,active,"Ava,CA,1.00,2023-01-05,2023-01-05\n'),
+    "an unclosed last quote": (AD_SPEND, '2023-01-01,C3,Clips,tiktok,40.00,1,"1\n' + GOOD_LINE),
+    "two unclosed quotes": (AD_SPEND, ('2023-01-01,C3,"open,tiktok,40.00,1,1\n' + GOOD_LINE) * 2),
 }
 
 
@@ -38,15 +42,16 @@ class BreaksAt(Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
         self.table = table
 
-    def replace(self, name, rows):
+    def replace(self, name, rows, **options):
         if name == self.table:
             raise OSError("disk lost")
-        return super().replace(name, rows)
+        return super().replace(name, rows, **options)
 
 
 def contents(warehouse: Warehouse) -> dict[str, object]:
     exports = {path.name: path.read_text() for path in Path(warehouse.root).glob("*.csv")}
-    return exports | {name: rows_of(warehouse.read(name)) for name in outputs.TABLES}
+    tables = {name: outputs.read_table(warehouse, name) for name in outputs.TABLES}
+    return exports | {name: rows_of(table) for name, table in tables.items()}
 
 
 def test_a_refresh_stores_exports_and_reports_and_can_be_repeated(spark, tmp_path, warehouse):
@@ -80,7 +85,7 @@ def test_line_breaks_in_quotes_and_exported_timestamps_can_be_read(spark, tmp_pa
         LISTINGS: 'L7,U01,active," two\nlines\\",CA,1.005,2023-01-05,2023-01-05\n',
         PREDICTIONS: "P7,L7,1,v1,2023-01-05 08:00:00.25\n",
     }
-    inputs = read_csv_inputs(spark, samples.write_csv(tmp_path, extra), multiline=True)
+    inputs = read_csv_inputs(spark, samples.write_csv(tmp_path, extra))
     row = inputs.listings.join(inputs.predictions, "listing_id").where("listing_id = 'L7'").first()
     assert (row.city, row.monthly_price) == (" two\nlines\\", Decimal("1.01"))
     assert row.predicted_at.microsecond == 250_000
@@ -106,11 +111,23 @@ def test_malformed_input_stops_the_run_before_any_write(spark, tmp_path, warehou
     source, line = MALFORMED[flaw]
     input_dir = samples.write_csv(tmp_path / "input", {source: line})
     with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        with pytest.raises(Exception, match=f"(?i)malformed.* {source.file_name}|MALFORMED_RECORD"):
+        with pytest.raises(Exception, match=f"malformed .*{source.file_name}"):
             refresh.refresh(spark, input_dir, warehouse.root)
     assert not Path(warehouse.root).exists()
 
 
+def test_an_unclosed_quote_in_a_last_text_column_swallows_no_rows(spark, tmp_path, warehouse):
+    input_dir = samples.write_csv(tmp_path / "input")
+    (tmp_path / "input" / AD_SPEND.file_name).write_text(
+        "date,campaign_id,channel,spend_amount,impressions,attributed_signups,campaign_name\n"
+        '2023-01-01,C1,tiktok,10.00,1,1,"open\n'
+        "2023-01-01,C2,tiktok,20.00,1,1,second\n"
+    )
+    with pytest.raises(CohortlineError, match="a quote is never closed"):
+        refresh.refresh(spark, input_dir, warehouse.root)
+    assert not Path(warehouse.root).exists()
+
+
 def test_inputs_without_rows_give_empty_outputs(spark, tmp_path, warehouse):
     for source in SOURCES:
         (tmp_path / source.file_name).write_text(",".join(source.columns) + "\n")
@@ -122,16 +139,16 @@ def test_inputs_without_rows_give_empty_outputs(spark, tmp_path, warehouse):
 
 @pytest.mark.parametrize("stop", ["fct_ad_spend_daily", "fct_ltv_cac_monthly"])
 def test_a_stopped_refresh_is_reported_and_healed_by_the_next(sample, tangled, warehouse, stop):
-    refresh.rebuild(sample.base_tables, warehouse)
+    refresh.rebuild(sample.inputs, warehouse)
     uninterrupted = contents(warehouse)
 
-    refresh.rebuild(Model(tangled).base_tables, warehouse)
+    refresh.rebuild(tangled, warehouse)
     with pytest.raises(OSError, match="disk lost"):
-        refresh.rebuild(sample.base_tables, BreaksAt(warehouse, stop))
+        refresh.rebuild(sample.inputs, BreaksAt(warehouse, stop))
     with pytest.raises(CohortlineError, match="has the status failed"):
         refresh.read_report(warehouse, "yearly")
 
-    refresh.rebuild(sample.base_tables, warehouse)
+    refresh.rebuild(sample.inputs, warehouse)
     assert refresh.refresh_status(warehouse) == "succeeded"
     assert contents(warehouse) == uninterrupted
 

@@ -5,17 +5,30 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cohortline import Model
+from cohortline import Inputs, Model
 from cohortline.catalog import queries_of
 from cohortline.deliveries.lines import read_lines
-from cohortline.model.cohorts import fact_hosts
+from cohortline.deliveries.merging import never_delivered
+from cohortline.history.reservations import with_context
 from cohortline.operators.joins import lookup_join
+from cohortline.plans.incremental import DeliveredModel
 from cohortline.session import session_settings
-from cohortline.sources.schemas import USERS
+from cohortline.sources.schemas import MODEL_SOURCES, USERS
 from tests.support import plan_of
+from tests.task_metrics import measured_tasks
 
 LAZY_QUERIES = queries_of("analytics") | queries_of("history") | queries_of("audit")
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# These make Spark treat a few tiny partitions as it would thousands of large ones.
+SCALED_DOWN = NO_BROADCASTS | {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.files.maxPartitionBytes": "128k",
+    "spark.sql.files.openCostInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
@@ -74,11 +87,39 @@ def test_a_lookup_splits_a_key_holding_a_third_of_the_rows(spark, how):
     assert tasks.value_counts().max() < 10_000
 
 
-def test_a_few_touched_hosts_are_picked_out_before_the_fact_is_shuffled(sample, warehouse):
-    fact = warehouse.replace("fact", sample.fct_listing_ltv)
-    touched = warehouse.replace("touched", sample.dim_users.select("user_id"))
-    steps = plan_of(fact_hosts(fact).join(touched, "user_id", "left_semi"))
-    assert steps.index("LeftSemi", steps.index("(1) Scan")) < steps.index("hashpartitioning")
+def test_the_as_of_join_shuffles_four_times_for_each_of_its_two_histories(spark, tangled_dir):
+    with session_settings(spark, NO_BROADCASTS):
+        plan = plan_of(LAZY_QUERIES["as_of_join"](spark, tangled_dir))
+    assert plan.count("hashpartitioning") <= 8
+
+
+def test_a_restatement_does_not_go_back_to_the_histories_or_the_lines(spark, tangled_dir):
+    scanned = queries_of("deliveries")["cohort_restatement"](spark, tangled_dir).inputFiles()
+    assert not re.search(f"{tangled_dir}/(users|listings|csv_landing)", " ".join(scanned))
+
+
+@pytest.mark.parametrize("job", ["as_of_join", "live_model"])
+def test_no_task_gathers_a_key_that_holds_a_third_of_every_input(spark, warehouse, job):
+    size, key = 90_000, F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    days = ("join_date", "snapshot_date", "listed_date", "date", "reservation_date")
+    values = {
+        **dict.fromkeys(["user_id", "host_user_id", "listing_id", "campaign_id"], F.hex(key)),
+        **dict.fromkeys(["prediction_id", "reservation_id"], F.md5(F.hex("id"))),
+        **dict.fromkeys(["spend_amount", "impressions", "host_ltv"], F.hash("id")),
+        **dict.fromkeys(days, F.date_from_unix_date((key % 1_500).cast("int"))),
+    }
+    rows = spark.range(size, numPartitions=16).withColumns(values)
+    inputs = Inputs(lambda source: rows.to(source.schema))
+    with session_settings(spark, SCALED_DOWN), measured_tasks(spark) as tasks:
+        if job == "as_of_join":
+            joined = with_context(inputs.reservations, inputs.users, inputs.listings)
+            joined.write.format("noop").mode("append").save()
+        else:
+            for batch in (0, 1):
+                half = rows.where(F.col("id") % 2 == batch)
+                arrivals = {s: never_delivered(half.to(s.schema)) for s in MODEL_SOURCES}
+                DeliveredModel(warehouse).apply(arrivals, batch)
+    assert max(task.rows_received for task in tasks) < size / 9
 
 
 def test_delivered_lines_are_parsed_once_without_a_shuffle(spark, tangled_dir):

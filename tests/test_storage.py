@@ -9,7 +9,7 @@ from cohortline import Warehouse
 from cohortline.errors import CohortlineError, MissingInputError
 from cohortline.operators.rows import small_table
 from cohortline.session import session_settings
-from cohortline.storage.keyed_table import KeyedTable
+from cohortline.storage.keyed_table import KeyedTable, Keys
 from tests.support import assert_lines
 
 SCHEMA = "key string, total bigint"
@@ -22,7 +22,7 @@ def rows(spark):
 
 @pytest.fixture
 def totals(warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, "totals", SCHEMA, ["key"], live_count="total", max_layers=2)
+    return KeyedTable(warehouse, "totals", SCHEMA, ["key"], "total", ["key"], max_layers=2)
 
 
 def test_a_table_is_replaced_whole_and_readable_later(spark, warehouse, rows):
@@ -69,7 +69,8 @@ def test_a_batch_that_later_ones_build_on_cannot_be_rewritten(totals, rows):
 def test_a_half_written_batch_is_not_seen(totals, rows):
     totals.add(rows(("a", 1)), 0)
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    rows(("a", 99)).write.options(**unmarked).parquet(f"{totals.path}/0000000001-changes")
+    unfinished = totals.warehouse.path("totals/_changes/0000000001")
+    rows(("a", 99)).write.options(**unmarked).parquet(unfinished)
     assert totals.next_batch() == 1
     assert_lines(totals.read(), "a,1")
 
@@ -78,7 +79,7 @@ def test_a_key_whose_count_falls_to_zero_is_gone_until_it_returns(totals, rows):
     totals.add(rows(("a", 1), ("b", 1)), 0)
     totals.add(rows(("a", -1)), 1)
     assert_lines(totals.read(), "b,1")
-    assert totals.lookup(rows(("a", 0)).select("key"), as_of=1).isEmpty()
+    assert totals.lookup(Keys(rows(("a", 0)).select("key")), as_of=1).isEmpty()
     totals.add(rows(("a", 4)), 2)
     assert_lines(totals.read(), "a,4\nb,1")
 
@@ -87,9 +88,8 @@ def test_piled_up_batches_are_folded_without_changing_the_rows(totals, rows):
     for batch in [0, 1, 2, 3, 3, 4]:
         totals.add(rows(("every", 1), (f"only{batch}", 1)), batch)
     assert_lines(totals.read(), "every,5\nonly0,1\nonly1,1\nonly2,1\nonly3,1\nonly4,1")
-    superseded = totals.superseded_folders()
-    assert len(superseded) == 3
-    assert not any(folder in file for folder in superseded for file in totals.read().inputFiles())
+    folders = {Path(file).parent.name for file in totals.read().inputFiles()}
+    assert folders == {"totals", "0000000003-folded", "0000000004"}
 
 
 def test_only_candidates_that_beat_the_stored_row_are_kept(warehouse, rows):
@@ -100,7 +100,40 @@ def test_only_candidates_that_beat_the_stored_row_are_kept(warehouse, rows):
     assert_lines(least.read(), "a,3\nb,5\nc,5\nd,9")
 
 
-def test_the_folder_of_a_plain_table_is_refused(warehouse, totals, rows):
-    warehouse.replace("totals", rows(("a", 1)))
-    with pytest.raises(CohortlineError, match="needs its own folder"):
-        totals.upsert(rows(("a", 2)), 0)
+def test_a_plain_table_can_take_changes(warehouse, totals, rows):
+    warehouse.replace("totals", rows(("a", 1), ("b", 1)))
+    totals.add(rows(("a", 2)), totals.next_batch())
+    assert_lines(totals.read(), "a,3\nb,1")
+
+
+def test_compaction_leaves_a_plain_table_of_the_current_rows(warehouse, totals, rows):
+    for batch, changes in enumerate([rows(("a", 1), ("b", 1)), rows(("a", -1)), rows(("b", 5))]):
+        totals.add(changes, batch)
+    totals.compact(as_of=1)
+    assert_lines(warehouse.read("totals").drop("bucket"), "b,1")
+    assert [path.name for path in Path(warehouse.root).rglob("*") if path.is_dir()] == ["totals"]
+
+
+@pytest.mark.parametrize("then", ["compact", "add", "replace"])
+def test_a_compaction_that_stops_while_rewriting_loses_nothing(warehouse, totals, rows, then):
+    class BreaksWhileRewriting(Warehouse):
+        def replace(self, name, rows, **options):
+            broken = rows.where(F.raise_error(F.lit("disk lost")).isNull())
+            return super().replace(name, broken if name == "totals" else rows, **options)
+
+    totals.add(rows(("a", 1), ("b", 1)), 0)
+    totals.add(rows(("a", 1)), 1)
+    failing = BreaksWhileRewriting(warehouse.spark, warehouse.root)
+    with pytest.raises(Exception, match="disk lost"):
+        KeyedTable(failing, "totals", SCHEMA, ["key"]).compact()
+    assert_lines(totals.read(), "a,2\nb,1")
+
+    if then == "add":
+        totals.add(rows(("b", 1)), totals.next_batch())
+    elif then == "replace":
+        totals.replace(rows(("c", 1)))
+    expected = {"compact": "a,2\nb,1", "add": "a,2\nb,2", "replace": "c,1"}[then]
+    assert_lines(totals.read(), expected)
+    totals.compact()
+    assert_lines(totals.read(), expected)
+    assert [path.name for path in Path(warehouse.root).rglob("*") if path.is_dir()] == ["totals"]
