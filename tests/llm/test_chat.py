@@ -15,7 +15,8 @@ SHOWN = ("conv_id", "part", "assistant", "text", "loss_spans")
 
 
 def turns(spark, rows):
-    return with_clashes(small_table(spark, rows, "conv_id long, turn long, role string, text string"))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashes(small_table(spark, rows, schema))
 
 
 def by_plain_python(rows: list[tuple], max_turns: int = 512) -> list[tuple]:
