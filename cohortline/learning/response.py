@@ -151,13 +151,13 @@ def _caution() -> Column:
 
 
 def _trust() -> Column:
-    """1 for a day that the fit explains, and falling fast with the error for any other."""
-    expected = F.col("baseline") + F.col("lift")
-    # Counts scatter with the root of their size.
-    error = F.abs(F.col("signups") - expected) / F.sqrt(F.greatest(expected, F.lit(1.0)))
+    """1 for a day that the fit explains, falling to 0 at twice the error that marks an outlier."""
+    expected = F.greatest(F.col("baseline") + F.col("lift"), F.lit(0.0))
+    # On this scale, Anscombe's, counts of any size scatter by about 1.
+    error = 2 * F.abs(F.sqrt(F.col("signups") + 3 / 8) - F.sqrt(expected + 3 / 8))
     typical = F.median(error).over(Window.partitionBy("channel")) * _DEVIATION_PER_MEDIAN
     excess = error / (_OUTLIER_ERRORS * F.greatest(typical, F.lit(1.0)))
-    return F.exp(1 - F.greatest(excess, F.lit(1.0)) ** 2)
+    return F.least(F.greatest(2 - excess, F.lit(0.0)), F.lit(1.0)) ** 2
 
 
 def _thousands() -> Column:
