@@ -55,12 +55,6 @@ def host_values(listings: DataFrame, amounts: Sequence[str] = ("total_ltv",)) ->
     )
 
 
-def fact_hosts(fct_listing_ltv: DataFrame) -> DataFrame:
-    """`host_values` from the stored fact table, which has a row per prediction."""
-    listings = fct_listing_ltv.groupBy("listing_id", "host_user_id")
-    return host_values(listings.agg(F.sum("host_ltv").alias("total_ltv")))
-
-
 def signup_cells(users: DataFrame, *per_user: DataFrame) -> DataFrame:
     """Users counted per cell, with the totals of any tables that have one row per `user_id`.
 

@@ -48,7 +48,7 @@ class KeyedTable:
     are folded into one; only `compact` rewrites the base.
 
     With `cluster_by`, rows carry a hash `bucket` of those columns and lie sorted by it, so that a
-    lookup skips all other files, row groups and pages.
+    lookup skips the row groups and pages of all other buckets.
 
     A change whose `live_count` column is 0 deletes its key. There must be one writer at a time.
     """
@@ -145,7 +145,7 @@ class KeyedTable:
         """Replace the table by its own rows after batch `as_of`, which drops all older versions.
 
         While the base is rewritten, readers fall back on a complete copy. After a stop they go on
-        doing so, until the next call puts the base back.
+        doing so, until the next call puts the base back. A compacted batch cannot be redone.
         """
         self._restore()
         leftovers = (f"{self.name}/_changes", self._copy)
@@ -169,10 +169,10 @@ class KeyedTable:
             changes = self._scan(layers).where(wanted)
             same_key = reduce(and_, (rows[name].eqNullSafe(changes[name]) for name in self.key))
             newest = self._newest(changes) if len(layers) > 1 else changes
-            kept = newest.where(~F.col(_DELETED).eqNullSafe(True))
+            live = F.col(self.live_count) != 0 if self.live_count else F.lit(True)
+            kept = newest.where(live & ~F.col(_DELETED).eqNullSafe(True))
             rows = rows.join(changes, same_key, "left_anti").union(kept)
-        live = F.col(self.live_count) != 0 if self.live_count else F.lit(True)
-        return rows.where(live).select(self.columns)
+        return rows.select(self.columns)
 
     def _versions(self, arriving: DataFrame, batch: int) -> DataFrame:
         """The versions stored before `batch`, at least those of the keys in `arriving`."""
@@ -204,11 +204,14 @@ class KeyedTable:
         folder, layers = f"{self.name}/_changes", []
         names = files.children(self.spark, self.warehouse.path(folder))
         for name in reversed([] if names and self._copy_in_use() else names):
-            in_time = as_of is None or _batch_of(name) <= as_of
-            if in_time and self.warehouse.holds(f"{folder}/{name}"):
+            if as_of is not None and _batch_of(name) > as_of:
+                continue
+            if self.warehouse.holds(f"{folder}/{name}"):
                 layers.insert(0, f"{folder}/{name}")
                 if name.endswith("folded"):
                     break
+            elif as_of is not None and not name.endswith("folded"):
+                raise MissingInputError(f"batch {name} of {self.name} is no longer complete")
         return layers
 
     @cached_property

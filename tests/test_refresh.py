@@ -128,6 +128,16 @@ def test_an_unclosed_quote_in_a_last_text_column_swallows_no_rows(spark, tmp_pat
     assert not Path(warehouse.root).exists()
 
 
+def test_a_signup_without_an_id_keeps_its_day_and_cost(spark, tmp_path, warehouse):
+    extra = {
+        USERS: ",2023-03-01,CA,active,tiktok,2023-03-01\n",
+        AD_SPEND: "2023-03-01,C3,Clips,tiktok,9.00,1,1\n",
+    }
+    refresh.refresh(spark, samples.write_csv(tmp_path / "input", extra), warehouse.root)
+    march = refresh.read_report(warehouse, "monthly").collect()[-1]
+    assert (march.user_count, march.total_cac) == (0, Decimal("9.00"))
+
+
 def test_inputs_without_rows_give_empty_outputs(spark, tmp_path, warehouse):
     for source in SOURCES:
         (tmp_path / source.file_name).write_text(",".join(source.columns) + "\n")

@@ -73,6 +73,8 @@ def test_a_half_written_batch_is_not_seen(totals, rows):
     rows(("a", 99)).write.options(**unmarked).parquet(unfinished)
     assert totals.next_batch() == 1
     assert_lines(totals.read(), "a,1")
+    with pytest.raises(MissingInputError, match="no longer complete"):
+        totals.read(as_of=1)
 
 
 def test_a_key_whose_count_falls_to_zero_is_gone_until_it_returns(totals, rows):
