@@ -5,6 +5,8 @@ A documents table has an integer `doc_id`, a string `text` and any further colum
 
 import os
 import pickle
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortline.errors import MissingInputError
 from cohortline.session import session_settings
-from cohortline.storage.files import scratch_folder
+from cohortline.storage.files import draft_folder, scratch_folder
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -57,11 +59,15 @@ def stored(rows: DataFrame) -> DataFrame:
     The shuffle files behind them are given up at once rather than at some later garbage
     collection, so a job of many steps needs only the disk of its largest.
     """
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, for a large table that is not needed after the block."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    with draft_folder(spark, scratch_folder(spark)) as folder:
+        yield _written(rows, folder)
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
@@ -69,6 +75,13 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(value))
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 class _WithItsCode:
     """Unpickles as the value itself. Spark's plain pickling would only name the value's class."""
 

@@ -14,13 +14,15 @@ are sorted instead, and the outcome is mapped back:
 Steps 1 and 3 are plain aggregations, so no group of copies ever gathers in a task.
 """
 
+from contextlib import ExitStack
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import as_lists, enumerate_runs
-from cohortline.llm.corpus import document_key, stored
+from cohortline.llm.corpus import document_key, stored, stored_for_now
 from cohortline.llm.repeats.anchors import shared_stretches
 from cohortline.llm.repeats.doubling import SUFFIX, tied_windows
 from cohortline.operators.joins import lookup_join
@@ -37,26 +39,22 @@ def repeated_spans(documents: DataFrame, min_bytes: int, max_rivals: int = 1024)
     """
     if min_bytes < SHORTEST_THRESHOLD:
         raise ValueError(f"min_bytes must be at least {SHORTEST_THRESHOLD}")
-    size, digest = F.octet_length("text"), F.unhex(F.sha2("text", 256))
+    size, digest = F.octet_length("text"), F.unhex(F.sha2("text", 256)).alias("digest")
     eligible = documents.where(F.col("doc_id").isNotNull() & (size >= min_bytes))
     texts = eligible.select(document_key(), "text").select("key.*", "text")
-    digests = stored(texts.select("doc_id", "text_hash", size.alias("size"), digest.alias("digest")))
+    digests = stored(texts.select("doc_id", "text_hash", size.alias("size"), digest))
     copies = stored(_later_copies(digests))
     originals = texts.join(copies, ["doc_id", "text_hash"], "left_anti")
-
     total_bytes = digests.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    stretches = stored(shared_stretches(originals, min_bytes, total_bytes))
-    occurrences = stored(_phrases(texts, stretches, min_bytes))
-    entries = occurrences.groupBy("anchor", "phrase").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
-    )
-    dictionary = stored(entries.withColumn("phrase_id", F.monotonically_increasing_id()))
-    borrowed = stored(_borrowed_parts(dictionary, min_bytes, max_rivals))
 
-    pieces = _placed(occurrences, dictionary, borrowed).unionByName(copies)
-    spans = F.arrow_udf(_merged, SPANS)(F.collect_list(F.struct("start", "end")))
-    merged = pieces.repartition("doc_id").groupBy("doc_id", "text_hash").agg(spans.alias("spans"))
-    return stored(merged.select(F.struct("doc_id", "text_hash").alias("key"), "spans"))
+    with ExitStack() as tables:
+        with stored_for_now(shared_stretches(originals, min_bytes, total_bytes)) as stretches:
+            phrases = _phrases(texts, stretches, min_bytes)
+            occurrences = tables.enter_context(stored_for_now(phrases))
+        dictionary = tables.enter_context(stored_for_now(_dictionary(occurrences)))
+        borrowed = _borrowed_parts(dictionary, min_bytes, max_rivals)
+        pieces = tables.enter_context(stored_for_now(_placed(occurrences, dictionary, borrowed)))
+        return stored(_per_document(pieces.unionByName(copies)))
 
 
 def _later_copies(digests: DataFrame) -> DataFrame:
@@ -80,19 +78,27 @@ def _phrases(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
     return excerpts.where(F.octet_length("phrase") >= length)
 
 
+def _dictionary(occurrences: DataFrame) -> DataFrame:
+    entries = occurrences.groupBy("anchor", "phrase").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    )
+    return entries.withColumn("phrase_id", F.monotonically_increasing_id())
+
+
 def _borrowed_parts(dictionary: DataFrame, length: int, max_rivals: int) -> DataFrame:
     """For each `phrase_id`, the bytes `low` up to `high` that even its first document repeats.
 
     All windows of a phrase overlap, so those bytes are one run.
     """
-    rivals = dictionary.groupBy("anchor").agg(F.count("*").alias("rivals"))
-    contested = stored(lookup_join(dictionary, rivals.where(F.col("rivals") > 1), ["anchor"]))
+    rivals = dictionary.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     crowded = F.col("rivals") > max_rivals
-    windows = tied_windows(contested.where(~crowded), length).unionByName(
-        _crowded_windows(contested.where(crowded), length)
-    )
-    repeats = windows.where(F.col("owner") < F.col("first_doc")).groupBy("phrase_id")
-    return repeats.agg(F.min("position").alias("low"), (F.max("position") + length).alias("high"))
+    with stored_for_now(lookup_join(dictionary, rivals, ["anchor"])) as contested:
+        windows = tied_windows(contested.where(~crowded), length).unionByName(
+            _crowded_windows(contested.where(crowded), length)
+        )
+        repeats = windows.where(F.col("owner") < F.col("first_doc")).groupBy("phrase_id")
+        low, high = F.min("position"), F.max("position") + length
+        return stored(repeats.agg(low.alias("low"), high.alias("high")))
 
 
 def _crowded_windows(phrases: DataFrame, length: int) -> DataFrame:
@@ -106,17 +112,28 @@ def _crowded_windows(phrases: DataFrame, length: int) -> DataFrame:
 
 
 def _placed(occurrences: DataFrame, dictionary: DataFrame, borrowed: DataFrame) -> DataFrame:
-    """The repeated bytes of each occurrence: all of them, unless its document is the first."""
-    entries = dictionary.join(borrowed, "phrase_id", "left")
+    """The repeated bytes of each occurrence: all of them, unless its document is the first.
+
+    Occurrences find their entry by 128 bits of the phrase's SHA-256, so no phrase is shuffled.
+    """
+    name = F.substring(F.unhex(F.sha2("phrase", 256)), 1, 16).alias("name")
+    named = dictionary.select("*", name, F.octet_length("phrase").alias("size"))
+    entries = named.join(borrowed, "phrase_id", "left")
     repeated = entries.where((F.col("last_doc") > F.col("first_doc")) | F.col("low").isNotNull())
     later = F.col("doc_id") > F.col("first_doc")
     low = F.when(later, 0).otherwise(F.col("low"))
-    high = F.when(later, F.octet_length("phrase")).otherwise(F.col("high"))
-    found = lookup_join(occurrences, repeated, ["anchor", "phrase"]).where(low.isNotNull())
+    high = F.when(later, F.col("size")).otherwise(F.col("high"))
+    found = occurrences.select("*", name).join(repeated, "name").where(low.isNotNull())
     start, end = F.col("start") + low, F.col("start") + high
     return found.select("doc_id", "text_hash", start.alias("start"), end.alias("end"))
 
 
+def _per_document(pieces: DataFrame) -> DataFrame:
+    spans = F.arrow_udf(_merged, SPANS)(F.collect_list(F.struct("start", "end")))
+    merged = pieces.repartition("doc_id").groupBy("doc_id", "text_hash").agg(spans.alias("spans"))
+    return merged.select(F.struct("doc_id", "text_hash").alias("key"), "spans")
+
+
 def _merged(pieces: pa.Array) -> pa.Array:
     """Each list of spans sorted, with those that overlap or touch made one."""
     row, _ = enumerate_runs(pieces.value_lengths().to_numpy())
