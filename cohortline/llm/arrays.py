@@ -1,6 +1,6 @@
 """Arrow and numpy helpers for code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +24,18 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """`batches` cut down to at most `max_bytes` of their column `text`, or one row."""
+    return small_batches(batches, lambda batch: pc.binary_length(batch["text"]), max_bytes)
+
+
+def small_batches(
+    batches: Iterable[pa.RecordBatch], weigh: Callable[[pa.RecordBatch], pa.Array], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """`batches` cut down to rows that weigh at most `limit` together, or one row."""
     for batch in batches:
-        for rows in text_slices(batch["text"], max_bytes):
+        for rows in even_slices(weigh(batch).to_numpy(), limit):
             yield batch[rows]
+        # Arrow would keep what it has freed, also while the worker idles between tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_and_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

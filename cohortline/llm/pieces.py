@@ -11,6 +11,8 @@ number, are therefore broadcast, and only the positions of the others are joined
 
 import re
 from collections.abc import Iterator
+from contextlib import ExitStack
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -23,15 +25,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cohortline.llm import arrays
-from cohortline.llm.corpus import document_key, stored, whole_text
-from cohortline.operators.joins import lookup_join
+from cohortline.llm.corpus import broadcast, document_key, stored, stored_for_now, whole_text
 
 MARKER = "▁"
 # Appended to a serialised model, this normalizer_spec turns normalisation off: an empty character
 # map, no dummy prefix and no removal of extra white space. Chunks are normalised already.
 _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _MAX_FREQUENT_BYTES = 48
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 2**22
 _IDS = pa.list_(pa.int32())
 
 
@@ -42,79 +43,72 @@ class PieceCodec:
     """
 
     def __init__(self, spark: SparkSession, model_path: str) -> None:
-        model = Path(model_path).read_bytes()
-        processor = SentencePieceProcessor(model_proto=model)
-        pieces = processor.id_to_piece(list(range(processor.vocab_size())))
+        serialised = Path(model_path).read_bytes()
+        pieces = _Model(serialised).pieces
         if MARKER not in pieces or any(re.search(f"[^{MARKER}]{MARKER}", p) for p in pieces):
             raise ValueError(f"the pieces of {model_path} can cross white-space markers")
-        self._model = spark.sparkContext.broadcast(model)
+        self._shared = spark.sparkContext.broadcast(serialised)
 
     def chunk_table(self, documents: DataFrame) -> DataFrame:
         """Every distinct `chunk` of the texts, with its number of `occurrences` and its `ids`."""
-        model = self._model
+        shared = self._shared
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            processor = SentencePieceProcessor(model_proto=model.value)
-            for batch in arrays.text_batches(batches, 2 * _SLICE_BYTES):
-                tally = _chunks(processor, batch["text"].to_pylist()).values.value_counts()
+            model = _Model(shared.value)
+            for batch in arrays.text_batches(batches, _SLICE_BYTES):
+                tally = model.chunks(batch["text"].to_pylist()).values.value_counts()
                 yield pa.record_batch(tally.flatten(), ["chunk", "occurrences"])
 
         @F.arrow_udf("array<int>")
         def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=model.value + _NO_NORMALISATION)
+            processor = SentencePieceProcessor(model_proto=shared.value + _NO_NORMALISATION)
             for chunks in batches:
                 yield pa.array(processor.encode(chunks.to_pylist(), num_threads=1), _IDS)
 
         texts = documents.select(whole_text().alias("text"))
         tallies = texts.mapInArrow(count, "chunk string, occurrences long")
         totals = tallies.groupBy("chunk").agg(F.sum("occurrences").alias("occurrences"))
-        return stored(totals.withColumn("ids", segment("chunk")))
+        return totals.withColumn("ids", segment("chunk"))
 
-    def encode(self, documents: DataFrame, broadcast_chunks: int = 2**18) -> DataFrame:
+    def encode(
+        self, documents: DataFrame, decoded: bool = False, broadcast_chunks: int = 2**19
+    ) -> DataFrame:
         """For every row its `doc_id` and the `ids` of its whole text, without begin or end ids.
 
         Null and empty texts have no ids. Rows with null or repeated ids are encoded like any other.
+        `decoded` adds a column of that name with what `decode` gives, in the same Python worker.
         At most `broadcast_chunks` short chunks are broadcast, which changes no result.
         """
-        table = self.chunk_table(documents)
-        frequent = documents.sparkSession.sparkContext.broadcast(
-            _most_frequent(table, broadcast_chunks)
-        )
         texts = documents.select(document_key(), whole_text().alias("text"))
-        found = lookup_join(self._rare_positions(texts, frequent), table, ["chunk"])
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        by_text = found.repartition("text_hash", "doc_id").groupBy("text_hash", "doc_id")
-        rare = by_text.agg(in_order.alias("rare_ids"))
-        rare = stored(rare.select(F.struct("doc_id", "text_hash").alias("key"), "rare_ids"))
+        with ExitStack() as tables:
+            with stored_for_now(self.chunk_table(documents)) as table:
+                frequent = broadcast(table.sparkSession, _most_frequent(table, broadcast_chunks))
+                found = self._rare_positions(texts, frequent).join(table, "chunk")
+                placed = tables.enter_context(stored_for_now(found.drop("chunk", "occurrences")))
+            rare = stored(_per_text(placed))
         # Spark's own shuffle codec saves little on prose, so texts are compressed for this join.
         compressed = F.arrow_udf(_compressed, "binary")("text")
         packed = texts.withColumns({"size": F.octet_length("text"), "text": compressed})
-        return self._assembled(packed.join(rare, "key", "left"), frequent)
+        return self._assembled(packed.join(rare, "key", "left"), frequent, decoded)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that a column of id lists stands for; null for null."""
-        model = self._model
+        shared = self._shared
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decode = SentencePieceProcessor(model_proto=model.value).decode
-            for lists in batches:
-                texts = (
-                    (decode(row.values.to_numpy().tolist()) or "") if row.is_valid else None
-                    for row in lists
-                )
-                yield pa.array(texts, pa.string())
+            return map(_Model(shared.value).decoded, batches)
 
         return decoded(ids)
 
     def _rare_positions(self, texts: DataFrame, frequent: Broadcast) -> DataFrame:
         """Each `position` in a text whose `chunk` is not among the `frequent` ones."""
-        model = self._model
+        shared = self._shared
 
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            processor = SentencePieceProcessor(model_proto=model.value)
+            model = _Model(shared.value)
             for batch in arrays.text_batches(batches, _SLICE_BYTES):
-                chunks = _chunks(processor, batch["text"].to_pylist())
+                chunks = model.chunks(batch["text"].to_pylist())
                 rare = np.flatnonzero(pc.invert(pc.is_in(chunks.values, frequent.value["chunk"])))
                 starts = chunks.offsets.to_numpy()
                 rows = np.searchsorted(starts, rare, "right") - 1
@@ -124,26 +118,28 @@ class PieceCodec:
 
         return texts.mapInArrow(locate, "doc_id long, text_hash long, position long, chunk string")
 
-    def _assembled(self, packed: DataFrame, frequent: Broadcast) -> DataFrame:
+    def _assembled(self, packed: DataFrame, frequent: Broadcast, decoded: bool) -> DataFrame:
         """Fill each position from the `frequent` chunks, or else with the next of `rare_ids`."""
-        model = self._model
+        shared = self._shared
 
         def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            processor = SentencePieceProcessor(model_proto=model.value)
+            model = _Model(shared.value)
             unpack = zstandard.ZstdDecompressor().decompress
             known = frequent.value["ids"].combine_chunks().cast(_IDS)
-            for batch in _by_size(batches):
+            for batch in arrays.small_batches(batches, itemgetter("size"), _SLICE_BYTES):
                 texts = [unpack(text).decode() for text in batch["text"].to_pylist()]
-                chunks = _chunks(processor, texts)
+                chunks = model.chunks(texts)
                 entry = np.array(pc.index_in(chunks.values, frequent.value["chunk"]).fill_null(-1))
                 rare = batch["rare_ids"].flatten().cast(_IDS)
                 entry[entry < 0] = len(known) + np.arange(len(rare))
                 by_position = pa.concat_arrays([known, rare]).take(entry)
                 ids = arrays.concatenate_lists(by_position, chunks.offsets.to_numpy())
-                yield pa.record_batch([batch["doc_id"], ids], ["doc_id", "ids"])
+                rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+                yield rows.append_column("decoded", model.decoded(ids)) if decoded else rows
 
         needed = packed.select("key.doc_id", "size", "text", "rare_ids")
-        return needed.mapInArrow(assemble, "doc_id long, ids array<int>")
+        schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
+        return needed.mapInArrow(assemble, schema)
 
 
 def _most_frequent(table: DataFrame, count: int) -> pa.Table:
@@ -160,30 +156,53 @@ def _most_frequent(table: DataFrame, count: int) -> pa.Table:
     return short.select("chunk", "ids").toArrow().combine_chunks()
 
 
-def _chunks(processor: SentencePieceProcessor, texts: list[str]) -> pa.ListArray:
-    """Each text normalised by the model, and cut before every marker that follows a non-marker."""
-    offsets, data = arrays.offsets_and_bytes(pa.array(map(processor.normalize, texts), pa.string()))
-    first, second, third = MARKER.encode()
-    markers = np.flatnonzero(data == first)
-    markers = markers[(data[markers + 1] == second) & (data[markers + 2] == third)]
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[markers] = True
-    cuts[markers + 3] = False
-    cuts[offsets] = True
-    borders = np.flatnonzero(cuts)
-    chunks = pa.StringArray.from_buffers(
-        len(borders) - 1, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)
-    )
-    return arrays.as_lists(np.searchsorted(borders, offsets), chunks)
+def _per_text(placed: DataFrame) -> DataFrame:
+    """Each text's `key` and, as `rare_ids`, the `ids` of its positions in their order."""
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    texts = placed.repartition("text_hash", "doc_id").groupBy("text_hash", "doc_id")
+    gathered = texts.agg(in_order.alias("rare_ids"))
+    return gathered.select(F.struct("doc_id", "text_hash").alias("key"), "rare_ids")
+
+
+class _Model:
+    """A model inside a task."""
+
+    def __init__(self, serialised: bytes) -> None:
+        self._processor = SentencePieceProcessor(model_proto=serialised)
+        self.pieces = self._processor.id_to_piece(list(range(self._processor.vocab_size())))
+        self._lone_line_breaks = "<0x0A>" in self.pieces and "\n" not in "".join(self.pieces)
+
+    def chunks(self, texts: list[str]) -> pa.ListArray:
+        """Each text normalised, and cut before every marker that follows a non-marker.
+
+        If the model only knows line breaks as bytes, which join with nothing, they are cut out too.
+        """
+        marked = pa.array(map(self._processor.normalize, texts), pa.string())
+        offsets, data = arrays.offsets_and_bytes(marked)
+        first, second, third = MARKER.encode()
+        markers = np.flatnonzero(data == first)
+        markers = markers[(data[markers + 1] == second) & (data[markers + 2] == third)]
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[markers] = True
+        cuts[markers + 3] = False
+        cuts[offsets] = True
+        if self._lone_line_breaks:
+            breaks = np.flatnonzero(data == ord("\n"))
+            cuts[breaks] = cuts[breaks + 1] = True
+        borders = np.flatnonzero(cuts)
+        chunks = pa.StringArray.from_buffers(
+            len(borders) - 1, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)
+        )
+        return arrays.as_lists(np.searchsorted(borders, offsets), chunks)
+
+    def decoded(self, lists: pa.Array) -> pa.Array:
+        texts = (
+            (self._processor.decode(row.values.to_numpy().tolist()) or "") if row.is_valid else None
+            for row in lists
+        )
+        return pa.array(texts, pa.string())
 
 
 def _compressed(texts: pa.Array) -> pa.Array:
     pack = zstandard.ZstdCompressor(level=1).compress
     return pa.array((pack(text.as_buffer()) for text in texts), pa.binary())
-
-
-def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of compressed texts, cut down by the `size` that they unpack to."""
-    for batch in batches:
-        for rows in arrays.even_slices(batch["size"].to_numpy(), _SLICE_BYTES):
-            yield batch[rows]

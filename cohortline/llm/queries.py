@@ -76,11 +76,11 @@ def piece_round_trip(
 ) -> DataFrame:
     """The number and digest of each document's SentencePiece ids, and the digest of their text."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return codec.encode(read_table(spark, data_dir, "documents")).select(
+    return codec.encode(read_table(spark, data_dir, "documents"), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

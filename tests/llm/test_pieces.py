@@ -34,7 +34,7 @@ def altered_model(folder: Path, appended: bytes) -> str:
     return str(folder / "altered.model")
 
 
-@pytest.mark.parametrize("broadcast_chunks", [0, 300, 2**18])
+@pytest.mark.parametrize("broadcast_chunks", [0, 300, 2**19])
 def test_odd_rows_match_the_library_however_much_is_broadcast(spark, broadcast_chunks):
     dice = random.Random(0)
     noise = ["".join(dice.choices("ab   ▁\n\té1.\U0001f3e0", k=n % 40)) for n in range(300)]
