@@ -40,9 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each `doc_id` with its SentencePiece `ids`, their count `n_tokens` and the `decoded` text."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL))
-    return codec.encode(docs).withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "decoded": codec.decode("ids")}
-    )
+    encoded = codec.encode(docs, decoded=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded")
 
 
 STAGES = [
