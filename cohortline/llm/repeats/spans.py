@@ -23,19 +23,24 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import as_lists, enumerate_runs
 from cohortline.llm.corpus import document_key, stored, stored_for_now
-from cohortline.llm.repeats.anchors import shared_stretches
+from cohortline.llm.repeats.anchors import shared_stretches, shuffle_partitions
 from cohortline.llm.repeats.doubling import SUFFIX, tied_windows
 from cohortline.operators.joins import lookup_join
 
 SPANS = "array<struct<start:int,end:int>>"
 SHORTEST_THRESHOLD = 12
+# However small the corpus, this many phrases are no burden to a task.
+_FEW_PHRASES = 1024
 
 
-def repeated_spans(documents: DataFrame, min_bytes: int, max_rivals: int = 1024) -> DataFrame:
+def repeated_spans(
+    documents: DataFrame, min_bytes: int, max_rivals: int | None = None
+) -> DataFrame:
     """The `key` of every document with repeats, and their sorted, maximal byte `spans`.
 
-    An anchor that more than `max_rivals` different phrases share would be too much for one task's
-    sort. Its windows are matched by an aggregation instead, with the same result.
+    An anchor that more than `max_rivals` different phrases share would hold up the task that sorts
+    it. Its windows are matched by an aggregation instead, with the same result. By default that is
+    only done for an anchor which alone exceeds a task's fair share of all phrases.
     """
     if min_bytes < SHORTEST_THRESHOLD:
         raise ValueError(f"min_bytes must be at least {SHORTEST_THRESHOLD}")
@@ -85,14 +90,15 @@ def _dictionary(occurrences: DataFrame) -> DataFrame:
     return entries.withColumn("phrase_id", F.monotonically_increasing_id())
 
 
-def _borrowed_parts(dictionary: DataFrame, length: int, max_rivals: int) -> DataFrame:
+def _borrowed_parts(dictionary: DataFrame, length: int, max_rivals: int | None) -> DataFrame:
     """For each `phrase_id`, the bytes `low` up to `high` that even its first document repeats.
 
     All windows of a phrase overlap, so those bytes are one run.
     """
     rivals = dictionary.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    crowded = F.col("rivals") > max_rivals
     with stored_for_now(lookup_join(dictionary, rivals, ["anchor"])) as contested:
+        fair_share = max(contested.count() // shuffle_partitions(contested), _FEW_PHRASES)
+        crowded = F.col("rivals") > (max_rivals or fair_share)
         windows = tied_windows(contested.where(~crowded), length).unionByName(
             _crowded_windows(contested.where(crowded), length)
         )
