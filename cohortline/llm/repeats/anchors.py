@@ -21,6 +21,8 @@ from cohortline.llm.arrays import as_lists, enumerate_runs, offsets_and_bytes, t
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES, _BLOCK_WINDOWS = 2**23, 2**15
 _TEXT_BYTES_PER_BUCKET = 2**23
+# Buckets reach tasks by hash, which only comes out even if every task gets many.
+_BUCKETS_PER_TASK = 16
 _TALLY_SLOTS, _FREQUENT = 2**21, 12
 _STRETCH = {"anchor": "long", "doc_id": "long", "start": "int", "windows": "tinyint"}
 
@@ -33,7 +35,8 @@ def shared_stretches(texts: DataFrame, length: int, total_bytes: int) -> DataFra
     Stretches travel in parcels of arrays, one per bucket of anchors, at a fraction of the cost of
     a row each.
     """
-    buckets = max(math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET), 2 * shuffle_partitions(texts))
+    small_enough = math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET)
+    buckets = max(small_enough, _BUCKETS_PER_TASK * shuffle_partitions(texts))
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _STRETCH.items())
     parcels = texts.select("doc_id", "text").mapInArrow(
         partial(_parcels, length=length, buckets=buckets),
