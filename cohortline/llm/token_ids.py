@@ -7,7 +7,7 @@ distinct word is encoded once and remembered, which gives the same ids several t
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortline.llm import arrays
-from cohortline.llm.corpus import whole_text
+from cohortline.llm.corpus import broadcast, whole_text
 
 # How a lower-casing word-level BPE prepares a text, as its tokenizer file states it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -35,7 +35,7 @@ _WORD_PRE_TOKENIZERS = [
 # Latin-1 letters and closing punctuation: that preparation only lower-cases and parts the two.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 2**19, 64
-_WORD_SLICE_BYTES, _TEXT_SLICE_BYTES = 2**23, 2**19
+_WORD_SLICE_BYTES, _TEXT_SLICE_BYTES = 2**22, 2**19
 
 
 def encode(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -45,19 +45,12 @@ def encode(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     added, and truncation or padding set in the local file `tokenizer_path` is ignored. A null or
     empty text gives the end id alone.
     """
-    recipe = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = _works_by_word(json.loads(recipe))
-    shared = documents.sparkSession.sparkContext.broadcast(recipe)
+    shared = broadcast(documents.sparkSession, _Encoder(Path(tokenizer_path).read_text("utf-8")))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        ids_of = _WordEncoder(tokenizer).encode if by_word else partial(_encode_texts, tokenizer)
-        slice_bytes = _WORD_SLICE_BYTES if by_word else _TEXT_SLICE_BYTES
-        written = 0
-        for batch in arrays.text_batches(batches, slice_bytes):
-            ids = _ended(ids_of(batch["text"]), end_id)
+        encoder, written = shared.value, 0
+        for batch in arrays.text_batches(batches, encoder.slice_bytes):
+            ids = _ended(encoder.ids_of(batch["text"]), end_id)
             offsets = written + ids.offsets.to_numpy().astype(np.int64)
             counts = {"offset": offsets[:-1], "n_tokens": np.diff(offsets)}
             yield pa.record_batch({"doc_id": batch["doc_id"], **counts, "ids": ids})
@@ -68,6 +61,25 @@ def encode(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     return texts.mapInArrow(encode_batches, schema)
 
 
+class _Encoder:
+    """A tokenizer that each worker builds once, so that what it remembers serves all its tasks."""
+
+    def __init__(self, recipe: str) -> None:
+        self._recipe, self._by_word = recipe, _works_by_word(json.loads(recipe))
+        self.slice_bytes = _WORD_SLICE_BYTES if self._by_word else _TEXT_SLICE_BYTES
+        self._encode = None
+
+    def ids_of(self, texts: pa.Array) -> pa.ListArray:
+        self._encode = self._encode or self._build()
+        return self._encode(texts)
+
+    def _build(self) -> Callable[[pa.Array], pa.ListArray]:
+        tokenizer = Tokenizer.from_str(self._recipe)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return _WordEncoder(tokenizer).encode if self._by_word else partial(_encode_all, tokenizer)
+
+
 def _ended(ids: pa.ListArray, end_id: int) -> pa.ListArray:
     offsets = ids.offsets.to_numpy()
     values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
@@ -83,7 +95,7 @@ def _works_by_word(recipe: dict) -> bool:
     )
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+def _encode_all(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     encode_text = partial(tokenizer.encode, add_special_tokens=False)
     return pa.array([encode_text(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
 

@@ -28,8 +28,8 @@ _STARTS = "shard int, shard_start long"
 class Layout:
     """The sizes of a file, of a stripe, and of the group of rows that one index entry covers."""
 
-    shard_documents: int = 50_000
-    stripe_bytes: int = 2**24
+    shard_documents: int = 10_000
+    stripe_bytes: int = 2**23
     index_stride: int = 1_000
 
     def orc_options(self) -> dict[str, str | int]:
