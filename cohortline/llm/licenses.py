@@ -86,33 +86,34 @@ def _best_templates(
 ) -> DataFrame:
     """`license`, `cosine` and `shared_terms` for each notice `id` that is close to a template."""
     wordings = templates.select("license", "text").dropna().distinct()
-    wordings = wordings.withColumn("id", F.sha2("text", 256))
-    vectors = _unit_vectors(notices.unionByName(wordings, allowMissingColumns=True), files)
+    both = notices.unionByName(wordings, allowMissingColumns=True)
+    texts = stored(both.withColumn("number", F.monotonically_increasing_id()))
+    vectors = _unit_vectors(texts, files)
     asked = vectors.where(F.col("license").isNull()).drop("license")
     known = stored(vectors.where(F.col("license").isNotNull()))
-    known = known.withColumnsRenamed({"id": "template", "weight": "template_weight"})
-    products = lookup_join(asked, known, ["term"]).groupBy("id", "template", "license")
+    known = known.withColumnsRenamed({"number": "template", "weight": "template_weight"})
+    products = asked.join(known, "term").groupBy("number", "template", "license")
     # Rounding makes the cosine independent of the order in which Spark adds it up.
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
     scored = products.agg(cosine.alias("cosine"), F.count("*").alias("shared_terms"))
     order = [F.desc("cosine"), F.asc("license"), F.desc("shared_terms")]
-    close = scored.where(F.col("cosine") >= min_cosine)
-    return stored(first_per_key(close, ["id"], order).drop("template"))
+    best = first_per_key(scored.where(F.col("cosine") >= min_cosine), ["number"], order)
+    return stored(best.join(texts.select("number", "id"), "number").drop("number", "template"))
 
 
 def _unit_vectors(texts: DataFrame, files: DataFrame) -> DataFrame:
     """The `weight` of each `term` of `texts`: (1 + ln tf) times the smoothed IDF in all `files`."""
     in_files = files.select(F.explode(F.array_distinct(_terms())).alias("term"))
-    frequencies = in_files.groupBy("term").agg(F.count("*").alias("holders"))
-    terms = texts.select("id", "license", F.explode(_terms()).alias("term"))
-    counts = terms.groupBy("id", "license", "term").count()
+    frequencies = stored(in_files.groupBy("term").agg(F.count("*").alias("holders")))
+    terms = texts.select("number", "license", F.explode(_terms()).alias("term"))
+    counts = terms.groupBy("number", "license", "term").count()
     idf = 1 + F.log((1 + files.count()) / (1 + F.zeroifnull("holders")))
     entry = F.struct("term", ((1 + F.log("count")) * idf).alias("weight"))
-    weighted = lookup_join(counts, frequencies, ["term"], "left").groupBy("id", "license")
+    weighted = counts.join(frequencies, "term", "left").groupBy("number", "license")
     vectors = weighted.agg(
         F.collect_list(entry).alias("entries"), F.sqrt(F.sum(entry["weight"] ** 2)).alias("norm")
     )
-    entries = vectors.select("id", "license", "norm", F.inline("entries"))
+    entries = vectors.select("number", "license", "norm", F.inline("entries"))
     return stored(entries.withColumn("weight", F.col("weight") / F.col("norm")).drop("norm"))
 
 
