@@ -21,8 +21,9 @@ from cohortline.operators.rows import computed_once
 
 # The default band keeps terms found in at most one document in 4 and at least one in 10,000.
 MIN_IDF, MAX_IDF = math.log(4), math.log(10_000)
-# Shares of the lexicon in the first and the last random subset.
-_LARGEST_SHARE, _SMALLEST_SHARE = 1 / 4, 1 / 512
+# The shares of the lexicon that random subsets hold, and how many subsets there are of each.
+SHARES = tuple(1 / 12 / 3**step for step in range(6))
+SUBSETS_PER_SHARE = 8
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SEPARATOR = ":"
 
@@ -44,16 +45,16 @@ def fingerprints(
     documents: DataFrame,
     lexicon: DataFrame,
     keys: Sequence[str] = ("doc_id",),
-    subsets: int = 32,
+    shares: Sequence[float] = SHARES,
     seed: int = 0,
     max_broadcast_terms: int = 1_000_000,
 ) -> DataFrame:
     """The `keys` and `fingerprint` of every document: its signatures, joined by colons.
 
-    The first signature covers the whole lexicon and the others its random `subsets`; a subset that
-    holds no term of the text leaves a blank. A text without any lexicon term is signed by all its
-    terms, so that such texts do not pass for copies of each other. Null is the empty text. Rows
-    that agree in their keys, null included, and their terms give one row.
+    The first signature covers the whole lexicon, and the others random subsets of these `shares`;
+    one that holds no term of the text leaves a blank. A text without any lexicon term is signed by
+    all its terms, so that such texts do not pass for copies of each other. Null is the empty text.
+    Rows that agree in their keys, null included, and their terms give one row.
 
     A lexicon of more than `max_broadcast_terms` is joined by a shuffle, with the same result.
     """
@@ -76,7 +77,7 @@ def fingerprints(
         F.sort_array(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("terms")
     )
     gathered = computed_once(gathered, "all_terms", "terms", keep=names)
-    return gathered.select(*names, _fingerprint(subsets, seed)).toDF(*keys, "fingerprint")
+    return gathered.select(*names, _fingerprint(shares, seed)).toDF(*keys, "fingerprint")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -93,18 +94,27 @@ def _distinct_terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0))
 
 
-def _fingerprint(subsets: int, seed: int) -> Column:
+def _fingerprint(shares: Sequence[float], seed: int) -> Column:
     """The signatures of the sorted term hashes in `terms`."""
-    shrink = (_SMALLEST_SHARE / _LARGEST_SHARE) ** (1 / max(subsets - 1, 1))
-    shares = (_LARGEST_SHARE * shrink**number for number in range(subsets))
-    cutoffs = F.array(*(F.lit(int(share * 2**64) - 2**63) for share in shares))
+    whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("all_terms"))
+    draws = (_signatures(share, seed * len(shares) + n) for n, share in enumerate(shares))
+    return F.concat_ws(_SEPARATOR, hex_digits(whole), *draws)
 
-    def subset(cutoff: Column, number: Column) -> Column:
-        return F.filter("terms", lambda term: F.xxhash64(term, number + seed * subsets) < cutoff)
 
-    def signature(terms: Column) -> Column:
-        return F.when(F.size(terms) > 0, hex_digits(F.xxhash64(terms))).otherwise("")
+def _signatures(share: float, seed: int) -> Column:
+    """Deal the lexicon at random into parts of one `share`, and sign the first few of them."""
 
-    whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("all_terms"))
-    partial = F.transform(F.transform(cutoffs, subset), signature)
-    return F.concat_ws(_SEPARATOR, hex_digits(whole), partial)
+    def part_of(term: Column) -> Column:
+        return F.pmod(F.xxhash64(term, F.lit(seed)), F.lit(round(1 / share)))
+
+    def signatures(drawn: Column) -> Column:
+        def signature(terms: Column) -> Column:
+            return F.when(F.size(terms) > 0, hex_digits(F.xxhash64(terms))).otherwise("")
+
+        parts = F.sequence(F.lit(0), F.lit(SUBSETS_PER_SHARE - 1))
+        subsets = F.transform(parts, lambda n: F.filter(drawn, lambda term: part_of(term) == n))
+        return F.transform(subsets, signature)
+
+    # Passed through a one-element array, the drawn terms are picked out once for all subsets.
+    drawn = F.array(F.filter("terms", lambda term: part_of(term) < SUBSETS_PER_SHARE))
+    return F.flatten(F.transform(drawn, signatures))
