@@ -10,6 +10,10 @@ the item and some window of w shingles the same minimum with probability t q / (
 Each partition uses as many functions as bring the chance of a miss below `miss_rate`. Candidates
 are then verified on the shingles themselves, against the whole document.
 
+A stock phrase, such as the opening of a question, would make all items that use it candidates of
+every document that uses it. Items are therefore hashed without the shingles that many of them
+share, and t is lowered by just as much as a document could owe to those. No match is lost by that.
+
 The corpus is never shuffled. The benchmark is indexed and broadcast in blocks of bounded size.
 """
 
@@ -19,6 +23,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,8 @@ _WORD = re.compile(r"\w+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 2**19
 _SCREEN_BITS = 24
+# A shingle that more items of a block hold than this belongs to a stock phrase.
+_STOCK_HOLDERS = 8
 # What an item costs in an index beyond its text, counted in characters.
 _ITEM_OVERHEAD = 256
 _MATCHES = (
@@ -117,32 +124,53 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]
     yield block
 
 
+class _Probe(NamedTuple):
+    """The `shingles` that an item is hashed by. A document with the item has `held` at least."""
+
+    shingles: np.ndarray
+    held: float
+
+
+def _probe(shingles: np.ndarray, holders: np.ndarray, min_containment: float) -> _Probe:
+    """Leave out stock shingles, commonest first, while half the threshold holds for the rest."""
+    needed = min_containment * len(shingles)
+    spare = math.ceil(needed / (2 - min_containment)) - 1
+    left_out = min(np.count_nonzero(holders > _STOCK_HOLDERS), spare)
+    rarest = np.argsort(holders, kind="stable")[: len(shingles) - left_out]
+    return _Probe(shingles[rarest], needed - left_out)
+
+
 class _ItemIndex:
     """A block of items, partitioned by shingle width and by size in powers of two."""
 
     def __init__(self, items: list[tuple], search: Search) -> None:
         self.items, self.search = items, search
-        members = defaultdict(dict)
+        sets = {}
         for number, (_, text) in enumerate(items):
             if words := _words(text):
                 width = min(search.shingle_words, len(words))
-                shingles = np.unique(_shingle_hashes(_word_hashes(words), width))
-                members[width, 2 ** math.ceil(math.log2(len(shingles)))][number] = shingles
-        self.partitions = [_Partition(*shape, sets, search) for shape, sets in members.items()]
+                sets[number, width] = np.unique(_shingle_hashes(_word_hashes(words), width))
+        pooled = np.concatenate([np.empty(0, np.uint64), *sets.values()])
+        distinct, holders = np.unique(pooled, return_counts=True)
+        members = defaultdict(dict)
+        for (number, width), own in sets.items():
+            probe = _probe(own, holders[distinct.searchsorted(own)], search.min_containment)
+            members[width, 2 ** math.ceil(math.log2(len(probe.shingles)))][number] = probe
+        self.partitions = [_Partition(*shape, probes, search) for shape, probes in members.items()]
 
     def matches(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The verified matches of a batch of documents."""
         texts = [_words(text) for text in batch["text"].to_pylist()]
         found = [
             (row, *match)
-            for row, candidates in self._candidates(texts).items()
+            for row, candidates in self.candidates(texts).items()
             for match in self._verified(texts[row], candidates)
         ]
         rows, *rest = (pa.array([match[at] for match in found], pa.int64()) for at in range(4))
         names = ["key", "item_id", "shared_shingles", "item_shingles"]
         return pa.record_batch([batch["key"].take(rows), *rest], names)
 
-    def _candidates(self, texts: list[list[str]]) -> dict[int, set[int]]:
+    def candidates(self, texts: list[list[str]]) -> dict[int, set[int]]:
         """The items to verify for each text. A window counts for every text that it touches."""
         hashes = _word_hashes(chain.from_iterable(texts))
         starts = offsets_of([len(words) for words in texts])[:-1]
@@ -169,18 +197,18 @@ class _ItemIndex:
 
 
 class _Partition:
-    """The MinHash values of items that have at most `window` shingles of `width` words."""
+    """The MinHash values of probes that have at most `window` shingles of `width` words."""
 
-    def __init__(self, width: int, window: int, sets: dict[int, np.ndarray], search: Search):
+    def __init__(self, width: int, window: int, probes: dict[int, _Probe], search: Search):
         self.width, self.window = width, window
-        smallest = min(map(len, sets.values()))
-        jaccard = search.min_containment * smallest / (smallest + window)
+        jaccard = min(held / (len(shingles) + window) for shingles, held in probes.values())
         functions = math.ceil(math.log(search.miss_rate) / math.log(1 - jaccard))
         self.factors = np.random.default_rng(0).integers(2**64, size=functions, dtype=np.uint64) | 1
-        minima = np.concatenate([np.outer(own, self.factors).min(axis=0) for own in sets.values()])
+        hashed = (np.outer(probe.shingles, self.factors) for probe in probes.values())
+        minima = np.concatenate([values.min(axis=0) for values in hashed])
         order = np.argsort(minima)
         self.minima = minima[order]
-        self.owners = np.repeat(np.array(list(sets), np.int32), functions)[order]
+        self.owners = np.repeat(np.array(list(probes), np.int32), functions)[order]
         # Nearly all windows are ruled out by one look at this table instead of a binary search.
         self.screen = np.zeros(2 ** min(len(minima).bit_length() + 6, _SCREEN_BITS), bool)
         self.screen[self._slots(minima)] = True

@@ -1,12 +1,13 @@
 """The containment search, against intersecting every item with every document."""
 
+import math
 import random
 import re
 
 import pytest
 
 from cohortline.llm import queries
-from cohortline.llm.decontamination import Search, drop_contaminated, find_contamination
+from cohortline.llm.decontamination import Search, _ItemIndex, drop_contaminated, find_contamination
 from cohortline.operators.rows import small_table
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows, data_dir
@@ -66,6 +67,26 @@ def test_the_threshold_is_exact_and_layout_hides_nothing(spark):
     assert_same_rows(found, [(1, 7, 16, 20, 0.8), (3, 7, 20, 20, 1.0), (4, 7, 16, 20, 0.8)])
 
 
+def test_items_that_are_mostly_or_wholly_a_stock_phrase_are_still_found(spark):
+    stock = prose(0, 24)
+    items = [(n, f"{stock} {prose(n, n % 30)}") for n in range(1, 90)]
+    rows = [(0, stock)]
+    for _, text in items:
+        words = text.split()
+        at_threshold = 4 + math.ceil(0.8 * (len(words) - 4))
+        for size in (at_threshold - 1, at_threshold):
+            rows.append((len(rows), f"{prose(1_000 + len(rows), 200)} {' '.join(words[:size])}"))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found, by_brute_force(rows, items))
+
+
+def test_a_stock_phrase_alone_makes_no_item_a_candidate():
+    stock = prose(0, 20)
+    items = [(n, f"{stock} {prose(n + 1, 20)}") for n in range(500)]
+    texts = [f"{prose(1_000, 100)} {stock} and so on", f"{prose(1_001, 100)} {items[7][1]}"]
+    assert _ItemIndex(items, Search()).candidates([text.split() for text in texts]) == {1: {7}}
+
+
 def test_odd_documents_and_odd_items_match_brute_force(spark):
     rows = odd_rows()
     items = [(n, text[:200] if text else text) for n, text in rows]
