@@ -24,21 +24,21 @@ _TEXT_BYTES_PER_BUCKET = 2**23
 # Buckets reach tasks by hash, which only comes out even if every task gets many.
 _BUCKETS_PER_TASK = 16
 _TALLY_SLOTS, _FREQUENT = 2**21, 12
-_STRETCH = {"anchor": "long", "doc_id": "long", "start": "int", "windows": "tinyint"}
+_STRETCH = {"anchor": "long", "holder": "long", "start": "int", "windows": "tinyint"}
 
 
 def shared_stretches(texts: DataFrame, length: int, total_bytes: int) -> DataFrame:
     """The stretches of `texts` whose `anchor` may occur in another document as well.
 
-    `texts` has never-null `doc_id` and `text` of `length` bytes or more, about `total_bytes` in
-    all. A stretch is a number of `windows` from byte `start` on, always fewer than `length`.
+    `texts` has a unique number `holder` and `text` of `length` bytes or more, about `total_bytes`
+    in all. A stretch is a number of `windows` from byte `start` on, always fewer than `length`.
     Stretches travel in parcels of arrays, one per bucket of anchors, at a fraction of the cost of
     a row each.
     """
     small_enough = math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET)
     buckets = max(small_enough, _BUCKETS_PER_TASK * shuffle_partitions(texts))
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _STRETCH.items())
-    parcels = texts.select("doc_id", "text").mapInArrow(
+    parcels = texts.select("holder", "text").mapInArrow(
         partial(_parcels, length=length, buckets=buckets),
         f"bucket long, {arrays}, frequent array<boolean>",
     )
@@ -82,12 +82,12 @@ def _deal(anchors: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 def _shared(parcels: pa.Table) -> pa.Table:
     stretches = pa.table({name: pc.list_flatten(parcels[name]) for name in _STRETCH})
     frequent = pc.list_flatten(parcels["frequent"]).to_numpy()
-    anchors, doc_ids = stretches["anchor"].to_numpy(), stretches["doc_id"].to_numpy()
+    anchors, holders = stretches["anchor"].to_numpy(), stretches["holder"].to_numpy()
     distinct, group = np.unique(anchors, return_inverse=True)
     some_holder = np.empty(len(distinct), np.int64)
-    some_holder[group] = doc_ids
+    some_holder[group] = holders
     shared = np.zeros(len(distinct), bool)
-    shared[group[frequent | (doc_ids != some_holder[group])]] = True
+    shared[group[frequent | (holders != some_holder[group])]] = True
     return stretches.filter(shared[group]).combine_chunks()
 
 
@@ -114,7 +114,7 @@ def _stretches(batch: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
     inside = starts < past_last_window[row]
     return {
         "anchor": np.concatenate(anchors)[run[inside]].view(np.int64),
-        "doc_id": batch["doc_id"].to_numpy()[row[inside]],
+        "holder": batch["holder"].to_numpy()[row[inside]],
         "start": (starts - offsets[row])[inside].astype(np.int32),
         "windows": windows[inside].astype(np.int8),
     }

@@ -49,6 +49,7 @@ def repeated_spans(
     texts = eligible.select(document_key(), "text").select("key.*", "text")
     digests = stored(texts.select("doc_id", "text_hash", size.alias("size"), digest))
     copies = stored(_later_copies(digests))
+    texts = _with_holders(texts, digests)
     originals = texts.join(copies, ["doc_id", "text_hash"], "left_anti")
     total_bytes = digests.agg(F.zeroifnull(F.sum("size"))).first()[0]
 
@@ -66,21 +67,31 @@ def _later_copies(digests: DataFrame) -> DataFrame:
     """One span over the whole of each text that a smaller id has too."""
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_doc"))
     later = lookup_join(digests, firsts, ["digest"]).where(F.col("doc_id") > F.col("first_doc"))
-    return later.select("doc_id", "text_hash", F.lit(0).alias("start"), F.col("size").alias("end"))
+    whole = later.select("doc_id", "text_hash", F.lit(0).alias("start"), F.col("size").alias("end"))
+    return whole.distinct()
 
 
-def _phrases(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
-    """The bytes of each stretch.
+def _with_holders(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """The distinct `texts`, each with a number `holder` of its own: its id, unless that is shared.
 
-    Texts that share an id are each cut at the stretches of all. The surplus phrases are true
-    excerpts too, so they can only find true repeats.
+    Joined by a shared id, each of its rows would meet the stretches of all.
     """
-    contents = texts.select("doc_id", "text_hash", F.col("text").cast("binary").alias("bytes"))
+    numbered = texts.withColumn("holder", F.col("doc_id"))
+    shared = stored(digests.groupBy("doc_id").count().where(F.col("count") > 1))
+    if shared.isEmpty():
+        return numbered
+    namesakes = texts.join(shared, "doc_id", "left_semi").distinct()
+    renumbered = namesakes.withColumn("holder", F.xxhash64("doc_id", "text_hash"))
+    return numbered.join(shared, "doc_id", "left_anti").unionByName(renumbered)
+
+
+def _phrases(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
+    """The bytes of each stretch."""
+    contents = texts.withColumn("bytes", F.col("text").cast("binary")).drop("text")
     # As the streamed side of a merge join a text is unpacked once, not once for every stretch.
-    joined = contents.hint("merge").join(stretches, "doc_id")
+    joined = contents.hint("merge").join(stretches, "holder")
     phrase = F.substring("bytes", F.col("start") + 1, F.col("windows") + (length - 1))
-    excerpts = joined.select("doc_id", "text_hash", "start", "anchor", phrase.alias("phrase"))
-    return excerpts.where(F.octet_length("phrase") >= length)
+    return joined.select("doc_id", "text_hash", "start", "anchor", phrase.alias("phrase"))
 
 
 def _dictionary(occurrences: DataFrame) -> DataFrame:

@@ -91,6 +91,17 @@ def test_a_passage_in_every_document_takes_the_crowded_route_to_the_same_result(
     assert_same_rows(found, [(row[0], row[2]) for row in by_brute_force(rows, 50) if row[2]])
 
 
+def test_thousands_of_rows_may_share_an_id(spark):
+    passage = prose(0, 40)
+    rows = [
+        *[(1, passage)] * 3_000,
+        *((2, f"{prose(n, 12)} {passage}") for n in range(1, 3_000)),
+        *[(3, passage)] * 3_000,
+        (4, f"[{prose(7, 12)}]"),
+    ]
+    assert_same_rows(remove_repeats(documents(spark, rows)), by_brute_force(rows, 50))
+
+
 def test_doubling_alone_finds_the_first_holder_of_every_window_after_one_shuffle(spark):
     rows = [(n, text.encode()) for n, text in patchwork(3, "ab") if len(text) >= 70]
     schema = "anchor long, phrase_id long, first_doc long, phrase binary"
