@@ -83,7 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("inbox", help="folder with a subfolder of arriving Parquet files per input")
     stream.add_argument("output_dir", help="folder for this job's tables and checkpoint")
-    stream.add_argument("--every", help="keep running, e.g. '5 minutes' (default: catch up, stop)")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running, e.g. '5 minutes' (default: catch up, stop)")
+    ending.add_argument("--compact", action="store_true", help="then drop superseded rows")
     stream.add_argument("--data-dir", help="folder of the fixed listings, for booking_windows")
 
     add("list", _list)
@@ -145,6 +147,8 @@ def _stream(options: argparse.Namespace) -> None:
     else:
         raise CohortlineError("booking_windows needs --data-dir")
     job.start(read_streams(spark, options.inbox), options.every).awaitTermination()
+    if options.compact:
+        job.compact()
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -7,15 +7,19 @@ takes effect once.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortline.operators.rows import stack_named
-from cohortline.session import cached
+from cohortline.session import cached, run_together
 from cohortline.sources.inputs import Inputs
 from cohortline.sources.schemas import Source
+from cohortline.storage import files
+from cohortline.storage.keyed_table import KeyedTable
 from cohortline.storage.warehouse import Warehouse
 
 
@@ -37,6 +41,8 @@ class StreamJob(ABC):
     """A streaming query with its stored result. Each job needs a warehouse of its own."""
 
     sources: tuple[Source, ...]
+    # The tables in which a batch supersedes earlier rows.
+    tables: Sequence[KeyedTable] = ()
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -69,6 +75,24 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(streams).awaitTermination()
 
+    def compact(self) -> None:
+        """Rewrite the tables of the stopped job without their superseded rows.
+
+        Only batches that the checkpoint records as finished go in. One that was cut short is taken
+        back, and Spark repeats it when the job resumes.
+        """
+        spark = self.warehouse.spark
+        commits = files.children(spark, self.warehouse.path("_checkpoint/commits"))
+        finished = max(map(int, filter(str.isdigit, commits)), default=0)
+
+        def rewrite(table: KeyedTable) -> None:
+            table.compact(finished)
+            # An empty batch keeps the count going, so a lost checkpoint is still noticed.
+            table.upsert(table.read().limit(0), finished)
+
+        if finished:
+            run_together(spark, {table: partial(rewrite, table) for table in self.tables})
+
 
 class MultiStreamJob(StreamJob):
     """A job over several inputs, read as one stream so that its tables have a single writer."""

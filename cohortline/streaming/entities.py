@@ -26,6 +26,7 @@ class Signups(StreamJob):
         self.users = UserDimension(warehouse)
         schema = "join_date date, acquisition_channel string, signups bigint"
         self.counts = KeyedTable(warehouse, "signups", schema, CELL, live_count="signups")
+        self.tables = (self.users, self.counts)
 
     def transform(self, streams: Inputs) -> DataFrame:
         return streams.users.where(is_signup_row())
@@ -49,6 +50,7 @@ class CurrentListings(StreamJob):
         super().__init__(warehouse)
         key = ["listing_id"]
         self.table = KeyedTable(warehouse, "listings_current", LISTINGS.schema, key, cluster_by=key)
+        self.tables = (self.table,)
 
     def transform(self, streams: Inputs) -> DataFrame:
         return streams.listings.where(F.isnotnull("snapshot_date"))
@@ -69,6 +71,7 @@ class ListingLtv(MultiStreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.values = ListingValues(warehouse)
+        self.tables = self.values.tables
 
     def needed(self, streams: Inputs) -> dict[Source, DataFrame]:
         return {source: needed_part(source, streams[source]) for source in self.sources}
@@ -97,3 +100,8 @@ class DailyCohorts(MultiStreamJob):
 
     def result(self) -> DataFrame:
         return self.model.cohorts("daily")
+
+    def compact(self) -> None:
+        """The model keeps its own record of finished batches, and skips one that is repeated."""
+        if self.model.last_batch() > 0:
+            self.model.compact()

@@ -29,6 +29,7 @@ class DailySpend(StreamJob):
         self.state_partitions = state_partitions
         schema = "date date, channel string, total_spend decimal(38,2), total_impressions bigint"
         self.table = KeyedTable(warehouse, "fct_ad_spend_daily", schema, ["date", "channel"])
+        self.tables = (self.table,)
 
     def start(self, streams: Inputs, every: str | None = None) -> StreamingQuery:
         sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
@@ -64,6 +65,7 @@ class BookingWindows(StreamJob):
             "window_start date, state string, reservation_count bigint, booked_amount decimal(38,2)"
         )
         self.table = KeyedTable(warehouse, "booking_windows", schema, ["window_start", "state"])
+        self.tables = (self.table,)
 
     def transform(self, streams: Inputs) -> DataFrame:
         dated = streams.reservations.where(F.isnotnull("reservation_date"))

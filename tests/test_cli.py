@@ -43,7 +43,7 @@ def test_a_stream_catches_up_and_stops(tangled_dir, tmp_path, warehouse):
     tangled_tables.write_rows(tmp_path / "reservations" / "all.parquet", RESERVATIONS, rows)
     command = ["stream", "booking_windows", str(tmp_path), warehouse.root]
     assert main(command) == 1
-    assert main([*command, "--data-dir", tangled_dir]) == 0
+    assert main([*command, "--data-dir", tangled_dir, "--compact"]) == 0
     assert not warehouse.read("booking_windows").isEmpty()
 
 

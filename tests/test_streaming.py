@@ -2,7 +2,10 @@
 
 import random
 from datetime import date
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortline import Inputs, Model, Warehouse
 from cohortline.deliveries import loading
 from cohortline.deliveries.lines import DeliveredLines
+from cohortline.errors import CohortlineError
 from cohortline.operators.snapshots import snapshot_as_of
 from cohortline.sources.schemas import AD_SPEND, LANDING
 from cohortline.streaming.base import StreamJob, read_streams
@@ -62,33 +66,56 @@ def new_job(kind: type, warehouse: Warehouse, inputs: Inputs) -> StreamJob:
     return kind(warehouse, inputs.listings) if kind is BookingWindows else kind(warehouse)
 
 
-@pytest.mark.parametrize("kind", BATCH_ANSWERS)
-def test_rows_count_once_across_batches_and_a_crash(spark, tangled, tmp_path, warehouse, kind):
-    inbox = tmp_path / "inbox"
-    shuffled = {s: random.Random(7).sample(TABLES[s], len(TABLES[s])) for s in kind.sources}
+def deliver(spark, inbox: Path, kind: type, waves: int, wave: int) -> Inputs:
+    """Put one of `waves` random shares of the job's inputs in the inbox."""
+    for source in kind.sources:
+        rows = random.Random(7).sample(TABLES[source], len(TABLES[source]))[wave::waves]
+        tangled_tables.write_rows(inbox / source.name / f"{wave}.parquet", source, rows)
+    return read_streams(spark, str(inbox))
 
-    def arrive(wave: int) -> Inputs:
-        for source, rows in shuffled.items():
-            path = inbox / source.name / f"{wave}.parquet"
-            tangled_tables.write_rows(path, source, rows[wave::3])
-        return read_streams(spark, str(inbox))
 
-    new_job(kind, warehouse, tangled).catch_up(arrive(0))
-
-    # The worst moment to fail: the tables are written, but Spark has not recorded the batch.
-    crashing = new_job(kind, warehouse, tangled)
+def crash_during(job: StreamJob, streams: Inputs) -> None:
+    """Fail at the worst moment: the tables are written, but Spark has not recorded the batch."""
 
     def store_then_crash(rows: DataFrame, batch: int) -> None:
-        kind.store(crashing, rows, batch)
+        type(job).store(job, rows, batch)
         raise OSError("power lost")
 
-    crashing.store = store_then_crash
+    job.store = store_then_crash
     with pytest.raises(StreamingQueryException, match="power lost"):
-        crashing.catch_up(arrive(1))
+        job.catch_up(streams)
+
+
+@pytest.mark.parametrize("kind", BATCH_ANSWERS)
+def test_rows_count_once_across_batches_and_a_crash(spark, tangled, tmp_path, warehouse, kind):
+    arrive = partial(deliver, spark, tmp_path / "inbox", kind, 3)
+    new_job(kind, warehouse, tangled).catch_up(arrive(0))
+    crash_during(new_job(kind, warehouse, tangled), arrive(1))
 
     resumed = new_job(kind, warehouse, tangled)
     resumed.catch_up(arrive(2))
-    assert_same_rows(resumed.result(), BATCH_ANSWERS[kind](Model(tangled)))
+    expected = BATCH_ANSWERS[kind](Model(tangled)).collect()
+    assert_same_rows(resumed.result(), expected)
+
+    resumed.compact()
+    assert_same_rows(resumed.result(), expected)
+    changes = Path(warehouse.root).glob("*/_changes/*/*.parquet")
+    assert not any(pq.read_metadata(path).num_rows for path in changes)
+
+
+def test_a_job_resumes_after_a_crash_and_a_compaction(spark, tangled, tmp_path, warehouse):
+    arrive, job = partial(deliver, spark, tmp_path / "inbox", Signups, 4), Signups(warehouse)
+    job.compact()
+    for wave in range(3):
+        job.catch_up(arrive(wave))
+    streams = arrive(3)
+    crash_during(Signups(warehouse), streams)
+
+    job.compact()
+    with pytest.raises(CohortlineError, match="was its checkpoint lost"):
+        job.store(tangled.users, 0)
+    job.catch_up(streams)
+    assert_same_rows(job.result(), Model(tangled).signups)
 
 
 def test_value_and_spend_that_arrive_before_their_users_count(spark, tangled, tmp_path, warehouse):
