@@ -23,6 +23,8 @@ _SLICE_BYTES, _BLOCK_WINDOWS = 2**23, 2**15
 _TEXT_BYTES_PER_BUCKET = 2**23
 # Buckets reach tasks by hash, which only comes out even if every task gets many.
 _BUCKETS_PER_TASK = 16
+# Every batch sends a parcel to every bucket, so smaller buckets would get nearly empty ones.
+_LEAST_TEXT_BYTES_PER_BUCKET = 2**17
 _TALLY_SLOTS, _FREQUENT = 2**21, 12
 _STRETCH = {"anchor": "long", "holder": "long", "start": "int", "windows": "tinyint"}
 
@@ -36,7 +38,8 @@ def shared_stretches(texts: DataFrame, length: int, total_bytes: int) -> DataFra
     a row each.
     """
     small_enough = math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET)
-    buckets = max(small_enough, _BUCKETS_PER_TASK * shuffle_partitions(texts))
+    worthwhile = total_bytes // _LEAST_TEXT_BYTES_PER_BUCKET + 1
+    buckets = max(small_enough, min(_BUCKETS_PER_TASK * shuffle_partitions(texts), worthwhile))
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _STRETCH.items())
     parcels = texts.select("holder", "text").mapInArrow(
         partial(_parcels, length=length, buckets=buckets),
