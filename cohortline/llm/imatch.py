@@ -19,8 +19,9 @@ from cohortline.llm.corpus import hex_digits, stored, whole_text
 from cohortline.operators.joins import lookup_join
 from cohortline.operators.rows import computed_once
 
-# The default band keeps terms found in at most one document in 4 and at least one in 10,000.
-MIN_IDF, MAX_IDF = math.log(4), math.log(10_000)
+# The default band keeps terms found in at most one document in 2 and at least one in 10,000. Near
+# copies that are a third of the corpus thus keep each term that up to a quarter of the rest holds.
+MIN_IDF, MAX_IDF = math.log(2), math.log(10_000)
 # The shares of the lexicon that random subsets hold, and how many subsets there are of each.
 SHARES = tuple(1 / 12 / 3**step for step in range(6))
 SUBSETS_PER_SHARE = 8
@@ -33,12 +34,24 @@ def build_lexicon(
 ) -> DataFrame:
     """Every `term` whose `idf`, ln(documents / documents holding it), lies within the band.
 
-    Terms are lower-cased runs of letters and digits. Every row counts as a document, also repeated
-    ones and those with a null or empty text. No documents give an empty lexicon.
+    Terms are lower-cased runs of letters and digits. Each distinct text counts once, so that its
+    copies cannot make its terms too common. A term that misses the band that way is counted over
+    all rows instead: merging exact copies makes their terms rarer and all others more common.
+    Null is the empty text. No documents give an empty lexicon.
     """
-    holders = documents.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
-    weighted = holders.select("term", F.log(documents.count() / F.col("count")).alias("idf"))
-    return stored(weighted.where(F.col("idf").between(min_idf, max_idf)))
+    texts = documents.groupBy(whole_text().alias("text")).count()
+    # Every text holds the null term, whose counts are therefore the totals.
+    each_term = F.explode(F.array_append(_distinct_terms(), F.lit(None).cast("string")))
+    by_term = texts.select("count", each_term.alias("term")).groupBy("term")
+    holders = stored(by_term.agg(F.count("*").alias("texts"), F.sum("count").alias("rows")))
+    totals = holders.where(F.isnull("term")).first() or {"texts": 0, "rows": 0}
+
+    def in_band(counted: str) -> Column:
+        idf = F.log(totals[counted] / F.col(counted))
+        return F.when(idf.between(min_idf, max_idf), idf)
+
+    weighted = holders.select("term", F.coalesce(in_band("texts"), in_band("rows")).alias("idf"))
+    return stored(weighted.dropna())
 
 
 def fingerprints(

@@ -24,11 +24,29 @@ def likeness(spark, pairs: list[tuple]) -> list[float]:
 
 
 def test_the_lexicon_holds_exactly_the_terms_of_the_band(spark):
+    def band(texts: list[str]) -> dict[str, float]:
+        holders = Counter(t for text in texts for t in set(re.findall(r"[^\W_]+", text.lower())))
+        weights = ((term, math.log(len(texts) / count)) for term, count in holders.items())
+        return {term: idf for term, idf in weights if 2 <= idf <= 5}
+
     rows = sample_rows("documents", "doc_id", "text")
-    holders = Counter(t for _, text in rows for t in set(re.findall(r"[^\W_]+", text.lower())))
-    weights = ((term, math.log(len(rows) / count)) for term, count in holders.items())
+    texts = [text for _, text in rows]
     found = imatch.build_lexicon(documents(spark, rows), min_idf=2.0, max_idf=5.0)
-    assert_same_rows(found, [(term, idf) for term, idf in weights if 2 <= idf <= 5])
+    assert_same_rows(found, list((band(texts) | band(list(set(texts)))).items()))
+
+
+@pytest.mark.parametrize(("exact", "near"), [(100, 0), (270, 0), (0, 100), (110, 100)])
+def test_a_one_word_edit_of_a_much_copied_text_stays_alike(spark, exact, near):
+    copied, varied = prose(1, 200), prose(2, 200)
+    texts = [copied, f"{copied} novel", varied, f"{varied} novel"]
+    texts += [copied] * exact + [f"{varied} edit{n}" for n in range(near)]
+    texts += [prose(n, 200) for n in range(len(texts), 300)]
+    table = documents(spark, enumerate(texts))
+    found = imatch.fingerprints(table.where("doc_id < 4"), imatch.build_lexicon(table))
+    prints = dict(found.collect())
+    pairs = [(prints[a], prints[b]) for a, b in [(0, 1), (2, 3), (0, 2)]]
+    *edits, unrelated = likeness(spark, pairs)
+    assert min(edits) > 0.8 and unrelated < 0.1
 
 
 def test_only_the_set_of_lexicon_terms_decides(spark):
