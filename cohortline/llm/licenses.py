@@ -1,11 +1,14 @@
 """The licence of every file in a tree, in DataFrame functions alone.
 
-Notices are taken from anywhere in a file: each line, comment block and paragraph that speaks of
-licensing, and the whole of a licence file. Every distinct notice becomes a sparse TF-IDF vector and
-is compared with the templates by cosine, through a join on terms. A file without a recognised
-notice inherits from the licence file of the nearest directory above it.
+Notices are taken from anywhere in a file: each sentence, line, comment block, paragraph and
+template-sized run of paragraphs that speaks of licensing, and the whole of a licence file. Every
+distinct notice becomes a sparse TF-IDF vector and is compared with the templates by cosine, through
+a join on terms. A file without a recognised notice inherits from the licence file of the nearest
+directory above it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +21,19 @@ from cohortline.operators.picks import first_per_key
 UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
 _LICENSING_WORDS = ("licen", "copyright", "rights reserved", "released under", "distributed under")
+# Lines that are blank or hold nothing but comment marks.
+_GAP = r"\n[\s#/*;%-]*\n"
+# A stop before a number, as in "v. 2.0", ends no sentence.
+_STOP = r"(?<=[.!?])\s++(?!\d)"
 # A line ends at any line break, a comment block at one that no comment follows, a paragraph at a
-# blank line.
-_NOTICE_ENDS = (r"\n", r"\n(?![ \t]*(#|//|/?\*|--|;|%))", r"\n[ \t\r]*\n")
+# blank line. A sentence is read both within its line and wrapped over several.
+_NOTICE_ENDS = (
+    r"\n",
+    r"\n(?![ \t]*(#|//|/?\*|--|;|%))",
+    r"\n[ \t\r]*\n",
+    rf"{_STOP}|\n",
+    rf"{_STOP}|{_GAP}",
+)
 # Words and version numbers. Years are left out, since they vary between copies of a notice.
 _TERM = r"\p{L}+|(?<![\d.])\d{1,2}(?:\.\d+)?(?!\d)"
 
@@ -41,11 +54,12 @@ def scan_licenses(
     Repeated rows stay, and count each time in the document frequencies.
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
+    lengths = templates.agg(F.collect_set(F.size(_terms()))).first()[0]
     found = stored(
         files.select(
             F.struct(document_key(), "path").alias("file"),
             F.col("path").rlike(_LICENSE_FILE).alias("governs"),
-            _notices().alias("notices"),
+            _notices(lengths).alias("notices"),
         )
     )
     notices = found.select("file", F.explode("notices").alias("text"))
@@ -66,17 +80,67 @@ def scan_licenses(
     return _with_inheritance(stored(own))
 
 
-def _notices() -> Column:
-    def speaks_of_licensing(text: Column) -> Column:
-        return text.rlike(f"(?i){'|'.join(_LICENSING_WORDS)}")
-
+def _notices(template_lengths: list[int]) -> Column:
     text = whole_text()
     passages = F.concat(*(F.split(text, end) for end in _NOTICE_ENDS))
-    inner = F.when(speaks_of_licensing(text), F.filter(passages, speaks_of_licensing))
+    runs = _paragraph_runs(text, template_lengths)
+    notices = F.concat(F.filter(passages, _speaks_of_licensing), runs)
+    inner = F.when(_speaks_of_licensing(text), notices)
     whole = F.when(F.col("path").rlike(_LICENSE_FILE), F.array(text))
     return F.array_distinct(F.flatten(F.array_compact(F.array(inner, whole))))
 
 
+def _speaks_of_licensing(text: Column) -> Column:
+    return text.rlike(f"(?i){'|'.join(_LICENSING_WORDS)}")
+
+
+def _paragraph_runs(text: Column, lengths: list[int]) -> Column:
+    """The runs that speak of licensing and come nearest to one of `lengths` terms from their start.
+
+    Every paragraph is a start, so a template's copy is among them in any number of paragraphs.
+    """
+    longest = max(lengths, default=0)
+
+    def described(paragraph: Column) -> Column:
+        size = F.regexp_count(F.lower(paragraph), F.lit(_TERM)).alias("size")
+        speaks = _speaks_of_licensing(paragraph).alias("speaks")
+        return F.struct(paragraph.alias("text"), size, speaks)
+
+    def advance(state: Column, size: Column) -> Column:
+        middles = F.array_append(state["middles"], state["total"] + size / 2)
+        moved = F.struct((state["total"] + size).alias("total"), middles.alias("middles"))
+        return F.when(state["total"] < longest, moved).otherwise(state)
+
+    def paragraph_counts(state: Column) -> Column:
+        def within(length: Column) -> Column:
+            return F.size(F.filter(state["middles"], lambda middle: middle <= length))
+
+        return F.array_distinct(F.transform(F.lit(lengths).cast("array<int>"), within))
+
+    def leading_runs(ahead: Column) -> Column:
+        no_middles = F.array().cast("array<double>")
+        initial = F.struct(F.lit(0).alias("total"), no_middles.alias("middles"))
+        counts = F.aggregate(ahead["size"], initial, advance, paragraph_counts)
+        first = F.array_position(ahead["speaks"], True)
+        reaching = F.filter(counts, lambda n: n >= first)
+        runs = F.transform(reaching, lambda n: F.array_join(F.slice(ahead["text"], 1, n), "\n\n"))
+        return F.when(first > 0, runs).otherwise(F.array())
+
+    def all_runs(paragraphs: Column) -> Column:
+        def starting(_: Column, at: Column) -> Column:
+            return _once(F.slice(paragraphs, at + 1, longest), leading_runs)
+
+        return F.flatten(F.transform(paragraphs, starting))
+
+    paragraphs = F.transform(F.split(text, _GAP), described)
+    return _once(F.filter(paragraphs, lambda paragraph: paragraph["size"] > 0), all_runs)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """The array `use(value)`, with `value` evaluated once however often `use` refers to it."""
+    return F.flatten(F.transform(F.array(value), use))
+
+
 def _terms() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_TERM), 0)
 

@@ -45,6 +45,27 @@ def test_headers_and_licence_files_are_told_apart(spark):
     assert {path: finding[0] for path, finding in found.items()} == expected
 
 
+def test_headers_of_several_paragraphs_or_part_of_a_line_are_recognised(spark):
+    templates = sorted(standard_templates(spark).collect(), key=lambda row: len(row.text))
+    longest = {name: " ".join(text.split()) for name, text in templates}
+    owner = "Copyright (c) 2021 Example Corp."
+    headers = [
+        (f"{owner} {MIT} Ask Quentin Zebra before shipping.", "MIT"),
+        (f"# {owner} Released under\n# the MIT License. Patches go to our mailing list.", "MIT"),
+        ("The baker renewed a fishing license.\n\nIt hangs under a bridge.", None),
+    ]
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0"):
+        paragraphs = re.sub(r"(?<=[a-z][.:]) ", "\n\n", longest[name])
+        double_spaced = "\r\n\r\n".join(textwrap.wrap(longest[name], 60))
+        headers += [(f"{owner}\n\n{paragraphs}", name), (double_spaced, name)]
+    files = {
+        f"src/{n}.txt": f"{prose(n, 300)}\n\n{header}\n\n{prose(n + 100, 300)}"
+        for n, (header, _) in enumerate(headers)
+    }
+    found = findings(spark, files)
+    assert [found[path][0] for path in files] == [name for _, name in headers]
+
+
 def test_files_inherit_from_the_nearest_licence_file_above(spark):
     files = {
         "a/LICENSE": MIT,
