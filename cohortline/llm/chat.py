@@ -25,13 +25,15 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     `name`, `content`, `trained`), their ChatML `text` and its mask `loss_spans`: the code points,
     from `start` up to `end`, of each assistant message's content and end marker.
 
-    A conversation of more than `max_turns` goes on in further parts, numbered from 0, each rendered
-    for those who speak in it. No turn is lost, and no task ever holds a long conversation whole.
-
-    `system` is no participant: its turns keep that role in every sample, and a part with no other
-    turns gives no sample. Turns with the same number are ordered by speaker and text; those without
-    one come last. A repeated row counts once. A null speaker is `unknown`, a null text is empty and
-    null ids form one conversation. Markers inside a text are defused, so it cannot forge a turn.
+    A conversation of more than `max_turns` goes on in further parts, numbered from 0, so that no
+    task holds it whole. Each part repeats the system turns that open the conversation, on top of
+    its `max_turns`, and is rendered for all participants; one who is silent in it has no loss span.
+
+    `system` is no participant: its turns keep that role in every sample, and a conversation with no
+    other turns gives no sample. Turns with the same number are ordered by speaker and text; those
+    without one come last. A repeated row counts once. A null speaker is `unknown`, a null text is
+    empty and null ids form one conversation. Markers inside a text are defused, so it cannot forge
+    a turn.
     """
     if max_turns < 1:
         raise ValueError("max_turns must be positive")
@@ -42,31 +44,52 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
         F.coalesce(F.col(speaker), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         whole_text().alias("text"),
     )
-    parts = _in_parts(rows, max_turns).groupBy("conversation.conv_id", "part")
-    dialogues = parts.agg(F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("turns"))
+    sizes = rows.groupBy("conversation").count()
+    long = stored(sizes.where(F.col("count") > max_turns).select("conversation"))
+    short = lookup_join(rows, long, ["conversation"], "left_anti").withColumn("part", F.lit(0))
     participants = F.array_except("turns.speaker", F.array(F.lit(SYSTEM)))
-    views = dialogues.withColumn("assistant", F.explode(participants))
+    whole = _gathered(short).withColumn("participants", participants)
+    divided = _in_parts(lookup_join(rows, long, ["conversation"], "left_semi"), max_turns)
+    views = whole.unionByName(divided).select(
+        "conversation.conv_id", "part", "turns", F.explode("participants").alias("assistant")
+    )
     messages = F.transform("turns", _message).alias("messages")
     samples = computed_once(views, messages, keep=["conv_id", "part", "assistant"])
     text = F.array_join(F.transform("messages", _rendered), "")
     return samples.withColumns({"text": text, "loss_spans": _loss_spans(F.col("messages"))})
 
 
-def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's `part`. Only conversations that need several have their turns counted off."""
-    sizes = rows.groupBy("conversation").count()
-    long = stored(sizes.where(F.col("count") > max_turns).select("conversation"))
-    whole = lookup_join(rows, long, ["conversation"], "left_anti").withColumn("part", F.lit(0))
+def _gathered(rows: DataFrame) -> DataFrame:
+    turns = F.sort_array(F.collect_set(F.struct(*_ORDER)))
+    return rows.groupBy("conversation", "part").agg(turns.alias("turns"))
+
 
-    divided = lookup_join(rows, long, ["conversation"], "left_semi").distinct()
-    ranged = divided.repartitionByRange("conversation", *_ORDER)
+def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
+    """The `turns` of each `part`, led by the opening prompt, and the `participants` of them all."""
+    ranged = rows.distinct().repartitionByRange("conversation", *_ORDER)
     blocks = stored(ranged.withColumn("block", F.spark_partition_id()))
     before = F.sum("count").over(up_to_here("block", "conversation")) - F.col("count")
     offsets = blocks.groupBy("conversation", "block").count().withColumn("before", before)
     in_block = F.row_number().over(Window.partitionBy("conversation", "block").orderBy(*_ORDER))
     part = F.floor((F.col("before") + in_block - 1) / max_turns)
     numbered = blocks.join(offsets, ["conversation", "block"]).withColumn("part", part)
-    return whole.unionByName(numbered.select(whole.columns))
+    parts = lookup_join(_gathered(numbered), _shared_by_parts(blocks), ["conversation"])
+    earlier = F.filter("prompt", lambda turn: turn < F.col("turns")[0])
+    turns = F.coalesce(F.concat(earlier, "turns"), "turns").alias("turns")
+    return parts.select("conversation", "part", turns, "participants")
+
+
+def _shared_by_parts(rows: DataFrame) -> DataFrame:
+    """A conversation's `participants` and `prompt`: any system turns before they first speak."""
+    turn, system = F.struct(*_ORDER), F.col("speaker") == SYSTEM
+    spoken = rows.where(~system).groupBy("conversation")
+    casts = stored(
+        spoken.agg(F.collect_set("speaker").alias("participants"), F.min(turn).alias("first"))
+    )
+    placed = lookup_join(rows.where(system), casts.drop("participants"), ["conversation"])
+    opening = placed.where(turn < F.col("first")).groupBy("conversation")
+    prompts = opening.agg(F.sort_array(F.collect_list(turn)).alias("prompt"))
+    return casts.drop("first").join(prompts, "conversation", "left")
 
 
 def _message(turn: Column) -> Column:
