@@ -14,10 +14,12 @@ A stock phrase, such as the opening of a question, would make all items that use
 every document that uses it. Items are therefore hashed without the shingles that many of them
 share, and t is lowered by just as much as a document could owe to those. No match is lost by that.
 
-The corpus is never shuffled. The benchmark is indexed and broadcast in blocks of bounded size.
+The corpus is never shuffled. The benchmark is cut into blocks of bounded size, which Spark tasks
+index side by side. The finished indexes are fetched and broadcast one at a time.
 """
 
 import math
+import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -28,12 +30,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import offsets_of, text_batches
-from cohortline.llm.corpus import broadcast, document_key, keyed, stored, whole_text
-from cohortline.operators.rows import stack
+from cohortline.llm.corpus import document_key, keyed, stored, whole_text
+from cohortline.operators.rows import small_table, stack
+from cohortline.operators.series import up_to_here
 
 _WORD = re.compile(r"\w+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -43,6 +47,7 @@ _SCREEN_BITS = 24
 _STOCK_HOLDERS = 8
 # What an item costs in an index beyond its text, counted in characters.
 _ITEM_OVERHEAD = 256
+_INDEX_PIECES = "block long, start long, piece binary"
 _MATCHES = (
     "key struct<doc_id:long,text_hash:long>, item_id long, shared_shingles long, item_shingles long"
 )
@@ -95,33 +100,49 @@ def drop_contaminated(
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
+    spark = documents.sparkSession
     texts = documents.select(document_key(), whole_text().alias("text"))
+    indexes = stored(_indexes(_item_blocks(benchmark, search.block_chars), search))
 
-    def search_for(items: list[tuple]) -> DataFrame:
-        index = broadcast(documents.sparkSession, _ItemIndex(items, search))
+    def search_for(block: int) -> DataFrame:
+        pieces = sorted(indexes.where(F.col("block") == block).collect())
+        pickled = spark.sparkContext.broadcast(b"".join(row.piece for row in pieces))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(index.value.matches, text_batches(batches, _SLICE_BYTES))
+            return map(pickle.loads(pickled.value).matches, text_batches(batches, _SLICE_BYTES))
 
         found = stored(texts.mapInArrow(scan, _MATCHES))
-        index.destroy()
+        pickled.destroy()
         return found
 
-    return stack(map(search_for, _item_blocks(benchmark, search.block_chars)))
-
-
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
-    """The distinct items, fetched one block at a time; one empty block if there are none."""
-    block, size = [], 0
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    for item_id, text in stored(items).toLocalIterator():
-        cost = len(text) + _ITEM_OVERHEAD
-        if block and size + cost > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += cost
-    yield block
+    blocks = [row.block for row in indexes.where("start = 0").select("block").collect()]
+    return stack(map(search_for, blocks)) if blocks else small_table(spark, [], _MATCHES)
+
+
+def _item_blocks(benchmark: DataFrame, block_chars: int) -> DataFrame:
+    """The distinct items, each with a `block` that exceeds `block_chars` by one item at most."""
+    distinct = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    items = stored(distinct.withColumn("shard", F.spark_partition_id()))
+    cost = F.length("text").cast("long") + _ITEM_OVERHEAD
+    shards = items.groupBy("shard").agg(F.sum(cost).alias("cost"))
+    before = F.sum("cost").over(up_to_here("shard")) - F.col("cost")
+    placed = items.join(F.broadcast(shards.select("shard", before.alias("before"))), "shard")
+    end = F.col("before") + F.sum(cost).over(up_to_here(F.struct("item_id", "text"), "shard"))
+    return placed.select(F.floor((end - cost) / block_chars).alias("block"), "item_id", "text")
+
+
+def _indexes(items: DataFrame, search: Search) -> DataFrame:
+    """The pickled index of each `block`, cut into rows of a small `piece` and its `start`."""
+
+    def build(block: pa.Table) -> pa.Table:
+        members = zip(block["item_id"].to_pylist(), block["text"].to_pylist(), strict=True)
+        pickled = cloudpickle.dumps(_ItemIndex(list(members), search))
+        starts = list(range(0, len(pickled), _SLICE_BYTES))
+        pieces = [pickled[start : start + _SLICE_BYTES] for start in starts]
+        numbers = pa.repeat(block["block"][0], len(pieces))
+        return pa.table({"block": numbers, "start": starts, "piece": pieces})
+
+    return items.groupBy("block").applyInArrow(build, _INDEX_PIECES)
 
 
 class _Probe(NamedTuple):

@@ -1,12 +1,13 @@
 """The containment search, against intersecting every item with every document."""
 
 import math
+import os
 import random
 import re
 
 import pytest
 
-from cohortline.llm import queries
+from cohortline.llm import decontamination, queries
 from cohortline.llm.decontamination import Search, _ItemIndex, drop_contaminated, find_contamination
 from cohortline.operators.rows import small_table
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose, sample_rows, with_clashes
@@ -87,6 +88,21 @@ def test_a_stock_phrase_alone_makes_no_item_a_candidate():
     assert _ItemIndex(items, Search()).candidates([text.split() for text in texts]) == {1: {7}}
 
 
+def test_items_are_hashed_in_tasks_and_never_in_the_calling_process(spark, monkeypatch):
+    caller, word_hashes = os.getpid(), decontamination._word_hashes
+
+    def only_in_tasks(words):
+        if os.getpid() == caller:
+            raise AssertionError("words were hashed outside a task")
+        return word_hashes(words)
+
+    monkeypatch.setattr(decontamination, "_word_hashes", only_in_tasks)
+    items = [(n, prose(n, 20)) for n in range(10)]
+    search = Search(block_chars=2_000)
+    found = find_contamination(documents(spark, items), benchmark(spark, items), search)
+    assert_same_rows(found, by_brute_force(items, items))
+
+
 def test_odd_documents_and_odd_items_match_brute_force(spark):
     rows = odd_rows()
     items = [(n, text[:200] if text else text) for n, text in rows]
