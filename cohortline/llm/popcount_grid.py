@@ -90,7 +90,8 @@ def _tiles(probes: DataFrame, tile_side: int) -> DataFrame:
     as_prober = F.transform(every("rows"), lambda row: seat(row, own("columns"), True))
     as_resident = F.transform(every("columns"), lambda column: seat(own("rows"), column, False))
     seats = F.when(F.col("resident"), F.concat(as_prober, as_resident)).otherwise(as_prober)
-    placed = lookup_join(probes, meetings, ["grid", "cell"])
+    # The planner sizes the probes like the far fewer fingerprints, and would broadcast them.
+    placed = lookup_join(probes.hint("merge"), meetings, ["grid", "cell"])
     seated = placed.select("grid", "cell", "fingerprint", F.inline(seats))
     tiles = seated.groupBy("cell", "grid", "row", "column").agg(
         F.collect_list(F.when(~F.col("probing"), F.col("fingerprint"))).alias("residents"),

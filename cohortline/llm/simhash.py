@@ -65,7 +65,8 @@ def drop_near_duplicates(
     def rows_of(chosen: DataFrame) -> DataFrame:
         return keyed(documents).join(chosen, "key", "left_semi")
 
-    single = rows_of(leaders.where(F.col("count") == 1))
+    # Nearly every document leads a group, so these keys must not pass through the driver.
+    single = rows_of(leaders.where(F.col("count") == 1).hint("merge"))
     repeated = rows_of(stored(leaders.where(F.col("count") > 1))).dropDuplicates(["key"])
     return single.unionByName(repeated).select("document.*")
 

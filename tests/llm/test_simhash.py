@@ -8,11 +8,12 @@ import pytest
 import xxhash
 
 from cohortline.llm import queries
+from cohortline.llm.corpus import stored
 from cohortline.llm.popcount_grid import spanning_links
 from cohortline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from cohortline.operators.rows import small_table
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose, sample_rows
-from tests.support import assert_same_rows, data_dir
+from tests.support import assert_same_rows, data_dir, plan_of
 
 
 def signed(value: int) -> int:
@@ -103,3 +104,8 @@ def test_the_sample_documents_match_brute_force(spark):
     results = by_brute_force(sample_rows("documents", "doc_id", "text"))
     expected = [(doc_id, f"{value % 2**64:016x}", group) for doc_id, value, group in results]
     assert_same_rows(queries.near_duplicates(spark, data_dir("sf0.01")), expected)
+
+
+def test_the_probes_of_stored_fingerprints_are_not_broadcast(spark):
+    values = stored(spark.range(2_000).selectExpr("xxhash64(id) AS fingerprint"))
+    assert "BroadcastExchange" not in plan_of(spanning_links(values, 3))
