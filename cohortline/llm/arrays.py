@@ -62,6 +62,24 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binaries(offsets: np.ndarray, data: bytes) -> pa.LargeBinaryArray:
+    """`data` cut into byte strings at `offsets`, uncopied."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def parcelled(name: str, addresses: np.ndarray, columns: dict) -> pa.RecordBatch:
+    """A row per distinct address, ascending, with its values of `columns` as lists in their order.
+
+    Addresses are not negative. A shuffle moves such parcels at a fraction of the cost of rows.
+    """
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    borders = np.append(np.flatnonzero(np.diff(addresses[order], prepend=-1)), len(order))
+    lists = {column: as_lists(borders, values.take(order)) for column, values in columns.items()}
+    return pa.record_batch({name: addresses[order[borders[:-1]]], **lists})
+
+
 def concatenate_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """One list for each run of `lists` between two `offsets`."""
     return as_lists(lists.offsets.to_numpy()[offsets], lists.values)

@@ -14,9 +14,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from cohortline.llm.arrays import as_lists, enumerate_runs, offsets_and_bytes, text_batches
+from cohortline.llm.arrays import (
+    enumerate_runs,
+    offsets_and_bytes,
+    parcelled,
+    text_batches,
+    text_slices,
+)
+from cohortline.operators.rows import shuffle_partitions
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES, _BLOCK_WINDOWS = 2**23, 2**15
@@ -26,32 +33,63 @@ _BUCKETS_PER_TASK = 16
 # Every batch sends a parcel to every bucket, so smaller buckets would get nearly empty ones.
 _LEAST_TEXT_BYTES_PER_BUCKET = 2**17
 _TALLY_SLOTS, _FREQUENT = 2**21, 12
-_STRETCH = {"anchor": "long", "holder": "long", "start": "int", "windows": "tinyint"}
+_TEXT_BYTES_PER_SHELF, _LEAST_TEXT_BYTES_PER_SHELF = 2**24, 2**21
+_PRIME, _SCATTER = 2**31 - 1, 950_706_376
+_STRETCHES = "holder array<long>, start array<int>, windows array<tinyint>, frequent array<boolean>"
 
 
-def shared_stretches(texts: DataFrame, length: int, total_bytes: int) -> DataFrame:
+def shared_stretches(texts: DataFrame, length: int, total_bytes: int, shelves: int) -> DataFrame:
     """The stretches of `texts` whose `anchor` may occur in another document as well.
 
     `texts` has a unique number `holder` and `text` of `length` bytes or more, about `total_bytes`
     in all. A stretch is a number of `windows` from byte `start` on, always fewer than `length`.
     Stretches travel in parcels of arrays, one per bucket of anchors, at a fraction of the cost of
-    a row each.
+    a row each. The result has a parcel for each `bucket` and `shelf` of texts. All stretches of an
+    anchor are in one bucket, or else all are marked as `frequent`.
     """
     small_enough = math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET)
     worthwhile = total_bytes // _LEAST_TEXT_BYTES_PER_BUCKET + 1
     buckets = max(small_enough, min(_BUCKETS_PER_TASK * shuffle_partitions(texts), worthwhile))
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _STRETCH.items())
     parcels = texts.select("holder", "text").mapInArrow(
         partial(_parcels, length=length, buckets=buckets),
-        f"bucket long, {arrays}, frequent array<boolean>",
+        f"bucket long, anchor array<long>, {_STRETCHES}",
     )
-    schema = ", ".join(f"{name} {kind}" for name, kind in _STRETCH.items())
-    return parcels.groupBy("bucket").applyInArrow(_shared, schema)
+    schema = f"shelf long, {_STRETCHES}, bucket long"
+    return parcels.groupBy("bucket").applyInArrow(lambda own: _shared(own, shelves), schema)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session asks of a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shelf_count(texts: DataFrame, total_bytes: int) -> int:
+    """Into how many shelves to deal `texts`, so that a task can hold one at a time."""
+    worthwhile = total_bytes // _LEAST_TEXT_BYTES_PER_SHELF + 1
+    small_enough = math.ceil(total_bytes / _TEXT_BYTES_PER_SHELF)
+    return max(small_enough, min(shuffle_partitions(texts), worthwhile))
+
+
+def shelf_of(holders: Column | np.ndarray, shelves: int) -> Column | np.ndarray:
+    """Each holder's shelf, by a hash on which Spark and numpy agree and neither overflows."""
+    return (holders % _PRIME + _PRIME) * _SCATTER % _PRIME % shelves
+
+
+def anchors_of(phrases: pa.Array, length: int) -> np.ndarray:
+    """The anchor of each phrase's first window."""
+    anchors = np.empty(len(phrases), np.uint64)
+    for rows in text_slices(phrases, _BLOCK_WINDOWS):
+        offsets, data = offsets_and_bytes(pa.concat_arrays([phrases[rows]]))
+        anchors[rows] = _anchors(data, length, _choices(length))[offsets[:-1]]
+    return anchors.view(np.int64)
+
+
+def window_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` bytes of `data` from each of `starts`."""
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = np.zeros(len(starts), np.uint64)
+    for begin in range(0, len(starts), _BLOCK_WINDOWS):
+        own, places = (values[begin : begin + _BLOCK_WINDOWS] for values in (hashes, starts))
+        for shift in (*range(0, length - 8, 8), length - 8):
+            own ^= words[shift:][places]
+            own *= _MULTIPLIER
+            own ^= own >> 32
+    return hashes
 
 
 def _parcels(
@@ -60,10 +98,7 @@ def _parcels(
     for batch in text_batches(batches, _SLICE_BYTES):
         stretches = _stretches(batch, length)
         bucket, stretches["frequent"] = _deal(stretches["anchor"], buckets)
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        borders = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-        arrays = {name: as_lists(borders, values[order]) for name, values in stretches.items()}
-        yield pa.record_batch({"bucket": bucket[order[borders[:-1]]], **arrays})
+        yield parcelled("bucket", bucket, stretches)
 
 
 def _deal(anchors: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,23 +117,29 @@ def _deal(anchors: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return middle % buckets, frequent
 
 
-def _shared(parcels: pa.Table) -> pa.Table:
-    stretches = pa.table({name: pc.list_flatten(parcels[name]) for name in _STRETCH})
-    frequent = pc.list_flatten(parcels["frequent"]).to_numpy()
-    anchors, holders = stretches["anchor"].to_numpy(), stretches["holder"].to_numpy()
-    distinct, group = np.unique(anchors, return_inverse=True)
+def _shared(parcels: pa.Table, shelves: int) -> pa.Table:
+    names = ("anchor", "holder", "start", "windows", "frequent")
+    stretches = {name: pc.list_flatten(parcels[name]).to_numpy() for name in names}
+    holders = stretches["holder"]
+    distinct, group = np.unique(stretches.pop("anchor"), return_inverse=True)
     some_holder = np.empty(len(distinct), np.int64)
     some_holder[group] = holders
     shared = np.zeros(len(distinct), bool)
-    shared[group[frequent | (holders != some_holder[group])]] = True
-    return stretches.filter(shared[group]).combine_chunks()
+    shared[group[stretches["frequent"]]] = True
+    stretches["frequent"] = shared[group]
+    shared[group[holders != some_holder[group]]] = True
+    kept = np.flatnonzero(shared[group])
+    columns = {name: values[kept] for name, values in stretches.items()}
+    found = parcelled("shelf", shelf_of(holders[kept], shelves), columns)
+    bucket = pa.repeat(parcels["bucket"][0], len(found))
+    return pa.Table.from_batches([found.append_column("bucket", bucket)])
 
 
 def _stretches(batch: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
     """Stretches that cover every window of the batch's texts exactly once."""
     offsets, data = offsets_and_bytes(batch["text"])
     past_last_window = offsets[1:] - length + 1
-    choices = min(length * 2 // 5, 127)
+    choices = _choices(length)
     cuts = np.zeros(len(data), bool)
     cuts[offsets[:-1]] = cuts[past_last_window] = cuts[::_BLOCK_WINDOWS] = True
     anchors = []
@@ -123,6 +164,10 @@ def _stretches(batch: pa.RecordBatch, length: int) -> dict[str, np.ndarray]:
     }
 
 
+def _choices(length: int) -> int:
+    return min(length * 2 // 5, 127)
+
+
 def _anchors(data: np.ndarray, length: int, choices: int) -> np.ndarray:
     """For every window of `data`, the least hash of its `choices` substrings of equal size."""
     size = length - choices + 1

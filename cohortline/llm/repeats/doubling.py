@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.llm.repeats.anchors import shuffle_partitions
+from cohortline.operators.rows import shuffle_partitions
 
 # Prefixes up to this long serve as their own ranks in the first sort.
 _SEED_BYTES = 16

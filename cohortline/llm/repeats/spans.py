@@ -6,12 +6,13 @@ are sorted instead, and the outcome is mapped back:
 
 1. Copies of a whole text are represented by the first.
 2. Suffixes whose anchor proves them unique are set aside. The rest form short, overlapping phrases.
-3. Equal phrases become one dictionary entry that remembers the first document to hold it.
+3. Equal phrases become one dictionary entry that remembers the first document to hold it. Entries
+   are trimmed of the suffixes that a hash of their whole window proves unique.
 4. The dictionary's suffixes are sorted by prefix doubling until they are unique or reach the
    threshold. Those of an entry that is alone with its anchor are unique from the start.
 5. A window is a repeat wherever it stands in a later document than the first one of its tie.
 
-Steps 1 and 3 are plain aggregations, so no group of copies ever gathers in a task.
+Copies of a text or of a frequent phrase are aggregated in parts, so they never gather in a task.
 """
 
 from contextlib import ExitStack
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import as_lists, enumerate_runs
 from cohortline.llm.corpus import document_key, stored, stored_for_now
-from cohortline.llm.repeats.anchors import shared_stretches, shuffle_partitions
+from cohortline.llm.repeats.anchors import shared_stretches, shelf_count
 from cohortline.llm.repeats.doubling import SUFFIX, tied_windows
+from cohortline.llm.repeats.phrases import thinned_phrases
 from cohortline.operators.joins import lookup_join
+from cohortline.operators.rows import shuffle_partitions
 
 SPANS = "array<struct<start:int,end:int>>"
 SHORTEST_THRESHOLD = 12
@@ -49,18 +52,26 @@ def repeated_spans(
     texts = eligible.select(document_key(), "text").select("key.*", "text")
     digests = stored(texts.select("doc_id", "text_hash", size.alias("size"), digest))
     copies = stored(_later_copies(digests))
-    texts = _with_holders(texts, digests)
+    shared_ids = stored(digests.groupBy("doc_id").count().where(F.col("count") > 1))
+    keys = _with_holders(digests.select("doc_id", "text_hash"), shared_ids)
+    texts = _with_holders(texts, shared_ids)
     originals = texts.join(copies, ["doc_id", "text_hash"], "left_anti")
     total_bytes = digests.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    shelves = shelf_count(texts, total_bytes)
 
     with ExitStack() as tables:
-        with stored_for_now(shared_stretches(originals, min_bytes, total_bytes)) as stretches:
-            phrases = _phrases(texts, stretches, min_bytes)
-            occurrences = tables.enter_context(stored_for_now(phrases))
+        with stored_for_now(shared_stretches(originals, min_bytes, total_bytes, shelves)) as shared:
+            thinned = thinned_phrases(texts, shared, min_bytes, shelves)
+            phrases = tables.enter_context(stored_for_now(thinned))
+        settled = phrases.where(F.isnull("anchor")).select("holder", "start", "end")
+        occurrences = phrases.where(F.isnotnull("anchor")).drop("end")
         dictionary = tables.enter_context(stored_for_now(_dictionary(occurrences)))
         borrowed = _borrowed_parts(dictionary, min_bytes, max_rivals)
-        pieces = tables.enter_context(stored_for_now(_placed(occurrences, dictionary, borrowed)))
-        return stored(_per_document(pieces.unionByName(copies)))
+        pieces = settled.unionByName(_placed(occurrences, dictionary, borrowed))
+        partly = _per_holder(pieces).join(keys.hint("merge"), "holder")
+        key = F.struct("doc_id", "text_hash").alias("key")
+        wholly = copies.select(key, F.array(F.struct("start", "end")).alias("spans"))
+        return stored(partly.select(key, "spans").unionByName(wholly))
 
 
 def _later_copies(digests: DataFrame) -> DataFrame:
@@ -71,13 +82,12 @@ def _later_copies(digests: DataFrame) -> DataFrame:
     return whole.distinct()
 
 
-def _with_holders(texts: DataFrame, digests: DataFrame) -> DataFrame:
+def _with_holders(texts: DataFrame, shared: DataFrame) -> DataFrame:
     """The distinct `texts`, each with a number `holder` of its own: its id, unless that is shared.
 
     Joined by a shared id, each of its rows would meet the stretches of all.
     """
     numbered = texts.withColumn("holder", F.col("doc_id"))
-    shared = stored(digests.groupBy("doc_id").count().where(F.col("count") > 1))
     if shared.isEmpty():
         return numbered
     namesakes = texts.join(shared, "doc_id", "left_semi").distinct()
@@ -85,15 +95,6 @@ def _with_holders(texts: DataFrame, digests: DataFrame) -> DataFrame:
     return numbered.join(shared, "doc_id", "left_anti").unionByName(renumbered)
 
 
-def _phrases(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
-    """The bytes of each stretch."""
-    contents = texts.withColumn("bytes", F.col("text").cast("binary")).drop("text")
-    # As the streamed side of a merge join a text is unpacked once, not once for every stretch.
-    joined = contents.hint("merge").join(stretches, "holder")
-    phrase = F.substring("bytes", F.col("start") + 1, F.col("windows") + (length - 1))
-    return joined.select("doc_id", "text_hash", "start", "anchor", phrase.alias("phrase"))
-
-
 def _dictionary(occurrences: DataFrame) -> DataFrame:
     entries = occurrences.groupBy("anchor", "phrase").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
@@ -142,13 +143,12 @@ def _placed(occurrences: DataFrame, dictionary: DataFrame, borrowed: DataFrame)
     high = F.when(later, F.col("size")).otherwise(F.col("high"))
     found = occurrences.select("*", name).join(repeated, "name").where(low.isNotNull())
     start, end = F.col("start") + low, F.col("start") + high
-    return found.select("doc_id", "text_hash", start.alias("start"), end.alias("end"))
+    return found.select("holder", start.alias("start"), end.alias("end"))
 
 
-def _per_document(pieces: DataFrame) -> DataFrame:
+def _per_holder(pieces: DataFrame) -> DataFrame:
     spans = F.arrow_udf(_merged, SPANS)(F.collect_list(F.struct("start", "end")))
-    merged = pieces.repartition("doc_id").groupBy("doc_id", "text_hash").agg(spans.alias("spans"))
-    return merged.select(F.struct("doc_id", "text_hash").alias("key"), "spans")
+    return pieces.repartition("holder").groupBy("holder").agg(spans.alias("spans"))
 
 
 def _merged(pieces: pa.Array) -> pa.Array:

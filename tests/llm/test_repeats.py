@@ -13,6 +13,7 @@ from cohortline.llm.repeats.spans import repeated_spans
 from cohortline.operators.rows import small_table
 from tests.llm.corpora import CLASHING, documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, data_dir, plan_of
+from tests.task_metrics import measured_tasks
 
 
 def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -138,3 +139,11 @@ def test_the_sample_documents_match_brute_force(spark):
         for doc_id, size, spans, kept in results
     ]
     assert_same_rows(queries.repeated_passages(spark, data_dir("sf0.01")), expected)
+
+
+def test_the_inside_of_a_copied_passage_is_settled_before_it_becomes_rows(spark):
+    passage = prose(1, 20_000)
+    rows = [(1, passage), (2, f"<{passage}"), (3, f"{passage}>")]
+    with measured_tasks(spark) as tasks:
+        assert_same_rows(remove_repeats(documents(spark, rows)), by_brute_force(rows, 50))
+    assert sum(task.rows_received for task in tasks) < len(passage) / 3
