@@ -72,18 +72,23 @@ def drop_near_duplicates(
 
 
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and as `leader` the first key of its group."""
+    """Each row's `key` and `fingerprint`, and as `leader` the first key of its group.
+
+    Tables with a row per document are merged, never broadcast: their files are small enough to
+    tempt the planner, but as hash tables they take many times that on the driver.
+    """
     rows = stored(documents.select(document_key(), fingerprint(shingle_words).alias("fingerprint")))
     order = [F.asc_nulls_last("key.doc_id"), F.asc("key.text_hash")]
     distinct = stored(first_per_key(rows, ["fingerprint"], order))
     roots = component_roots(spanning_links(distinct, max_distance))
-    linked = stored(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    nodes = roots.withColumnRenamed("node", "fingerprint")
+    linked = stored(distinct.hint("merge").join(nodes, "fingerprint"))
     firsts = first_per_key(linked, ["root"], order).select("root", F.col("key").alias("first"))
     merged = lookup_join(linked, firsts, ["root"]).select("fingerprint", "first")
     leaders = distinct.join(merged, "fingerprint", "left").select(
         "fingerprint", F.coalesce("first", "key").alias("leader")
     )
-    return lookup_join(rows, leaders, ["fingerprint"])
+    return lookup_join(rows.hint("merge"), leaders, ["fingerprint"])
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -109,3 +109,9 @@ def test_the_sample_documents_match_brute_force(spark):
 def test_the_probes_of_stored_fingerprints_are_not_broadcast(spark):
     values = stored(spark.range(2_000).selectExpr("xxhash64(id) AS fingerprint"))
     assert "BroadcastExchange" not in plan_of(spanning_links(values, 3))
+
+
+def test_documents_meet_their_leaders_without_a_broadcast(spark):
+    groups = near_duplicate_groups(documents(spark, [(n, prose(n, 9)) for n in range(20)]))
+    last_join = next(line for line in plan_of(groups).splitlines() if "Join" in line)
+    assert "SortMergeJoin" in last_join
