@@ -5,14 +5,17 @@ character, no piece can reach across the start of a word. A text's ids are then
 in a row, where a chunk is a word with the markers before it. So each distinct chunk of the corpus
 is segmented once, and its ids are joined back to the positions where it stands.
 
-A few chunks make up most of any text and would crowd a shuffle. The most frequent ones, a bounded
-number, are therefore broadcast, and only the positions of the others are joined by a shuffle.
+A row per position would crowd a shuffle. Texts are therefore cut once, in blocks of a few
+megabytes, and a block asks for each of its distinct chunks once, in one parcel per bucket of
+chunks. The most frequent chunks, a bounded number, are broadcast; the ids of the others go back to
+the blocks that asked for them by a shuffle.
 """
 
+import math
 import re
 from collections.abc import Iterator
-from contextlib import ExitStack
-from operator import itemgetter
+from contextlib import contextmanager
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,15 +28,23 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cohortline.llm import arrays
-from cohortline.llm.corpus import broadcast, document_key, stored, stored_for_now, whole_text
+from cohortline.llm.corpus import broadcast, stored, whole_text
+from cohortline.operators.rows import shuffle_partitions
+from cohortline.storage import files
 
 MARKER = "▁"
 # Appended to a serialised model, this normalizer_spec turns normalisation off: an empty character
 # map, no dummy prefix and no removal of extra white space. Chunks are normalised already.
 _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _MAX_FREQUENT_BYTES = 48
-_SLICE_BYTES = 2**22
+_BLOCK_BYTES, _CHUNKS_AT_ONCE, _POSITIONS_AT_ONCE = 2**23, 2**14, 2**17
+_TEXT_BYTES_PER_BUCKET, _LEAST_TEXT_BYTES_PER_BUCKET = 2**25, 2**21
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _IDS = pa.list_(pa.int32())
+# A block is one row with its layout and a row for each parcel; the other columns are null.
+_LAYOUT = ("doc_ids", "lengths", "entries", "buckets")
+_PARCEL = ("chunks", "sizes", "occurrences")
+_ANSWER = ("numbers", "sizes", "ids")
 
 
 class PieceCodec:
@@ -53,22 +64,12 @@ class PieceCodec:
         """Every distinct `chunk` of the texts, with its number of `occurrences` and its `ids`."""
         shared = self._shared
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = _Model(shared.value)
-            for batch in arrays.text_batches(batches, _SLICE_BYTES):
-                tally = model.chunks(batch["text"].to_pylist()).values.value_counts()
-                yield pa.record_batch(tally.flatten(), ["chunk", "occurrences"])
-
-        @F.arrow_udf("array<int>")
-        def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            processor = SentencePieceProcessor(model_proto=shared.value + _NO_NORMALISATION)
-            for chunks in batches:
-                yield pa.array(processor.encode(chunks.to_pylist(), num_threads=1), _IDS)
+        def tabulate(parcels: pa.Table) -> pa.Table:
+            return _bucket_table(parcels, shared.value)[0]
 
-        texts = documents.select(whole_text().alias("text"))
-        tallies = texts.mapInArrow(count, "chunk string, occurrences long")
-        totals = tallies.groupBy("chunk").agg(F.sum("occurrences").alias("occurrences"))
-        return totals.withColumn("ids", segment("chunk"))
+        parcels = self._blocks(documents, _bucket_count(documents)).where(F.isnotnull("bucket"))
+        schema = "chunk string, occurrences long, ids array<int>"
+        return parcels.groupBy("bucket").applyInArrow(tabulate, schema)
 
     def encode(
         self, documents: DataFrame, decoded: bool = False, broadcast_chunks: int = 2**19
@@ -79,17 +80,12 @@ class PieceCodec:
         `decoded` adds a column of that name with what `decode` gives, in the same Python worker.
         At most `broadcast_chunks` short chunks are broadcast, which changes no result.
         """
-        texts = documents.select(document_key(), whole_text().alias("text"))
-        with ExitStack() as tables:
-            with stored_for_now(self.chunk_table(documents)) as table:
-                frequent = broadcast(table.sparkSession, _most_frequent(table, broadcast_chunks))
-                found = self._rare_positions(texts, frequent).join(table, "chunk")
-                placed = tables.enter_context(stored_for_now(found.drop("chunk", "occurrences")))
-            rare = stored(_per_text(placed))
-        # Spark's own shuffle codec saves little on prose, so texts are compressed for this join.
-        compressed = F.arrow_udf(_compressed, "binary")("text")
-        packed = texts.withColumns({"size": F.octet_length("text"), "text": compressed})
-        return self._assembled(packed.join(rare, "key", "left"), frequent, decoded)
+        buckets = _bucket_count(documents)
+        with _stored_apart(self._blocks(documents, buckets)) as (layouts, parcels):
+            answers = stored(self._answers(parcels, broadcast_chunks // buckets))
+        for_all = answers.where(F.isnull("block")).toArrow().sort_by("bucket")
+        frequent = broadcast(documents.sparkSession, _frequent_ids(for_all, buckets))
+        return self._assembled(layouts, answers.where(F.isnotnull("block")), frequent, decoded)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that a column of id lists stands for; null for null."""
@@ -101,67 +97,212 @@ class PieceCodec:
 
         return decoded(ids)
 
-    def _rare_positions(self, texts: DataFrame, frequent: Broadcast) -> DataFrame:
-        """Each `position` in a text whose `chunk` is not among the `frequent` ones."""
+    def _blocks(self, documents: DataFrame, buckets: int) -> DataFrame:
+        """The texts cut into numbered blocks, as rows of `_block_rows`."""
         shared = self._shared
 
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = _Model(shared.value)
-            for batch in arrays.text_batches(batches, _SLICE_BYTES):
+            for number, batch in enumerate(arrays.text_batches(batches, _BLOCK_BYTES)):
                 chunks = model.chunks(batch["text"].to_pylist())
-                rare = np.flatnonzero(pc.invert(pc.is_in(chunks.values, frequent.value["chunk"])))
-                starts = chunks.offsets.to_numpy()
-                rows = np.searchsorted(starts, rare, "right") - 1
-                columns = [*batch["key"].take(rows).flatten(), rare - starts[rows]]
-                names = ["doc_id", "text_hash", "position", "chunk"]
-                yield pa.record_batch([*columns, chunks.values.take(rare)], names)
+                rows = _block_rows(batch["doc_id"], chunks, buckets)
+                numbered = [row | {"block": number} for row in rows]
+                yield from _table(numbered, _LAYOUT + _PARCEL).to_batches()
 
-        return texts.mapInArrow(locate, "doc_id long, text_hash long, position long, chunk string")
+        texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        blocks = texts.mapInArrow(cut, _schema(_LAYOUT + _PARCEL))
+        first_of_task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+        return blocks.withColumn("block", first_of_task + F.col("block"))
 
-    def _assembled(self, packed: DataFrame, frequent: Broadcast, decoded: bool) -> DataFrame:
-        """Fill each position from the `frequent` chunks, or else with the next of `rare_ids`."""
+    def _answers(self, parcels: DataFrame, frequent_per_bucket: int) -> DataFrame:
+        """For each parcel the `numbers` of its frequent chunks, from 1, and the ids of the others.
+
+        Each bucket also gives one row without a block, with the ids of its frequent chunks.
+        """
         shared = self._shared
 
-        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model = _Model(shared.value)
-            unpack = zstandard.ZstdDecompressor().decompress
-            known = frequent.value["ids"].combine_chunks().cast(_IDS)
-            for batch in arrays.small_batches(batches, itemgetter("size"), _SLICE_BYTES):
-                texts = [unpack(text).decode() for text in batch["text"].to_pylist()]
-                chunks = model.chunks(texts)
-                entry = np.array(pc.index_in(chunks.values, frequent.value["chunk"]).fill_null(-1))
-                rare = batch["rare_ids"].flatten().cast(_IDS)
-                entry[entry < 0] = len(known) + np.arange(len(rare))
-                by_position = pa.concat_arrays([known, rare]).take(entry)
-                ids = arrays.concatenate_lists(by_position, chunks.offsets.to_numpy())
-                rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-                yield rows.append_column("decoded", model.decoded(ids)) if decoded else rows
-
-        needed = packed.select("key.doc_id", "size", "text", "rare_ids")
-        schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
-        return needed.mapInArrow(assemble, schema)
+        def answer(asked: pa.Table) -> pa.Table:
+            table, wanted = _bucket_table(asked, shared.value)
+            ids, frequent = table["ids"].combine_chunks(), _most_frequent(table, wanted)
+            frequent = frequent[:frequent_per_bucket]
+            number = np.zeros(len(table), np.int64)
+            number[frequent] = np.arange(len(frequent)) + 1
+            rows = [_packed_ids(ids.take(frequent))]
+            for block, entries in zip(asked["block"].to_pylist(), wanted, strict=True):
+                rare = _packed_ids(ids.take(entries[number[entries] == 0]))
+                rows.append({"block": block, "numbers": _packed(number[entries]), **rare})
+            return _table([row | {"bucket": asked["bucket"][0].as_py()} for row in rows], _ANSWER)
+
+        return parcels.groupBy("bucket").applyInArrow(answer, _schema(_ANSWER))
+
+    def _assembled(
+        self, layouts: DataFrame, answers: DataFrame, frequent: Broadcast, decoded: bool
+    ) -> DataFrame:
+        """Fill each position of a block from the `frequent` chunks, or else from its `answers`."""
+        shared = self._shared
 
+        def assemble(layout: pa.Table, own_answers: pa.Table) -> pa.Table:
+            model, (block,) = _Model(shared.value), layout.to_pylist()
+            known = _block_ids(own_answers, _unpacked(block["buckets"]), *frequent.value)
+            entries = _unpacked(block["entries"]) - 1
+            entries[entries < 0] = np.arange(len(known))
+            lengths = _unpacked(block["lengths"])
+            texts = arrays.as_lists(arrays.offsets_of(lengths), entries)
+            doc_ids = pa.ipc.read_record_batch(block["doc_ids"], pa.schema({"doc_id": pa.int64()}))
+            batches = []
+            for some in arrays.even_slices(lengths, _POSITIONS_AT_ONCE):
+                by_position = known.take(texts[some].flatten())
+                ids = arrays.concatenate_lists(by_position, arrays.offsets_of(lengths[some]))
+                rows = doc_ids[some].append_column("ids", ids)
+                if decoded:
+                    rows = rows.append_column("decoded", model.decoded(ids))
+                batches.append(rows)
+            return pa.Table.from_batches(batches)
 
-def _most_frequent(table: DataFrame, count: int) -> pa.Table:
-    """`chunk` and `ids` of at most `count` short chunks, those that occur most often."""
-    short = table.where(F.octet_length("chunk") <= _MAX_FREQUENT_BYTES)
-    # Eight levels per doubling give at most 512 rows, whatever the size of the table.
-    level = F.floor(F.log2("occurrences") * 8)
-    taken = 0
-    for too_low, chunks in sorted(short.groupBy(level).count().collect(), reverse=True):
-        taken += chunks
-        if taken > count:
-            short = short.where(level > too_low)
-            break
-    return short.select("chunk", "ids").toArrow().combine_chunks()
+        schema = "doc_id long, ids array<int>" + (", decoded string" if decoded else "")
+        # A fixed count keeps adaptive execution from merging partitions that are about to grow.
+        left, right = (
+            side.repartition(shuffle_partitions(side), "block").groupBy("block")
+            for side in (layouts, answers)
+        )
+        return left.cogroup(right).applyInArrow(assemble, schema)
+
+
+def _bucket_count(documents: DataFrame) -> int:
+    """So many buckets that a task can hold one, and every core has some if they are worth it."""
+    total_bytes = documents.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    worthwhile = total_bytes // _LEAST_TEXT_BYTES_PER_BUCKET + 1
+    busy = 4 * documents.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(total_bytes / _TEXT_BYTES_PER_BUCKET), min(busy, worthwhile))
+
+
+@contextmanager
+def _stored_apart(blocks: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The layouts and the parcels of `blocks`, computed once. Only the layouts are kept after."""
+    spark = blocks.sparkSession
+    folder = f"{files.scratch_folder(spark)}/rows"
+    parts = blocks.withColumn("part", F.when(F.isnull("bucket"), "layout").otherwise("parcel"))
+    # Minima and maxima of packed bytes are of no use, and would be copies of whole values.
+    writer = parts.write.option("parquet.column.statistics.enabled", False)
+    writer = writer.option("parquet.page.size.row.check.min", 1)
+    writer = writer.option("parquet.block.size", _BLOCK_BYTES)
+    writer.parquet(folder, partitionBy="part", compression="none")
+    rows = spark.read.schema(parts.schema).parquet(folder)
+    try:
+        yield (
+            rows.where(F.col("part") == "layout").select("block", *_LAYOUT),
+            rows.where(F.col("part") == "parcel").select("block", "bucket", *_PARCEL),
+        )
+    finally:
+        files.discard(spark, f"{folder}/part=parcel")
 
 
-def _per_text(placed: DataFrame) -> DataFrame:
-    """Each text's `key` and, as `rare_ids`, the `ids` of its positions in their order."""
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    texts = placed.repartition("text_hash", "doc_id").groupBy("text_hash", "doc_id")
-    gathered = texts.agg(in_order.alias("rare_ids"))
-    return gathered.select(F.struct("doc_id", "text_hash").alias("key"), "rare_ids")
+def _block_rows(doc_ids: pa.Array, chunks: pa.ListArray, buckets: int) -> Iterator[dict]:
+    """A block's layout, then its distinct chunks in a parcel per bucket.
+
+    Distinct chunks are numbered from 1 as they first appear. The layout has each one's bucket, and
+    as `entries` the number at each position, or 0 where the chunk is new.
+    """
+    coded = chunks.values.dictionary_encode()
+    entries, bucket = coded.indices.to_numpy(), _bucket_of(coded.dictionary, buckets)
+    new = np.diff(np.maximum.accumulate(entries), prepend=-1) > 0
+    yield {
+        "doc_ids": pa.record_batch({"doc_id": doc_ids}).serialize().to_pybytes(),
+        "lengths": _packed(chunks.value_lengths()),
+        "entries": _packed(np.where(new, 0, entries + 1)),
+        "buckets": _packed(bucket),
+    }
+    columns = {"chunks": coded.dictionary, "occurrences": np.bincount(entries)}
+    parcels = arrays.parcelled("bucket", bucket, columns)
+    offsets, data = arrays.offsets_and_bytes(parcels["chunks"].values)
+    sizes, occurrences = np.diff(offsets), parcels["occurrences"].values.to_numpy()
+    borders = parcels["chunks"].offsets.to_pylist()
+    for address, (low, high) in zip(parcels["bucket"].to_pylist(), pairwise(borders), strict=True):
+        yield {
+            "bucket": address,
+            "chunks": zstandard.compress(data[offsets[low] : offsets[high]], 1),
+            "sizes": _packed(sizes[low:high]),
+            "occurrences": _packed(occurrences[low:high]),
+        }
+
+
+def _bucket_of(chunks: pa.Array, buckets: int) -> np.ndarray:
+    offsets, data = arrays.offsets_and_bytes(chunks)
+    _, place = arrays.enumerate_runs(np.diff(offsets))
+    mixed = (place << 8 | data).view(np.uint64) * _MULTIPLIER
+    mixed ^= mixed >> 29
+    hashes = np.add.reduceat(mixed, offsets[:-1]) * _MULTIPLIER >> 32
+    return hashes.view(np.int64) % buckets
+
+
+def _bucket_table(parcels: pa.Table, serialised: bytes) -> tuple[pa.Table, list[np.ndarray]]:
+    """One bucket's part of the chunk table, and the rows of it that each parcel asks for."""
+    sizes, counts = (list(map(_unpacked, parcels[name].to_pylist())) for name in _PARCEL[1:])
+    data = b"".join(map(zstandard.decompress, parcels["chunks"].to_pylist()))
+    coded = arrays.as_binaries(arrays.offsets_of(np.concatenate(sizes)), data).dictionary_encode()
+    entries, chunks = coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
+    processor = SentencePieceProcessor(model_proto=serialised + _NO_NORMALISATION)
+    slices = (chunks.slice(at, _CHUNKS_AT_ONCE) for at in range(0, len(chunks), _CHUNKS_AT_ONCE))
+    ids = [pa.array(processor.encode(some.to_pylist(), num_threads=1), _IDS) for some in slices]
+    occurrences = np.bincount(entries, np.concatenate(counts)).astype(np.int64)
+    table = pa.table({"chunk": chunks, "occurrences": occurrences, "ids": pa.concat_arrays(ids)})
+    return table, np.split(entries, np.cumsum(list(map(len, sizes)))[:-1])
+
+
+def _most_frequent(table: pa.Table, wanted: list[np.ndarray]) -> np.ndarray:
+    """The rows of `table` with short chunks, those first that most blocks ask for."""
+    short = np.flatnonzero(pc.binary_length(table["chunk"]).to_numpy() <= _MAX_FREQUENT_BYTES)
+    return short[np.argsort(-np.bincount(np.concatenate(wanted))[short], kind="stable")]
+
+
+def _frequent_ids(answers: pa.Table, buckets: int) -> tuple[pa.ListArray, np.ndarray]:
+    """The ids of all buckets' frequent chunks end to end, and where each bucket's begin."""
+    lists, counts = list(map(_unpacked_ids, answers.to_pylist())), np.zeros(buckets, np.int64)
+    counts[answers["bucket"].to_numpy()] = list(map(len, lists))
+    return pa.concat_arrays([pa.array([], _IDS), *lists]), arrays.offsets_of(counts)
+
+
+def _block_ids(
+    answers: pa.Table, bucket: np.ndarray, frequent: pa.ListArray, firsts: np.ndarray
+) -> pa.ListArray:
+    """The ids of a block's distinct chunks, given the `bucket` that each was sent to."""
+    rows = answers.sort_by("bucket").to_pylist()
+    if not rows:
+        return frequent[:0]
+    sent = np.argsort(bucket.astype(np.min_scalar_type(len(firsts))), kind="stable")
+    numbers = np.concatenate([_unpacked(row["numbers"]) for row in rows])
+    entry = np.empty_like(sent)
+    entry[sent] = firsts[bucket[sent]] + numbers - 1
+    entry[sent[numbers == 0]] = len(frequent) + np.arange(np.count_nonzero(numbers == 0))
+    return pa.concat_arrays([frequent, *map(_unpacked_ids, rows)]).take(entry)
+
+
+def _schema(packed: tuple[str, ...]) -> str:
+    return "block long, bucket long, " + ", ".join(f"{name} binary" for name in packed)
+
+
+def _table(rows: list[dict], packed: tuple[str, ...]) -> pa.Table:
+    types = {"block": pa.int64(), "bucket": pa.int64(), **dict.fromkeys(packed, pa.binary())}
+    return pa.Table.from_pylist(rows, pa.schema(types))
+
+
+def _packed_ids(lists: pa.ListArray) -> dict[str, bytes]:
+    return {"sizes": _packed(lists.value_lengths()), "ids": _packed(lists.flatten())}
+
+
+def _unpacked_ids(row: dict[str, bytes]) -> pa.ListArray:
+    return arrays.as_lists(arrays.offsets_of(_unpacked(row["sizes"])), _unpacked(row["ids"]))
+
+
+def _packed(numbers: np.ndarray | pa.Array) -> bytes:
+    """32-bit numbers, compressed with like bytes together. Spark's shuffle codec saves little."""
+    digits = np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4)
+    return zstandard.compress(digits.T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    digits = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.stack(digits, axis=1).reshape(-1).view("<i4")
 
 
 class _Model:
@@ -201,8 +342,3 @@ class _Model:
             for row in lists
         )
         return pa.array(texts, pa.string())
-
-
-def _compressed(texts: pa.Array) -> pa.Array:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    return pa.array((pack(text.as_buffer()) for text in texts), pa.binary())

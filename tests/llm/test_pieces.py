@@ -11,8 +11,9 @@ from sentencepiece import SentencePieceProcessor
 from cohortline.llm import queries
 from cohortline.llm.corpus import tokenizer_file
 from cohortline.llm.pieces import PieceCodec
-from tests.llm.corpora import documents, odd_rows, sample_rows
+from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, data_dir
+from tests.task_metrics import measured_tasks
 
 MODEL = tokenizer_file(queries.PIECE_MODEL)
 
@@ -74,3 +75,10 @@ def test_the_sample_documents_match_the_library(spark):
     results = by_library(sample_rows("documents", "doc_id", "text"))
     expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(t)) for n, ids, t in results]
     assert_same_rows(queries.piece_round_trip(spark, data_dir("sf0.01")), expected)
+
+
+def test_chunks_that_are_not_broadcast_cost_no_shuffled_row_each(spark):
+    rows = [(n, prose(n, 4_000)) for n in range(100)]
+    with measured_tasks(spark) as tasks:
+        assert_same_rows(round_trip(spark, rows, broadcast_chunks=100), by_library(rows))
+    assert sum(task.rows_received for task in tasks) < 1_000
