@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.operators.picks import deciding_columns
-from cohortline.operators.rows import stack
+from cohortline.operators.rows import shuffle_partitions, stack
 from cohortline.operators.series import up_to_here
 from cohortline.operators.snapshots import SNAPSHOT_DATE
 
@@ -49,6 +49,9 @@ def states_on(
     Snapshots and the days asked for are reduced together to a row per entity and day, on which an
     asked day takes over the last state seen. Facts are never paired with candidate snapshots, and
     an entity's timeline is bounded by the calendar.
+
+    Reducing takes a sort, so it follows the shuffle: a task sorts one partition and not a whole
+    input split. Each split deals a key to another `lane`, which spreads a hot one.
     """
     tie_order = [name for name in snapshots.columns if name not in (key, SNAPSHOT_DATE)]
     deciding = deciding_columns([SNAPSHOT_DATE, *tie_order], columns)
@@ -56,11 +59,19 @@ def states_on(
     state = F.struct(*(part for name in deciding for part in (F.isnull(name), F.col(name))))
     states = snapshots.select(key, F.col(SNAPSHOT_DATE).alias(day), state.alias("state"))
     asked = facts.select(key, day, F.lit(True).alias("asked"))
+    reduced = [F.min("state").alias("state"), F.bool_or("asked").alias("asked")]
+    partitions = shuffle_partitions(facts)
+    lane = F.pmod(F.hash(key).cast("long") + F.spark_partition_id(), F.lit(partitions))
     days = (
         stack([states, asked])
         .dropna(subset=[key, day])
+        .withColumn("lane", lane.cast("int"))
+        .repartitionById(partitions, "lane")
+        .groupBy(key, day, "lane")
+        .agg(*reduced)
+        .repartition(partitions, key)
         .groupBy(key, day)
-        .agg(F.min("state").alias("state"), F.bool_or("asked").alias("asked"))
+        .agg(*reduced)
     )
     filled = days.withColumn("state", F.last("state", True).over(up_to_here(day, key)))
     found = (F.col("state")[name].alias(alias) for name, alias in columns.items())

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 
 class Task(NamedTuple):
-    """The rows that a task read from files or the cache, and those that it got from a shuffle."""
+    """The rows that a task read from files or the cache, and from a shuffle; the bytes it held."""
 
     rows_scanned: int
     rows_received: int
+    peak_memory: int
 
 
 def event_log_settings(folder: Path) -> dict[str, str]:
@@ -49,4 +50,5 @@ def measured_tasks(spark: SparkSession) -> Iterator[list[Task]]:
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n"):
                 if metrics := json.loads(line).get("Task Metrics"):
                     received = metrics["Shuffle Read Metrics"]["Total Records Read"]
-                    tasks.append(Task(metrics["Input Metrics"]["Records Read"], received))
+                    scanned = metrics["Input Metrics"]["Records Read"]
+                    tasks.append(Task(scanned, received, metrics["Peak Execution Memory"]))
