@@ -20,3 +20,8 @@ def tasks_of(rows: DataFrame) -> list[Task]:
 def test_the_as_of_join_holds_no_input_split_in_memory(spark, tangled_dir):
     tasks = tasks_of(queries_of("history")["as_of_join"](spark, tangled_dir))
     assert {task.peak_memory for task in tasks if task.rows_scanned} == {0}
+
+
+def test_the_audit_of_amounts_holds_no_input_split_in_memory(spark, tangled_dir):
+    tasks = tasks_of(queries_of("audit")["audit_reservation_amounts"](spark, tangled_dir))
+    assert {task.peak_memory for task in tasks if task.rows_scanned} == {0}
