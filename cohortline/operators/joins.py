@@ -19,11 +19,14 @@ def lookup_join(
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle. A dimension that was just aggregated by `key` does not, and a hot key would stay in one
     task. Joining on the key's hash as well gives both sides a shuffle of their own. A dimension
-    that proves small is still broadcast.
+    that proves small is still broadcast. The hash is no column, so it adds no bytes to a shuffle.
     """
-    key_hash = F.xxhash64(*key)
-    left, right = (side.withColumn("key_hash", key_hash) for side in (facts, dimension))
-    return left.join(right, ["key_hash", *key], how).drop("key_hash")
+    theirs = {name: f"looked_up_{name}" for name in key}
+    same_hash = F.xxhash64(*key) == F.xxhash64(*theirs.values())
+    same_key = [F.col(name) == F.col(other) for name, other in theirs.items()]
+    left = facts.select(*key, *(name for name in facts.columns if name not in key))
+    joined = left.join(dimension.withColumnsRenamed(theirs), [same_hash, *same_key], how)
+    return joined.drop(*theirs.values())
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Upserts on plain Parquet, at a cost that follows the change and not the table."""
 
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ BUCKETS = 4096
 _BUCKET, _BATCH, _DELETED = "bucket", "written_in_batch", "deleted"
 # Parquet skips data page by page, so small pages let a lookup read little.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# More keys than this are not broadcast, and picking out their rows would take a shuffle itself.
+_FEW_KEYS = 2**18
 
 
 class Keys:
@@ -27,10 +29,20 @@ class Keys:
     def __init__(self, values: DataFrame) -> None:
         self.values = values
 
+    @cached_property
+    def _summary(self) -> Row:
+        buckets = F.collect_set(_bucket(self.values.columns)).alias("buckets")
+        return self.values.agg(buckets, F.count("*").alias("size")).first()
+
+    @property
+    def few(self) -> bool:
+        """Whether there are so few that their rows can be picked out without a shuffle."""
+        return self._summary.size <= _FEW_KEYS
+
     @cached_property
     def in_buckets(self) -> Column:
         """A filter for Parquet's statistics. It is worked out from at most `BUCKETS` numbers."""
-        wanted = self.values.agg(F.collect_set(_bucket(self.values.columns))).first()[0]
+        wanted = self._summary.buckets
         if len(wanted) > BUCKETS // 4:
             # With so many wanted, hardly a page could be skipped.
             return F.lit(True)
@@ -91,11 +103,16 @@ class KeyedTable:
 
         The base, normally by far the largest part, is only filtered and never ranked.
         """
-        return self._current(as_of, F.lit(True))
+        return self._current(as_of, F.lit(True), lambda rows: rows)
 
     def lookup(self, keys: Keys, as_of: int) -> DataFrame:
-        """The rows after batch `as_of` whose `cluster_by` columns equal one of the `keys`."""
-        return matching(self._current(as_of, keys.in_buckets), keys.values.toDF(*self.cluster_by))
+        """The rows after batch `as_of` whose `cluster_by` columns equal one of the `keys`.
+
+        The base is matched before changes are laid over it, a step that lookups of the same keys
+        as of different batches share.
+        """
+        chosen = partial(matching, keys=keys.values.toDF(*self.cluster_by))
+        return self._current(as_of, keys.in_buckets, chosen)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the base, with no changes on top, and return them as stored."""
@@ -161,17 +178,19 @@ class KeyedTable:
         if self._copy_in_use():
             self.replace(self._scan([self._copy]))
 
-    def _current(self, as_of: int | None, wanted: Column) -> DataFrame:
+    def _current(
+        self, as_of: int | None, wanted: Column, chosen: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         if (self.next_batch() - 1 if as_of is None else as_of) < 0:
             return self._scan([]).select(self.columns)
-        rows, layers = self._scan([self._base()]).where(wanted), self._layers(as_of)
+        rows, layers = chosen(self._scan([self._base()]).where(wanted)), self._layers(as_of)
         if layers:
             changes = self._scan(layers).where(wanted)
             same_key = reduce(and_, (rows[name].eqNullSafe(changes[name]) for name in self.key))
             newest = self._newest(changes) if len(layers) > 1 else changes
             live = F.col(self.live_count) != 0 if self.live_count else F.lit(True)
             kept = newest.where(live & ~F.col(_DELETED).eqNullSafe(True))
-            rows = rows.join(changes, same_key, "left_anti").union(kept)
+            rows = rows.join(changes, same_key, "left_anti").union(chosen(kept))
         return rows.select(self.columns)
 
     def _versions(self, arriving: DataFrame, batch: int) -> DataFrame:
@@ -180,8 +199,8 @@ class KeyedTable:
             return self._scan([])
         self._restore()
         versions = self._scan([self._base(), *self._layers(batch - 1)])
-        if self.cluster_by:
-            near = versions.where(Keys(arriving.select(self.cluster_by)).in_buckets)
+        if self.cluster_by and (keys := Keys(arriving.select(self.cluster_by))).few:
+            near = versions.where(keys.in_buckets)
             whole_key = F.struct(*self.key).alias("whole_key")
             versions = matching(near.select("*", whole_key), arriving.select(whole_key).distinct())
         return versions.withColumn(_BATCH, F.zeroifnull(_BATCH))

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 
 class Task(NamedTuple):
-    """The rows that a task read from files or the cache, and from a shuffle; the bytes it held."""
+    """Rows read from files or the cache, got from a shuffle and sent to one; most bytes held."""
 
     rows_scanned: int
     rows_received: int
+    rows_sent: int
     peak_memory: int
 
 
@@ -51,4 +52,5 @@ def measured_tasks(spark: SparkSession) -> Iterator[list[Task]]:
                 if metrics := json.loads(line).get("Task Metrics"):
                     received = metrics["Shuffle Read Metrics"]["Total Records Read"]
                     scanned = metrics["Input Metrics"]["Records Read"]
-                    tasks.append(Task(scanned, received, metrics["Peak Execution Memory"]))
+                    sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    tasks.append(Task(scanned, received, sent, metrics["Peak Execution Memory"]))

@@ -11,6 +11,7 @@ from cohortline.operators.rows import small_table
 from cohortline.session import session_settings
 from cohortline.storage.keyed_table import KeyedTable, Keys
 from tests.support import assert_lines
+from tests.task_metrics import measured_tasks
 
 SCHEMA = "key string, total bigint"
 
@@ -139,3 +140,21 @@ def test_a_compaction_that_stops_while_rewriting_loses_nothing(warehouse, totals
     totals.compact()
     assert_lines(totals.read(), expected)
     assert [path.name for path in Path(warehouse.root).rglob("*") if path.is_dir()] == ["totals"]
+
+
+def test_lookups_before_and_after_a_batch_shuffle_the_base_once(spark, totals, rows):
+    totals.replace(spark.range(20_000).selectExpr("string(id) AS key", "id + 1 AS total"))
+    keys = Keys(totals.add(rows(*((str(n), 1) for n in range(2_000))), 1).select("key"))
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts), measured_tasks(spark) as tasks:
+        found = totals.lookup(keys, 0).union(totals.lookup(keys, 1)).collect()
+    assert sorted(found) == sorted((str(n), n + more) for n in range(2_000) for more in (1, 2))
+    assert sum(task.rows_sent for task in tasks) < 2 * 20_000
+
+
+def test_a_batch_of_many_keys_still_writes_only_those(totals, rows, monkeypatch):
+    monkeypatch.setattr(Keys, "few", False)
+    totals.add(rows(("a", 1), ("b", 2), (None, 3)), 0)
+    assert_lines(totals.add(rows(("a", 5), (None, 1)), 1), "a,6\n,4")
+    assert_lines(totals.keep_first(rows(("a", 2), ("b", 9)), [F.desc("total")], 2), "b,9")
+    assert_lines(totals.read(), "a,6\nb,9\n,4")
