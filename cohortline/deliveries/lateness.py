@@ -6,7 +6,6 @@ from pyspark.sql.types import StructField, TimestampNTZType
 
 from cohortline.deliveries.lines import DeliveredLines
 from cohortline.deliveries.merging import never_delivered
-from cohortline.operators.joins import lookup_join
 from cohortline.operators.picks import first_per_key
 from cohortline.operators.rows import stack, stack_named
 from cohortline.sources.inputs import Inputs
@@ -23,7 +22,9 @@ def lateness(inputs: Inputs, lines: DeliveredLines) -> DataFrame:
     """
     accepted = {source.name: lines.accepted(source) for source in SOURCES}
     stored = Warehouse(lines.landing.sparkSession).replace_all(accepted)
-    delays = {s.name: _delays(s, inputs[s], stored[s.name]) for s in SOURCES}
+    seen = {s.name: _with_delivered_keys(s, inputs[s], stored[s.name]) for s in SOURCES}
+    known = Warehouse(lines.landing.sparkSession).replace_all(seen)
+    delays = {s.name: _delays(s, known[s.name], stored[s.name]) for s in SOURCES}
     return (
         stack_named(delays, "table_name")
         .groupBy("table_name", "kind")
@@ -36,12 +37,21 @@ def lateness(inputs: Inputs, lines: DeliveredLines) -> DataFrame:
     )
 
 
+def _with_delivered_keys(source: Source, rows: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The `rows` that share the hash of their key with a line. No others can bear on its kind.
+
+    The deliveries grow with the inputs, so their keys are not broadcast.
+    """
+    key_hash = F.xxhash64(*source.key)
+    wanted = delivered.select(*source.key).distinct().select(key_hash.alias("wanted"))
+    return rows.join(wanted.hint("merge"), key_hash == F.col("wanted"), "left_semi")
+
+
 def _delays(source: Source, known: DataFrame, delivered: DataFrame) -> DataFrame:
     """The `kind` of each dated line, and by how many `days` it is late."""
     identity = {"key": F.struct(*source.key), "row": F.struct(*map(_as_delivered, source.schema))}
     late = delivered.withColumns(identity)
-    earlier = never_delivered(known).withColumns(identity)
-    versions = stack([late, lookup_join(earlier, late.select("key").distinct(), ["key"], "semi")])
+    versions = stack([late, never_delivered(known).withColumns(identity)])
     for name in identity:
         firsts = first_per_key(versions, [name], [F.asc("delivery_date"), F.asc("line_id")])
         marks = firsts.select("line_id", F.lit(True).alias(f"first_of_{name}"))

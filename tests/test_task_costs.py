@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from cohortline import Inputs
 from cohortline.catalog import queries_of
+from cohortline.deliveries.lateness import lateness
+from cohortline.deliveries.lines import read_lines
 from cohortline.session import session_settings
 from tests.task_metrics import Task, measured_tasks
 
@@ -25,3 +28,13 @@ def test_the_as_of_join_holds_no_input_split_in_memory(spark, tangled_dir):
 def test_the_audit_of_amounts_holds_no_input_split_in_memory(spark, tangled_dir):
     tasks = tasks_of(queries_of("audit")["audit_reservation_amounts"](spark, tangled_dir))
     assert {task.peak_memory for task in tasks if task.rows_scanned} == {0}
+
+
+def test_lateness_shuffles_the_known_rows_once(spark, tangled_dir):
+    size = 20_000
+    ids = [f"md5(hex(id)) AS {name}_id" for name in ("user", "listing", "campaign", "reservation")]
+    rows = spark.range(size).selectExpr(*ids)
+    inputs = Inputs(lambda source: rows.to(source.schema))
+    with session_settings(spark, NO_BROADCASTS), measured_tasks(spark) as tasks:
+        assert lateness(inputs, read_lines(spark, tangled_dir)).collect()
+    assert sum(task.rows_received for task in tasks) < 1.5 * 5 * size
