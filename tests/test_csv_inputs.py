@@ -16,6 +16,7 @@ from cohortline.sources.csv_files import read_csv
 from cohortline.sources.schemas import AD_SPEND, SOURCES
 from tests import samples
 from tests.support import assert_lines, assert_same_rows, plan_of
+from tests.task_metrics import measured_tasks
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "1"}
 
@@ -99,3 +100,12 @@ def test_the_views_copy_nothing_and_their_totals_cover_every_column(spark, tmp_p
         """,
     )
     assert spark.table("stg_reservations").inputFiles() == [f"file://{tmp_path}/reservations.csv"]
+
+
+def test_only_records_with_line_breaks_are_shuffled(spark, tmp_path):
+    rows = spend_rows(["two\nlines" if n % 100 == 6 else "plain" for n in range(2_000)])
+    path = write(tmp_path / "spend.csv", rows)
+    tiny_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}
+    with session_settings(spark, tiny_batches), measured_tasks(spark) as tasks:
+        assert_same_rows(read_csv(spark, path, AD_SPEND), rows)
+    assert sum(task.rows_received for task in tasks) < len(rows) / 10
