@@ -249,7 +249,9 @@ class KeyedTable:
 
     def _write(self, name: str, rows: DataFrame) -> None:
         if self.cluster_by:
-            self.warehouse.replace(name, rows.sortWithinPartitions(_BUCKET), **_SMALL_PAGES)
+            # In key order, neighbouring rows are alike and compress well, also when shuffled.
+            in_order = rows.sortWithinPartitions(_BUCKET, *self.key)
+            self.warehouse.replace(name, in_order, **_SMALL_PAGES)
         else:
             self.warehouse.replace(name, rows)
 

@@ -52,7 +52,8 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Store `rows` in place of the earlier table, and return them as stored."""
-        rows.write.mode("overwrite").options(**_MARK_COMPLETE, **options).parquet(self.path(name))
+        writer = rows.write.mode("overwrite").option("compression", "zstd")
+        writer.options(**_MARK_COMPLETE, **options).parquet(self.path(name))
         self._schemas[name] = rows.schema
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 

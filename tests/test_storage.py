@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +159,14 @@ def test_a_batch_of_many_keys_still_writes_only_those(totals, rows, monkeypatch)
     assert_lines(totals.add(rows(("a", 5), (None, 1)), 1), "a,6\n,4")
     assert_lines(totals.keep_first(rows(("a", 2), ("b", 9)), [F.desc("total")], 2), "b,9")
     assert_lines(totals.read(), "a,6\nb,9\n,4")
+
+
+def test_a_compacted_table_is_written_in_key_order_with_zstd(spark, totals, rows):
+    totals.replace(spark.range(20_000).selectExpr("string(id) AS key", "id + 1 AS total"))
+    totals.add(rows(("7", 1)), 1)
+    totals.compact()
+    parts = list(map(pq.ParquetFile, Path(totals.warehouse.path("totals")).glob("*.parquet")))
+    assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+    for part in parts:
+        stored = [(row["bucket"], row["key"]) for row in part.read().to_pylist()]
+        assert stored == sorted(stored)
