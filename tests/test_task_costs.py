@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cohortline import Inputs
+from cohortline.audit import structure
 from cohortline.catalog import queries_of
 from cohortline.deliveries.lateness import lateness
 from cohortline.deliveries.lines import read_lines
@@ -38,3 +39,14 @@ def test_lateness_shuffles_the_known_rows_once(spark, tangled_dir):
     with session_settings(spark, NO_BROADCASTS), measured_tasks(spark) as tasks:
         assert lateness(inputs, read_lines(spark, tangled_dir)).collect()
     assert sum(task.rows_received for task in tasks) < 1.5 * 5 * size
+
+
+def test_the_audit_of_keys_sorts_no_row_whose_key_is_unique(spark):
+    size, width = 100_000, 2_048
+    rows = spark.range(size, numPartitions=1).selectExpr(
+        "hex(id) AS listing_id",
+        "DATE '2023-01-01' AS snapshot_date",
+        f"rpad(hex(id), {width}, 'x') AS city",
+    )
+    tasks = tasks_of(structure.keys(Inputs(lambda source: rows.to(source.schema))))
+    assert max(task.peak_memory for task in tasks) < size * width * 0.9
