@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.operators.picks import deciding_columns
-from cohortline.operators.rows import shuffle_partitions, stack
+from cohortline.operators.rows import sort_partitions, stack
 from cohortline.operators.series import up_to_here
 from cohortline.operators.snapshots import SNAPSHOT_DATE
 
@@ -51,7 +51,8 @@ def states_on(
     an entity's timeline is bounded by the calendar.
 
     Reducing takes a sort, so it follows the shuffle: a task sorts one partition and not a whole
-    input split. Each split deals a key to another `lane`, which spreads a hot one.
+    input split. Each split deals a key to another `lane`, which spreads a hot one. Both inputs are
+    counted by this call, so that more rows make more partitions and not larger ones.
     """
     tie_order = [name for name in snapshots.columns if name not in (key, SNAPSHOT_DATE)]
     deciding = deciding_columns([SNAPSHOT_DATE, *tie_order], columns)
@@ -60,11 +61,11 @@ def states_on(
     states = snapshots.select(key, F.col(SNAPSHOT_DATE).alias(day), state.alias("state"))
     asked = facts.select(key, day, F.lit(True).alias("asked"))
     reduced = [F.min("state").alias("state"), F.bool_or("asked").alias("asked")]
-    partitions = shuffle_partitions(facts)
+    timelines = stack([states, asked])
+    partitions = sort_partitions(timelines)
     lane = F.pmod(F.hash(key).cast("long") + F.spark_partition_id(), F.lit(partitions))
     days = (
-        stack([states, asked])
-        .dropna(subset=[key, day])
+        timelines.dropna(subset=[key, day])
         .withColumn("lane", lane.cast("int"))
         .repartitionById(partitions, "lane")
         .groupBy(key, day, "lane")

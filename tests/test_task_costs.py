@@ -1,13 +1,16 @@
 """What tasks hold in memory and send through shuffles. All rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import DataFrame
 
 from cohortline import Inputs
-from cohortline.audit import structure
+from cohortline.audit import rules, structure
 from cohortline.catalog import queries_of
 from cohortline.deliveries.lateness import lateness
 from cohortline.deliveries.lines import read_lines
+from cohortline.operators.rows import sort_partitions
 from cohortline.session import session_settings
+from cohortline.sources.schemas import LISTINGS, RESERVATIONS
 from tests.task_metrics import Task, measured_tasks
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -31,6 +34,33 @@ def test_the_audit_of_amounts_holds_no_input_split_in_memory(spark, tangled_dir)
     assert {task.peak_memory for task in tasks if task.rows_scanned} == {0}
 
 
+def test_the_audit_of_amounts_sorts_a_long_history_in_more_tasks(spark):
+    size = 1_200_000
+    rows = spark.range(size, numPartitions=4).selectExpr(
+        "id AS reservation_id",
+        "hex(id DIV 4) AS listing_id",
+        "date_from_unix_date(int(id % 4)) AS snapshot_date",
+        "date_from_unix_date(2) AS reservation_date",
+        "id % 4 AS monthly_price",
+        "5 AS duration_months",
+        "11 AS amount",
+    )
+    tables = {LISTINGS: rows, RESERVATIONS: rows.where("reservation_id % 1000 = 0")}
+    inputs = Inputs(lambda source: tables[source].to(source.schema))
+    one_partition = NO_BROADCASTS | {"spark.sql.shuffle.partitions": "1"}
+    with session_settings(spark, one_partition), measured_tasks(spark) as tasks:
+        found = rules.reservation_amounts(inputs).collect()
+    assert [(row.monthly_price, row.difference) for row in found] == [(2, 1)] * (size // 1000)
+    assert max(task.rows_received for task in tasks) < size / 2
+
+
+@pytest.mark.parametrize(
+    ("size", "partitions"), [(0, 8), (10_000_001, 21), (300_000_000, 200), (1_000_000_000, 250)]
+)
+def test_more_rows_are_sorted_in_more_partitions(spark, size, partitions):
+    assert sort_partitions(spark.range(size)) == partitions
+
+
 def test_lateness_shuffles_the_known_rows_once(spark, tangled_dir):
     size = 20_000
     ids = [f"md5(hex(id)) AS {name}_id" for name in ("user", "listing", "campaign", "reservation")]
